@@ -29,12 +29,13 @@ OPTIONS = {
     "root": {"required": True, "help": "folder with the subfolders train, label and predict"},
     "settings": {"help": "CSV file with line_no, setting, file_name, sheet_name and column_name"},
     "wide": {"required": True, "help": "output folder of the wide-table command"},
-    "table": {"required": True, "help": "Parquet or CSV table"},
+    "table": {"required": True, "help": "a Parquet or CSV table, or the output folder of label or scoring-table"},
     "model": {"required": True, "help": "output folder of the train command"},
     "kind": {"choices": list(MODELS), "default": "trees", "help": "which model"},
     "coverage": {"type": float, "default": Coverage.threshold, "help": "share of rows that kept values cover"},
     "max-values": {"type": int, "default": Coverage.max_values, "help": "most values kept per dimension"},
     "position-key": {"action": "store_true", "help": "key sheets that have no key by row position"},
+    "export": {"choices": list(wide_tables.EXPORTS), "help": "also write the table with a column per feature"},
     "csv": {"action": "store_true", "help": "write the table as CSV"},
     "negatives-per-positive": {"type": float, "help": "thin out the negatives to this ratio"},
     "explain": {"action": "store_true", "help": "add the strongest features and leading rules"},
@@ -57,6 +58,8 @@ def _sources(spark: SparkSession, args: argparse.Namespace, folder: str) -> Work
 
 
 def _table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if paths.exists(spark, f"{args.table}/wide_table"):
+        return wide_tables.read_wide_table(spark, args.table).to_columns()
     is_csv = args.table.endswith(".csv") or paths.find(spark, args.table, "*.csv")
     return read_csv(spark, args.table) if is_csv else spark.read.parquet(args.table)
 
@@ -74,7 +77,7 @@ def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
 def wide_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the training wide table."""
     coverage = Coverage(args.coverage, args.max_values)
-    wide_tables.build_training_table(_sources(spark, args, "train"), args.output, coverage, args.csv)
+    wide_tables.build_training_table(_sources(spark, args, "train"), args.output, coverage, args.export)
 
 
 def label(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,7 +93,7 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def scoring_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the wide table of new workbooks with the features of training."""
-    wide_tables.build_scoring_table(_sources(spark, args, "predict"), args.wide, args.output, args.csv)
+    wide_tables.build_scoring_table(_sources(spark, args, "predict"), args.wide, args.output, args.export)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,10 +117,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 COMMANDS = {
     check: ("workbooks", "settings"),
     analyse: ("workbooks", "settings", "file-name", "max-tables"),
-    wide_table: ("workbooks", "settings", "coverage", "max-values", "position-key", "csv"),
+    wide_table: ("workbooks", "settings", "coverage", "max-values", "position-key", "export"),
     label: ("wide", "workbooks", "settings", "negatives-per-positive", "csv"),
     train: ("table", "wide", "kind"),
-    scoring_table: ("workbooks", "settings", "wide", "position-key", "csv"),
+    scoring_table: ("workbooks", "settings", "wide", "position-key", "export"),
     score: ("model", "kind", "table", "explain"),
     fairness: ("model", "kind", "table", "workbooks", "settings"),
     run: ("root", "settings", "coverage", "max-values", "negatives-per-positive"),

@@ -1,7 +1,7 @@
 """Why the trees score as they do: contributions, decision rules, importance and leaf reports.
 
 Contributions explain the trees' summed log-odds, not the regression's probability. They are the one
-step here that leaves the JVM; ranking, rule look-ups and aggregation are Spark expressions.
+step here that leaves the JVM; rule look-ups, formatting and aggregation are Spark expressions.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,10 +42,18 @@ def base_value(model: TreeModel) -> float:
     return math.fsum(leaf.node.leaf_value * math.prod(step.share for step in leaf.path) for leaf in model.leaves)
 
 
-def _with_contributions(model: TreeModel, input_columns: DataFrame, places: Sequence[int]) -> DataFrame:
-    """Add ``inputs`` and ``contributions``, arrays over ``places``, which hold all used inputs."""
+def _games(model: TreeModel, places: Sequence[int]) -> list[LeafGame]:
     column_of = {place: column for column, place in enumerate(places)}
-    games, width = [_leaf_game(leaf, column_of) for leaf in model.leaves], len(places)
+    return [_leaf_game(leaf, column_of) for leaf in model.leaves]
+
+
+def _packed(places: Sequence[int]) -> str:
+    return f"{array(f'_x{place}' for place in places)} AS inputs"
+
+
+def _with_contributions(model: TreeModel, rows: DataFrame, keep: Sequence[str], places: Sequence[int]) -> DataFrame:
+    """The ``keep`` columns, and ``inputs`` and ``contributions`` over ``places``, which hold all used inputs."""
+    games, width = _games(model, places), len(places)
 
     @F.arrow_udf("array<double>")
     def shapley_values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -52,24 +61,34 @@ def _with_contributions(model: TreeModel, input_columns: DataFrame, places: Sequ
         for batch in batches:
             yield from_matrix(explainer.contributions(to_matrix(batch, width)))
 
-    others = [quoted(column) for column in input_columns.columns if not column.startswith("_x")]
-    packed = input_columns.selectExpr(*others, f"{array(f'_x{place}' for place in places)} AS inputs")
+    packed = model.inputs.columns(rows, keep, places).selectExpr(*map(quoted, keep), _packed(places))
     return packed.withColumn("contributions", shapley_values("inputs"))
 
 
 def _with_strongest(model: TreeModel, rows: DataFrame, keep: Sequence[str], count: int) -> DataFrame:
-    """The ``keep`` columns, ``positions`` and the ``strongest`` features as ``(place, name, contribution)``.
+    """The ``keep`` columns, ``positions``, and the ``places`` and ``contributions`` of the strongest inputs.
 
     Ties go to the earlier input. Unused inputs all tie at 0, so only the first few can ever appear.
     """
     places = sorted({*model.used_places, *range(min(count, len(model.inputs)))})
-    explained = _with_contributions(model, model.with_positions(model.inputs.columns(rows, keep, places)), places)
-    ranked = "sort_array(transform(contributions, (c, i) -> struct(-abs(c) AS strength, i AS column_no)))"
-    strongest = f"""transform(slice({ranked}, 1, {count}), top -> struct(
-        {literal(places)}[top.column_no] AS place,
-        {model.inputs.names(places)}[top.column_no] AS name,
-        contributions[top.column_no] AS contribution))"""
-    return explained.selectExpr(*map(quoted, keep), "positions", f"{strongest} AS strongest")
+    games = _games(model, places)
+
+    @F.arrow_udf("places array<int>, contributions array<double>")
+    def strongest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        explainer = Explainer(games)
+        for batch in batches:
+            values = explainer.contributions(to_matrix(batch, len(places)))
+            top = np.argsort(-np.abs(values), axis=1, kind="stable")[:, :count]
+            parts = np.array(places, np.int32)[top], np.take_along_axis(values, top, axis=1)
+            yield pa.StructArray.from_arrays([from_matrix(part) for part in parts], ["places", "contributions"])
+
+    reached = model.with_positions(model.inputs.columns(rows, keep, places))
+    packed = reached.selectExpr(*map(quoted, keep), "positions", _packed(places))
+    return packed.withColumn("_top", strongest("inputs")).selectExpr(*map(quoted, keep), "positions", "_top.*")
+
+
+def _name_of(model: TreeModel, place: str) -> str:
+    return f"{array_literal((entry.feature_name for entry in model.inputs.inputs), 'string')}[{place}]"
 
 
 def _leaves_of_first_trees(model: TreeModel, count: int) -> list[Leaf]:
@@ -86,11 +105,10 @@ def _leading_rules(model: TreeModel, count: int, trees: int = 3, per_tree: int =
 
 def feature_contributions(model: TreeModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per row and input. A row's contributions and ``base_value`` add up to its log-odds."""
-    places = range(len(model.inputs))
-    explained = _with_contributions(model, model.inputs.columns(rows, keep, places), places)
-    return explained.selectExpr(*map(quoted, keep), "posexplode_outer(contributions) AS (_place, contribution)").selectExpr(
+    explained = _with_contributions(model, rows, keep, range(len(model.inputs)))
+    return explained.selectExpr("*", "posexplode_outer(contributions) AS (_place, contribution)").selectExpr(
         *map(quoted, keep),
-        f"{model.inputs.names(places)}[_place] AS feature_name",
+        f"{_name_of(model, '_place')} AS feature_name",
         "contribution",
         f"{literal(base_value(model))} AS base_value",
     )
@@ -98,7 +116,7 @@ def feature_contributions(model: TreeModel, rows: DataFrame, keep: Sequence[str]
 
 def explain_scores(model: TreeModel, rows: DataFrame, keep: Sequence[str], count: int = 3) -> DataFrame:
     """The ``keep`` columns, ``score``, and ``top_features`` and ``top_rules`` as readable lists."""
-    features = "transform(strongest, top -> format_string('%s(%+.3f)', top.name, top.contribution))"
+    features = f"zip_with(places, contributions, (p, c) -> format_string('%s(%+.3f)', {_name_of(model, 'p')}, c))"
     return _with_strongest(model, rows, keep, count).selectExpr(
         *map(quoted, keep),
         f"{model.probability()} AS score",
@@ -122,19 +140,17 @@ def feature_linked_rules(
         steps = zip(model.rules(leaf), leaf.path)
         paths.append([numbers.setdefault((text, step.place), len(numbers)) for text, step in steps])
     texts = array_literal((text for text, _ in numbers), "string")
-    places = array_literal((place for _, place in numbers), "int")
-
-    met = f"flatten(transform(slice(positions, 1, {trees}), position -> {array_literal(paths, 'array<int>')}[position]))"
-    linked = f"slice(array_distinct(filter({met}, no -> array_contains(_places, {places}[no]))), 1, {count})"
-    feature = f"element_at(strongest, int(array_position(_places, {places}[col])))"
-    return (
-        _with_strongest(model, rows, keep, features)
-        .selectExpr("*", "strongest.place AS _places")
-        .selectExpr("*", f"posexplode({linked})")
-        .selectExpr(
-            *map(quoted, keep), "pos + 1 AS rule_no", f"{texts}[col] AS rule",
-            f"{feature}.name AS feature_name", f"{feature}.contribution AS contribution",
-        )
+    place_of = array_literal((place for _, place in numbers), "int")
+
+    path = f"{array_literal(paths, 'array<int>')}[position]"
+    met = f"array_distinct(flatten(transform(slice(positions, 1, {trees}), position -> {path})))"
+    linked = f"slice(filter({met}, no -> array_contains(places, {place_of}[no])), 1, {count})"
+    return _with_strongest(model, rows, keep, features).selectExpr("*", f"posexplode({linked})").selectExpr(
+        *map(quoted, keep),
+        "pos + 1 AS rule_no",
+        f"{texts}[col] AS rule",
+        f"{_name_of(model, f'{place_of}[col]')} AS feature_name",
+        f"element_at(contributions, int(array_position(places, {place_of}[col]))) AS contribution",
     )
 
 
@@ -143,10 +159,10 @@ def strongest_by_band(model: TreeModel, rows: DataFrame, count: int = 3) -> Data
     tier = band(f"round({model.probability()}, {PROBABILITY_DIGITS})")
     counts = (
         _with_strongest(model, rows, [], count)
-        .selectExpr(f"{tier} AS band", "strongest")
-        .selectExpr("band", "posexplode_outer(strongest)")
-        .groupBy("band", *named(feature_name="col.name"))
-        .agg(*named(n_rows="count(*)", n_first="count_if(pos = 0)", mean_contribution="avg(col.contribution)"))
+        .selectExpr(f"{tier} AS band", "places", "contributions")
+        .selectExpr("*", "posexplode_outer(places) AS (pos, place)")
+        .groupBy("band", *named(feature_name=_name_of(model, "place")))
+        .agg(*named(n_rows="count(*)", n_first="count_if(pos = 0)", mean_contribution="avg(contributions[pos])"))
     )
     # Every row has exactly one strongest feature, so the firsts of a tier add up to its rows.
     row_share = f"n_rows / sum(n_first) {window(['band'])} AS row_share"
@@ -171,7 +187,7 @@ def feature_importance(model: TreeModel, rows: DataFrame) -> DataFrame:
     varies = "min(col.inputs) < max(col.inputs) AND min(col.contributions) < max(col.contributions)"
     spread = "stddev_pop(col.inputs) * stddev_pop(col.contributions)"
     effects = (
-        _with_contributions(model, model.inputs.columns(rows, [], places), places)
+        _with_contributions(model, rows, [], places)
         .selectExpr("posexplode(arrays_zip(inputs, contributions))")
         .groupBy(*named(place=f"{literal(places)}[pos]"))
         .agg(*named(

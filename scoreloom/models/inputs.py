@@ -101,10 +101,6 @@ class ModelInputs:
     def __getitem__(self, place: int) -> ModelInput:
         return self.inputs[place]
 
-    def names(self, places: Iterable[int]) -> str:
-        """SQL for the array of those inputs' names."""
-        return array_literal((self.inputs[place].feature_name for place in places), "string")
-
     def expressions(self, rows: DataFrame, unparseable: float | None = None) -> list[str]:
         """SQL for each input of a row. Null, NaN and absent numbers are -1, as is by default other text."""
         types = {column.name: column.dataType for column in rows.schema}

@@ -19,31 +19,35 @@ DICTIONARY_SCHEMA = (
 )
 
 
-def summarize_arrays(rows: DataFrame, values: str, zeros: str = "0") -> DataFrame:
-    """Add the five ``TOTALS`` of each row's array of non-null ``values`` and further ``zeros``.
+def _add(terms: Sequence[str]) -> str:
+    """A sum as a balanced tree, which stays shallow however many terms there are."""
+    half = len(terms) // 2
+    return f"({_add(terms[:half])} + {_add(terms[half:])})" if half else terms[0]
 
-    Counting the zeros instead of listing them keeps the work on a sparse row small. The deviation
-    is the sample one, taken around the mean so that large amounts do not cancel.
+
+def with_row_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the five ``TOTALS`` of each row over ``columns``, skipping null and NaN.
+
+    The deviation is the sample one, taken around the mean so that large amounts do not cancel.
     """
-    counted = rows.selectExpr("*", f"{values} AS _values", f"{zeros} AS _zeros")
-    summed = counted.selectExpr("*", "aggregate(_values, 0D, (s, v) -> s + v) AS _sum", "size(_values) + _zeros AS _n")
-    squares = "aggregate(_values, _zeros * pow(_sum / _n, 2), (s, v) -> s + pow(v - _sum / _n, 2))"
-    return summed.selectExpr(
+    numbers = [as_number(quoted(column), rows.schema[column].dataType) for column in columns] or ["double(NULL)"]
+    values = [f"_v{no}" for no in range(len(numbers))]
+    summed = rows.selectExpr("*", *(f"{number} AS {value}" for number, value in zip(numbers, values))).selectExpr(
+        "*",
+        f"{_add([f'coalesce({value}, 0D)' for value in values])} AS _sum",
+        f"{_add([f'int({value} IS NOT NULL)' for value in values])} AS _n",
+    )
+    squares = _add([f"coalesce(pow({value} - _mean, 2), 0D)" for value in values])
+    return summed.selectExpr("*", "try_divide(_sum, _n) AS _mean").selectExpr(
         *map(quoted, rows.columns),
         "_sum AS total_sum",
-        "try_divide(_sum, _n) AS total_mean",
+        "_mean AS total_mean",
         f"if(_n > 1, sqrt({squares} / (_n - 1)), NULL) AS total_std",
-        "greatest(array_max(_values), if(_zeros > 0, 0D, NULL)) AS total_max",
-        "least(array_min(_values), if(_zeros > 0, 0D, NULL)) AS total_min",
+        f"greatest(NULL, {', '.join(values)}) AS total_max",
+        f"least(NULL, {', '.join(values)}) AS total_min",
     )
 
 
-def with_row_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add each row's sum, mean, deviation and extremes over ``columns``, skipping null and NaN."""
-    numbers = array(as_number(quoted(column), rows.schema[column].dataType) for column in columns)
-    return summarize_arrays(rows, f"array_compact(CAST({numbers} AS array<double>))")
-
-
 def feature_dictionary(
     rows: DataFrame,
     categories: Collection[str] = (),

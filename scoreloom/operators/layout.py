@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -105,6 +106,10 @@ class WideLayout:
             lambda: write_small_table(spark, rule, COVERAGE_SCHEMA, f"{folder}/coverage_rule"),
         )
 
+    def source_widths(self) -> dict[str, int]:
+        """Each source's number of features, in the order of the features."""
+        return Counter(feature.source for feature in self.features if feature.source is not None)
+
     def display_names(self) -> dict[str, str]:
         return {feature.column_name: feature.feature_name for feature in self.features}
 

@@ -1,149 +1,171 @@
 """Turns sources with many rows per customer into one wide row per customer.
 
-A raw row touches one bucket per dimension, so the work stays sparse for as long as it can:
+A raw row touches one bucket per dimension, and nine in ten features of a customer are 0, so the
+work stays sparse throughout:
 
 1. ``customer_cells`` sums per customer and bucket. Map-side combining absorbs a hot customer.
-2. ``sparse_features`` works on one row per customer, whose cells the layout bounds.
-3. ``to_columns`` spreads a row over all its columns, in the same stage.
+2. A shuffle by customer, who now has at most one row per bucket, finds each dimension's first bucket.
+3. In that same stage, ``WideTable.from_cells`` packs each customer's cells into a sparse vector.
 
 All sources share the two shuffles, and no join between sources is needed.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from scoreloom.functions.sql import array, array_literal, named, quoted
-from scoreloom.operators.features import summarize_arrays
+from scoreloom.functions.sql import array_literal, named, quoted, stacked, window
+from scoreloom.operators.features import TOTALS
 from scoreloom.operators.layout import UNKNOWN, WideLayout
+from scoreloom.operators.packing import pack_cells
 from scoreloom.operators.source_sets import WideSources
 from scoreloom.operators.vocabulary import OTHER
 from scoreloom.sources.tables import local_table
 
+NO_FEATURE = -1
+
 
 class _Slots:
     """Numbers the buckets of a layout, so that shuffles carry one integer instead of three strings.
 
     With D dimensions, slot d is 'other' of dimension d, slot D + d takes rows whose sheet lacks that
-    dimension, and the other kept values follow. A source without dimensions has one, named None.
+    dimension, and the remaining kept values follow. A source without dimensions has one, named None.
     """
 
     def __init__(self, layout: WideLayout):
         features = [feature for feature in layout.features if feature.source is not None]
-        self.source_widths = Counter(feature.source for feature in features)
+        self.sources = list(layout.source_widths())
         self.dimensions = list(dict.fromkeys((feature.source, feature.dimension) for feature in features))
+        self._feature_nos = {(f.source, f.dimension, f.value, f.measure): f.feature_no for f in features}
 
-        measures = {source: [] for source in self.source_widths}
+        measures = {source: [] for source in self.sources}
         for source, measure in dict.fromkeys((f.source, f.measure) for f in features if f.measure is not None):
             measures[source].append(measure)
-        self.n_sums = max(map(len, measures.values()), default=0)
-        self.measures = {source: own + [None] * (self.n_sums - len(own)) for source, own in measures.items()}
+        self.amounts = [f"m{no}" for no in range(max(map(len, measures.values()), default=0))]
+        self.measures = {source: own + [None] * (len(self.amounts) - len(own)) for source, own in measures.items()}
 
         numbers = range(len(self.dimensions))
         kept = [(no, v) for no in numbers for v in layout.vocabulary.values(*self.dimensions[no]) if v != OTHER]
         self.kept = [(no, value, slot) for slot, (no, value) in enumerate(kept, 2 * len(numbers))]
-        buckets = [(no, OTHER, True) for no in numbers] + [(no, UNKNOWN, False) for no in numbers]
-        buckets += [(no, value, True) for no, value in kept]
+        self._buckets = [(no, value) for value in (OTHER, UNKNOWN) for no in numbers] + kept
+
+    def dimension_no(self) -> str:
+        """SQL for the dimension of a ``slot``."""
+        return f"{array_literal((no for no, _ in self._buckets), 'int')}[slot]"
 
-        place = {(f.source, f.dimension, f.value, f.measure): f.feature_no for f in features}
-        self.dimension_no, self.flag_no, self.sum_nos = [], [], []
-        for no, value, is_summed in buckets:
+    def source_no(self) -> str:
+        """SQL for the source of a ``slot``."""
+        numbers = {source: no for no, source in enumerate(self.sources)}
+        return f"{array_literal((numbers[self.dimensions[no][0]] for no, _ in self._buckets), 'int')}[slot]"
+
+    def feature_no(self, amount_no: int | None = None) -> str:
+        """SQL for the feature that takes a ``slot``'s sum of that amount or, by default, its flag."""
+        found = []
+        for no, value in self._buckets:
             source, dimension = self.dimensions[no]
-            bucket = (source, dimension, None if dimension is None else value)
-            self.dimension_no.append(no)
-            self.flag_no.append(place.get((*bucket, None)))
-            self.sum_nos.append([place.get((*bucket, measure)) for measure in measures[source] if is_summed])
+            measure = None if amount_no is None else self.measures[source][amount_no]
+            key = (source, dimension, None if dimension is None else value, measure)
+            is_padding = amount_no is not None and measure is None
+            found.append(NO_FEATURE if is_padding else self._feature_nos.get(key, NO_FEATURE))
+        return f"{array_literal(found, 'int')}[slot]"
 
 
-def customer_cells(sources: WideSources, layout: WideLayout, earlier: DataFrame | None = None) -> DataFrame:
-    """``(id, cells)``: per bucket that a customer uses, its sums and its earliest row position.
+def cell_aggregates(layout: WideLayout) -> dict[str, str]:
+    """The columns of a cell beside ``id`` and ``slot``, each with the function that merges two of them."""
+    return {"position": "min", **dict.fromkeys(_Slots(layout).amounts, "sum")}
 
-    ``earlier`` results of this function are folded in as if their raw rows were among the sources.
-    """
+
+def customer_cells(sources: WideSources, layout: WideLayout) -> DataFrame:
+    """``(id, slot, position, m0, m1, ...)``: the earliest row and the sums of each bucket a customer uses."""
     slots = _Slots(layout)
-    amounts = [f"m{no}" for no in range(slots.n_sums)]
     kept = local_table(sources.spark, slots.kept, "dimension_no int, value string, slot int")
-    rows = (
+    slot = f"if(is_present, coalesce(slot, dimension_no), {len(slots.dimensions)} + dimension_no)"
+    merged = {name: f"{function}(if(is_present, {name}, NULL))" for name, function in cell_aggregates(layout).items()}
+    return (
         sources.observations(slots.dimensions, slots.measures)
         .join(F.broadcast(kept), ["dimension_no", "value"], "left")
-        .selectExpr(
-            "id",
-            f"if(is_present, coalesce(slot, dimension_no), {len(slots.dimensions)} + dimension_no) AS slot",
-            "if(is_present, position, NULL) AS position",
-            *amounts,
-        )
-    )
-    if earlier is not None:
-        stored_sums = (f"sums[{no}]" for no in range(slots.n_sums))
-        rows = rows.union(earlier.selectExpr("id", "inline(cells)").selectExpr("id", "slot", "first_position", *stored_sums))
-
-    sums = f"CAST({array(f'sum({amount})' for amount in amounts)} AS array<double>)"
-    per_bucket = rows.groupBy("id", "slot").agg(*named(first_position="min(position)", sums=sums))
-    return per_bucket.groupBy("id").agg(*named(cells="collect_list(struct(slot, first_position, sums))"))
-
-
-def sparse_features(cells: DataFrame, layout: WideLayout) -> DataFrame:
-    """Per customer: the ``sources`` that know them, their non-zero ``entries`` in order, and the totals."""
-    slots = _Slots(layout)
-    source_numbers = {source: no for no, source in enumerate(slots.source_widths)}
-    source_no = array_literal((source_numbers[source] for source, _ in slots.dimensions), "int")
-    dimension_no, flag_no = array_literal(slots.dimension_no, "int"), array_literal(slots.flag_no, "int")
-
-    by_age = f"""sort_array(transform(cells, c -> struct(
-        {dimension_no}[c.slot] AS dimension_no, c.first_position IS NULL, c.first_position,
-        {flag_no}[c.slot] AS flag_no)))"""
-    flags = """transform(
-        filter(by_age, (c, i) -> i = 0 OR by_age[i - 1].dimension_no != c.dimension_no),
-        c -> struct(c.flag_no AS feature_no, 1D AS value))"""
-    sums = f"""flatten(transform(cells, c -> zip_with(
-        {array_literal(slots.sum_nos, 'array<int>')}[c.slot], c.sums,
-        (place, total) -> struct(place AS feature_no, total AS value))))"""
-    rows = cells.selectExpr("id", "cells", f"{by_age} AS by_age").selectExpr(
-        "id",
-        f"array_distinct(transform(by_age, c -> {source_no}[c.dimension_no])) AS sources",
-        f"sort_array(filter(concat({sums}, {flags}), e -> e.feature_no IS NOT NULL AND e.value != 0)) AS entries",
+        .groupBy("id", *named(slot=slot))
+        .agg(*named(**merged))
     )
-    widths = array_literal(slots.source_widths.values(), "int")
-    return summarize_arrays(rows, "entries.value", f"aggregate(sources, -size(entries), (n, s) -> n + {widths}[s])")
-
-
-def to_columns(sparse: DataFrame, layout: WideLayout) -> DataFrame:
-    """The wide table: ``id`` and a column per feature, null where a source lacks the customer."""
-    widths = _Slots(layout).source_widths
-    dense = f"""concat(
-        flatten(transform(entries, (e, i) -> concat(
-            array_repeat(0D, e.feature_no - if(i = 0, 0, entries[i - 1].feature_no + 1)), array(e.value)))),
-        array_repeat(0D, {widths.total() - 1} - coalesce(try_element_at(entries, -1).feature_no, -1)))"""
 
-    blocks, values = [], []
-    for no, width in enumerate(widths.values()):
-        blocks.append(f"if(array_contains(sources, {no}), slice(dense, {len(values) + 1}, {width}), NULL) AS b{no}")
-        values += [f"b{no}[{offset}]" for offset in range(width)]
-    totals = [feature.feature_name for feature in layout.features if feature.source is None]
-    columns = [f"{value} AS {quoted(f.column_name)}" for value, f in zip(values + totals, layout.features)]
-    return sparse.selectExpr("*", f"{dense} AS dense").selectExpr("id", *blocks, *totals).selectExpr("id", *columns)
 
-
-def build_wide_rows(sources: WideSources, layout: WideLayout) -> DataFrame:
-    """One row per customer with exactly the layout's features, whatever values the sources hold."""
-    return to_columns(sparse_features(customer_cells(sources, layout), layout), layout)
+def _place(cells: DataFrame, slots: _Slots) -> tuple[DataFrame, list[dict[str, str]]]:
+    """The cells grouped by customer, and SQL for each ``feature_no`` and ``value`` that a cell gives."""
+    age = f"row_number() {window(['id', 'dimension_no'], 'position NULLS LAST, slot')}"
+    placed = cells.repartition("id").selectExpr("*", f"{slots.dimension_no()} AS dimension_no")
+    entries = [{"feature_no": f"if(age = 1, {slots.feature_no()}, {NO_FEATURE})", "value": "1D"}]
+    entries += [{"feature_no": slots.feature_no(no), "value": f"coalesce({m}, 0D)"} for no, m in enumerate(slots.amounts)]
+    return placed.selectExpr("*", f"{age} AS age"), entries
 
 
 def _name_features(entries: DataFrame, layout: WideLayout) -> DataFrame:
     names = array_literal((feature.feature_name for feature in layout.features), "string")
-    return entries.selectExpr("id", f"{names}[feature_no] AS feature", "value")
+    return entries.where("feature_no >= 0 AND value != 0").selectExpr("id", f"{names}[feature_no] AS feature", "value")
+
 
+def cells_to_long(cells: DataFrame, layout: WideLayout) -> DataFrame:
+    """``(id, feature, value)`` for the non-zero sums and flags."""
+    placed, entries = _place(cells, _Slots(layout))
+    return _name_features(placed.selectExpr("id", stacked(entries)), layout)
 
-def entries_to_long(sparse: DataFrame, layout: WideLayout) -> DataFrame:
-    """``(id, feature, value)`` for the non-zero sums and flags of ``sparse_features``."""
-    return _name_features(sparse.selectExpr("id", "inline_outer(entries)").where("value IS NOT NULL"), layout)
 
+@dataclass(frozen=True)
+class WideTable:
+    """One row per customer, and the layout that names its features.
+
+    ``rows`` has ``id``, the numbers of the ``sources`` that know the customer, their sums and flags as
+    the sparse vector ``features``, and the five row totals. Other columns, such as a label, may be
+    added. Storing, joining and reading it costs a fraction of what a thousand columns would.
+    """
 
-def columns_to_long(wide: DataFrame, layout: WideLayout) -> DataFrame:
-    """``(id, feature, value)`` for every value of a wide table that is neither null nor 0."""
-    values = array(quoted(feature.column_name) for feature in layout.features)
-    entries = wide.selectExpr("id", f"posexplode({values}) AS (feature_no, value)")
-    return _name_features(entries.where("value != 0"), layout)
+    rows: DataFrame
+    layout: WideLayout
+
+    @classmethod
+    def build(cls, sources: WideSources, layout: WideLayout) -> WideTable:
+        """Exactly the layout's features, whatever values the sources hold."""
+        return cls.from_cells(customer_cells(sources, layout), layout)
+
+    @classmethod
+    def from_cells(cls, cells: DataFrame, layout: WideLayout) -> WideTable:
+        slots = _Slots(layout)
+        placed, entries = _place(cells, slots)
+        pairs = [f"{sql} AS {part}{no}" for no, entry in enumerate(entries) for part, sql in entry.items()]
+        ordered = placed.sortWithinPartitions("id").selectExpr("id", f"{slots.source_no()} AS source_no", *pairs)
+
+        schema = StructType([
+            cells.schema["id"],
+            StructField("sources", ArrayType(IntegerType())),
+            StructField("features", VectorUDT()),
+            *(StructField(name, DoubleType()) for name in TOTALS),
+        ])
+        widths, arrow_schema = list(layout.source_widths().values()), to_arrow_schema(schema)
+        return cls(ordered.mapInArrow(lambda batches: pack_cells(batches, widths, arrow_schema), schema), layout)
+
+    def to_columns(self) -> DataFrame:
+        """``id``, any added columns, and a column per feature, null where a source lacks the customer."""
+        others = [quoted(name) for name in self.rows.columns if name not in ("sources", "features", *TOTALS)]
+        blocks = {source: f"_source{no}" for no, source in enumerate(self.layout.source_widths())}
+        known = [f"if(array_contains(sources, {no}), _all, NULL) AS {name}" for no, name in enumerate(blocks.values())]
+        columns = [
+            f"{f.feature_name if f.source is None else f'{blocks[f.source]}[{f.feature_no}]'} AS {quoted(f.column_name)}"
+            for f in self.layout.features
+        ]
+        unpacked = self.rows.withColumn("_all", vector_to_array("features"))
+        return unpacked.selectExpr(*others, *known, *TOTALS).selectExpr(*others, *columns)
+
+    def to_long(self) -> DataFrame:
+        """``(id, feature, value)`` for every value that is neither null nor 0."""
+        totals = [feature for feature in self.layout.features if feature.source is None]
+        places = f"concat(vector.indices, {array_literal((total.feature_no for total in totals), 'int')})"
+        values = f"concat(vector.values, array({', '.join(total.feature_name for total in totals)}))"
+        unwrapped = self.rows.withColumn("vector", F.unwrap_udt("features"))
+        entries = unwrapped.selectExpr("id", f"inline(arrays_zip({places}, {values})) AS (feature_no, value)")
+        return _name_features(entries, self.layout)

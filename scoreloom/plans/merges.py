@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.functions.dates import utc_date
@@ -13,36 +15,36 @@ from scoreloom.operators.vocabulary import Coverage
 from scoreloom.sources.keyed_table import KeyedTable
 from scoreloom.sources.tables import collect_small
 
-CELLS_SCHEMA = "id bigint, cells array<struct<slot: int, first_position: bigint, sums: array<double>>>"
-
 
 class WideTableStore:
     """A wide table that grows by deliveries and always equals one build over all of them.
 
-    The first delivery fixes the kept values. A customer's stored row holds sums and earliest row
-    positions per bucket, which merge exactly even when an earlier row arrives late.
+    The first delivery fixes the kept values. Per customer and bucket the table holds sums and the
+    earliest row position, which merge exactly even when an earlier row arrives late. A merge reads
+    and writes only its own delivery. Keys are integers.
     """
 
     def __init__(self, spark: SparkSession, folder: str, coverage: Coverage = Coverage()):
         self.spark, self.folder, self.coverage = spark, folder, coverage
-        self.table = KeyedTable(spark, f"{folder}/customers", CELLS_SCHEMA, ["id"])
-        self._layout = WideLayout.load(spark, folder) if WideLayout.is_saved(spark, folder) else None
 
-    @property
+    @cached_property
     def layout(self) -> WideLayout:
-        return self._layout or WideLayout.load(self.spark, self.folder)
+        return WideLayout.load(self.spark, self.folder)
+
+    @cached_property
+    def table(self) -> KeyedTable:
+        combine = wide.cell_aggregates(self.layout)
+        columns = (f"{name} {'bigint' if name == 'position' else 'double'}" for name in combine)
+        schema = ", ".join(["id bigint", "slot int", *columns])
+        return KeyedTable(self.spark, f"{self.folder}/customers", schema, ["id", "slot"], combine)
 
     def merge(self, delivery: SourceTables, name: str) -> bool:
         """Upsert the customers of a delivery. False, and no change, if one of that name was merged before."""
-        if self.table.has_applied(name):
-            return False
         delivery.refuse_sensitive_columns()
-        if self._layout is None:
-            layout = WideLayout.learn(delivery, self.coverage, totals=False)
-            layout.save(self.spark, self.folder)
-            self._layout = layout
-        earlier = self.table.read().join(delivery.keys().selectExpr("id").distinct(), "id", "left_semi")
-        return self.table.upsert(wide.customer_cells(delivery, self.layout, earlier), name)
+        if not WideLayout.is_saved(self.spark, self.folder):
+            self.layout = WideLayout.learn(delivery, self.coverage, totals=False)
+            self.layout.save(self.spark, self.folder)
+        return self.table.upsert(wide.customer_cells(delivery, self.layout), name)
 
     def merge_quarters(self, source: Source, arrival: str) -> None:
         """Merge a source in time order, one delivery per UTC quarter of its ``arrival`` timestamp."""
@@ -59,11 +61,10 @@ class WideTableStore:
 
     def to_long(self) -> DataFrame:
         """``(id, feature, value)`` for the non-zero features."""
-        return wide.entries_to_long(wide.sparse_features(self.table.read(), self.layout), self.layout)
+        return wide.cells_to_long(self.table.read(), self.layout)
 
-    def to_wide(self) -> DataFrame:
-        """One row per customer and one column per feature."""
-        return wide.to_columns(wide.sparse_features(self.table.read(), self.layout), self.layout)
+    def to_wide(self) -> wide.WideTable:
+        return wide.WideTable.from_cells(self.table.read(), self.layout)
 
 
 class LabelStore:

@@ -34,13 +34,14 @@ def scoring_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build new customers' rows with the features saved from training; returns the non-zero values."""
     sources, folder = bank.sources(spark, data_dir), new_folder(spark, "scoring_wide_table")
     WideLayout.learn(sources.where(bank.TRAIN)).save(spark, f"{folder}/training")
-    return wide_tables.build_scoring_table(sources.where(bank.PREDICT), f"{folder}/training", folder).to_long()
+    new = sources.where(bank.PREDICT)
+    return wide_tables.build_scoring_table(new, f"{folder}/training", folder, export="parquet").to_long()
 
 
 def workbooks_to_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the training wide table straight from workbooks; returns its non-zero values."""
     sources = _workbooks(spark, data_dir, bank.settings(spark, data_dir), bank.TRAIN)
-    return wide_tables.build_training_table(sources, new_folder(spark, "workbook_wide_table"), as_csv=True).to_long()
+    return wide_tables.build_training_table(sources, new_folder(spark, "workbook_wide_table"), export="csv").to_long()
 
 
 def workbooks_to_scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def workbooks_to_scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: _workbooks(spark, data_dir, settings, bank.PREDICT),
         lambda: WideLayout.learn(_workbooks(spark, data_dir, settings, bank.TRAIN)).save(spark, f"{folder}/training"),
     )
-    return wide_tables.build_scoring_table(new, f"{folder}/training", folder, as_csv=True).to_long()
+    return wide_tables.build_scoring_table(new, f"{folder}/training", folder, export="csv").to_long()
 
 
 def wide_table_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

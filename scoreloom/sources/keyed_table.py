@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scoreloom.errors import InputError
-from scoreloom.functions.sql import quoted, window
+from scoreloom.functions.sql import named, quoted, window
 from scoreloom.sources import paths
 from scoreloom.sources.tables import local_table, write_table
 
@@ -31,11 +32,22 @@ class KeyedTable:
     folder. So a stop at any point loses nothing, and repeating a name changes nothing. Every
     ``compact_every``-th upsert writes the whole table, which keeps reads short. Data files older
     than the last whole version are never read again and can be left to a retention policy.
+
+    A new row replaces the stored one of its key. With ``combine``, an aggregate such as 'sum' or
+    'min' for every other column, it is merged with the stored one instead.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: list[str], compact_every: int = 10):
-        self.spark, self.folder, self.key, self.compact_every = spark, folder, key, compact_every
-        self.columns = StructType.fromDDL(schema).names
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        combine: Mapping[str, str] | None = None,
+        compact_every: int = 10,
+    ):
+        self.spark, self.folder, self.key, self.combine, self.compact_every = spark, folder, key, combine, compact_every
+        self.schema = StructType.fromDDL(schema)
         self._stored_schema = f"{schema}, _version int"
         self._versions = []
         for marker in paths.find(spark, folder, "*-{whole,changes}-*/_SUCCESS"):
@@ -49,10 +61,10 @@ class KeyedTable:
         """The current rows, or the rows as they were before the upsert of that name."""
         live = self._live(before)
         rows = self._scan(live)
-        return (self._newest(rows) if len(live) > 1 else rows).drop("_version")
+        return (self._one_per_key(rows) if len(live) > 1 else rows).drop("_version")
 
     def upsert(self, rows: DataFrame, name: str) -> bool:
-        """Insert or replace ``rows``, whose keys must differ. False if the name was applied before."""
+        """Insert or update ``rows``, whose keys must differ. False if the name was applied before."""
         if not re.fullmatch(r"[\w.-]+", name):
             raise InputError(f"An upsert's name may hold letters, digits, '_', '.' and '-', not {name!r}.")
         if self.has_applied(name):
@@ -60,9 +72,9 @@ class KeyedTable:
         live = self._live()
         number = live[-1].number + 1 if live else 0
         version = _Version(number, not live or len(live) >= self.compact_every, name)
-        rows = rows.selectExpr(*map(quoted, self.columns), f"{number} AS _version")
+        rows = rows.to(self.schema).selectExpr("*", f"{number} AS _version")
         if version.whole and live:
-            rows = self._newest(self._scan(live).unionByName(rows))
+            rows = self._one_per_key(self._scan(live).unionByName(rows))
         write_table(rows, f"{self.folder}/{version.folder_name}")
         self._versions.append(version)
         return True
@@ -82,7 +94,10 @@ class KeyedTable:
         folders = [f"{self.folder}/{version.folder_name}" for version in versions]
         return self.spark.read.schema(self._stored_schema).parquet(*folders)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        """A key has at most one row per live version, so this window cannot be skewed."""
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        """A key has at most one row per live version, so no key can be hot."""
+        if self.combine:
+            merged = {column: f"{function}({quoted(column)})" for column, function in self.combine.items()}
+            return rows.groupBy(*self.key).agg(*named(**merged, _version="max(_version)"))
         aged = rows.selectExpr("*", f"row_number() {window(self.key, '_version DESC')} AS _age")
         return aged.where("_age = 1").drop("_age")

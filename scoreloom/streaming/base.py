@@ -32,10 +32,11 @@ class StreamJob(ABC):
 
     schema: str
     key: list[str]
+    combine: dict[str, str] | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key)
+        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key, self.combine)
 
     @abstractmethod
     def updates(self, stream: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ class WorkbookTally(StreamJob):
 
     schema = "folder string, file_name string, " + ", ".join(f"{name} bigint" for name in _TALLIES)
     key = ["folder", "file_name"]
+    combine = dict.fromkeys(_TALLIES, "sum")
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return workbooks.read_workbooks(stream.where(IS_WORKBOOK).dropDuplicates(["file_id"]))
@@ -36,10 +37,9 @@ class WorkbookTally(StreamJob):
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch) as rows:
             write_table(workbooks.all_cells(rows), f"{self.folder}/cells/batch_no={batch_no}")
-            tallies = rows.groupBy(*self.key).agg(*named(**_TALLIES)).unionByName(self.table.read())
-            totals = tallies.groupBy(*self.key).agg(*named(**{name: f"sum({name})" for name in _TALLIES}))
+            tallies = rows.groupBy(*self.key).agg(*named(**_TALLIES))
             run_together(
                 self.spark,
                 lambda: write_table(workbooks.unreadable_files(rows), f"{self.folder}/quarantine/batch_no={batch_no}"),
-                lambda: self.table.upsert(totals, f"batch-{batch_no}"),
+                lambda: self.table.upsert(tallies, f"batch-{batch_no}"),
             )

@@ -4,10 +4,11 @@ from datetime import date
 import pytest
 
 from scoreloom.errors import InputError, SensitiveColumnError
-from scoreloom.operators import customers, features, vocabulary, wide
+from scoreloom.operators import customers, features, vocabulary
 from scoreloom.operators.layout import WideLayout, feature_compatibility
 from scoreloom.operators.source_tables import Source, SourceTables
 from scoreloom.operators.vocabulary import Coverage, Vocabulary
+from scoreloom.operators.wide import WideTable
 from tests.support.compare import assert_same_rows
 
 NAN = float("nan")
@@ -26,7 +27,7 @@ def source(table):
 
 
 def long_form(sources, layout) -> dict:
-    rows = wide.columns_to_long(wide.build_wide_rows(sources, layout), layout).where("feature NOT LIKE 'total_%'")
+    rows = WideTable.build(sources, layout).to_long().where("feature NOT LIKE 'total_%'")
     return {(customer, feature): value for customer, feature, value in rows.collect()}
 
 
@@ -48,7 +49,7 @@ def test_values_are_kept_by_coverage(source, rule, kept, covered, reason):
 
 def test_a_wide_table_worked_by_hand(source):
     sources = SourceTables([source(PAYMENTS[::-1])])
-    rows = wide.build_wide_rows(sources, WideLayout.learn(sources, Coverage(0.7)))
+    rows = WideTable.build(sources, WideLayout.learn(sources, Coverage(0.7))).to_columns()
     buckets = ("atm", "other", "web")
     assert rows.columns == [
         "id", *(f"txn_amount_channel_{b}" for b in buckets), *(f"txn_channel_{b}" for b in buckets), *features.TOTALS,
@@ -75,7 +76,7 @@ def test_absence_from_a_source_is_null_and_counts_in_no_total(source):
     plain = replace(source([(1, 2, "x", -4.0), (2, 2, "y", -1.0), (3, 1, "x", None)], "fees"), dimensions=[])
     flags_only = replace(source([(1, 1, "web", 0.0)], "tags"), measures=[])
     sources = SourceTables([plain, flags_only])
-    rows = wide.build_wide_rows(sources, WideLayout.learn(sources))
+    rows = WideTable.build(sources, WideLayout.learn(sources)).to_columns()
     assert rows.columns[:4] == ["id", "fees_amount", "tags_channel_other", "tags_channel_web"]
     assert_same_rows(rows, [
         (1, 0.0, 0.0, 1.0, 1.0, 1 / 3, 3**-0.5, 1.0, 0.0), (2, -5.0, None, None, -5.0, -5.0, None, -5.0, -5.0),

@@ -16,16 +16,16 @@ from tests.support.files import read_csv_folder
 def wide(payments, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("wide"))
     wide_tables.build_training_table(payments(range(900, 910)), folder, Coverage(0.1))
-    return folder, wide_tables.build_training_table(payments(range(200)), folder, as_csv=True)
+    return folder, wide_tables.build_training_table(payments(range(200)), folder, export="csv").to_columns()
 
 
 def test_training_output_replaces_the_earlier_and_describes_itself(spark, wide):
     folder, built = wide
-    assert sorted(int(row["id"]) for row in read_csv_folder(f"{folder}/wide_table_csv")) == list(range(200))
-    assert [row["column_name"] for row in read_csv_folder(f"{folder}/feature_dictionary")] == built.rows.columns
+    assert sorted(int(row["id"]) for row in read_csv_folder(f"{folder}/wide_table_columns")) == list(range(200))
+    assert [row["column_name"] for row in read_csv_folder(f"{folder}/feature_dictionary")] == built.columns
 
     features = wide_tables.read_feature_list(spark, folder)
-    assert features.continuous == built.rows.columns[1:]
+    assert features.continuous == built.columns[1:]
     assert {"pay_channel_App.1", "pay_channel_app.1", "pay_channel_two\nlines"} <= set(features.display_names.values())
 
     reports = {name: read_csv_folder(f"{folder}/reports/{name}") for name in ("profile", "coverage", "match_rates")}
@@ -34,9 +34,10 @@ def test_training_output_replaces_the_earlier_and_describes_itself(spark, wide):
     assert [row["match_rate"] for row in reports["match_rates"]] == ["1.0"]
 
 
-def test_scoring_table_has_the_training_columns_and_reports_differences(payments, wide, folder):
-    new = wide_tables.build_scoring_table(payments([501, 502, 503]), wide[0], folder)
-    assert new.rows.columns == wide[1].rows.columns and new.rows.count() == 3
+def test_scoring_table_has_the_training_columns_and_reports_differences(spark, payments, wide, folder):
+    wide_tables.build_scoring_table(payments([501, 502, 503]), wide[0], folder, export="parquet")
+    new = spark.read.parquet(f"{folder}/wide_table_columns")
+    assert new.columns == wide[1].columns and new.count() == 3
     missing = [row["feature"] for row in read_csv_folder(f"{folder}/reports/feature_compatibility") if row["status"] == "missing"]
     assert missing == ["pay_amount_channel_App.1", "pay_channel_App.1"]
 
@@ -55,9 +56,9 @@ def test_jobs_refuse_before_writing_anything(table, payments, outcomes, folder):
 def test_labelled_table_and_scoring_sample(wide, outcomes, folder):
     label_from_outcomes(wide[0], outcomes, folder)
     labelled, sample = read_csv_folder(f"{folder}/labelled_table"), read_csv_folder(f"{folder}/scoring_sample")
-    assert list(labelled[0]) == ["id", "label", *wide[1].rows.columns[1:]]
+    assert list(labelled[0]) == ["id", "label", *wide[1].columns[1:]]
     assert {int(row["id"]): int(row["label"]) for row in labelled} == {no: int(no % 4 == 0) for no in range(200)}
-    assert list(sample[0]) == wide[1].rows.columns and [int(row["id"]) for row in sample] == list(range(100))
+    assert list(sample[0]) == wide[1].columns and [int(row["id"]) for row in sample] == list(range(100))
     assert {row["match_rate"] for row in read_csv_folder(f"{folder}/reports/labels")} == {str(51 / 200)}
 
 
