@@ -71,7 +71,9 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cross-tabulate the most telling columns of each workbook."""
-    analysis.analyse_workbooks(_files(spark, args), _settings(spark, args), args.output, args.file_name, args.max_tables)
+    analysis.analyse_workbooks(
+        _files(spark, args), _settings(spark, args), args.output, args.file_name, args.max_tables
+    )
 
 
 def wide_table(spark: SparkSession, args: argparse.Namespace) -> None:

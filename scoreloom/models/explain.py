@@ -7,6 +7,7 @@ step here that leaves the JVM; rule look-ups, formatting and aggregation are Spa
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -24,6 +25,7 @@ from scoreloom.sources.tables import local_table
 
 SEPARATOR = "; "
 PROBABILITY_DIGITS = 4
+RULE_SCHEMA = "tree_no int, leaf_no int, step_no int, feature_name string, rule string"
 
 
 def _leaf_game(leaf: Leaf, column_of: dict[int, int]) -> LeafGame:
@@ -98,7 +100,9 @@ def _leaves_of_first_trees(model: TreeModel, count: int) -> list[Leaf]:
 
 def _leading_rules(model: TreeModel, count: int, trees: int = 3, per_tree: int = 3) -> str:
     """SQL for the first distinct rules near the roots of the first trees, from ``positions``."""
-    rules = array_literal((model.rules(leaf)[:per_tree] for leaf in _leaves_of_first_trees(model, trees)), "array<string>")
+    rules = array_literal(
+        (model.rules(leaf)[:per_tree] for leaf in _leaves_of_first_trees(model, trees)), "array<string>"
+    )
     on_paths = f"flatten(transform(slice(positions, 1, {trees}), position -> {rules}[position]))"
     return f"slice(array_distinct({on_paths}), 1, {count})"
 
@@ -203,14 +207,14 @@ def feature_importance(model: TreeModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def _rule_rows(model: TreeModel, leaf: Leaf) -> Iterator[tuple]:
+    for step_no, (step, rule) in enumerate(zip(leaf.path, model.rules(leaf)), 1):
+        yield leaf.node.tree_no, leaf.node.leaf_no, step_no, model.inputs[step.place].feature_name, rule
+
+
 def leaf_rules(spark: SparkSession, model: TreeModel) -> DataFrame:
     """Every leaf's conditions from the root, one row per step."""
-    rows = [
-        (leaf.node.tree_no, leaf.node.leaf_no, step_no, model.inputs[step.place].feature_name, rule)
-        for leaf in model.leaves
-        for step_no, (step, rule) in enumerate(zip(leaf.path, model.rules(leaf)), 1)
-    ]
-    return local_table(spark, rows, "tree_no int, leaf_no int, step_no int, feature_name string, rule string")
+    return local_table(spark, (rule for leaf in model.leaves for rule in _rule_rows(model, leaf)), RULE_SCHEMA)
 
 
 def leaf_counts(model: TreeModel, labelled: DataFrame) -> DataFrame:
@@ -219,6 +223,26 @@ def leaf_counts(model: TreeModel, labelled: DataFrame) -> DataFrame:
     return reached.groupBy("position").agg(*named(n_rows="count(*)", positives="count_if(label = 1)"))
 
 
+def rule_coverage(model: TreeModel, labelled: DataFrame) -> DataFrame:
+    """``leaf_rules`` with the rows that meet a leaf's conditions up to each step, and their positive rate.
+
+    Only leaves are counted in the data; a step's rows are those of all the leaves below it.
+    """
+    n_rows, positives = Counter(), Counter()
+    for reached in leaf_counts(model, labelled).collect():
+        node, path = model.leaves[reached.position]
+        for step_no in range(1, len(path) + 1):
+            n_rows[node.tree_no, path[:step_no]] += reached.n_rows
+            positives[node.tree_no, path[:step_no]] += reached.positives
+    rows = [
+        (*rule, *(counts[leaf.node.tree_no, leaf.path[:step_no]] for counts in (n_rows, positives)))
+        for leaf in model.leaves
+        for step_no, rule in enumerate(_rule_rows(model, leaf), 1)
+    ]
+    steps = local_table(labelled.sparkSession, rows, f"{RULE_SCHEMA}, n_rows bigint, positives bigint")
+    return steps.selectExpr("* EXCEPT (positives)", f"{ratio('positives', 'n_rows', None)} AS positive_rate")
+
+
 def leaf_report(model: TreeModel, labelled: DataFrame, with_rules: int = 5) -> DataFrame:
     """The leaves ranked by regression weight, the rows each captures, and the rules of the strongest."""
     by_weight = sorted(enumerate(model.leaves), key=lambda item: -abs(item[1].node.coefficient))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from scoreloom.functions.numbers import ratio
 from scoreloom.functions.sql import array, named, window
+from scoreloom.operators.joins import Lookup
 from scoreloom.operators.ordering import top_rows
 from scoreloom.operators.source_sets import CrossTabSources
 from scoreloom.operators.source_tables import Source, SourceTables
@@ -100,31 +101,34 @@ def cross_tabs(sources: CrossTabSources, index: DataFrame) -> DataFrame:
         value_fields="sort_array(collect_list(struct(table_no, value_field))).value_field",
     ))
     labels = {side: f"coalesce({side}, '{NULL_LABEL}')" for side in ("row_value", "col_value")}
-    cells = (
+    cells = materialize(
         sources.pair_values(pairs)
         .groupBy(*pair, *named(**labels))
         .agg(*named(totals=array(f"sum(get(amounts, {no}))" for no in range(BEST))))
     )
-    cells = materialize(cells)
     shown = (
         top_rows(cells.selectExpr(*pair, "row_value").distinct(), pair, "row_value", MAX_ROW_LABELS)
         .groupBy(*pair)
         .agg(*named(row_values="sort_array(collect_list(row_value))"))
-        .join(pairs, pair)
     )
-    fields = ["row_field", "col_field"]
-    entry = "if(array_contains(row_values, row_value), struct(row_value, totals), NULL)"
+    layouts = Lookup(shown.join(pairs, pair), pair)
+
+    # Cells in rows that are cut shrink to one marker per column label, which keeps that label alive.
+    is_shown = "array_contains(row_values, row_value)"
     columns = (
-        cells.join(shown, pair)
-        .groupBy(*pair, *fields, "value_fields", "row_values", "col_value")
-        .agg(*named(totals=f"map_from_entries(collect_list({entry}))"))
+        layouts.join(cells, ["row_value", "col_value"])
+        .selectExpr(*pair, "col_value", f"if({is_shown}, struct(row_value, totals), NULL) AS entry")
+        .distinct()
+        .groupBy(*pair, "col_value")
+        .agg(*named(totals="map_from_entries(collect_list(entry))"))
     )
     return (
-        columns.selectExpr("*", "explode(row_values) AS row_value")
+        layouts.join(columns, ["col_value"])
+        .selectExpr("*", "explode(row_values) AS row_value")
         .selectExpr("*", "posexplode(value_fields) AS (measure_no, value_field)")
         .selectExpr(
-            "source", "first_table_no + measure_no AS table_no", *fields, "value_field", "row_value", "col_value",
-            "coalesce(try_element_at(totals, row_value)[measure_no], 0D) AS total",
+            "source", "first_table_no + measure_no AS table_no", "row_field", "col_field", "value_field",
+            "row_value", "col_value", "coalesce(try_element_at(totals, row_value)[measure_no], 0D) AS total",
         )
     )
 

@@ -40,7 +40,9 @@ def band(score: str) -> str:
 def _thresholds(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """One row per distinct score, so that ties are never separated, with the counts at or above it."""
     rows = usable(scored)
-    counts = rows.groupBy(*groups, "score").agg(*named(positives="count_if(label = 1)", negatives="count_if(label = 0)"))
+    counts = rows.groupBy(*groups, "score").agg(
+        *named(positives="count_if(label = 1)", negatives="count_if(label = 0)")
+    )
     falling = f"-{quantile_range(rows, 'score')}"
     return running_totals(counts, groups, [falling], "score DESC", tp="positives", fp="negatives", point_no="1")
 

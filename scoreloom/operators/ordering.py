@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.sql import literal, named, quoted, window
 from scoreloom.sources.tables import local_table
+from scoreloom.workspace import task_count
 
 MAX_RANGES = 8192
 SLICES = 4096
@@ -35,8 +36,7 @@ def _first_rows(rows: DataFrame, groups: Sequence[str], order: str, k: int) -> D
 
 def _range_count(spark: SparkSession) -> int:
     """A power of two that gives every shuffle partition several ranges."""
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return min(1 << (4 * tasks - 1).bit_length(), MAX_RANGES)
+    return min(1 << (4 * task_count(spark) - 1).bit_length(), MAX_RANGES)
 
 
 def hash_range(spark: SparkSession, hashed: str) -> str:
@@ -79,7 +79,8 @@ def running_totals(
         *(f"sum({name}) OVER ({whole} ORDER BY _range) - {name} AS _before_{name}" for name in weights),
         *(f"sum({name}) OVER ({whole}) AS {name}_total" for name in weights),
     )
-    return ranged.join(offsets, "_range").selectExpr(
+    # The window needs the rows shuffled by range anyway, so the join shares that shuffle.
+    return ranged.join(offsets.hint("shuffle_hash"), "_range").selectExpr(
         *map(quoted, rows.columns),
         *(f"_before_{name} + sum({weight}) {window(['_range'], order)} AS {name}" for name, weight in weights.items()),
         *(f"{name}_total" for name in weights),

@@ -71,7 +71,9 @@ def stratified_split(rows: DataFrame, key: str, parts: Sequence[Part] = TREE_PAR
     return labelled.selectExpr("*", f"{rule} AS split_name")
 
 
-def balance_rule(rows: DataFrame, key: str, negatives_per_positive: float = 1.0, seed: int = BALANCE_SEED) -> str | None:
+def balance_rule(
+    rows: DataFrame, key: str, negatives_per_positive: float = 1.0, seed: int = BALANCE_SEED
+) -> str | None:
     """SQL that keeps all positives and exactly the wanted negatives; None if there are no more than that."""
     if negatives_per_positive < 0:
         raise InputError("The number of negatives per positive cannot be below 0.")

@@ -101,7 +101,9 @@ def _place(cells: DataFrame, slots: _Slots) -> tuple[DataFrame, list[dict[str, s
     age = f"row_number() {window(['id', 'dimension_no'], 'position NULLS LAST, slot')}"
     placed = cells.repartition("id").selectExpr("*", f"{slots.dimension_no()} AS dimension_no")
     entries = [{"feature_no": f"if(age = 1, {slots.feature_no()}, {NO_FEATURE})", "value": "1D"}]
-    entries += [{"feature_no": slots.feature_no(no), "value": f"coalesce({m}, 0D)"} for no, m in enumerate(slots.amounts)]
+    entries += [
+        {"feature_no": slots.feature_no(no), "value": f"coalesce({m}, 0D)"} for no, m in enumerate(slots.amounts)
+    ]
     return placed.selectExpr("*", f"{age} AS age"), entries
 
 
@@ -154,10 +156,10 @@ class WideTable:
         others = [quoted(name) for name in self.rows.columns if name not in ("sources", "features", *TOTALS)]
         blocks = {source: f"_source{no}" for no, source in enumerate(self.layout.source_widths())}
         known = [f"if(array_contains(sources, {no}), _all, NULL) AS {name}" for no, name in enumerate(blocks.values())]
-        columns = [
-            f"{f.feature_name if f.source is None else f'{blocks[f.source]}[{f.feature_no}]'} AS {quoted(f.column_name)}"
-            for f in self.layout.features
-        ]
+        columns = []
+        for feature in self.layout.features:
+            value = f"{blocks[feature.source]}[{feature.feature_no}]" if feature.source else feature.feature_name
+            columns.append(f"{value} AS {quoted(feature.column_name)}")
         unpacked = self.rows.withColumn("_all", vector_to_array("features"))
         return unpacked.selectExpr(*others, *known, *TOTALS).selectExpr(*others, *columns)
 

@@ -13,7 +13,7 @@ from scoreloom.operators.layout import WideLayout
 from scoreloom.operators.source_tables import Source, SourceTables
 from scoreloom.operators.vocabulary import Coverage
 from scoreloom.sources.keyed_table import KeyedTable
-from scoreloom.sources.tables import collect_small
+from scoreloom.sources.tables import collect_small, local_table
 
 
 class WideTableStore:
@@ -60,7 +60,9 @@ class WideTableStore:
             self.merge(SourceTables([source.where(during)]), name)
 
     def to_long(self) -> DataFrame:
-        """``(id, feature, value)`` for the non-zero features."""
+        """``(id, feature, value)`` for the non-zero features; no rows before the first delivery."""
+        if not WideLayout.is_saved(self.spark, self.folder):
+            return local_table(self.spark, [], "id bigint, feature string, value double")
         return wide.cells_to_long(self.table.read(), self.layout)
 
     def to_wide(self) -> wide.WideTable:

@@ -94,7 +94,7 @@ row_cells AS (
     ON COLUMNS(* EXCLUDE (row_no)) INTO NAME source_column VALUE text),
 inputs AS (
     SELECT row_no, feature_no, coalesce(parsed, -1) AS x,
-           coalesce(parsed, CASE WHEN source_column = 'staff_count' AND text IS NOT NULL THEN 0 ELSE -1 END) AS network_x
+           coalesce(parsed, CASE WHEN source_column = 'staff_count' AND text IS NOT NULL THEN 0 END, -1) AS network_x
     FROM (
         SELECT row_no, feature_no, source_column, text,
                CASE WHEN feature_type = 'category' THEN (coalesce(nullif(text, ''), '-1') = category_value)::DOUBLE
@@ -102,16 +102,17 @@ inputs AS (
         FROM (SELECT row_no, unnest((SELECT list(f) FROM model_features f), recursive := true) FROM feature_rows)
         LEFT JOIN row_cells USING (row_no, source_column))),
 splits AS (
-    SELECT n.*,
+    SELECT n.*, feature_name,
            CASE feature_type WHEN 'category' THEN printf('%s != ''%s''', source_column, category_value)
                 ELSE printf('%s <= %.4f', feature_name, threshold) END AS left_rule,
            CASE feature_type WHEN 'category' THEN printf('%s == ''%s''', source_column, category_value)
                 ELSE printf('%s > %.4f', feature_name, threshold) END AS right_rule
     FROM model_nodes n JOIN model_features USING (feature_no) WHERE leaf_no < 0),
-paths(node_id, rules) AS (
-    SELECT node_id, []::VARCHAR[] FROM model_nodes WHERE is_root
+paths(node_id, rules, names, turns) AS (
+    SELECT node_id, []::VARCHAR[], []::VARCHAR[], '' FROM model_nodes WHERE is_root
     UNION ALL
-    SELECT unnest([left_id, right_id]), list_append(rules, unnest([left_rule, right_rule]))
+    SELECT unnest([left_id, right_id]), list_append(rules, unnest([left_rule, right_rule])),
+           list_append(names, feature_name), turns || unnest(['L', 'R'])
     FROM paths JOIN splits USING (node_id)),
 leaves AS (
     SELECT *, 'gbdt_leaf_' || tree_no || '_' || leaf_no AS leaf_feature,
@@ -132,8 +133,9 @@ scored AS (
 USABLE_SCORES = """
 usable AS (SELECT * FROM past_scores WHERE label IN (0, 1) AND NOT isnan(score) AND score BETWEEN 0 AND 1)"""
 
-CONFUSION = """count(*) FILTER (label = 1 AND score >= cutoff) AS tp, count(*) FILTER (label = 0 AND score >= cutoff) AS fp,
-       count(*) FILTER (label = 1 AND score < cutoff) AS fn, count(*) FILTER (label = 0 AND score < cutoff) AS tn"""
+CONFUSION = """
+    count(*) FILTER (label = 1 AND score >= cutoff) AS tp, count(*) FILTER (label = 0 AND score >= cutoff) AS fp,
+    count(*) FILTER (label = 1 AND score < cutoff) AS fn, count(*) FILTER (label = 0 AND score < cutoff) AS tn"""
 CONFUSION_AT_HALF = CONFUSION.replace("cutoff", "0.5")
 
 DEMOGRAPHIC_PARITY = parity(share("tp + fp", "tp + fp + fn + tn"))

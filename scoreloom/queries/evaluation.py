@@ -70,7 +70,9 @@ def fairness_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_sensitive_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's fairness group, from the workbook column that the settings name."""
-    attribute = SensitiveColumn.from_workbooks(bank.uploads(spark, data_dir, bank.TRAIN), bank.settings(spark, data_dir))
+    attribute = SensitiveColumn.from_workbooks(
+        bank.uploads(spark, data_dir, bank.TRAIN), bank.settings(spark, data_dir)
+    )
     rows = bank.feature_rows(spark, data_dir, bank.TRAIN).selectExpr("row_no", "id")
     return fairness.attach_groups(rows, attribute.groups())
 

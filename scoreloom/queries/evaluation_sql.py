@@ -47,7 +47,8 @@ THRESHOLD_SWEEP = f"""
 WITH {USABLE_SCORES},
 segments AS (
     SELECT model_name, cutoff_percent, coalesce(segment, 'Unknown') AS group_value, {CONFUSION}
-    FROM (SELECT *, cutoff_percent / 100 AS cutoff FROM (SELECT *, unnest(range(5, 100, 5))::INT AS cutoff_percent FROM usable))
+    FROM (SELECT *, cutoff_percent / 100 AS cutoff
+          FROM (SELECT *, unnest(range(5, 100, 5))::INT AS cutoff_percent FROM usable))
     GROUP BY ALL)
 SELECT model_name, cutoff_percent, sum(s.tp)::BIGINT AS tp, sum(s.fp)::BIGINT AS fp, sum(s.fn)::BIGINT AS fn,
        sum(s.tn)::BIGINT AS tn, {share("sum(s.tp)", "sum(s.tp + s.fp)")} AS precision_rate,
@@ -89,7 +90,8 @@ rates AS (
            unnest([tp + fp, tp, fp, tp]) / nullif(unnest([tp + fp + fn + tn, tp + fn, fp + tn, tp + fp]), 0) AS rate
     FROM counted)
 SELECT model_name, attribute, rate_name, count(rate) AS n_groups,
-       first(group_value ORDER BY rate, group_value) FILTER (rate IS NOT NULL) AS lowest_group, min(rate) AS lowest_rate,
+       first(group_value ORDER BY rate, group_value) FILTER (rate IS NOT NULL) AS lowest_group,
+       min(rate) AS lowest_rate,
        first(group_value ORDER BY rate DESC, group_value) FILTER (rate IS NOT NULL) AS highest_group,
        max(rate) AS highest_rate, {parity("rate")} AS parity
 FROM rates GROUP BY model_name, attribute, rate_name"""

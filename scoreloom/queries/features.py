@@ -137,6 +137,8 @@ def feature_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features the training rows and the new rows would each yield."""
     sources = bank.sources(spark, data_dir)
     trained, fresh = run_together(
-        spark, lambda: WideLayout.learn(sources.where(bank.TRAIN)), lambda: WideLayout.learn(sources.where(bank.PREDICT))
+        spark, lambda: WideLayout.learn(sources.where(bank.TRAIN)), lambda: WideLayout.learn(
+            sources.where(bank.PREDICT)
+        )
     )
     return layout.feature_compatibility(spark, trained, fresh)

@@ -67,7 +67,8 @@ FROM dimensions LEFT JOIN counted USING (source, dimension) LEFT JOIN covered US
 VOCABULARY_DRIFT = f"""
 WITH {SOURCE_CELLS},
 counted AS (
-    SELECT source, dimension, value, count(*) FILTER (folder = 'train') AS old, count(*) FILTER (folder = 'predict') AS new
+    SELECT source, dimension, value,
+           count(*) FILTER (folder = 'train') AS old, count(*) FILTER (folder = 'predict') AS new
     FROM dimension_cells WHERE value IS NOT NULL GROUP BY ALL)
 SELECT source, dimension,
        coalesce(sum(old) FILTER (value_rank > 0) / nullif(sum(old), 0), 0) AS train_coverage,
@@ -95,7 +96,8 @@ WHERE source = 'remit_channel' AND dimension = 'channel'"""
 
 FIRST_CATEGORY = f"""
 WITH {TRAINING_FEATURES}
-SELECT source, id, dimension, first_value AS value, concat_ws('_', source, dimension, first_value) AS flag FROM firsts"""
+SELECT source, id, dimension, first_value AS value, concat_ws('_', source, dimension, first_value) AS flag
+FROM firsts"""
 
 
 def _total(source: str, measure: str, name: str) -> str:

@@ -14,7 +14,9 @@ def _column_profile(source: str, column: str) -> str:
            {share("100 * null_count", "n_rows")} AS missing_percentage, count(DISTINCT value) AS distinct_count,
            CASE WHEN {is_text} THEN {smallest}::VARCHAR[] ELSE [] END AS text_samples,
            CASE WHEN {is_text} THEN [] ELSE TRY_CAST({smallest} AS DOUBLE[]) END AS number_samples
-    FROM (SELECT {column}, CASE WHEN typeof({column}) = 'VARCHAR' OR {column}::VARCHAR NOT LIKE '%nan' THEN {column} END AS value
+    FROM (SELECT {column},
+                 CASE WHEN typeof({column}) = 'VARCHAR' OR {column}::VARCHAR NOT LIKE '%nan'
+                      THEN {column} END AS value
           FROM {source} WHERE folder = 'train')"""
 
 
@@ -35,7 +37,8 @@ FROM {_TRAIN_MEASURES} GROUP BY ALL"""
 
 TOP_VALUES = f"""
 WITH {SOURCE_CELLS}
-SELECT source, dimension, (row_number() OVER (PARTITION BY source, dimension ORDER BY count(*) DESC, value))::INT AS value_rank,
+SELECT source, dimension,
+       (row_number() OVER (PARTITION BY source, dimension ORDER BY count(*) DESC, value))::INT AS value_rank,
        value, count(*) AS n_rows
 FROM dimension_cells WHERE folder = 'train' AND value IS NOT NULL
 GROUP BY source, dimension, value QUALIFY value_rank <= 10"""
@@ -90,10 +93,11 @@ _AUTOMATIC_TABLES = f"""{SOURCE_CELLS},
 best_dimensions AS (SELECT * FROM {_ranked(_DIMENSION_SCORES, "dimension")} WHERE selected),
 best_measures AS (SELECT * FROM {_ranked(_MEASURE_SCORES, "measure")} WHERE selected),
 chosen AS (
-    SELECT source, (row_number() OVER (PARTITION BY source ORDER BY r.score_rank, c.score_rank, m.score_rank))::INT AS table_no,
+    SELECT source, (row_number() OVER best_first)::INT AS table_no,
            r.dimension AS row_field, c.dimension AS col_field, measure AS value_field
     FROM best_dimensions r JOIN best_dimensions c USING (source) JOIN best_measures m USING (source)
-    WHERE r.score_rank < c.score_rank),
+    WHERE r.score_rank < c.score_rank
+    WINDOW best_first AS (PARTITION BY source ORDER BY r.score_rank, c.score_rank, m.score_rank)),
 row_labels AS MATERIALIZED (
     SELECT source, row_no, map(list(dimension), list(coalesce(value, 'nan'))) AS label
     FROM dimension_cells WHERE folder = 'train' GROUP BY ALL),

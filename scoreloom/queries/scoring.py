@@ -17,7 +17,9 @@ from scoreloom.workspace import new_folder, run_together
 
 
 def _trees_and_rows(spark: SparkSession, data_dir: str, rows: str = "true") -> list:
-    return run_together(spark, lambda: TreeModel.load(spark, data_dir), lambda: bank.feature_rows(spark, data_dir, rows))
+    return run_together(
+        spark, lambda: TreeModel.load(spark, data_dir), lambda: bank.feature_rows(spark, data_dir, rows)
+    )
 
 
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +96,11 @@ def top_leaf_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every leaf's rules, step by step, with the labelled rows that meet them so far."""
+    return explain.rule_coverage(*_trees_and_rows(spark, data_dir, f"{bank.TRAIN} AND {IS_LABELLED}"))
+
+
 def top_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five leading decision rules for each new row."""
     model, rows = _trees_and_rows(spark, data_dir, bank.PREDICT)

@@ -46,7 +46,8 @@ _HIDDEN = "greatest(0, u.norm_scale * ({z} - u.norm_mean) / sqrt(u.norm_var + 0.
 _SAVED_NETWORK = f"""
 layer0 AS (SELECT row_no, list(network_x ORDER BY feature_no) AS outputs FROM inputs GROUP BY row_no),
 {_layer(1, _HIDDEN)}, {_layer(2, _HIDDEN)}, {_layer(3, _HIDDEN)}, {_layer(4, "1 / (1 + exp(-{z}))")},
-network_scored AS (SELECT row_no, id, folder, label, outputs[1] AS score FROM layer4 JOIN feature_rows USING (row_no))"""
+network_scored AS (
+    SELECT row_no, id, folder, label, outputs[1] AS score FROM layer4 JOIN feature_rows USING (row_no))"""
 
 NEURAL_SCORING = f"""
 WITH RECURSIVE {SAVED_TREES}, {_SAVED_NETWORK}
@@ -74,11 +75,25 @@ WITH RECURSIVE {SAVED_TREES},
 captured AS (
     SELECT node_id, count(*) AS n, avg(label) AS positive_rate
     FROM reached JOIN feature_rows USING (row_no) WHERE folder = 'train' AND label IN (0, 1) GROUP BY node_id),
-ranked AS (SELECT *, (row_number() OVER (ORDER BY abs(coefficient) DESC, tree_no, leaf_no))::INT AS weight_rank FROM leaves)
-SELECT leaf_feature, coefficient, weight_rank, CASE WHEN weight_rank <= 5 THEN array_to_string(rules, '; ') END AS rules,
+ranked AS (
+    SELECT *, (row_number() OVER (ORDER BY abs(coefficient) DESC, tree_no, leaf_no))::INT AS weight_rank FROM leaves)
+SELECT leaf_feature, coefficient, weight_rank,
+       CASE WHEN weight_rank <= 5 THEN array_to_string(rules, '; ') END AS rules,
        coalesce(n, 0) AS n_rows, positive_rate
 FROM ranked LEFT JOIN captured USING (node_id)"""
 
+RULE_COVERAGE = f"""
+WITH RECURSIVE {SAVED_TREES},
+steps AS (
+    SELECT *, unnest(rules) AS rule, unnest(names) AS feature_name, generate_subscripts(rules, 1)::INT AS step_no
+    FROM leaves),
+passed AS (
+    SELECT s.tree_no, s.turns[:step_no] AS way, count(*) AS n, avg(label) AS positive_rate
+    FROM walk JOIN steps s USING (node_id) JOIN feature_rows USING (row_no)
+    WHERE folder = 'train' AND label IN (0, 1) GROUP BY ALL)
+SELECT s.tree_no, leaf_no, step_no, feature_name, rule, coalesce(n, 0) AS n_rows, positive_rate
+FROM steps s LEFT JOIN passed p ON p.tree_no = s.tree_no AND way = turns[:step_no]"""
+
 TOP_RULES = f"""
 WITH RECURSIVE {SAVED_TREES},
 met AS (

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.operators import sheets, workbook_profile
+from scoreloom.operators.csv_types import infer_column_types
 from scoreloom.operators.workbook_sources import WorkbookIntake
 from scoreloom.plans import intake
 from scoreloom.queries import bank
 from scoreloom.sources.csv_tables import export_csv, read_written_csv
-from scoreloom.sources.csv_uploads import infer_column_types, read_csv_uploads
+from scoreloom.sources.csv_uploads import read_csv_uploads
 from scoreloom.sources.workbooks import read_workbooks
 from scoreloom.workspace import new_folder
 
@@ -88,6 +89,12 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbook_profile.missing_values(read_workbooks(bank.uploads(spark, data_dir, bank.TRAIN)))
 
 
+def workbook_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinds, missing share, distinct count and sample values of each column of each training source."""
+    files = bank.uploads(spark, data_dir, bank.TRAIN)
+    return workbook_profile.profile_fields(WorkbookIntake(files, bank.settings(spark, data_dir)))
+
+
 def field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each field of the accepted training workbooks occurs and what it holds."""
     files = bank.uploads(spark, data_dir, bank.TRAIN)

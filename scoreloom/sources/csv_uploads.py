@@ -13,15 +13,14 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame
 
 from scoreloom.errors import InputError
-from scoreloom.functions.numbers import DECIMAL, fits, parse_decimal, parse_integer
-from scoreloom.functions.sql import literal, named, quoted
+from scoreloom.functions.numbers import fits, parse_decimal, parse_integer
+from scoreloom.functions.sql import literal, quoted
 from scoreloom.sources.uploads import FILE_COLUMNS, decode_files
-from scoreloom.workspace import materialize
 
 RECORD_SCHEMA = "encoding string, record_no bigint, header array<string>, fields array<string>"
 # Reported name and Python codec, in the order they are tried.
 ENCODINGS = (("utf-8", "utf-8-sig"), ("gbk", "gbk"))
-_FITS_HEADER = "size(fields) <= size(header)"
+FITS_HEADER = "size(fields) <= size(header)"
 
 
 def _decode_text(data: bytes) -> tuple[str, str]:
@@ -51,7 +50,7 @@ def read_csv_uploads(files: DataFrame) -> DataFrame:
 def refused_records(records: DataFrame) -> DataFrame:
     """Undecodable files and records longer than their header, with the reason but no values."""
     overlong = "concat(size(fields), ' fields under a header of ', size(header))"
-    refused = records.where(f"error IS NOT NULL OR NOT {_FITS_HEADER}")
+    refused = records.where(f"error IS NOT NULL OR NOT {FITS_HEADER}")
     return refused.selectExpr(*FILE_COLUMNS, "record_no", f"coalesce(error, {overlong}) AS reason")
 
 
@@ -74,35 +73,4 @@ def typed_records(records: DataFrame, columns: Mapping[str, tuple[str, str]]) ->
         else:
             raise InputError(f"A CSV column can be string, int, bigint, double or boolean, not {sql_type!r}.")
         typed.append(f"{value} AS {quoted(output)}")
-    return records.where(f"record_no > 0 AND {_FITS_HEADER}").selectExpr("file_id", "record_no", "encoding", *typed)
-
-
-def infer_column_types(records: DataFrame) -> DataFrame:
-    """The narrowest type that fits every field of a column, in each file and over all files."""
-    bigint, double, boolean, string = 1, 2, 4, 8
-    form = f"""CASE WHEN field IS NULL THEN 0
-                    WHEN {parse_integer('field')} IS NOT NULL THEN {bigint}
-                    WHEN {fits('field', DECIMAL)} THEN {double}
-                    WHEN {fits('field', '(?i:true|false)')} THEN {boolean}
-                    ELSE {string} END"""
-
-    def narrowest(forms: str) -> str:
-        return f"""CASE WHEN {forms} = 0 THEN 'empty'
-                        WHEN {forms} = {bigint} THEN 'bigint'
-                        WHEN {forms} <= {bigint | double} THEN 'double'
-                        WHEN {forms} = {boolean} THEN 'boolean'
-                        ELSE 'string' END"""
-
-    fields = (
-        records.where(f"error IS NULL AND {_FITS_HEADER}")
-        .selectExpr("file_id", "posexplode(arrays_zip(header, fields))")
-        .selectExpr("file_id", "pos + 1 AS col_no", "col.header AS column_name", "nullif(col.fields, '') AS field")
-    )
-    columns = materialize(
-        fields.groupBy("file_id", "col_no", "column_name").agg(*named(n_values="count(field)", forms=f"bit_or({form})"))
-    )
-    merged = columns.groupBy("column_name").agg(*named(all_forms="bit_or(forms)"))
-    return columns.join(merged, "column_name").selectExpr(
-        "file_id", "col_no", "column_name", "n_values",
-        f"{narrowest('forms')} AS file_type", f"{narrowest('all_forms')} AS merged_type",
-    )
+    return records.where(f"record_no > 0 AND {FITS_HEADER}").selectExpr("file_id", "record_no", "encoding", *typed)

@@ -23,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in ``folder`` that match a glob pattern, sorted."""
     plain_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)

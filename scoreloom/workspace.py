@@ -65,6 +65,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a stage after a shuffle can have at most."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that is small but costly per row; large scans stay put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

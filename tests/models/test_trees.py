@@ -23,7 +23,11 @@ def test_inputs_are_aligned_with_any_table(table):
     inputs = build_model([(0.0, 1, 0.0)], ["typed", "flag", "amount", "absent", "code=7", "seg=-1", "gone=-1"]).inputs
     rows = table(
         "no int, seg string, code int, amount double, flag boolean, typed string",
-        [(1, "", 7, float("nan"), True, " 2e1 "), (2, "new", None, 0.0, None, "1,200"), (3, None, 70, -3.0, False, None)],
+        [
+            (1, "", 7, float("nan"), True, " 2e1 "),
+            (2, "new", None, 0.0, None, "1,200"),
+            (3, None, 70, -3.0, False, None),
+        ],
     )
     assert [row.inputs for row in inputs.vectors(rows, ["no"]).collect()] == [
         [20, 1, -1, -1, 1, 1, 1], [-1, -1, 0, -1, 0, 0, 1], [-1, 0, -3, -1, 0, 1, 1],
@@ -62,7 +66,9 @@ def test_contributions_equal_the_definition_on_deep_and_repeating_paths(table):
         return chooser.uniform(-1, 1), chooser.randint(1, 500), 0.0
 
     def bushy(depth):
-        return (chooser.randrange(3), float(chooser.randrange(4)), bushy(depth - 1), bushy(depth - 1)) if depth else leaf()
+        return (
+            chooser.randrange(3), float(chooser.randrange(4)), bushy(depth - 1), bushy(depth - 1)
+        ) if depth else leaf()
 
     chain = leaf()
     for place in range(width):
@@ -70,7 +76,9 @@ def test_contributions_equal_the_definition_on_deep_and_repeating_paths(table):
     names = [f"x{place}" for place in range(width)]
     deep = build_model([bushy(4), chain, leaf()], names)
     rows = [[float(chooser.randrange(low, 5)) for _ in names] for low in (0, 0, 0, 1)]
-    frame = table(", ".join(["no int", *(f"{name} double" for name in names)]), [(no, *row) for no, row in enumerate(rows)])
+    frame = table(
+        ", ".join(["no int", *(f"{name} double" for name in names)]), [(no, *row) for no, row in enumerate(rows)]
+    )
     base = expected_value(deep, None, ())
     expected = [(no, *pair, base) for no, row in enumerate(rows) for pair in zip(names, whole_game(deep, row))]
     assert_same_rows(explain.feature_contributions(deep, frame, ["no"]), expected)

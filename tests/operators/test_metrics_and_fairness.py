@@ -9,7 +9,9 @@ from tests.support.compare import assert_same_rows
 
 SCHEMA = "grp string, label int, score double"
 SCORES = [
-    ("A", 1, 0.9), ("A", 1, 0.6), ("A", 0, 0.6), ("A", 0, 0.2), ("B", 1, 0.8), ("B", 1, 0.4), ("B", 0, 0.5), ("B", 0, 0.1),
+    (
+        "A", 1, 0.9
+    ), ("A", 1, 0.6), ("A", 0, 0.6), ("A", 0, 0.2), ("B", 1, 0.8), ("B", 1, 0.4), ("B", 0, 0.5), ("B", 0, 0.1),
 ]
 UNUSABLE = [("A", None, 0.5), ("A", 2, 0.5), ("A", 1, None), ("A", 1, float("nan")), ("A", 0, 1.5), ("A", 0, -0.1)]
 
@@ -22,7 +24,9 @@ def test_a_group_with_one_class_has_no_auc(table):
     rows = table(SCHEMA, [(None, 0, 1.0), (None, 0, 0.0)])
     assert_same_rows(metrics.evaluate(rows, ["grp"]), [(None, 2, 0, 17.269788, None, None)], 1e-6)
     assert_same_rows(
-        metrics.roc_curve(rows, ["grp"]), [(None, 0, None, 0.0, None), (None, 1, 1.0, 0.5, None), (None, 2, 0.0, 1.0, None)]
+        metrics.roc_curve(rows, ["grp"]), [
+            (None, 0, None, 0.0, None), (None, 1, 1.0, 0.5, None), (None, 2, 0.0, 1.0, None)
+        ]
     )
     assert metrics.evaluate(table(SCHEMA, UNUSABLE), ["grp"]).count() == 0
 
@@ -35,7 +39,9 @@ def test_exact_and_estimated_quality_on_tied_and_crowded_scores(table):
     rows = table(SCHEMA, [(name, *pair) for name, own in scores.items() for pair in zip(labels, own)])
     expected = [(name, plain_metrics.auc(labels, own), plain_metrics.ks(labels, own)) for name, own in scores.items()]
     assert_same_rows(metrics.evaluate(rows, ["grp"]).select("grp", "auc", "ks"), expected)
-    assert_same_rows(metrics.estimate_auc_ks(rows, ["grp"]).select("grp", "auc_estimate", "ks_estimate"), expected, 0.002)
+    assert_same_rows(
+        metrics.estimate_auc_ks(rows, ["grp"]).select("grp", "auc_estimate", "ks_estimate"), expected, 0.002
+    )
 
 
 def test_bands_include_their_lower_edge(table):
@@ -58,7 +64,9 @@ def test_bands_include_their_lower_edge(table):
 )
 def test_fairness_worked_by_hand(table, rows, skip_undefined, expected):
     counts = fairness.confusion_counts(table(SCHEMA, rows), [], fairness.group_of("grp"))
-    assert [row.score for row in sorted(fairness.fairness_metrics(counts, (), skip_undefined).collect())] == pytest.approx(expected)
+    assert [
+        row.score for row in sorted(fairness.fairness_metrics(counts, (), skip_undefined).collect())
+    ] == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(

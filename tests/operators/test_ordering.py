@@ -24,7 +24,9 @@ def test_running_totals_match_a_plain_sort(table):
         own = sorted((row for row in rows if row[0] == name), key=lambda row: -row[1])
         sums = list(accumulate(row[2] for row in own))
         expected += [(*row, so_far, sums[-1]) for row, so_far in zip(own, sums)]
-    assert_same_rows(running_totals(frame, ["name"], [f"-{quantile_range(frame, 'x')}"], "x DESC", so_far="weight"), expected)
+    assert_same_rows(
+        running_totals(frame, ["name"], [f"-{quantile_range(frame, 'x')}"], "x DESC", so_far="weight"), expected
+    )
 
 
 def test_ranges_stay_even_when_values_crowd_together(spark):
@@ -36,7 +38,10 @@ def test_ranges_stay_even_when_values_crowd_together(spark):
 @pytest.mark.parametrize(
     ("sql_type", "values"),
     [
-        ("double", [-1.7e308, 1.7e308, *[0.0] * 200, *(1.5**power for power in range(60)), *(no / 7 for no in range(99))]),
+        (
+            "double",
+            [-1.7e308, 1.7e308, *[0.0] * 200, *(1.5**power for power in range(60)), *(no / 7 for no in range(99))],
+        ),
         ("bigint", [-(2**63), *range(2**63 - 300, 2**63)]),
     ],
 )

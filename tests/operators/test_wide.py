@@ -108,7 +108,9 @@ def test_an_empty_source_still_has_its_columns_reported(source):
 
 def test_keys_of_different_types_meet_as_text(source, table):
     named = Source.infer("named", table("row int, ci string, amount double", [(1, "1", 2.0), (2, "A7", None)]), "row")
-    totals = customers.merge_totals(SourceTables([source(PAYMENTS[:2]), named]), {"a": ("txn", "amount"), "b": ("named", "amount")})
+    totals = customers.merge_totals(
+        SourceTables([source(PAYMENTS[:2]), named]), {"a": ("txn", "amount"), "b": ("named", "amount")}
+    )
     assert_same_rows(totals, [("1", 15.0, 2.0, 2), ("A7", None, 0.0, 1)])
 
 
@@ -141,7 +143,9 @@ def test_row_statistics_skip_gaps_and_survive_large_amounts(table):
 
 
 def test_a_string_is_a_category_up_to_ten_values(spark):
-    rows = spark.range(30).selectExpr("id", "string(id % 10) AS ten", "string(id % 11) AS eleven", "id AS code", "array(id) AS list")
+    rows = spark.range(30).selectExpr(
+        "id", "string(id % 10) AS ten", "string(id % 11) AS eleven", "id AS code", "array(id) AS list"
+    )
     assert_same_rows(features.feature_dictionary(rows, ["code"]).select("feature_name", "feature_type", "in_model"), [
         ("id", "continuous", False), ("ten", "category", True), ("eleven", "text", False),
         ("code", "category", True), ("list", "other", False),

@@ -38,7 +38,11 @@ def test_scoring_table_has_the_training_columns_and_reports_differences(spark, p
     wide_tables.build_scoring_table(payments([501, 502, 503]), wide[0], folder, export="parquet")
     new = spark.read.parquet(f"{folder}/wide_table_columns")
     assert new.columns == wide[1].columns and new.count() == 3
-    missing = [row["feature"] for row in read_csv_folder(f"{folder}/reports/feature_compatibility") if row["status"] == "missing"]
+    missing = [
+        row["feature"]
+        for row in read_csv_folder(f"{folder}/reports/feature_compatibility")
+        if row["status"] == "missing"
+    ]
     assert missing == ["pay_amount_channel_App.1", "pay_channel_App.1"]
 
 

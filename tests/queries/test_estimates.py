@@ -14,15 +14,17 @@ def large_dir(data_root):
 
 
 def present(source: str, column: str, folder: str = "train") -> str:
-    is_measure = column in SOURCES[source][2]
-    return f"FROM {source} WHERE folder = '{folder}' AND {f'NOT isnan({column})' if is_measure else f'{column} IS NOT NULL'}"
+    has_value = f"NOT isnan({column})" if column in SOURCES[source][2] else f"{column} IS NOT NULL"
+    return f"FROM {source} WHERE folder = '{folder}' AND {has_value}"
 
 
 def test_distinct_counts(spark, large_dir):
     duck, rows = connect(large_dir), profiling.approx_distinct_profile(spark, large_dir).collect()
     assert len(rows) == 2 * sum(1 + len(dimensions) + len(measures) for _, dimensions, measures in SOURCES.values())
     for source, folder, column, n_values, estimate in rows:
-        ((n, exact),) = duck.sql(f"SELECT count(*), count(DISTINCT {column}) {present(source, column, folder)}").fetchall()
+        ((n, exact),) = duck.sql(
+            f"SELECT count(*), count(DISTINCT {column}) {present(source, column, folder)}"
+        ).fetchall()
         assert n_values == n
         assert abs(estimate - exact) <= max(0.05 * exact, 2) and (estimate == 0) == (n == 0)
 
@@ -42,7 +44,9 @@ def test_top_values(spark, large_dir):
     duck, rows = connect(large_dir), profiling.approx_top_values(spark, large_dir).collect()
     for source, (key, dimensions, _) in SOURCES.items():
         for column in (key, *dimensions):
-            exact = dict(duck.sql(f"SELECT {column}::VARCHAR, count(*) {present(source, column)} GROUP BY ALL").fetchall())
+            exact = dict(
+                duck.sql(f"SELECT {column}::VARCHAR, count(*) {present(source, column)} GROUP BY ALL").fetchall()
+            )
             total = sum(exact.values())
             found = {row.value: row for row in rows if (row.source, row.column_name) == (source, column)}
             assert {value for value, n in exact.items() if n >= 0.01 * total} <= found.keys()
@@ -53,7 +57,9 @@ def test_top_values(spark, large_dir):
 
 def test_auc_and_ks(spark, large_dir):
     exact = sorted(connect(large_dir).sql(evaluation_sql.EVALUATION_REPORT).fetchall())
-    for row, (*counts, _, auc, ks) in zip(sorted(evaluation.approx_auc_ks(spark, large_dir).collect()), exact, strict=True):
+    for row, (*counts, _, auc, ks) in zip(
+        sorted(evaluation.approx_auc_ks(spark, large_dir).collect()), exact, strict=True
+    ):
         assert list(row[:4]) == counts
         assert row.auc_estimate == pytest.approx(auc, abs=0.005)
         assert row.ks_estimate == pytest.approx(ks, abs=0.01)

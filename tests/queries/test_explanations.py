@@ -49,7 +49,9 @@ def test_feature_contributions(spark, dirty_dir, model, names, new_rows):
     expected = [(row.row_no, *pair, base) for row in new_rows for pair in zip(names, row.contributions)]
     assert_same_rows(scoring.feature_contributions(spark, dirty_dir), expected)
     for row in new_rows:
-        assert base + sum(row.contributions) == pytest.approx(sum(model.leaves[p].node.leaf_value for p in row.positions))
+        assert base + sum(row.contributions) == pytest.approx(
+            sum(model.leaves[p].node.leaf_value for p in row.positions)
+        )
 
 
 def test_explained_scoring(spark, dirty_dir, names, new_rows):
@@ -90,7 +92,9 @@ def test_strongest_features_by_band(spark, dirty_dir, names, new_rows):
 def test_feature_importance(spark, dirty_dir, model, names, rows):
     train = [row for row in rows if row.folder == "train"]
     inputs, contributions = np.array([row.x for row in train]).T, np.array([row.contributions for row in train]).T
-    gains = [[n.gain for n in model.nodes if not n.is_leaf and n.feature_no == e.feature_no] for e in model.inputs.inputs]
+    gains = [
+        [n.gain for n in model.nodes if not n.is_leaf and n.feature_no == e.feature_no] for e in model.inputs.inputs
+    ]
     expected = []
     for rank, place in enumerate(sorted(range(len(names)), key=lambda place: -sum(gains[place])), 1):
         x, y, mean = inputs[place], contributions[place], float(contributions[place].mean())

@@ -101,7 +101,9 @@ def test_prediction_run(spark, dirty_dir):
     values = {(customer, name): value for customer, name, value in duck.sql(features_sql.SCORING_WIDE_TABLE).fetchall()}
     assert sorted(row.id for row in rows) == sorted({customer for customer, _ in values})
 
-    positives = duck.sql(f"WITH {LISTED_LABELS} SELECT id FROM listed WHERE sheet_name = '2024Raw' AND local_payroll = 1")
+    positives = duck.sql(
+        f"WITH {LISTED_LABELS} SELECT id FROM listed WHERE sheet_name = '2024Raw' AND local_payroll = 1"
+    )
     positives = {customer for (customer,) in positives.fetchall()}
     assert auc([row.id in positives for row in rows], [row.predicted_prob for row in rows]) >= 0.6
 

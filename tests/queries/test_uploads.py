@@ -36,7 +36,10 @@ def check(spark, dirty_dir):
 
 def test_workbook_cells(check, files):
     sheets = sheets_of(files, folder="train")
-    check(uploads.workbook_cells, [(s.file["file_id"], s.no, s.title, *at, *c) for s in sheets for at, c in s.cells.items()])
+    check(
+        uploads.workbook_cells,
+        [(s.file["file_id"], s.no, s.title, *at, *c) for s in sheets for at, c in s.cells.items()],
+    )
 
 
 def test_workbook_intake_report(check, files):
@@ -49,7 +52,10 @@ def test_workbook_intake_report(check, files):
 
 
 def test_sensitive_header_scan(check, files):
-    check(uploads.sensitive_header_scan, [(s.file["file_id"], s.no, *hit) for s in sheets_of(files) for hit in s.findings()])
+    check(
+        uploads.sensitive_header_scan,
+        [(s.file["file_id"], s.no, *hit) for s in sheets_of(files) for hit in s.findings()],
+    )
 
 
 def test_sheet_keys(check, files):
@@ -103,7 +109,9 @@ def test_workbook_overview(check, files):
     expected = []
     for sheet in sheets_of(files, folder="train"):
         sizes = [(len(other.rows), len(other.names)) for other in sheet.file["sheets"]]
-        expected.append((sheet.file["file_id"], sheet.no, sheet.title, *sizes[sheet.no - 1], len(sizes), *map(sum, zip(*sizes))))
+        expected.append(
+            (sheet.file["file_id"], sheet.no, sheet.title, *sizes[sheet.no - 1], len(sizes), *map(sum, zip(*sizes)))
+        )
     check(uploads.workbook_overview, expected)
 
 
@@ -119,6 +127,18 @@ def test_missing_value_report(check, files):
     check(uploads.missing_value_report, expected)
 
 
+def test_workbook_field_profile(check, accepted):
+    expected = []
+    for source, sheets in by_source(accepted).items():
+        for name in {name for sheet in sheets for name in sheet.names}:
+            cells = [row.get(name) for sheet in sheets if name in sheet.names for row in sheet.rows.values()]
+            kinds, texts = (sorted({cell[part] for cell in cells if cell}) for part in (0, 1))
+            missing = cells.count(None)
+            share = 100 * missing / max(len(cells), 1)
+            expected.append((source, name, kinds, len(cells), missing, share, len(texts), texts[:10]))
+    check(uploads.workbook_field_profile, expected)
+
+
 def test_field_catalog(check, accepted):
     expected = []
     for name in {name for sheet in accepted for name in sheet.names}:
@@ -140,7 +160,10 @@ def test_workbooks_to_wide_table(check, accepted):
 
 
 def test_workbooks_to_scoring_table(check, files, accepted):
-    check(features.workbooks_to_scoring_table, plain.wide_rows(accepted, sheets_of(files, folder="predict", status="accepted")))
+    check(
+        features.workbooks_to_scoring_table,
+        plain.wide_rows(accepted, sheets_of(files, folder="predict", status="accepted")),
+    )
 
 
 def test_workbook_cross_tab_report(check, accepted):
@@ -175,7 +198,9 @@ def csv_tables(files):
             except UnicodeDecodeError:
                 continue
             header, *records = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
-            fitting = {no: dict(zip(header, record)) for no, record in enumerate(records, 1) if len(record) <= len(header)}
+            fitting = {
+                no: dict(zip(header, record)) for no, record in enumerate(records, 1) if len(record) <= len(header)
+            }
             yield file["file_id"], encoding, header, fitting
             break
 
@@ -198,7 +223,9 @@ def test_csv_handoff_read(check, files):
 
 def test_csv_schema_inference(check, files):
     def narrowest(texts):
-        readers = {"bigint": int, "double": float, "boolean": lambda text: ["true", "false"].index(text.strip().lower())}
+        readers = {
+            "bigint": int, "double": float, "boolean": lambda text: ["true", "false"].index(text.strip().lower())
+        }
         fitting = (name for name, reader in readers.items() if all(parsed(reader, text) is not None for text in texts))
         return next(fitting, "string") if texts else "empty"
 

@@ -4,6 +4,7 @@ from datetime import date
 import pytest
 
 from scoreloom.errors import InputError
+from scoreloom.operators.csv_types import infer_column_types
 from scoreloom.sources import csv_uploads
 from scoreloom.sources.csv_tables import export_csv, read_csv, read_written_csv
 from tests.support.compare import assert_same_rows
@@ -11,7 +12,7 @@ from tests.support.files import read_csv_folder, uploads
 
 
 def test_round_trip_keeps_awkward_text(spark, table, folder):
-    pieces = [",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "NULL", "NaN", "货", "🧾", "﻿", "'", "x"]
+    pieces = [",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "NULL", "NaN", "货", "🧾", "\ufeff", "'", "x"]
     chooser = random.Random(1)
     texts = [*pieces, "y" * 100_000, *("".join(chooser.choices(pieces, k=4)) for _ in range(2000))]
     rows = table("first string, no int, last string", [(text, no, text) for no, text in enumerate(texts)])
@@ -46,7 +47,7 @@ def test_reading_utf8_and_gbk_files(spark, tmp_path):
 def records(spark):
     # Made up for the test: the third file is valid in neither encoding, and one record is too long.
     files = [
-        '﻿Id,金额,flag\r\n\r\n 007 ,1e2,TRUE\r\n1,2,false,extra\r\n99999999999999999999\r\n'.encode(),
+        '\ufeffId,金额,flag\r\n\r\n 007 ,1e2,TRUE\r\n1,2,false,extra\r\n99999999999999999999\r\n'.encode(),
         '金额,Id,flag,spare\n"1,5",8,1,\n'.encode("gbk"),
         b"Id\n\xff\xff",
         b"",
@@ -57,7 +58,9 @@ def records(spark):
 def test_uploads_become_one_typed_table(records):
     columns = {"id": ("Id", "bigint"), "amount": ("金额", "double"), "flag": ("flag", "boolean"), "x": ("x", "string")}
     assert_same_rows(csv_uploads.typed_records(records, columns), [
-        (1, 1, "utf-8", 7, 100.0, True, None), (1, 3, "utf-8", None, None, None, None), (2, 1, "gbk", 8, None, None, None),
+        (1, 1, "utf-8", 7, 100.0, True, None), (
+            1, 3, "utf-8", None, None, None, None
+        ), (2, 1, "gbk", 8, None, None, None),
     ])
     assert_same_rows(
         csv_uploads.refused_records(records).select("file_id", "record_no", "reason"),
@@ -66,8 +69,10 @@ def test_uploads_become_one_typed_table(records):
 
 
 def test_types_are_inferred_per_file_and_overall(records):
-    assert_same_rows(csv_uploads.infer_column_types(records), [
-        (1, 1, "Id", 2, "double", "double"), (1, 2, "金额", 1, "double", "string"), (1, 3, "flag", 1, "boolean", "string"),
+    assert_same_rows(infer_column_types(records), [
+        (1, 1, "Id", 2, "double", "double"), (1, 2, "金额", 1, "double", "string"), (
+            1, 3, "flag", 1, "boolean", "string"
+        ),
         (2, 1, "金额", 1, "string", "string"), (2, 2, "Id", 1, "bigint", "double"), (2, 3, "flag", 1, "bigint", "string"),
         (2, 4, "spare", 0, "empty", "empty"),
     ])

@@ -56,7 +56,8 @@ def workbook(sheets: dict, shared_strings: str = "", properties: str = "") -> by
         archive.writestr("_rels/.rels", _relationships([("w", "officeDocument", "xl/workbook.xml")]))
         archive.writestr("xl/_rels/workbook.xml.rels", _relationships(links))
         archive.writestr(
-            "xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{properties}<sheets>{tabs}</sheets></workbook>'
+            "xl/workbook.xml",
+            f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{properties}<sheets>{tabs}</sheets></workbook>',
         )
         archive.writestr("xl/styles.xml", f'<styleSheet xmlns="{MAIN}">{STYLES}</styleSheet>')
         archive.writestr("xl/strings.xml", f'<sst xmlns="{MAIN}">{shared_strings}</sst>')

@@ -21,5 +21,7 @@ def ridge_logistic(flags, labels, inverse_penalty: float) -> list[float]:
     weights, penalty = np.zeros(design.shape[1]), np.diag([0.0] + [1 / inverse_penalty] * (design.shape[1] - 1))
     for _ in range(15):
         p = 1 / (1 + np.exp(-design @ weights))
-        weights -= np.linalg.solve((design.T * p * (1 - p)) @ design + penalty, design.T @ (p - labels) + penalty @ weights)
+        weights -= np.linalg.solve(
+            (design.T * p * (1 - p)) @ design + penalty, design.T @ (p - labels) + penalty @ weights
+        )
     return weights.tolist()

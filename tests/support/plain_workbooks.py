@@ -44,7 +44,9 @@ class Sheet:
                 self.rows[row][self.columns[col]] = cell
         keys = {sheet: column for setting, sheet, column in self.config if setting == "key"}
         named = [n for n in self.names if "客户编号" in n or "客户号" in n or has_word(n, "cusno") or has_word(n, "ci")]
-        options = [("sheet_config", keys.get(self.title)), ("file_config", keys.get("")), ("detected", (named or [None])[0])]
+        options = [
+            ("sheet_config", keys.get(self.title)), ("file_config", keys.get("")), ("detected", (named or [None])[0])
+        ]
         self.method, wanted = next((option for option in options if option[1]), ("none", None))
         self.key = wanted if wanted in self.names else None
         self.roles = {name: self.role(name) for name in self.names}

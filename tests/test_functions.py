@@ -31,7 +31,9 @@ def test_decimal_numbers(table):
 def test_literals_and_names_survive_the_parser(spark):
     texts = ["it's", "a\\b", "\\u0041", "${java.home}", "two\nlines\x00", "`", "100%_", "🧾公营", ""]
     numbers = [0.1, -1e-300, 1e22, float("inf")]
-    row = spark.range(1).selectExpr(f"{literal(texts)} AS {quoted('a.`b`')}", literal(numbers), literal(-(2**63))).first()
+    row = spark.range(1).selectExpr(
+        f"{literal(texts)} AS {quoted('a.`b`')}", literal(numbers), literal(-(2**63))
+    ).first()
     assert (row["a.`b`"], row[1], row[2]) == (texts, numbers, -(2**63))
 
 

@@ -45,7 +45,9 @@ def test_customer_sums(spark, table, folder, deliver):
         table(schema, [(5, 1, "web", 2, 10.0), (6, 2, "web", None, NAN), (7, None, "web", 1, 1.0)]),
         table(schema, [(1, 1, "Web", 1, 3.0), (8, 1, "web", 2, 10.0)]),
     )
-    assert_same_rows(result, [(1, "web", 2, 4, 20.0, False), (1, "other", 1, 1, 3.0, True), (2, "web", 1, 0, 0.0, True)])
+    assert_same_rows(
+        result, [(1, "web", 2, 4, 20.0, False), (1, "other", 1, 1, 3.0, True), (2, "web", 1, 0, 0.0, True)]
+    )
 
 
 def test_latest_scores(spark, table, folder, deliver):
@@ -79,7 +81,9 @@ def test_fairness_monitor(spark, table, folder, deliver):
         table(schema, [("m", JANUARY, "a", 1, 0.9), ("m", JANUARY, None, 1, 0.5), ("m", MARCH, "a", 0, 0.2)]),
         table(schema, [("m", JANUARY, "Unknown", 1, 0.1), ("m", None, "a", 1, 0.1), ("m", MARCH, "a", 1, NAN)]),
     )
-    assert_same_rows(result, [("m", date(2024, 1, 1), 3, 0.5, 2, 0.5, 0.5), ("m", date(2024, 3, 1), 1, 0.2, 1, 1.0, 1.0)])
+    assert_same_rows(
+        result, [("m", date(2024, 1, 1), 3, 0.5, 2, 0.5, 0.5), ("m", date(2024, 3, 1), 1, 0.2, 1, 1.0, 1.0)]
+    )
 
 
 def test_workbook_tally(spark, folder, deliver):
@@ -87,7 +91,9 @@ def test_workbook_tally(spark, folder, deliver):
     # Made up for the test: bytes that are no archive. The second delivery repeats file 2 and adds file 3.
     damaged = ("train", "a.xlsx", b"no archive")
     result = deliver(
-        lambda: WorkbookTally(spark, folder), uploads(spark, [damaged, sound]), uploads(spark, [sound, sound], first_id=2)
+        lambda: WorkbookTally(spark, folder), uploads(spark, [damaged, sound]), uploads(
+            spark, [sound, sound], first_id=2
+        )
     )
     assert_same_rows(result, [("train", "a.xlsx", 3, 1, 4, 4, 6)])
     assert_same_rows(spark.read.parquet(f"{folder}/cells").groupBy("file_id").count(), [(2, 5), (3, 5)])
