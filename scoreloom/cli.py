@@ -9,20 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.errors import InputError
+from scoreloom.models.inputs import FeatureList
 from scoreloom.models.network import Network
 from scoreloom.models.trees import TreeModel
 from scoreloom.operators.cross_tabs import MAX_TABLES
+from scoreloom.operators.features import feature_dictionary
 from scoreloom.operators.vocabulary import Coverage
 from scoreloom.operators.workbook_sources import WorkbookIntake, WorkbookSources
 from scoreloom.plans import analysis, audit, intake, labelling, runs, scoring, training, wide_tables
 from scoreloom.session import build_session
 from scoreloom.sources import paths
 from scoreloom.sources.csv_tables import read_csv
-from scoreloom.sources.settings import Settings
+from scoreloom.sources.settings import SETTINGS_SCHEMA, Settings
 from scoreloom.sources.tables import union_all
 from scoreloom.sources.uploads import read_upload_folder
 
-MODELS = {"trees": (TreeModel, training.train_trees), "network": (Network, training.train_network)}
+MODELS = {"trees": TreeModel, "network": Network}
+TRAINERS = {"trees": training.train_trees, "network": training.train_network}
 
 OPTIONS = {
     "workbooks": {"required": True, "help": "folder of .xlsx files"},
@@ -30,6 +33,7 @@ OPTIONS = {
     "settings": {"help": "CSV file with line_no, setting, file_name, sheet_name and column_name"},
     "wide": {"required": True, "help": "output folder of the wide-table command"},
     "table": {"required": True, "help": "a Parquet or CSV table, or the output folder of label or scoring-table"},
+    "features": {"help": "folder with a feature_list, as wide-table writes; by default every usable column"},
     "model": {"required": True, "help": "output folder of the train command"},
     "kind": {"choices": list(MODELS), "default": "trees", "help": "which model"},
     "coverage": {"type": float, "default": Coverage.threshold, "help": "share of rows that kept values cover"},
@@ -46,7 +50,7 @@ OPTIONS = {
 
 
 def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
-    return Settings.from_table(read_csv(spark, args.settings)) if args.settings else Settings()
+    return Settings.from_table(read_csv(spark, args.settings, SETTINGS_SCHEMA)) if args.settings else Settings()
 
 
 def _files(spark: SparkSession, args: argparse.Namespace, folder: str = "train") -> DataFrame:
@@ -61,7 +65,8 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if paths.exists(spark, f"{args.table}/wide_table"):
         return wide_tables.read_wide_table(spark, args.table).to_columns()
     is_csv = args.table.endswith(".csv") or paths.find(spark, args.table, "*.csv")
-    return read_csv(spark, args.table) if is_csv else spark.read.parquet(args.table)
+    rows = read_csv(spark, args.table) if is_csv else spark.read.parquet(args.table)
+    return rows.withColumnsRenamed({"Id": "id", "Label": "label"})
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,7 +95,12 @@ def label(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, evaluate and save a model on a labelled table."""
-    MODELS[args.kind][1](_table(spark, args), wide_tables.read_feature_list(spark, args.wide), args.output)
+    rows = _table(spark, args)
+    if args.features:
+        features = wide_tables.read_feature_list(spark, args.features)
+    else:
+        features = FeatureList.from_dictionary(feature_dictionary(rows.drop("label")))
+    TRAINERS[args.kind](rows, features, args.output)
 
 
 def scoring_table(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,13 +110,13 @@ def scoring_table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a table with a saved model."""
-    scoring.score_table(MODELS[args.kind][0].load(spark, args.model), _table(spark, args), args.output, args.explain)
+    scoring.score_table(MODELS[args.kind].load(spark, args.model), _table(spark, args), args.output, args.explain)
 
 
 def fairness(spark: SparkSession, args: argparse.Namespace) -> None:
     """Audit a saved model on a labelled table, across the sensitive column of the workbooks."""
     attribute = audit.SensitiveColumn.from_workbooks(_files(spark, args), _settings(spark, args))
-    audit.audit_model(MODELS[args.kind][0].load(spark, args.model), _table(spark, args), attribute, args.output)
+    audit.audit_model(MODELS[args.kind].load(spark, args.model), _table(spark, args), attribute, args.output)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,7 +131,7 @@ COMMANDS = {
     analyse: ("workbooks", "settings", "file-name", "max-tables"),
     wide_table: ("workbooks", "settings", "coverage", "max-values", "position-key", "export"),
     label: ("wide", "workbooks", "settings", "negatives-per-positive", "csv"),
-    train: ("table", "wide", "kind"),
+    train: ("table", "features", "kind"),
     scoring_table: ("workbooks", "settings", "wide", "position-key", "export"),
     score: ("model", "kind", "table", "explain"),
     fairness: ("model", "kind", "table", "workbooks", "settings"),

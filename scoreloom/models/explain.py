@@ -199,7 +199,7 @@ def feature_importance(model: TreeModel, rows: DataFrame) -> DataFrame:
             correlation=f"if({varies}, try_divide(covar_pop(col.inputs, col.contributions), {spread}), NULL)",
         ))
     )
-    return splits.join(F.broadcast(effects), "place", "left").selectExpr(
+    return splits.join(effects, "place", "left").selectExpr(
         *splits.columns[1:],
         "coalesce(mean, 0D) AS mean_contribution",
         "if(mean > 0, 'Positive', 'Negative') AS impact_direction",
@@ -254,7 +254,7 @@ def leaf_report(model: TreeModel, labelled: DataFrame, with_rules: int = 5) -> D
         ],
         "position int, leaf_feature string, coefficient double, weight_rank int, rules string",
     )
-    return leaves.join(F.broadcast(leaf_counts(model, labelled)), "position", "left").selectExpr(
+    return leaves.join(leaf_counts(model, labelled), "position", "left").selectExpr(
         "leaf_feature",
         "coefficient",
         "weight_rank",

@@ -102,17 +102,24 @@ class Span(NamedTuple):
 
 
 def order_statistics(
-    values: DataFrame, spans: Sequence[Span], slices: int = SLICES, direct_rows: int = DIRECT_ROWS
+    values: DataFrame,
+    spans: Sequence[Span],
+    log_scale: bool = False,
+    slices: int = SLICES,
+    direct_rows: int = DIRECT_ROWS,
 ) -> dict[tuple[int, int], float]:
     """The exact value at each wanted rank of ``values(group_no, value)``, by ``(group_no, rank)``.
 
     Nothing is sorted. Each pass counts the values in equal slices of a span and keeps the slices
-    that hold a wanted rank, so only counts are shuffled and a trillion rows take four scans.
+    that hold a wanted rank, so only counts are shuffled and a trillion rows take about four scans.
+    ``log_scale`` suits amounts, whose long tails would otherwise leave most slices empty.
     """
     spark = values.sparkSession
     value_type = dict(values.dtypes)["value"]
     schema = f"group_no int, low {value_type}, high {value_type}, n_values bigint, ranks array<bigint>, n_before bigint"
-    share = "try_divide(value / 2D - low / 2D, high / 2D - low / 2D)"
+    scale = "signum({0}) * log1p(abs(double({0})))" if log_scale else "{0} / 2D"
+    value, low, high = map(scale.format, ("value", "low", "high"))
+    share = f"try_divide({value} - {low}, {high} - {low})"
     slice_no = f"if(n_values <= {direct_rows}, value, coalesce(floor({share} * {slices}), value))"
 
     found, spans = {}, [span for span in spans if span.ranks]

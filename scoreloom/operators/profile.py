@@ -61,7 +61,7 @@ def numeric_summary(tables: SourceTables, fields: Sequence[Field] | None = None)
         ranks = {rank for quarter in QUARTERS for rank in _neighbours(row.n_values, quarter)[:2] if row.n_values}
         spans.append(Span(no, row.min_value, row.max_value, row.n_values, sorted(ranks)))
     values = union_all(tables.unpivot(fields, lambda source, column: {"value": source.number(column)}))
-    at_rank = order_statistics(values.withColumnRenamed("field_no", "group_no"), spans)
+    at_rank = order_statistics(values.withColumnRenamed("field_no", "group_no"), spans, log_scale=True)
 
     def quartile(no: int, quarter: int) -> float | None:
         if not statistics[no].n_values:

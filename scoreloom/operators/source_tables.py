@@ -99,6 +99,12 @@ class Source:
         found = {column: sensitive_classes(column) for column in self.rows.columns if column != self.key}
         return {column: classes for column, classes in found.items() if classes}
 
+    def without_sensitive_columns(self) -> Source:
+        """The source with those columns dropped, so that they are never even read."""
+        found = self.sensitive_columns()
+        dimensions, measures = ([c for c in columns if c not in found] for columns in (self.dimensions, self.measures))
+        return replace(self, rows=self.rows.drop(*found), dimensions=dimensions, measures=measures)
+
 
 Field = tuple[Source, str]
 FieldExpressions = Callable[[Source, str], Mapping[str, str]]

@@ -62,6 +62,6 @@ def analyse_workbooks(
         return store_table(cross_tabs(stacks, index), f"{folder}/cross_tabs")
 
     def report_refused() -> None:
-        write_csv(intake.refused(), f"{folder}/reports/refused_files")
+        write_csv(intake.refused, f"{folder}/reports/refused_files")
 
     return run_together(intake.spark, write_tables, report_refused)[0]

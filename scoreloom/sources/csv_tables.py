@@ -40,8 +40,8 @@ def read_written_csv(spark: SparkSession, path: str, schema: str | StructType) -
     return spark.read.csv(path, schema, lineSep="\n", multiLine=True, mode="FAILFAST", **DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read a CSV table from elsewhere: UTF-8 if all of it is, else GBK, with inferred types.
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True) -> DataFrame:
+    """Read a CSV table from elsewhere: UTF-8 if all of it is, else GBK. Types are inferred by default.
 
     Pass ``multi_line=False`` when no field holds a line break, so that large files can be split.
     """
@@ -49,4 +49,4 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     if not is_utf8 and spark.conf.get("spark.sql.legacy.javaCharsets") != "true":
         raise InputError(f"{path} is not UTF-8; set spark.sql.legacy.javaCharsets=true to read it as GBK.")
     encoding = "UTF-8" if is_utf8 else "GBK"
-    return spark.read.csv(path, encoding=encoding, inferSchema=True, multiLine=multi_line, **DIALECT)
+    return spark.read.csv(path, schema, encoding=encoding, inferSchema=True, multiLine=multi_line, **DIALECT)

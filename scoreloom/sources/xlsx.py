@@ -17,6 +17,8 @@ from scoreloom.functions.names import column_name, make_unique
 # Built-in number formats that show a date or time, East Asian ones included (ECMA-376, 18.8.30).
 DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
 
+STREAM_ABOVE_BYTES = 2**20
+
 # Quoted text, bracketed modifiers and escaped characters say nothing about a format's kind.
 _FORMAT_NOISE = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 # How the format writes a control character, or an underscore that would start such an escape.
@@ -48,10 +50,10 @@ def _name_cells(rows: Iterator[tuple[int, list[tuple[int, str, str]]]]) -> Itera
     columns, names = [], {}
     for row_no, cells in rows:
         if row_no == 1:
-            columns = make_unique(column_name(text) for _, _, text in cells)
+            columns = make_unique(column_name(text) or f"unnamed {no}" for no, _, text in cells)
             names = {cell[0]: name for cell, name in zip(cells, columns)}
         if cells:
-            yield columns, row_no, [(no, names.get(no, f"unnamed {no}"), kind, text) for no, kind, text in cells]
+            yield columns, row_no, [(no, names.get(no) or f"unnamed {no}", kind, text) for no, kind, text in cells]
     if not columns:
         yield [], 1, []
 
@@ -66,12 +68,12 @@ class _Workbook:
         parts = dict(links.values())
         root = fromstring(archive.read(main))
         self.sheets = []
-        for sheet in root.iterfind("{*}sheets/{*}sheet"):
+        for sheet in _children(root, "sheets"):
             attributes = {key.rpartition("}")[2]: value for key, value in sheet.items()}
             self.sheets.append((attributes["name"], links[attributes["id"]][1]))
         if not self.sheets:
             raise ValueError("no sheets")
-        self.from_1904 = any(item.get("date1904") in ("1", "true") for item in root.iterfind("{*}workbookPr"))
+        self.from_1904 = any(item.get("date1904") in ("1", "true") for item in root)
         self.date_styles = self._date_styles(parts["styles"]) if "styles" in parts else set()
         shared = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
         self.strings = [_string(item) for item in shared]
@@ -79,23 +81,22 @@ class _Workbook:
     def rows(self, path: str) -> Iterator[tuple[int, list[tuple[int, str, str]]]]:
         row_no = 0
         for row in self._elements(path, "row"):
-            row_no = int(row.get("r", row_no + 1))
-            namespace, cells, col_no = row.tag[: -len("row")], [], 0
-            for cell in row.iter(namespace + "c"):
+            row_no, namespace = int(row.get("r", row_no + 1)), _namespace(row)
+            cells, col_no, value_tag = [], 0, namespace + "v"
+            for cell in row.findall(namespace + "c"):
                 address, previous = cell.get("r"), col_no
                 col_no = _column_number(address) if address else previous + 1
                 if not (previous < col_no < 2**31 and 0 < row_no < 2**31):
                     raise ValueError("impossible cell address")
-                kind, text = self._value(cell, namespace)
+                kind, text = self._value(cell, cell.findtext(value_tag))
                 if text:
                     cells.append((col_no, kind, text))
             yield row_no, cells
 
-    def _value(self, cell: Element, namespace: str) -> tuple[str, str | None]:
+    def _value(self, cell: Element, text: str | None) -> tuple[str, str | None]:
         stored_as = cell.get("t", "n")
         if stored_as == "inlineStr":
-            return "text", "".join(_string(item) for item in cell.iter(namespace + "is"))
-        text = cell.findtext(namespace + "v")
+            return "text", "".join(map(_string, cell))
         if not text or stored_as == "e":
             return "missing", None
         if stored_as == "n":
@@ -119,10 +120,10 @@ class _Workbook:
     def _date_styles(self, path: str) -> set[str]:
         styles = fromstring(self.archive.read(path))
         is_date = dict.fromkeys(DATE_FORMAT_IDS, True)
-        for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
+        for custom in _children(styles, "numFmts"):
             code = _FORMAT_NOISE.sub("", custom.get("formatCode", ""))
             is_date[int(custom.attrib["numFmtId"])] = bool(re.search("[ymdhs]", code, re.IGNORECASE))
-        formats = (int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf"))
+        formats = (int(style.get("numFmtId", 0)) for style in _children(styles, "cellXfs"))
         return {str(style_no) for style_no, format_id in enumerate(formats) if is_date.get(format_id)}
 
     def _links(self, part: str) -> dict[str, tuple[str, str]]:
@@ -137,19 +138,35 @@ class _Workbook:
         }
 
     def _elements(self, path: str, tag: str) -> Iterator[Element]:
-        """Stream a part's elements of one kind, freeing each after use."""
-        suffix = "}" + tag
+        """A part's elements of one kind. A large part is streamed, and each element freed after use."""
+        if self.archive.getinfo(path).file_size <= STREAM_ABOVE_BYTES:
+            root = fromstring(self.archive.read(path))
+            yield from root.iter(_namespace(root) + tag)
+            return
         with self.archive.open(path) as stream:
             for _, element in iterparse(stream):
-                if element.tag.endswith(suffix):
+                if element.tag.endswith("}" + tag):
                     yield element
                     element.clear()
 
 
+def _namespace(element: Element) -> str:
+    return element.tag[: element.tag.rfind("}") + 1]
+
+
+def _children(root: Element, tag: str) -> list[Element]:
+    """The elements inside the root's child of that name."""
+    return [child for section in root.findall(_namespace(root) + tag) for child in section]
+
+
 def _string(item: Element) -> str:
     """A string with its formatted runs joined and its phonetic guides left out."""
-    namespace = item.tag[: item.tag.rfind("}") + 1]
-    text = "".join(part.findtext(namespace + "t", "") for part in (item, *item.findall(namespace + "r")))
+    text = ""
+    for part in item:
+        if part.tag.endswith("}t"):
+            text += part.text or ""
+        elif part.tag.endswith("}r"):
+            text += part.findtext(_namespace(part) + "t", "")
     return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 

@@ -45,8 +45,10 @@ def test_ranges_stay_even_when_values_crowd_together(spark):
         ("bigint", [-(2**63), *range(2**63 - 300, 2**63)]),
     ],
 )
-def test_order_statistics_are_exact_after_many_passes(table, sql_type, values):
+@pytest.mark.parametrize("log_scale", [False, True])
+def test_order_statistics_are_exact_after_many_passes(table, sql_type, values, log_scale):
     ordered, ranks = sorted(values), [1, 2, 100, 250, len(values) - 1, len(values)]
     rows = table(f"group_no int, value {sql_type}", [(0, value) for value in [*values, None]] + [(1, values[3])])
-    found = order_statistics(rows, [Span(0, ordered[0], ordered[-1], len(values), ranks)], slices=64, direct_rows=10)
+    spans = [Span(0, ordered[0], ordered[-1], len(values), ranks)]
+    found = order_statistics(rows, spans, log_scale, slices=64, direct_rows=10)
     assert found == {(0, rank): ordered[rank - 1] for rank in ranks}

@@ -132,7 +132,9 @@ def test_sensitive_columns_are_refused_even_if_unused(table):
     rows = table("no int, account bigint, Mobile string", [])
     with pytest.raises(SensitiveColumnError, match="mobile"):
         SourceTables([Source.infer("s", rows, "no", key="account", ignore=["mobile"])]).refuse_sensitive_columns()
-    SourceTables([Source.infer("s", rows.drop("Mobile"), "no", key="account")]).refuse_sensitive_columns()
+    cleaned = Source.infer("s", rows, "no", key="account").without_sensitive_columns()
+    SourceTables([cleaned]).refuse_sensitive_columns()
+    assert (cleaned.rows.columns, cleaned.dimensions) == (["no", "account"], [])
 
 
 def test_row_statistics_skip_gaps_and_survive_large_amounts(table):

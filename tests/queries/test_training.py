@@ -2,12 +2,14 @@
 
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 
 from scoreloom.queries import features_sql, labelling, labelling_sql, scoring_sql, training
 from scoreloom.queries.bank_sql import LISTED_LABELS
+from scoreloom.workspace import run_together
 from tests.support.duck import connect
 from tests.support.plain_metrics import auc, ridge_logistic
 
@@ -22,6 +24,24 @@ def usable(labels):
     return {row_no: label for row_no, label in labels.items() if label in (0, 1)}
 
 
+@pytest.fixture(scope="module")
+def results(spark, dirty_dir):
+    """Fitting a small table mostly waits on job scheduling, so these run side by side."""
+    queries = [
+        training.prediction_run,
+        training.modelling_run,
+        training.workbooks_to_audited_predictions,
+        training.train_gbdt_lr,
+        training.balanced_training,
+        training.train_boosted_trees,
+        training.train_neural_network,
+        training.network_training_history,
+        training.refit_leaf_regression,
+    ]
+    tables = run_together(spark, *(partial(query, spark, dirty_dir) for query in queries))
+    return {query: table.collect() for query, table in zip(queries, tables)}
+
+
 def assert_three_way_split(rows):
     for label in (0, 1):
         sizes = Counter(row.split_name for row in rows if row.label == label)
@@ -56,15 +76,15 @@ def test_balance_classes(spark, dirty_dir, labels, usable):
     assert sorted(row.shuffle_no for row in rows if row.kept) == list(range(1, 2 * positives + 1))
 
 
-def test_train_gbdt_lr(spark, dirty_dir, usable):
-    rows = training.train_gbdt_lr(spark, dirty_dir).collect()
+def test_train_gbdt_lr(results, usable):
+    rows = results[training.train_gbdt_lr]
     assert sorted((row.row_no, row.label) for row in rows) == sorted(usable.items())
     assert_three_way_split(rows)
     assert auc_of(rows, "holdout") >= 0.65
 
 
-def test_balanced_training(spark, dirty_dir, usable):
-    rows = training.balanced_training(spark, dirty_dir).collect()
+def test_balanced_training(results, usable):
+    rows = results[training.balanced_training]
     kept = [row for row in rows if row.split_name != "dropped"]
     assert sorted((row.row_no, row.label) for row in rows) == sorted(usable.items())
     assert Counter(row.label for row in kept) == dict.fromkeys((0, 1), sum(usable.values()))
@@ -72,32 +92,32 @@ def test_balanced_training(spark, dirty_dir, usable):
     assert auc_of(rows, "holdout") >= 0.6
 
 
-def test_train_boosted_trees(spark, dirty_dir):
-    history = sorted(training.train_boosted_trees(spark, dirty_dir).collect())
+def test_train_boosted_trees(results):
+    history = sorted(results[training.train_boosted_trees])
     assert assert_stops_by_patience(history, "holdout_loss", 5, 32).holdout_auc >= 0.62
 
 
-def test_train_neural_network(spark, dirty_dir, usable):
-    rows = training.train_neural_network(spark, dirty_dir).collect()
+def test_train_neural_network(results, usable):
+    rows = results[training.train_neural_network]
     assert sorted((row.row_no, row.label) for row in rows) == sorted(usable.items())
     assert auc_of(rows, "validation") >= 0.65
 
 
-def test_network_training_history(spark, dirty_dir):
-    history = sorted(training.network_training_history(spark, dirty_dir).collect())
+def test_network_training_history(results):
+    history = sorted(results[training.network_training_history])
     assert assert_stops_by_patience(history, "validation_loss", 15, 100).validation_auc >= 0.65
 
 
-def test_modelling_run(spark, dirty_dir):
-    rows = training.modelling_run(spark, dirty_dir).collect()
+def test_modelling_run(results, dirty_dir):
+    rows = results[training.modelling_run]
     expected = connect(dirty_dir).sql(labelling_sql.LABEL_TRAINING_TABLE).select("id, label").fetchall()
     assert sorted((row.id, row.label) for row in rows) == sorted(row for row in expected if row[1] in (0, 1))
     assert_three_way_split(rows)
     assert auc_of(rows, "holdout") >= 0.58
 
 
-def test_prediction_run(spark, dirty_dir):
-    rows, duck = training.prediction_run(spark, dirty_dir).collect(), connect(dirty_dir)
+def test_prediction_run(results, dirty_dir):
+    rows, duck = results[training.prediction_run], connect(dirty_dir)
     values = {(customer, name): value for customer, name, value in duck.sql(features_sql.SCORING_WIDE_TABLE).fetchall()}
     assert sorted(row.id for row in rows) == sorted({customer for customer, _ in values})
 
@@ -118,15 +138,15 @@ def test_prediction_run(spark, dirty_dir):
             assert any((value - float(threshold)) * (1 if side == ">" else -1) >= -5e-5 for value in possible)
 
 
-def test_workbooks_to_audited_predictions(spark, small_dir):
-    rows = training.workbooks_to_audited_predictions(spark, small_dir).collect()
+def test_workbooks_to_audited_predictions(results):
+    rows = results[training.workbooks_to_audited_predictions]
     assert len({row.id for row in rows}) == len(rows) > 0
     for row in rows:
         assert all(0 <= value <= 1 for value in row if isinstance(value, float)) and None not in row
         assert row.top_features.count("; ") == 2
 
 
-def test_refit_leaf_regression_is_within_a_percent_of_the_optimum(spark, dirty_dir, usable):
+def test_refit_leaf_regression_is_within_a_percent_of_the_optimum(results, dirty_dir, usable):
     reached = dict(connect(dirty_dir).sql(scoring_sql.LEAF_ENCODING).select("row_no, positions").fetchall())
     flags = np.zeros((len(reached), max(map(max, reached.values())) + 1))
     for row, positions in zip(flags, reached.values()):
@@ -134,5 +154,5 @@ def test_refit_leaf_regression_is_within_a_percent_of_the_optimum(spark, dirty_d
     fitted = np.array([row_no in usable for row_no in reached])
     intercept, *weights = ridge_logistic(flags[fitted], [usable[row_no] for row_no in reached if row_no in usable], 0.1)
 
-    found = {row.row_no: row.probability for row in training.refit_leaf_regression(spark, dirty_dir).collect()}
+    found = {row.row_no: row.probability for row in results[training.refit_leaf_regression]}
     assert found == pytest.approx(dict(zip(reached, 1 / (1 + np.exp(-intercept - flags @ weights)))), rel=0.01)

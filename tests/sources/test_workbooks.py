@@ -31,6 +31,14 @@ def test_every_way_of_storing_a_cell():
     ]
 
 
+def test_streamed_parts_read_like_small_ones(monkeypatch):
+    data = workbook({"S": [["ci", " ", "CI"], [1, "x", True, date(2024, 1, 1)]]}, "<si><t>unused</t></si>")
+    whole = list(read_rows(data))
+    assert [name for _, name, _, _ in whole[1][-1]] == ["ci", "unnamed 2", "ci__2", "unnamed 4"]
+    monkeypatch.setattr("scoreloom.sources.xlsx.STREAM_ABOVE_BYTES", 0)
+    assert list(read_rows(data)) == whole
+
+
 def test_both_date_systems():
     days = '<row><c s="1"><v>1</v></c><c s="1"><v>61</v></c></row>'
     assert [cell[3] for cell in cells_of(days)] == ["1900-01-01", "1900-03-01"]
