@@ -144,9 +144,8 @@ class TreeModel:
     def probability(self) -> str:
         """SQL for the regression's probability, from ``positions``."""
         coefficients = literal([leaf.node.coefficient for leaf in self.leaves])
-        return sigmoid(
-            f"aggregate(positions, {literal(self.intercept)}, (z, position) -> z + {coefficients}[position])"
-        )
+        summed = f"aggregate(positions, 0D, (z, position) -> z + {coefficients}[position])"
+        return sigmoid(f"{literal(self.intercept)} + {summed}")
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``score``, the unrounded probability."""

@@ -44,7 +44,7 @@ def _thresholds(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
         *named(positives="count_if(label = 1)", negatives="count_if(label = 0)")
     )
     falling = f"-{quantile_range(rows, 'score')}"
-    return running_totals(counts, groups, [falling], "score DESC", tp="positives", fp="negatives", point_no="1")
+    return running_totals(counts, groups, falling, "score DESC", tp="positives", fp="negatives", point_no="1")
 
 
 def evaluate(scored: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -60,17 +60,15 @@ def quantile_range(rows: DataFrame, column: str) -> str:
     return f"aggregate({literal(halvings)}, 0, {search})"
 
 
-def running_totals(
-    rows: DataFrame, groups: Sequence[str], ranges: Sequence[str], order: str, /, **weights: str
-) -> DataFrame:
+def running_totals(rows: DataFrame, groups: Sequence[str], range_no: str, order: str, /, **weights: str) -> DataFrame:
     """Add, per weight, its running sum in ``order`` within the group and the group's ``{name}_total``.
 
-    ``ranges`` are expressions that coarsen the order and ascend with it. Each range is summed on its
-    own, the range totals become offsets, and rows are sorted within their range only.
+    ``range_no``, from ``hash_range`` or ``quantile_range``, must ascend with the order. Each range is
+    summed on its own, the range totals become offsets, and rows are sorted within their range only.
+    The one window over a whole group sees at most ``MAX_RANGES`` rows.
     """
-    group_fields = [f"{quoted(group)} AS g{no}" for no, group in enumerate(groups)]
-    range_fields = [f"{expression} AS r{no}" for no, expression in enumerate(ranges)]
-    ranged = rows.selectExpr("*", f"struct({', '.join(group_fields + range_fields)}) AS _range")
+    fields = [*(f"{quoted(group)} AS g{no}" for no, group in enumerate(groups)), f"{range_no} AS no"]
+    ranged = rows.selectExpr("*", f"struct({', '.join(fields)}) AS _range")
 
     whole = f"PARTITION BY {', '.join(f'_range.g{no}' for no in range(len(groups)))}" if groups else ""
     offsets = ranged.groupBy("_range").agg(*named(**{name: f"sum({weight})" for name, weight in weights.items()}))

@@ -90,12 +90,12 @@ def shuffle_kept(rows: DataFrame, key: str, rule: str | None, seed: int = BALANC
     Rows that need no balancing are all kept, whatever their label, and numbered by their integer key.
     """
     if rule is None:
-        rule, order, ranges = "true", quoted(key), quantile_range(rows, quoted(key))
+        rule, order, range_no = "true", quoted(key), quantile_range(rows, quoted(key))
     else:
         # The chosen negatives all drew low lots, so mixing the classes takes a second draw.
         order = _lot(key, seed, 1)
-        ranges = hash_range(rows.sparkSession, order)
-    numbered = running_totals(rows.where(rule), [], [ranges], order, shuffle_no="1")
+        range_no = hash_range(rows.sparkSession, order)
+    numbered = running_totals(rows.where(rule), [], range_no, order, shuffle_no="1")
     kept = numbered.selectExpr(*map(quoted, rows.columns), "true AS kept", "shuffle_no")
     return kept.union(rows.where(f"NOT {rule}").selectExpr("*", "false", "bigint(NULL)"))
 

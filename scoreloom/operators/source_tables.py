@@ -62,7 +62,7 @@ class Source:
             raise InputError(f"Source {name!r} has no column named like a customer key; name its key.")
         if key is None:
             key, numbered = POSITION_KEY, quoted(order)
-            ranked = running_totals(rows, [], [quantile_range(rows, numbered)], numbered, _rank="1")
+            ranked = running_totals(rows, [], quantile_range(rows, numbered), numbered, _rank="1")
             rows = ranked.selectExpr(*map(quoted, rows.columns), f"_rank - 1 AS {key}")
 
         forced, skipped = set(map(column_name, categories)), {key, order, *map(column_name, ignore)}

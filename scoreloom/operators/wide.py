@@ -1,6 +1,6 @@
 """Turns sources with many rows per customer into one wide row per customer.
 
-A raw row touches one bucket per dimension, and nine in ten features of a customer are 0, so the
+A raw row touches one bucket per dimension, and most features of a customer are 0, so the
 work stays sparse throughout:
 
 1. ``customer_cells`` sums per customer and bucket. Map-side combining absorbs a hot customer.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from scoreloom.functions.sql import array_literal, named, quoted, stacked, window
+from scoreloom.functions.sql import array_literal, named, quoted, stacked
 from scoreloom.operators.features import TOTALS
 from scoreloom.operators.layout import UNKNOWN, WideLayout
 from scoreloom.operators.packing import pack_cells
@@ -98,13 +98,12 @@ def customer_cells(sources: WideSources, layout: WideLayout) -> DataFrame:
 
 def _place(cells: DataFrame, slots: _Slots) -> tuple[DataFrame, list[dict[str, str]]]:
     """The cells grouped by customer, and SQL for each ``feature_no`` and ``value`` that a cell gives."""
-    age = f"row_number() {window(['id', 'dimension_no'], 'position NULLS LAST, slot')}"
-    placed = cells.repartition("id").selectExpr("*", f"{slots.dimension_no()} AS dimension_no")
-    entries = [{"feature_no": f"if(age = 1, {slots.feature_no()}, {NO_FEATURE})", "value": "1D"}]
-    entries += [
-        {"feature_no": slots.feature_no(no), "value": f"coalesce({m}, 0D)"} for no, m in enumerate(slots.amounts)
-    ]
-    return placed.selectExpr("*", f"{age} AS age"), entries
+    previous = "lag(dimension_no) OVER (PARTITION BY id ORDER BY dimension_no, position NULLS LAST, slot)"
+    placed = cells.selectExpr("*", f"{slots.dimension_no()} AS dimension_no")
+    entries = [{"feature_no": f"if(is_first, {slots.feature_no()}, {NO_FEATURE})", "value": "1D"}]
+    for amount_no, amount in enumerate(slots.amounts):
+        entries.append({"feature_no": slots.feature_no(amount_no), "value": f"coalesce({amount}, 0D)"})
+    return placed.selectExpr("*", f"NOT {previous} <=> dimension_no AS is_first"), entries
 
 
 def _name_features(entries: DataFrame, layout: WideLayout) -> DataFrame:

@@ -25,7 +25,7 @@ def test_running_totals_match_a_plain_sort(table):
         sums = list(accumulate(row[2] for row in own))
         expected += [(*row, so_far, sums[-1]) for row, so_far in zip(own, sums)]
     assert_same_rows(
-        running_totals(frame, ["name"], [f"-{quantile_range(frame, 'x')}"], "x DESC", so_far="weight"), expected
+        running_totals(frame, ["name"], f"-{quantile_range(frame, 'x')}", "x DESC", so_far="weight"), expected
     )
 
 

@@ -63,6 +63,17 @@ def test_a_wide_table_worked_by_hand(source):
     assert_same_rows(rows, [(row[0], *map(float, row[1:])) for row in expected], tolerance=1e-6)
 
 
+def test_customers_that_straddle_arrow_batches_stay_whole(spark):
+    session = spark.newSession()
+    rows = session.range(300).selectExpr("id AS no", "id % 23 AS ci", "string(id % 7) AS way", "id * 1D AS amount")
+    sources = SourceTables([Source.infer("s", rows, "no")])
+    layout = WideLayout.learn(sources)
+    whole = WideTable.build(sources, layout).to_columns().collect()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    assert len(whole) == 23
+    assert_same_rows(WideTable.build(sources, layout).to_columns().collect(), whole)
+
+
 def test_odd_values_keep_their_own_features(source):
     values = ["web", "Web", "a.b`c", "two\nlines", "", "${x}", "other"]
     rows = [(no, 0, value, float(no + 1)) for no, value in enumerate([*values, None])] + [(-1, None, "web", 99.0)]
