@@ -14,7 +14,7 @@ from scoreloom.workspace import task_count
 
 MAX_RANGES = 8192
 SLICES = 4096
-DIRECT_ROWS = 50_000
+DIRECT_ROWS = 4 * SLICES
 
 
 def top_rows(rows: DataFrame, groups: Sequence[str], order: str, k: int) -> DataFrame:

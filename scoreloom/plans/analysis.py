@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoreloom.functions.sql import literal
 from scoreloom.operators.cross_tabs import MAX_TABLES, choose_tables, cross_tabs, score_dimensions, score_measures
@@ -40,7 +41,7 @@ def analyse_sources(
         write_report(numeric_summary(tables, fields), f"{folder}/reports/numeric_summary", "source", "measure")
 
     def report_dimensions() -> None:
-        common = top_values(counts.join(dimensions, ["source", "dimension"], "left_semi"))
+        common = top_values(counts.join(F.broadcast(dimensions), ["source", "dimension"], "left_semi"))
         write_report(common, f"{folder}/reports/top_values", "source", "dimension", "value_rank")
 
     return run_together(tables.spark, write_tables, report_measures, report_dimensions)[0]

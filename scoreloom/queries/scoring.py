@@ -13,7 +13,7 @@ from scoreloom.plans import scoring
 from scoreloom.queries import bank
 from scoreloom.sources.csv_tables import write_report
 from scoreloom.sources.tables import localize
-from scoreloom.workspace import new_folder, run_together
+from scoreloom.workspace import new_folder, run_together, spread
 
 
 def _trees_and_rows(spark: SparkSession, data_dir: str, rows: str = "true") -> list:
@@ -22,6 +22,12 @@ def _trees_and_rows(spark: SparkSession, data_dir: str, rows: str = "true") -> l
     )
 
 
+def _to_explain(spark: SparkSession, data_dir: str, rows: str) -> tuple[TreeModel, DataFrame]:
+    """Shapley values cost far more per row than a shuffle, so all but tiny tables go to every core."""
+    model, found = _trees_and_rows(spark, data_dir, rows)
+    return model, spread(found, "row_no", min_splits=2)
+
+
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a flag per category value of the training rows, and encode every row."""
     rows = bank.feature_rows(spark, data_dir)
@@ -50,7 +56,7 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explained_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the new rows with the saved trees, giving each its strongest features and leading rules."""
-    model, rows = _trees_and_rows(spark, data_dir, bank.PREDICT)
+    model, rows = _to_explain(spark, data_dir, bank.PREDICT)
     return scoring.score_table(model, rows, new_folder(spark, "predictions"), explain=True, keep=["row_no"])
 
 
@@ -77,13 +83,13 @@ def priority_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new row's log-odds split exactly among the features."""
-    model, rows = _trees_and_rows(spark, data_dir, bank.PREDICT)
+    model, rows = _to_explain(spark, data_dir, bank.PREDICT)
     return explain.feature_contributions(model, rows, ["row_no"])
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the features by gain, with the direction in which each pushes."""
-    importance = localize(explain.feature_importance(*_trees_and_rows(spark, data_dir, bank.TRAIN)), "features")
+    importance = localize(explain.feature_importance(*_to_explain(spark, data_dir, bank.TRAIN)), "features")
     write_report(importance, new_folder(spark, "feature_importance"), "gain_rank")
     return importance
 
@@ -109,10 +115,10 @@ def top_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_linked_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each new row, the rules that test its most influential features."""
-    model, rows = _trees_and_rows(spark, data_dir, bank.PREDICT)
+    model, rows = _to_explain(spark, data_dir, bank.PREDICT)
     return explain.feature_linked_rules(model, rows, ["row_no"])
 
 
 def strongest_features_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that most often decide the scores of low, medium and high value customers."""
-    return explain.strongest_by_band(*_trees_and_rows(spark, data_dir, bank.PREDICT))
+    return explain.strongest_by_band(*_to_explain(spark, data_dir, bank.PREDICT))

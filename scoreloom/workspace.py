@@ -70,10 +70,14 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that is small but costly per row; large scans stay put."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+def spread(scan: DataFrame, key: str, min_splits: int = 1) -> DataFrame:
+    """Give every core a share of a scan whose rows are costly to process.
+
+    A modest Parquet file has few row groups, so most of its splits are empty. A scan with several
+    splits per core is balanced already and is not shuffled, nor is one under ``min_splits``.
+    """
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(cores, key) if min_splits <= splits < 2 * cores else scan
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
