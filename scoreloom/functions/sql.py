@@ -41,6 +41,15 @@ def array(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
+def large_array(expressions: Sequence[str]) -> str:
+    """An array of many or long expressions.
+
+    Whole-stage code generation would put them all in one method, too long to compile or to JIT. The
+    idle ``transform`` sends the projection to the ordinary generator, which splits its methods.
+    """
+    return f"concat(transform(array({expressions[0]}), item -> item), {array(expressions[1:])})"
+
+
 def array_literal(values: Iterable[object], element_type: str) -> str:
     """A constant array that keeps its type when it is empty."""
     return f"CAST({literal(list(values))} AS array<{element_type}>)"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.errors import InputError, MissingModelError
 from scoreloom.functions.names import make_unique
 from scoreloom.functions.numbers import as_number, without_nan
-from scoreloom.functions.sql import array, array_literal, literal, quoted
+from scoreloom.functions.sql import array, array_literal, large_array, literal, quoted
 from scoreloom.sources.tables import collect_small, read_small_table, require_columns, write_small_table
 
 MISSING = -1.0
@@ -119,7 +119,7 @@ class ModelInputs:
         """The ``keep`` columns and ``inputs``, an array with one number per input."""
         if not self.inputs:
             raise InputError("A model needs at least one feature.")
-        return rows.selectExpr(*map(quoted, keep), f"{array(self.expressions(rows, unparseable))} AS inputs")
+        return rows.selectExpr(*map(quoted, keep), f"{large_array(self.expressions(rows, unparseable))} AS inputs")
 
     def columns(self, rows: DataFrame, keep: Sequence[str], places: Iterable[int]) -> DataFrame:
         """The ``keep`` columns and a column ``_x{place}`` per wanted input; other columns are not read."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.errors import MissingModelError
 from scoreloom.functions.numbers import sigmoid
-from scoreloom.functions.sql import array, array_literal, literal, quoted
+from scoreloom.functions.sql import array_literal, large_array, literal, quoted
 from scoreloom.models.inputs import ModelInputs
 from scoreloom.sources.tables import read_small_table, write_small_table
 from scoreloom.workspace import run_together
@@ -121,16 +121,10 @@ class TreeModel:
     def with_positions(self, input_columns: DataFrame) -> DataFrame:
         """Add ``positions``, the leaf reached in each tree, to the result of ``ModelInputs.columns``.
 
-        Two details keep this fast. The ``transform`` takes the projection out of whole-stage code
-        generation, which would put all trees into one method too long for the JIT compiler. The
-        one-element ``explode`` stops later filters from getting their own copies of the trees.
+        The one-element ``explode`` stops later filters from getting their own copies of the trees.
         """
-        first, *others = map(self._decide, self.roots)
-        reached = f"concat(transform(array({first}), position -> position), {array(others)})"
-        return (
-            input_columns.selectExpr("*", f"{reached} AS _reached")
-            .selectExpr("* EXCEPT (_reached)", "explode(array(_reached)) AS positions")
-        )
+        reached = input_columns.selectExpr("*", f"{large_array(list(map(self._decide, self.roots)))} AS _reached")
+        return reached.selectExpr("* EXCEPT (_reached)", "explode(array(_reached)) AS positions")
 
     def reach(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``positions``."""
