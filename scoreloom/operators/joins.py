@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -33,7 +34,8 @@ class Lookup:
         """``spread_by`` names columns that vary among the rows of a hot key."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        salt = f"pmod(xxhash64({', '.join(map(quoted, spread_by))}), {4 * task_count(self.spark)})"
-        salted = rows.selectExpr("*", f"{salt} AS _salt")
-        copies = salted.select(*self.keys, "_salt").distinct().join(self.table, self.keys)
-        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        salt = f"_salt_{uuid.uuid4().hex}"
+        spread = f"pmod(xxhash64({', '.join(map(quoted, spread_by))}), {4 * task_count(self.spark)})"
+        salted = rows.withColumn(salt, F.expr(spread))
+        copies = salted.select(*self.keys, salt).distinct().join(self.table, self.keys)
+        return salted.join(copies, [*self.keys, salt], how).drop(salt)
