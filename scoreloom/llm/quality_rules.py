@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +49,9 @@ class QualityRules:
 
     - Navigation: it is one of ``menu_lines``, or has two or more menu separators and at most
       ``max_words_per_entry`` words between them on average.
-    - Boilerplate: it has a ``boilerplate`` phrase and at most ``max_boilerplate_words`` words, or it
-      repeats an earlier line of its text and has at least ``min_repeat_words``.
+    - Boilerplate: it has a ``boilerplate`` phrase and at most ``max_boilerplate_words`` words. Or it is
+      filler of at least ``min_filler_words``: it repeats an earlier line of its text, or more than
+      ``max_stutter_share`` of its words repeat the word before.
     - Punctuation: it ends no sentence or clause and has fewer than ``min_unpunctuated_words`` words, or
       symbols and doubled exclamation or question marks are more than ``max_symbol_share`` of it.
     """
@@ -58,7 +60,8 @@ class QualityRules:
     max_words_per_entry: int = 4
     boilerplate: tuple[str, ...] = BOILERPLATE
     max_boilerplate_words: int = 30
-    min_repeat_words: int = 3
+    min_filler_words: int = 5
+    max_stutter_share: float = 0.4
     min_unpunctuated_words: int = 10
     max_symbol_share: float = 0.1
     min_words: int = 10
@@ -69,13 +72,15 @@ class QualityRules:
     def failed_rule(self, line: str, is_repeat: bool) -> str | None:
         """The rule that removes a trimmed, non-empty line, if any."""
         data = line.encode()
-        n_words = len(data.split())
+        words = data.split()
+        n_words = len(words)
         lower = line.lower() if n_words <= self.max_boilerplate_words else ""
         separators = sum(map(line.count, MENU_SEPARATORS))
         is_menu = separators >= 2 and n_words - separators <= self.max_words_per_entry * (separators + 1)
         if is_menu or lower.strip(" .…<>«»") in self.menu_lines:
             return "navigation"
-        if is_repeat and n_words >= self.min_repeat_words or any(phrase in lower for phrase in self.boilerplate):
+        is_filler = is_repeat or sum(map(eq, words, words[1:])) > self.max_stutter_share * n_words
+        if is_filler and n_words >= self.min_filler_words or any(phrase in lower for phrase in self.boilerplate):
             return "boilerplate"
         noise = _count_symbols(data) + 2 * (data.count(b"!!") + data.count(b"??"))
         is_fragment = n_words < self.min_unpunctuated_words and not _SENTENCE_END.search(line)
