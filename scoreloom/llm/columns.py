@@ -8,19 +8,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from scoreloom.functions.sql import quoted
-
-SLICE_BYTES = 2 * 2**20
+from scoreloom.llm.arrays import slices
 
 # Takes one Arrow array per input and gives the values of each result column.
 BatchFunction = Callable[..., Sequence[Sequence]]
@@ -50,8 +46,8 @@ def unpack(rows: DataFrame, struct: Column) -> DataFrame:
 def add_computed(rows: DataFrame, schema: str, start_task: Callable[[], BatchFunction], *inputs: Column) -> DataFrame:
     """Add the columns of ``schema``, computed in Python from ``inputs`` without a shuffle.
 
-    ``start_task`` is called once in each task. The function that it returns sees about
-    ``SLICE_BYTES`` of the first input at a time, or one longer value, which bounds its memory.
+    ``start_task`` is called once in each task. The function that it returns sees the inputs in
+    ``slices``, which bounds its memory.
     """
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
@@ -60,21 +56,13 @@ def add_computed(rows: DataFrame, schema: str, start_task: Callable[[], BatchFun
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start_task()
         for batch in batches:
-            for part in _slices(batch):
-                arrays = [_typed(values, field.type) for values, field in zip(function(*part.flatten()), fields)]
+            for part in slices(batch.flatten()):
+                arrays = [_typed(values, field.type) for values, field in zip(function(*part), fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # Otherwise the optimiser copies the call into each filter on its result, and it runs twice.
     return unpack(rows, compute.asNondeterministic()(F.struct(*(c.alias(f"c{no}") for no, c in enumerate(inputs)))))
 
 
-def _slices(batch: pa.StructArray) -> Iterator[pa.StructArray]:
-    first = batch.field(0)
-    sizes = pc.list_value_length(first) if pa.types.is_list(first.type) else pc.binary_length(first)
-    slice_no = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
-    starts = np.flatnonzero(np.diff(slice_no, prepend=-1)).tolist()
-    return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
-
-
 def _typed(values: Sequence, arrow_type: pa.DataType) -> pa.Array:
     return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
