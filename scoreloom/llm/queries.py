@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.sql import literal
 from scoreloom.llm.exact_dedup import find_copies
+from scoreloom.llm.jaccard_join import near_duplicate_groups
 from scoreloom.llm.licenses import scan_licenses
+from scoreloom.llm.likelihood import fit_language_model, score_with_baseline
 from scoreloom.llm.mixing import Recipe, mix_sources
+from scoreloom.llm.piece_sampling import sample_encodings
+from scoreloom.llm.pieces import Vocabulary
 from scoreloom.llm.quality_classifier import fit_quality_classifier, score_quality
 from scoreloom.llm.quality_rules import clean_documents
 from scoreloom.llm.secret_scan import KNOWN_FORMS, common_identifiers, scan_secrets
+from scoreloom.llm.shingles import Similarity
 
 # The licence names whose exact occurrences the licence report counts.
 LICENSE_NAMES = ("mit license", "apache license", "general public license")
@@ -59,11 +64,32 @@ def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def likelihood_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability by pieces and by whole words, learnt without the held-out seventh."""
+    docs, held_out = documents(spark, sf_dir), _in_fold(7, 2)
+    model = fit_language_model(docs.where(~held_out), Vocabulary.load())
+    return score_with_baseline(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        F.col("word_score").alias("base_score"),
+        "score",
+    )
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the one that stays of its identical texts: the newest, which has the largest id."""
     return find_copies(documents(spark, sf_dir), keep="largest")
 
 
+def sampled_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Different SentencePiece encodings of each document, each decoded again and compared with the text."""
+    samples = sample_encodings(documents(spark, sf_dir), Vocabulary.load())
+    return samples.select("doc_id", "sample_no", "ids", "log_prob", "log_inclusion", "round_trip")
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts, what line cleaning takes from it, and whether it is kept."""
     return clean_documents(documents(spark, sf_dir)).selectExpr(
@@ -73,6 +99,11 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, where documents link if 90% of their three-word shingles are common."""
+    return near_duplicate_groups(documents(spark, sf_dir), Similarity(width=3, percent=90)).drop("text_sha256")
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality score, from trees that never saw the labels of the held-out third."""
     docs, held_out = documents(spark, sf_dir), _in_fold(3, 1)
