@@ -47,7 +47,7 @@ SCHEMA = "secrets array<struct<kind: string, start: bigint, end: bigint, novelty
 
 _COMPOUND_NAME = r"\b[A-Za-z][a-z]{1,15}+(?:_[a-z]{2,15}+|[A-Z][a-z]{2,15}+){1,6}+\b"
 _STRING = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
-_PLAIN_WORDS = re.compile(r"(?:(?:[A-Z]?[a-z]++|[A-Z]++)(?:[/_-]++|=*$))++")
+_PLAIN_WORDS = re.compile(r"(?:[/_-]*+(?:[A-Z]?[a-z]{2,}+|[A-Z]++(?![a-z])))++[/_=-]*+")
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ class NoveltySettings:
     min_length: int = 16
     reach: int = 40
     context_chars: int = 512
-    min_novelty: float = 0.65
+    min_novelty: float = 0.7
     compression_level: int = 15
 
 
@@ -138,6 +138,7 @@ class _Scanner:
         """The context is taken without the string, so that a secret does not hide behind its own repeats."""
         string, margin = text[start:end], self.settings.context_chars
         after, before = text[end:end + margin + len(string)], text[max(start - margin - len(string), 0):start]
-        context = (after.replace(string, "")[:margin] + before.replace(string, "")[-margin:]).encode()
+        # Padding keeps a short context from being stored raw, in which case every string would add its full length.
+        context = (after.replace(string, "")[:margin] + before.replace(string, "")[-margin:]).rjust(margin).encode()
         added = len(self.compressor.compress(context + string.encode())) - len(self.compressor.compress(context))
         return max(added, 0) / len(string)
