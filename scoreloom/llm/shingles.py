@@ -110,6 +110,10 @@ class Similarity:
         return found
 
     def _group_count(self, size: int) -> int:
-        """Enough groups to keep combinations linear in the size, too few for a link to fill none of them."""
-        unseen_per_group = sum(range(len(self.class_limits) + 1))
-        return min(size - self.least_overlap(size), (self.least_overlap(size) - 1) // max(unseen_per_group, 1))
+        """Enough groups to keep combinations linear in the size, but too few for a link to fill none of them.
+
+        A tiny set or a low similarity allows no such number. It is then 0, and every shingle signs alone.
+        """
+        slack, unseen_per_group = size - self.least_overlap(size), sum(range(len(self.class_limits) + 1))
+        most = (self.least_overlap(size) - 1) // max(unseen_per_group, 1)
+        return min(slack, most) if 3 * most >= slack else 0
