@@ -78,3 +78,13 @@ def named(**expressions: str) -> list[Column]:
 def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns in one projection."""
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def row_hash(columns: Iterable[str]) -> str:
+    """A 64-bit hash of some columns. Spark's own skips nulls, and would not notice a value changing columns."""
+    return f"xxhash64({', '.join(f'{name}, isnull({name})' for name in map(quoted, columns))})"
+
+
+def checksum(hashed: str) -> str:
+    """An aggregate of a hash that ignores the order of the rows but not their repeats."""
+    return f"sum(CAST({hashed} AS decimal(28, 0)))"

@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.errors import InputError, MissingModelError
 from scoreloom.functions.names import make_unique
 from scoreloom.functions.numbers import as_number, without_nan
-from scoreloom.functions.sql import array, array_literal, large_array, literal, quoted
+from scoreloom.functions.sql import array, large_array, literal, quoted
 from scoreloom.sources.tables import collect_small, read_small_table, require_columns, write_small_table
 
 MISSING = -1.0
 MISSING_CATEGORY = "-1"
-MAX_FLAGS = 20_000
 INPUT_SCHEMA = (
     "feature_no bigint, feature_name string, feature_type string, source_column string, category_value string"
 )
@@ -59,7 +58,7 @@ class ModelInput(NamedTuple):
         return f"{self.feature_name} {'<=' if goes_left else '>'} {threshold:.4f}"
 
 
-def _category(rows: DataFrame, column: str) -> str:
+def category_text(rows: DataFrame, column: str) -> str:
     """SQL for a category as text; null, the empty string and an absent column all read '-1'."""
     if column not in rows.schema.names:
         return literal(MISSING_CATEGORY)
@@ -79,8 +78,8 @@ class ModelInputs:
         require_columns(rows, [*features.continuous, *features.categories], "The training table")
         entries = [(features.display_names.get(name, name), "continuous", name, "") for name in features.continuous]
         if features.categories:
-            values = rows.selectExpr(f"posexplode({array(_category(rows, name) for name in features.categories)})")
-            for no, value in sorted(collect_small(values.distinct(), "category values", MAX_FLAGS)):
+            values = rows.selectExpr(f"posexplode({array(category_text(rows, name) for name in features.categories)})")
+            for no, value in sorted(collect_small(values.distinct(), "category values")):
                 entries.append((f"{features.categories[no]}_{value}", "category", features.categories[no], value))
         names = make_unique(entry[0] for entry in entries)
         return cls([ModelInput(no, name, *entry[1:]) for no, (name, entry) in enumerate(zip(names, entries))])
@@ -107,7 +106,7 @@ class ModelInputs:
 
         def expression(entry: ModelInput) -> str:
             if entry.is_flag:
-                return f"double({_category(rows, entry.source_column)} = {literal(entry.category_value)})"
+                return f"double({category_text(rows, entry.source_column)} = {literal(entry.category_value)})"
             if entry.source_column not in types:
                 return literal(MISSING)
             number = as_number(quoted(entry.source_column), types[entry.source_column], unparseable)
@@ -125,18 +124,3 @@ class ModelInputs:
         """The ``keep`` columns and a column ``_x{place}`` per wanted input; other columns are not read."""
         expressions = self.expressions(rows)
         return rows.selectExpr(*map(quoted, keep), *(f"{expressions[place]} AS _x{place}" for place in places))
-
-    def one_hot(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, all ``flags`` as 1 or 0, and the names of the ``active`` ones."""
-        by_column = {}
-        for entry in filter(lambda entry: entry.is_flag, self.inputs):
-            by_column.setdefault(entry.source_column, []).append(entry)
-        hits, flags, active = [], [array_literal([], "int")], ["string(NULL)"]
-        for no, (column, entries) in enumerate(by_column.items()):
-            values, names = [e.category_value for e in entries], [e.feature_name for e in entries]
-            hits.append(f"int(array_position({literal(values)}, {_category(rows, column)})) AS _hit{no}")
-            flags.append(f"transform(sequence(1, {len(entries)}), place -> int(place = _hit{no}))")
-            active.append(f"get({literal(names)}, _hit{no} - 1)")
-        return rows.selectExpr(*map(quoted, keep), *hits).selectExpr(
-            *map(quoted, keep), f"concat({', '.join(flags)}) AS flags", f"array_compact({array(active)}) AS active"
-        )

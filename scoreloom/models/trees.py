@@ -104,10 +104,6 @@ class TreeModel:
             lambda: write_small_table(spark, summary, summary_schema, f"{folder}/model_summary.parquet"),
         )
 
-    def first_trees(self, count: int) -> TreeModel:
-        kept = {root.tree_no for root in self.roots[:count]}
-        return TreeModel((node for node in self.nodes if node.tree_no in kept), self.inputs)
-
     def with_regression(self, intercept: float, coefficients: Sequence[float]) -> TreeModel:
         """The same trees with a new intercept and one coefficient per leaf position."""
         weights = {leaf.node.node_id: float(weight) for leaf, weight in zip(self.leaves, coefficients, strict=True)}

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.models import explain
-from scoreloom.models.inputs import FeatureList, ModelInputs
+from scoreloom.models.inputs import ModelInputs
 from scoreloom.models.network import Network
 from scoreloom.models.trees import TreeModel
+from scoreloom.operators.flags import learn_flags, one_hot
 from scoreloom.operators.sampling import IS_LABELLED
 from scoreloom.plans import scoring
 from scoreloom.queries import bank
 from scoreloom.sources.csv_tables import write_report
-from scoreloom.sources.tables import localize
+from scoreloom.sources.tables import localize, store_table
 from scoreloom.workspace import new_folder, run_together, spread
 
 
@@ -31,9 +32,8 @@ def _to_explain(spark: SparkSession, data_dir: str, rows: str) -> tuple[TreeMode
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a flag per category value of the training rows, and encode every row."""
     rows = bank.feature_rows(spark, data_dir)
-    flags = ModelInputs.learn(rows.where(bank.TRAIN), FeatureList([], bank.CATEGORIES))
-    flags.save(spark, new_folder(spark, "category_flags"))
-    return flags.one_hot(rows, ["row_no"])
+    flags = store_table(learn_flags(rows.where(bank.TRAIN), bank.CATEGORIES), new_folder(spark, "category_flags"))
+    return one_hot(rows, flags, bank.CATEGORIES, ["row_no"]).select("row_no", "flags", "active")
 
 
 def model_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

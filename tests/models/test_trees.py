@@ -5,9 +5,11 @@ import pytest
 
 from scoreloom.errors import MissingModelError
 from scoreloom.models import explain
+from scoreloom.models.fitting import Examples
 from scoreloom.models.inputs import FeatureList, ModelInputs
 from scoreloom.models.shapley import MAX_TABULATED
 from scoreloom.models.trees import TreeModel
+from scoreloom.operators.flags import learn_flags, one_hot
 from tests.support.compare import assert_same_rows
 from tests.support.plain_trees import build_model, expected_value, whole_game
 
@@ -39,10 +41,20 @@ def test_flags_are_learned_in_code_point_order(table):
     rows = table("no int, seg string", enumerate(["mid", "Mid", None, "", "🧾", "ｚ", "unseen"]))
     inputs = ModelInputs.learn(rows.where("no < 6"), FeatureList([], ["seg"]))
     assert [entry.category_value for entry in inputs.inputs] == ["-1", "Mid", "mid", "ｚ", "🧾"]
-    encoded = inputs.one_hot(rows.where("no IN (0, 3, 6)"), ["no"])
+    flags = learn_flags(rows.where("no < 6"), ["seg"])
+    assert [row.flag_name for row in sorted(flags.collect())] == [entry.feature_name for entry in inputs.inputs]
+    encoded = one_hot(rows.where("no IN (0, 3, 6)"), flags, ["seg"], ["no"]).select("no", "flags", "active")
     assert_same_rows(encoded, [(0, [0, 0, 1, 0, 0], ["seg_mid"]), (3, [1, 0, 0, 0, 0], ["seg_-1"]), (6, [0] * 5, [])])
 
 
+def test_a_category_may_have_25000_values(spark):
+    rows = spark.range(25_000).selectExpr("id AS no", "format_string('%05d', id) AS seg")
+    encoded = one_hot(rows.where("no = 24999"), learn_flags(rows, ["seg"]), ["seg"], ["no"]).first()
+    assert (encoded.flags, encoded.active) == ([0] * 24_999 + [1], ["seg_24999"])
+    examples = Examples.of(rows, ModelInputs.learn(rows, FeatureList([], ["seg"])), ["no"])
+    assert len(examples.inputs) == examples.rows.where("places = array(int(no)) AND values = array(1D)").count() == 25_000
+
+
 def test_an_explanation_worked_by_hand(model, table):
     rows = table("x double, seg string", [(20.0, "A"), (13.5, "B")])
     assert explain.base_value(model) == pytest.approx(0.05)
