@@ -15,7 +15,7 @@ from scoreloom.operators.features import TOTALS
 from scoreloom.operators.source_sets import SourceShape, WideSources
 from scoreloom.operators.vocabulary import KEPT_SCHEMA, Coverage, Vocabulary
 from scoreloom.sources import paths
-from scoreloom.sources.tables import SMALL_TABLE_ROWS, local_table, read_small_table, write_small_table
+from scoreloom.sources.tables import local_table, read_small_table, write_small_table
 from scoreloom.workspace import run_together
 
 UNKNOWN = "Unknown"
@@ -75,8 +75,8 @@ class WideLayout:
     ) -> WideLayout:
         entries = [entry for shape in shapes for entry in _source_features(shape, vocabulary)]
         entries += [(name, None, None, None, None) for name in TOTALS if totals]
-        if len(entries) > SMALL_TABLE_ROWS:
-            raise TooLargeError(f"These sources would give {len(entries):,} features; keep fewer values or columns.")
+        if len(entries) > coverage.max_features:
+            raise TooLargeError(f"These sources would give {len(entries):,} features; keep fewer or raise max_features.")
         names = make_unique(entry[0] for entry in entries)
         rows = enumerate(zip(names, storable_names(names), entries))
         return cls([Feature(no, name, column, *entry[1:]) for no, (name, column, entry) in rows], vocabulary, coverage)

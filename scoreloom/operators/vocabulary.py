@@ -23,10 +23,14 @@ KEPT_SCHEMA = "source string, dimension string, value string, value_rank int, n_
 
 @dataclass(frozen=True)
 class Coverage:
-    """Keep the commonest values until they hold more than ``threshold`` of the non-null rows."""
+    """Keep the commonest values until they hold more than ``threshold`` of the non-null rows.
+
+    Sources that would give more than ``max_features`` features are refused, never cut.
+    """
 
     threshold: float = 0.95
     max_values: int = 50
+    max_features: int = 200_000
 
     def __post_init__(self):
         if not 0 <= self.threshold <= 1 or self.max_values < 1:

@@ -15,13 +15,15 @@ from scoreloom.sources import paths
 
 # Settings, vocabularies, layouts and models are far below this; nothing else is ever collected.
 SMALL_TABLE_ROWS = 200_000
+SMALL_TABLE_SETTING = "spark.scoreloom.maxCollectedRows"
 
 
-def collect_small(rows: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) -> list[Row]:
+def collect_small(rows: DataFrame, what: str, limit: int | None = None) -> list[Row]:
     """All rows of a table that must be small. A larger one is refused, never cut."""
+    limit = limit or int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_ROWS)))
     found = rows.limit(limit + 1).collect()
     if len(found) > limit:
-        raise TooLargeError(f"Expected at most {limit:,} rows of {what}, but there are more.")
+        raise TooLargeError(f"Expected at most {limit:,} rows of {what}, but there are more; see {SMALL_TABLE_SETTING}.")
     return found
 
 
