@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoreloom.errors import InputError
 from scoreloom.functions.dates import utc_date
-from scoreloom.functions.sql import named, quoted
+from scoreloom.functions.sql import literal, named, quoted, row_hash
 from scoreloom.operators import wide
 from scoreloom.operators.layout import WideLayout
 from scoreloom.operators.source_tables import Source, SourceTables
 from scoreloom.operators.vocabulary import Coverage
 from scoreloom.sources.keyed_table import KeyedTable
-from scoreloom.sources.tables import collect_small, local_table
+from scoreloom.sources.tables import collect_small, local_table, union_all, write_table
+from scoreloom.workspace import materialize
 
 
 class WideTableStore:
     """A wide table that grows by deliveries and always equals one build over all of them.
 
     The first delivery fixes the kept values. Per customer and bucket the table holds sums and the
-    earliest row position, which merge exactly even when an earlier row arrives late. A merge reads
-    and writes only its own delivery. Keys are integers.
+    earliest row position, which merge exactly even when an earlier row arrives late. Beside it a ledger
+    lists the rows that each delivery has brought. A merge reads and writes only its own delivery. Keys
+    are integers.
     """
 
     def __init__(self, spark: SparkSession, folder: str, coverage: Coverage = Coverage()):
@@ -39,12 +43,28 @@ class WideTableStore:
         return KeyedTable(self.spark, f"{self.folder}/customers", schema, ["id", "slot"], combine)
 
     def merge(self, delivery: SourceTables, name: str) -> bool:
-        """Upsert the customers of a delivery. False, and no change, if one of that name was merged before."""
+        """Upsert the rows that no delivery of this name has brought before. False, and no change, without any.
+
+        So a delivery may be sent again, grown, or in parts. A row is known by its source's ``order`` column;
+        one that comes back with other values is refused, since its old ones are in the sums.
+        """
         delivery.refuse_sensitive_columns()
         if not WideLayout.is_saved(self.spark, self.folder):
             self.layout = WideLayout.learn(delivery, self.coverage, totals=False)
             self.layout.save(self.spark, self.folder)
-        return self.table.upsert(wide.customer_cells(delivery, self.layout), name)
+
+        part_names = [name]
+        while self.table.has_applied(part_names[-1]):
+            part_names.append(f"{name}.part{len(part_names) + 1}")
+        *earlier, ledger = (f"{self.folder}/ledger/{part_name}" for part_name in part_names)
+        if earlier:
+            known = self.spark.read.parquet(*earlier)
+            delivery = SourceTables(_unknown_rows(source, known) for source in delivery.sources)
+            if all(source.rows.isEmpty() for source in delivery.sources):
+                return False
+        # A part's ledger is read only once its upsert is committed, so a stop between the two does no harm.
+        write_table(union_all(source.rows.selectExpr(*_ledger_entry(source)) for source in delivery.sources), ledger)
+        return self.table.upsert(wide.customer_cells(delivery, self.layout), part_names[-1])
 
     def merge_quarters(self, source: Source, arrival: str) -> None:
         """Merge a source in time order, one delivery per UTC quarter of its ``arrival`` timestamp."""
@@ -69,6 +89,20 @@ class WideTableStore:
         return wide.WideTable.from_cells(self.table.read(), self.layout)
 
 
+def _ledger_entry(source: Source) -> tuple[str, str, str]:
+    position, content = f"bigint({quoted(source.order)})", row_hash(source.columns)
+    return f"{literal(source.name)} AS _source", f"{position} AS _position", f"{content} AS _content"
+
+
+def _unknown_rows(source: Source, ledger: DataFrame) -> Source:
+    known = ledger.where(f"_source = {literal(source.name)}").selectExpr("_position", "_content AS _known")
+    entered = source.rows.selectExpr(*map(quoted, dict.fromkeys([source.order, *source.columns])), *_ledger_entry(source))
+    differing = materialize(entered.join(known, "_position", "left").where("NOT _known <=> _content"))
+    if changed := differing.where("_known IS NOT NULL").select("_position").first():
+        raise InputError(f"Row {changed[0]} of {source.name!r} was merged with other values; send corrections as new rows.")
+    return replace(source, rows=differing)
+
+
 class LabelStore:
     """One label per customer; a later sheet overrules earlier ones, even with a smaller label."""
 

@@ -16,22 +16,25 @@ from scoreloom.sources.tables import local_table, write_table
 
 
 class _Version(NamedTuple):
+    """The folder of upsert ``number``. It also holds all upserts from ``first`` on."""
+
     number: int
-    whole: bool
+    first: int
     name: str
 
     @property
     def folder_name(self) -> str:
-        return f"{self.number:08d}-{'whole' if self.whole else 'changes'}-{self.name}"
+        return f"{self.number:08d}-{self.first:08d}-{self.name}"
 
 
 class KeyedTable:
     """A table with one row per key, changed by named upserts from one writer.
 
     An upsert writes only its own rows, to a new folder, and counts once Spark has committed that
-    folder. So a stop at any point loses nothing, and repeating a name changes nothing. Every
-    ``compact_every``-th upsert writes the whole table, which keeps reads short. Data files older
-    than the last whole version are never read again and can be left to a retention policy.
+    folder. So a stop at any point loses nothing, and repeating a name changes nothing. When reads
+    would span more than ``compact_every`` folders, an upsert takes in the latest ones, going back only
+    while a folder is not much larger than those after it. Small changes thus never rewrite a large
+    table. Folders that were taken in are never read again and can be left to a retention policy.
 
     A new row replaces the stored one of its key. With ``combine``, an aggregate such as 'sum' or
     'min' for every other column, it is merged with the stored one instead.
@@ -50,9 +53,9 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema)
         self._stored_schema = f"{schema}, _version int"
         self._versions = []
-        for marker in paths.find(spark, folder, "*-{whole,changes}-*/_SUCCESS"):
-            number, kind, name = marker.split("/")[-2].split("-", 2)
-            self._versions.append(_Version(int(number), kind == "whole", name))
+        for marker in paths.find(spark, folder, "[0-9]*-[0-9]*-*/_SUCCESS"):
+            number, first, name = marker.split("/")[-2].split("-", 2)
+            self._versions.append(_Version(int(number), int(first), name))
 
     def has_applied(self, name: str) -> bool:
         return any(version.name == name for version in self._versions)
@@ -71,21 +74,29 @@ class KeyedTable:
             return False
         live = self._live()
         number = live[-1].number + 1 if live else 0
-        version = _Version(number, not live or len(live) >= self.compact_every, name)
+        taken_in = self._to_compact(live) if len(live) >= self.compact_every else []
+        version = _Version(number, taken_in[0].first if taken_in else number, name)
         rows = rows.to(self.schema).selectExpr("*", f"{number} AS _version")
-        if version.whole and live:
-            rows = self._one_per_key(self._scan(live).unionByName(rows))
+        if taken_in:
+            rows = self._one_per_key(self._scan(taken_in).unionByName(rows))
         write_table(rows, f"{self.folder}/{version.folder_name}")
         self._versions.append(version)
         return True
 
+    def _to_compact(self, live: list[_Version]) -> list[_Version]:
+        sizes = [paths.size(self.spark, f"{self.folder}/{version.folder_name}") for version in live]
+        start = len(live) - 1
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        return live[start:]
+
     def _live(self, before: str | None = None) -> list[_Version]:
-        """The last whole version and the changes after it."""
+        """The versions that no later one has taken in."""
         live = []
         for version in self._versions:
             if version.name == before:
                 break
-            live = [version] if version.whole else [*live, version]
+            live = [*(earlier for earlier in live if earlier.number < version.first), version]
         return live
 
     def _scan(self, versions: list[_Version]) -> DataFrame:

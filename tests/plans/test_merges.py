@@ -1,6 +1,10 @@
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pytest
+
+from scoreloom.errors import InputError
 from scoreloom.operators.source_tables import Source, SourceTables
 from scoreloom.operators.wide import WideTable
 from scoreloom.plans.merges import LabelStore, WideTableStore
@@ -19,7 +23,7 @@ def test_merged_quarters_equal_one_build_despite_repeats_and_a_stop(spark, table
 
     store = WideTableStore(spark, folder)
     store.merge_quarters(source, "at")
-    assert not store.merge(SourceTables([source]), "2024-Q2")
+    assert not store.merge(SourceTables([source.where("no IN (1, 8)")]), "2024-Q2")
     assert_same_rows(store.to_long(), [
         (1, "s_amount_channel_web", 11.0), (1, "s_amount_channel_other", 3.0), (1, "s_channel_other", 1.0),
         (2, "s_channel_web", 1.0), (3, "s_channel_other", 1.0),
@@ -28,6 +32,25 @@ def test_merged_quarters_equal_one_build_despite_repeats_and_a_stop(spark, table
     assert_same_rows(store.to_wide().to_columns(), at_once.to_columns().collect())
 
 
+@pytest.mark.parametrize("second_call", ["no > 2", "true"], ids=["only_the_rest", "everything"])
+def test_a_quarter_can_be_merged_in_parts(spark, table, folder, second_call):
+    rows = [(2, 1, "web", 10.0, 1), (3, 1, "web", 5.0, 2), (4, 2, "web", 7.0, 3), (5, 2, "web", 7.0, 3)]
+    dated = [(*row, datetime(2024, month, 9, tzinfo=UTC)) for *row, month in rows]
+    source = Source.infer("s", table("no bigint, ci bigint, channel string, amount double, at timestamp", dated), "no")
+    for rows_sent in ("no = 2", second_call):
+        WideTableStore(spark, folder).merge_quarters(source.where(rows_sent), "at")
+
+    store, written = WideTableStore(spark, folder), set(Path(folder).rglob("part-*"))
+    store.merge_quarters(source, "at")
+    assert set(Path(folder).rglob("part-*")) == written
+    assert_same_rows(store.to_long(), [
+        (1, "s_amount_channel_web", 15.0), (1, "s_channel_web", 1.0),
+        (2, "s_amount_channel_web", 14.0), (2, "s_channel_web", 1.0),
+    ])
+    with pytest.raises(InputError, match="Row 3 of 's' was merged with other values"):
+        store.merge_quarters(replace(source, rows=source.rows.replace(5.0, 6.0, "amount")), "at")
+
+
 def test_corrections_win_and_can_be_applied_again(spark, table, folder):
     store, corrections = LabelStore(spark, folder), table("id bigint, label int", [(1, 0), (2, 0), (3, None), (4, 1)])
     store.merge(table("id bigint, label int", [(1, 1), (2, 0), (3, 1)]), "base")

@@ -43,6 +43,17 @@ def test_upserts_equal_a_dictionary_across_compactions_and_reopening(spark, tabl
     assert len({Path(name).parent for name in stored.read().inputFiles()}) == 3
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, table, folder):
+    stored = KeyedTable(spark, folder, "id bigint, n bigint", ["id"], {"n": "sum"}, compact_every=3)
+    stored.upsert(spark.range(50_000).selectExpr("id", "id AS n"), "base")
+    for step in range(7):
+        stored.upsert(table("id bigint, n bigint", [(5, 1)]), f"s-{step}")
+    reopened = KeyedTable(spark, folder, "id bigint, n bigint", ["id"], {"n": "sum"}).read()
+    assert (reopened.count(), reopened.where("id = 5").first().n) == (50_000, 12)
+    assert len({Path(name).parent for name in reopened.inputFiles()}) <= 3
+    assert spark.read.parquet(f"{folder}/*-s-*").count() == 7
+
+
 def test_an_uncommitted_upsert_is_invisible_and_can_be_redone(spark, table, folder):
     stored = KeyedTable(spark, folder, SCHEMA, ["id"])
     stored.upsert(table(SCHEMA, [(1, "a")]), "first")
