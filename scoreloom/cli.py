@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,7 @@ from scoreloom.sources.csv_tables import read_csv
 from scoreloom.sources.settings import SETTINGS_SCHEMA, Settings
 from scoreloom.sources.tables import union_all
 from scoreloom.sources.uploads import read_upload_folder
+from scoreloom.workspace import materialize
 
 MODELS = {"trees": TreeModel, "network": Network}
 TRAINERS = {"trees": training.train_trees, "network": training.train_network}
@@ -61,14 +62,25 @@ def _sources(spark: SparkSession, args: argparse.Namespace, folder: str) -> Work
     return WorkbookSources(WorkbookIntake(_files(spark, args, folder), _settings(spark, args), args.position_key))
 
 
-def _table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if paths.exists(spark, f"{args.table}/wide_table"):
+def _is_wide(spark: SparkSession, args: argparse.Namespace) -> bool:
+    return paths.exists(spark, f"{args.table}/wide_table")
+
+
+def _table(spark: SparkSession, args: argparse.Namespace, columns: Mapping[str, str]) -> DataFrame:
+    """``columns`` gives the column of each feature that a CSV file may head by its exact name."""
+    if _is_wide(spark, args):
         return wide_tables.read_wide_table(spark, args.table).to_columns()
     is_csv = args.table.endswith(".csv") or paths.find(spark, args.table, "*.csv")
-    rows = read_csv(spark, args.table) if is_csv else spark.read.parquet(args.table)
+    rows = read_csv(spark, args.table, names=columns) if is_csv else spark.read.parquet(args.table)
     return rows.withColumnsRenamed({"Id": "id", "Label": "label"})
 
 
+def _model_and_table(spark: SparkSession, args: argparse.Namespace) -> tuple[TreeModel | Network, DataFrame]:
+    model = MODELS[args.kind].load(spark, args.model)
+    columns = {entry.feature_name: entry.source_column for entry in model.inputs.inputs if not entry.is_flag}
+    return model, _table(spark, args, columns)
+
+
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Say for each workbook whether it would be accepted."""
     intake.check_uploads(_files(spark, args), _settings(spark, args), args.output)
@@ -95,12 +107,16 @@ def label(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, evaluate and save a model on a labelled table."""
-    rows = _table(spark, args)
-    if args.features:
-        features = wide_tables.read_feature_list(spark, args.features)
+    features = wide_tables.read_feature_list(spark, args.features) if args.features else None
+    if _is_wide(spark, args):
+        table, key = wide_tables.read_wide_table(spark, args.table), "id"
+        rows = table.to_columns()
     else:
-        features = FeatureList.from_dictionary(feature_dictionary(rows.drop("label")))
-    TRAINERS[args.kind](rows, features, args.output)
+        rows = _table(spark, args, {name: column for column, name in features.display_names.items()} if features else {})
+        # Ids from elsewhere may repeat or be missing, so rows are split by a number of their own.
+        table, key = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row")), "_row"
+    features = features or FeatureList.from_dictionary(feature_dictionary(rows.drop("label")))
+    TRAINERS[args.kind](table, features, args.output, key)
 
 
 def scoring_table(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,13 +126,13 @@ def scoring_table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a table with a saved model."""
-    scoring.score_table(MODELS[args.kind].load(spark, args.model), _table(spark, args), args.output, args.explain)
+    scoring.score_table(*_model_and_table(spark, args), args.output, args.explain)
 
 
 def fairness(spark: SparkSession, args: argparse.Namespace) -> None:
     """Audit a saved model on a labelled table, across the sensitive column of the workbooks."""
     attribute = audit.SensitiveColumn.from_workbooks(_files(spark, args), _settings(spark, args))
-    audit.audit_model(MODELS[args.kind].load(spark, args.model), _table(spark, args), attribute, args.output)
+    audit.audit_model(*_model_and_table(spark, args), attribute, args.output)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Iterable
 
 # Header terms that suggest personal data, by class, in English and both Chinese scripts.
 SENSITIVE_TERMS = {
@@ -49,19 +50,31 @@ def source_prefix(file_name: str) -> str:
     return rf"regexp_replace(replace({file_name}, '{WORKBOOK_SUFFIX}'), r'[^\p{{L}}\p{{N}}_]', '_')"
 
 
-def make_unique(names: Iterable[str], fold: Callable[[str], str] = str) -> list[str]:
-    """Number the later of any names that are equal after ``fold``: ``a``, ``a__2``, ``a__3``."""
+def make_unique(names: Iterable[str]) -> list[str]:
+    """Number the later of any names that are equal: ``a``, ``a__2``, ``a__3``."""
     taken, result = set(), []
     for name in names:
         candidate, copy_no = name, 1
-        while fold(candidate) in taken:
+        while candidate in taken:
             copy_no += 1
             candidate = f"{name}__{copy_no}"
-        taken.add(fold(candidate))
+        taken.add(candidate)
         result.append(candidate)
     return result
 
 
 def storable_names(names: Iterable[str]) -> list[str]:
-    """Column names that any format or SQL tool accepts: word characters only, distinct in any case."""
-    return make_unique((re.sub(r"\W", "_", name) for name in names), lambda name: name.upper().lower())
+    """Column names that any format or SQL tool accepts: word characters only, distinct in any case.
+
+    Names that would collide are all numbered, so that none of them can select another's column.
+    """
+    cleaned = [re.sub(r"\W", "_", name) for name in names]
+    sizes, seen, numbered = Counter(map(_caseless, cleaned)), Counter(), []
+    for name in cleaned:
+        seen[_caseless(name)] += 1
+        numbered.append(name if sizes[_caseless(name)] == 1 else f"{name}__{seen[_caseless(name)]}")
+    return numbered if len(sizes) == len(cleaned) else storable_names(numbered)
+
+
+def _caseless(name: str) -> str:
+    return name.upper().lower()

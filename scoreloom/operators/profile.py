@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.sql import named
-from scoreloom.operators.ordering import Span, order_statistics, top_rows
+from scoreloom.operators.ordering import Span, order_statistics, quantile_range, running_totals, top_rows
 from scoreloom.operators.source_sets import column_totals, measure_aggregates
 from scoreloom.operators.source_tables import IS_MISSING, Field, SourceTables
 from scoreloom.sources.tables import local_table, union_all
+from scoreloom.workspace import materialize
 
 QUARTERS = (1, 2, 3)
 SUMMARY_SCHEMA = (
@@ -74,3 +75,15 @@ def numeric_summary(tables: SourceTables, fields: Sequence[Field] | None = None)
         for no, row in enumerate(statistics)
     ]
     return local_table(tables.spark, rows, SUMMARY_SCHEMA)
+
+
+def grouped_quartiles(values: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Exact, interpolated quartiles of ``value`` for any number of groups, with nothing collected."""
+    counts = materialize(values.groupBy(*groups, "value").agg(*named(n="count(*)")))
+    ranked = running_totals(counts, groups, quantile_range(counts, "value"), "value", rank="n")
+    quartiles = {}
+    for quarter in QUARTERS:
+        place = f"{quarter} * (rank_total - 1) / 4"
+        lower, upper = (f"min(if(rank > {side}({place}), value, NULL))" for side in ("floor", "ceil"))
+        quartiles[f"q{25 * quarter}"] = f"{lower} + max({place} % 1) * ({upper} - {lower})"
+    return ranked.groupBy(*groups).agg(*named(**quartiles))

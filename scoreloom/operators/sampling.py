@@ -84,17 +84,22 @@ def balance_rule(
     return f"(label <=> 1 OR {_choose(rows, _lot(key, seed), sizes, {0: target})})"
 
 
+def shuffle_order(key: str, rule: str | None, seed: int = BALANCE_SEED) -> str:
+    """SQL that orders the rows kept by a ``balance_rule``: at random, or by key if none was needed.
+
+    The chosen negatives all drew low lots, so mixing the classes takes a second draw.
+    """
+    return quoted(key) if rule is None else _lot(key, seed, 1)
+
+
 def shuffle_kept(rows: DataFrame, key: str, rule: str | None, seed: int = BALANCE_SEED) -> DataFrame:
     """Add ``kept`` by a ``balance_rule`` and, for kept rows, ``shuffle_no``: their place in a random order.
 
     Rows that need no balancing are all kept, whatever their label, and numbered by their integer key.
     """
-    if rule is None:
-        rule, order, range_no = "true", quoted(key), quantile_range(rows, quoted(key))
-    else:
-        # The chosen negatives all drew low lots, so mixing the classes takes a second draw.
-        order = _lot(key, seed, 1)
-        range_no = hash_range(rows.sparkSession, order)
+    order = shuffle_order(key, rule, seed)
+    range_no = quantile_range(rows, order) if rule is None else hash_range(rows.sparkSession, order)
+    rule = rule or "true"
     numbered = running_totals(rows.where(rule), [], range_no, order, shuffle_no="1")
     kept = numbered.selectExpr(*map(quoted, rows.columns), "true AS kept", "shuffle_no")
     return kept.union(rows.where(f"NOT {rule}").selectExpr("*", "false", "bigint(NULL)"))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +24,13 @@ class SourceShape:
     partial_dimensions: frozenset[str] = frozenset()
 
 
+class Census(NamedTuple):
+    """The table of ``dimension_counts``, and by name the makers of reports that describe the sources."""
+
+    dimension_counts: DataFrame
+    reports: Mapping[str, Callable[[], DataFrame]]
+
+
 class CountableSources(Protocol):
     spark: SparkSession
 
@@ -38,9 +45,6 @@ class WideSources(CountableSources, Protocol):
     def shapes(self) -> list[SourceShape]:
         """The sources in the order of their features."""
 
-    def keys(self) -> DataFrame:
-        """``(source_no, id)`` for every row with a key; numbers follow ``shapes``."""
-
     def observations(
         self, dimensions: Sequence[tuple[str, str | None]], measures: Mapping[str, Sequence[str | None]]
     ) -> DataFrame:
@@ -51,8 +55,8 @@ class WideSources(CountableSources, Protocol):
         ``position`` orders a source's rows. ``measures`` names each source's ``m`` columns.
         """
 
-    def reports(self) -> dict[str, DataFrame]:
-        """Tables that describe the sources, by name."""
+    def census(self) -> Census:
+        """Count the values of the sources."""
 
 
 class CrossTabSources(CountableSources, Protocol):
@@ -77,12 +81,12 @@ def measure_aggregates(value: str) -> dict[str, str]:
     }
 
 
-def column_totals(counts: DataFrame, is_missing: str) -> DataFrame:
-    """Rows, missing values and exact distinct values per column, from its value counts."""
+def column_totals(counts: DataFrame, is_missing: str, n_values: str = "1L") -> DataFrame:
+    """Rows, missing values and exact distinct values per column, from counts that each stand for ``n_values``."""
     null_count = f"sum(if({is_missing}, n_rows, 0))"
     return counts.groupBy("source", "column_name").agg(*named(
         n_rows="sum(n_rows)",
         null_count=null_count,
         missing_percentage=ratio(f"100 * {null_count}", "sum(n_rows)"),
-        distinct_count=f"count_if(NOT ({is_missing}))",
+        distinct_count=f"sum(if({is_missing}, 0, {n_values}))",
     ))

@@ -17,8 +17,9 @@ from scoreloom.functions.names import column_name, detect_key, sensitive_classes
 from scoreloom.functions.numbers import as_number, without_nan
 from scoreloom.functions.sql import array, array_literal, literal, named, quoted, stacked
 from scoreloom.operators.ordering import quantile_range, running_totals
-from scoreloom.operators.source_sets import SourceShape, column_totals, measure_aggregates
+from scoreloom.operators.source_sets import Census, SourceShape, column_totals, measure_aggregates
 from scoreloom.sources.tables import collect_small, require_columns, union_all
+from scoreloom.workspace import materialize
 
 POSITION_KEY = "row_position"
 # The row of ``SourceTables.column_counts`` that counts a column's nulls.
@@ -184,6 +185,7 @@ class SourceTables:
         ]
 
     def keys(self) -> DataFrame:
+        """``(source_no, id)`` for every row with a key."""
         return union_all(
             source.keyed_rows().selectExpr(f"{source_no} AS source_no", f"{self.id_of(source)} AS id")
             for source_no, source in enumerate(self.sources)
@@ -194,12 +196,12 @@ class SourceTables:
         counts = self.count_values(fields, lambda source, column: {"value": source.text(column)}, {"value": "string"})
         return counts.withColumnRenamed("column_name", "dimension")
 
-    def column_counts(self) -> DataFrame:
+    def column_counts(self, dimensions_as_text: bool = False) -> DataFrame:
         """Value counts of every key, dimension and measure. A value is in ``text``, ``whole`` or ``real``."""
         types = {"text": "string", "whole": "bigint", "real": "double"}
 
         def parts(source: Source, column: str) -> dict[str, str]:
-            kind = source.data_type(column)
+            kind = StringType() if dimensions_as_text and column in source.dimensions else source.data_type(column)
             used = "whole" if isinstance(kind, IntegralType) else "real" if isinstance(kind, NumericType) else "text"
             return {
                 part: f"CAST({source.value(column) if part == used else 'NULL'} AS {sql_type})"
@@ -253,5 +255,14 @@ class SourceTables:
         )
         return union_all([none, *(self[name].rows.selectExpr(stacked(own)) for name, own in records.items())])
 
-    def reports(self) -> dict[str, DataFrame]:
-        return {"profile": column_totals(self.column_counts(), IS_MISSING)}
+    def census(self) -> Census:
+        """One scan counts the values of all columns. Those of keys and measures are then only tallied."""
+        counts = self.column_counts(dimensions_as_text=True)
+        dimensions = array_literal(((s.name, name) for s, name in self.fields(lambda s: s.dimensions)), "array<string>")
+        is_dimension = f"array_contains({dimensions}, array(source, column_name))"
+        keys = "source", "column_name", *named(value=f"if({is_dimension}, text, NULL)", missing=IS_MISSING)
+        tallied = materialize(counts.groupBy(*keys).agg(*named(n_rows="sum(n_rows)", n_values="count(*)")))
+        return Census(
+            tallied.where(is_dimension).selectExpr("source", "column_name AS dimension", "value", "n_rows"),
+            {"profile": lambda: column_totals(tallied, "missing", "n_values")},
+        )

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.sql import literal
+from scoreloom.functions.sql import array_literal, literal, named
 from scoreloom.operators.cross_tabs import MAX_TABLES, choose_tables, cross_tabs, score_dimensions, score_measures
-from scoreloom.operators.profile import numeric_summary
+from scoreloom.operators.profile import grouped_quartiles, numeric_summary
 from scoreloom.operators.source_tables import SourceTables
 from scoreloom.operators.vocabulary import top_values
 from scoreloom.operators.workbook_sources import WorkbookIntake, WorkbookStacks
 from scoreloom.sources.csv_tables import write_csv, write_report
 from scoreloom.sources.settings import Settings
-from scoreloom.sources.tables import localize, store_table
+from scoreloom.sources.tables import localize, store_table, union_all
 from scoreloom.workspace import materialize, run_together
 
 
@@ -52,17 +52,59 @@ def analyse_workbooks(
 ) -> DataFrame:
     """Write ``cross_tabs`` and their ``index`` for the workbooks of one name or all; return the cross-tabs.
 
-    Workbooks that are not accepted are skipped and listed in ``reports/refused_files``.
+    ``reports`` gets what ``summarise_workbooks`` writes there.
     """
-    intake = WorkbookIntake(files.where(f"file_name = {literal(file_name)}") if file_name else files, settings)
+    stacks = _stack(files, settings, folder, file_name)
+    counts = materialize(stacks.dimension_counts())
 
     def write_tables() -> DataFrame:
-        stacks = WorkbookStacks(intake)
-        dimensions, measures = score_dimensions(stacks.dimension_counts()), score_measures(stacks.measure_statistics())
+        dimensions, measures = score_dimensions(counts), score_measures(stacks.measure_statistics())
         index = store_table(choose_tables(dimensions, measures, max_tables), f"{folder}/index")
         return store_table(cross_tabs(stacks, index), f"{folder}/cross_tabs")
 
-    def report_refused() -> None:
-        write_csv(intake.refused, f"{folder}/reports/refused_files")
+    return run_together(stacks.spark, write_tables, lambda: _summarise(stacks, counts, folder))[0]
+
 
-    return run_together(intake.spark, write_tables, report_refused)[0]
+def summarise_workbooks(files: DataFrame, settings: Settings, folder: str, file_name: str | None = None) -> DataFrame:
+    """Describe the most telling columns of the workbooks of one name or all; return a row per column.
+
+    ``reports`` gets the ``numeric_summary`` of the selected measures, the ``top_values`` of the selected
+    dimensions, and the ``refused_files``, which are skipped.
+    """
+    stacks = _stack(files, settings, folder, file_name)
+    return _summarise(stacks, materialize(stacks.dimension_counts()), folder)
+
+
+def _stack(files: DataFrame, settings: Settings, folder: str, file_name: str | None) -> WorkbookStacks:
+    intake = WorkbookIntake(files.where(f"file_name = {literal(file_name)}") if file_name else files, settings)
+    return run_together(
+        intake.spark, lambda: WorkbookStacks(intake), lambda: write_csv(intake.refused, f"{folder}/reports/refused_files")
+    )[0]
+
+
+def _summarise(stacks: WorkbookStacks, counts: DataFrame, folder: str) -> DataFrame:
+    def report_measures() -> DataFrame:
+        column, statistics = ["source", "measure"], stacks.measure_statistics()
+        chosen = score_measures(statistics).where("selected").select(*column, "score_rank")
+        quartiles = grouped_quartiles(stacks.measure_values(chosen), column)
+        summary = materialize(chosen.join(statistics, column).join(quartiles, column).select(
+            *column, "score_rank", "n_values", "mean_value", "std_value", "min_value", "q25", "q50", "q75", "max_value"
+        ))
+        write_report(summary, f"{folder}/reports/numeric_summary", "source", "score_rank")
+        return summary.selectExpr(
+            "source", "measure AS column_name", "'measure' AS role", "* EXCEPT (source, measure)",
+            f"{array_literal([], 'string')} AS top_values", f"{array_literal([], 'bigint')} AS top_counts",
+        )
+
+    def report_dimensions() -> DataFrame:
+        column = ["source", "dimension"]
+        chosen = score_dimensions(counts).where("selected").select(*column, "score_rank")
+        filled = counts.where("value IS NOT NULL").groupBy(*column).agg(*named(n_values="sum(n_rows)"))
+        common = materialize(top_values(counts).join(chosen, column).join(filled, column))
+        write_report(common, f"{folder}/reports/top_values", "source", "score_rank", "value_rank")
+        ranked = "sort_array(collect_list(struct(value_rank, value, n_rows)))"
+        return common.groupBy("source", "score_rank", "n_values", *named(column_name="dimension")).agg(
+            *named(role="'dimension'", top_values=f"{ranked}.value", top_counts=f"{ranked}.n_rows")
+        )
+
+    return union_all(run_together(stacks.spark, report_measures, report_dimensions))

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.operators import labels, sampling
-from scoreloom.plans.labelling import label_from_outcomes
+from scoreloom.plans.labelling import label_from_outcomes, training_set_from_workbooks
 from scoreloom.plans.merges import LabelStore
 from scoreloom.plans.wide_tables import build_training_table
 from scoreloom.queries import bank
@@ -35,6 +35,12 @@ def label_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.selectExpr("id", "label", "matched", "total_sum")
 
 
+def workbooks_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From source and label workbooks to a balanced, shuffled training file; returns each customer's place in it."""
+    sources, labels = (bank.uploads(spark, data_dir, rows) for rows in (bank.TRAIN, "folder = 'label'"))
+    return training_set_from_workbooks(sources, labels, bank.settings(spark, data_dir), new_folder(spark, "training_set"))
+
+
 def label_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current labels, merge the sheet of corrections, and show what that changed."""
     store, current = LabelStore(spark, new_folder(spark, "label_store")), bank.outcomes(spark, data_dir)

@@ -59,6 +59,13 @@ def workbook_cross_tab_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.withColumnRenamed("source", "file_name")
 
 
+def workbook_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most telling columns of each workbook source: statistics of measures, commonest values of dimensions."""
+    files, settings = bank.uploads(spark, data_dir, bank.TRAIN), bank.settings(spark, data_dir)
+    summary = analysis.summarise_workbooks(files, settings, new_folder(spark, "workbook_summary"))
+    return summary.withColumnRenamed("source", "file_name")
+
+
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counts per source, folder and column."""
     return sketches.approx_distinct_counts(bank.sources(spark, data_dir), by=["folder"])

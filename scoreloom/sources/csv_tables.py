@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -40,13 +42,20 @@ def read_written_csv(spark: SparkSession, path: str, schema: str | StructType) -
     return spark.read.csv(path, schema, lineSep="\n", multiLine=True, mode="FAILFAST", **DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, names: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read a CSV table from elsewhere: UTF-8 if all of it is, else GBK. Types are inferred by default.
 
-    Pass ``multi_line=False`` when no field holds a line break, so that large files can be split.
+    Large files are split among tasks unless a quoted field holds a line break. ``names`` renames columns
+    by their exact header, which tells apart headers that differ only in case.
     """
-    is_utf8 = spark.read.text(path).where("NOT is_valid_utf8(value)").isEmpty()
-    if not is_utf8 and spark.conf.get("spark.sql.legacy.javaCharsets") != "true":
+    open_quote = "(octet_length(value) - octet_length(replace(value, '\"'))) % 2 = 1"
+    lines = spark.read.text(path)
+    n_foreign, n_open = lines.selectExpr("count_if(NOT is_valid_utf8(value))", f"count_if({open_quote})").first()
+    if n_foreign and spark.conf.get("spark.sql.legacy.javaCharsets") != "true":
         raise InputError(f"{path} is not UTF-8; set spark.sql.legacy.javaCharsets=true to read it as GBK.")
-    encoding = "UTF-8" if is_utf8 else "GBK"
-    return spark.read.csv(path, schema, encoding=encoding, inferSchema=True, multiLine=multi_line, **DIALECT)
+    options = {**DIALECT, "encoding": "GBK" if n_foreign else "UTF-8", "multiLine": n_open > 0}
+    rows = spark.read.csv(path, schema, inferSchema=True, **options)
+    headers = spark.read.csv(path, **{**options, "header": False}).first() if names else None
+    return rows.toDF(*map(names.get, headers, rows.columns)) if headers else rows

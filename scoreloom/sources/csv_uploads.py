@@ -9,6 +9,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
@@ -23,19 +24,24 @@ ENCODINGS = (("utf-8", "utf-8-sig"), ("gbk", "gbk"))
 FITS_HEADER = "size(fields) <= size(header)"
 
 
-def _decode_text(data: bytes) -> tuple[str, str]:
+def _open_text(data: bytes, codec: str) -> io.TextIOWrapper:
+    return io.TextIOWrapper(io.BytesIO(data), codec, newline="")
+
+
+def _find_encoding(data: bytes) -> tuple[str, str]:
     for encoding, codec in ENCODINGS:
-        try:
-            return encoding, data.decode(codec)
-        except UnicodeDecodeError:
-            continue
+        with suppress(UnicodeDecodeError), _open_text(data, codec) as text:
+            while text.read(2**20):
+                pass
+            return encoding, codec
     raise ValueError("neither UTF-8 nor GBK")
 
 
 def _read_records(data: bytes) -> Iterator[tuple[str, int, list[str], list[str]]]:
-    encoding, text = _decode_text(data)
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    """Decodes as it goes. The only fault, a foreign encoding, shows before the first record."""
+    encoding, codec = _find_encoding(data)
+    csv.field_size_limit(max(csv.field_size_limit(), len(data)))
+    records = filter(None, csv.reader(_open_text(data, codec)))
     header = next(records, [])
     yield encoding, 0, header, []
     for record_no, fields in enumerate(records, 1):
@@ -44,7 +50,7 @@ def _read_records(data: bytes) -> Iterator[tuple[str, int, list[str], list[str]]
 
 def read_csv_uploads(files: DataFrame) -> DataFrame:
     """Split the CSV files among the uploaded ``files`` into records."""
-    return decode_files(files.where("endswith(file_name, '.csv')"), _read_records, RECORD_SCHEMA)
+    return decode_files(files.where("endswith(file_name, '.csv')"), _read_records, RECORD_SCHEMA, fails_early=True)
 
 
 def refused_records(records: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Generator, Iterable, Iterator
 from itertools import islice
 
 import pyarrow as pa
@@ -33,11 +33,15 @@ def read_upload_folder(spark: SparkSession, path: str, folder: str) -> DataFrame
     )
 
 
-def decode_files(files: DataFrame, decode: Callable[[bytes], Iterable[tuple]], schema: str) -> DataFrame:
+def decode_files(
+    files: DataFrame, decode: Callable[[bytes], Iterable[tuple]], schema: str, fails_early: bool = False
+) -> DataFrame:
     """Turn each file into the records that ``decode`` yields, which have the columns of ``schema``.
 
     Every record is preceded by the file's identity and a null ``error``. If ``decode`` raises
-    ValueError at any point, the file gives a single row instead, with the reason in ``error``.
+    ValueError at any point, the file gives a single row instead, with the reason in ``error``. So a
+    long file waits in compact batches until it has proved sound, unless ``fails_early`` promises that
+    ``decode`` raises before its first record or never.
     """
     output = StructType.fromDDL(f"file_id bigint, folder string, file_name string, error string, {schema}")
     row_type = pa.struct(to_arrow_schema(output))
@@ -46,25 +50,26 @@ def decode_files(files: DataFrame, decode: Callable[[bytes], Iterable[tuple]], s
     def to_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    def decode_file(identity: tuple, data: bytes) -> tuple[list[pa.RecordBatch], list[tuple]]:
-        """Nothing is emitted until the file has proved sound, so long files wait in compact batches."""
+    def decode_file(identity: tuple, data: bytes) -> Generator[pa.RecordBatch, None, list[tuple]]:
+        """Yields the full batches and returns the remaining rows."""
         batches = []
         try:
             rows = ((*identity, None, *record) for record in decode(data))
             while len(chunk := list(islice(rows, BATCH_ROWS))) == BATCH_ROWS:
                 batches.append(to_batch(chunk))
+                if fails_early:
+                    yield batches.pop()
         except ValueError as error:
-            return [], [(*identity, str(error), *no_record)]
-        return batches, chunk
+            return [(*identity, str(error), *no_record)]
+        yield from batches
+        return chunk
 
     def decode_partition(file_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
         for batch in file_batches:
             identities = zip(*(batch[name].to_pylist() for name in FILE_COLUMNS))
             for identity, data in zip(identities, batch["file_bytes"]):
-                batches, rest = decode_file(identity, data.as_py())
-                yield from batches
-                waiting += rest
+                waiting += yield from decode_file(identity, data.as_py())
                 if len(waiting) >= BATCH_ROWS:
                     yield to_batch(waiting)
                     waiting = []

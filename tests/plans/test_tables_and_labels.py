@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -7,9 +8,11 @@ from scoreloom.operators.source_tables import Source, SourceTables
 from scoreloom.operators.vocabulary import Coverage
 from scoreloom.plans import wide_tables
 from scoreloom.plans.analysis import analyse_sources
-from scoreloom.plans.labelling import label_from_outcomes
+from scoreloom.plans.labelling import label_from_outcomes, training_set_from_workbooks
+from scoreloom.sources.csv_tables import read_csv
+from scoreloom.sources.settings import Settings
 from tests.support.compare import assert_same_rows
-from tests.support.files import read_csv_folder
+from tests.support.files import read_csv_folder, uploads, workbook
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +37,51 @@ def test_training_output_replaces_the_earlier_and_describes_itself(spark, wide):
     assert [row["match_rate"] for row in reports["match_rates"]] == ["1.0"]
 
 
+def test_names_that_differ_only_in_case_are_never_mistaken(spark, wide):
+    folder, built = wide
+    rare, common = "pay_amount_channel_App.1", "pay_amount_channel_app.1"
+    written = read_csv_folder(f"{folder}/wide_table_columns")
+    assert [sum(float(row[name]) > 0 for row in written) for name in (rare, common)] == [50, 200]
+
+    columns = {name: column for column, name in wide_tables.read_feature_list(spark, folder).display_names.items()}
+    assert "pay_amount_channel_app_1" not in map(str.lower, built.columns)
+    for rows in (built, read_csv(spark, f"{folder}/wide_table_columns", names=columns)):
+        assert [rows.where(f"{columns[name]} > 0").count() for name in (rare, common)] == [50, 200]
+
+
+def test_a_source_is_read_twice(spark, payments, folder):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    (source,) = payments(range(40)).sources
+    sources = SourceTables([replace(source, rows=source.rows.mapInArrow(counting, source.rows.schema))])
+    wide_tables.build_training_table(sources, f"{folder}/training")
+    assert rows_read.value == 2 * 90
+    wide_tables.build_scoring_table(sources, f"{folder}/training", f"{folder}/scoring")
+    assert rows_read.value == 4 * 90
+
+
+def test_workbooks_become_a_balanced_and_shuffled_training_file(spark, folder):
+    source = workbook({"S": [["ci", "way", "amount"], *([no, "ab"[no % 2], no] for no in range(300))]})
+    listed = workbook({"now": [["CI No.", "Paid"], *([no, 1] for no in range(60))]})
+    settings = Settings.from_lines([("label", "list.xlsx", "now", "Paid")])
+    files = uploads(spark, [("train", "pay.xlsx", source)]), uploads(spark, [("label", "list.xlsx", listed)])
+    kept = training_set_from_workbooks(*files, settings, folder).where("kept").orderBy("shuffle_no").collect()
+
+    written, sample = (read_csv_folder(f"{folder}/labels/{name}") for name in ("labelled_table", "scoring_sample"))
+    assert [row.shuffle_no for row in kept] == list(range(1, 121))
+    assert [int(row["id"]) for row in written] == [row.id for row in kept]
+    assert [int(row["id"]) for row in sample] == [row.id for row in kept if row.in_sample] and len(sample) == 100
+    assert 20 < sum(row.label for row in kept[:60]) < 40
+    for report in ("profile", "field_catalog"):
+        described = {row["column_name"]: row for row in read_csv_folder(f"{folder}/wide/reports/{report}")}
+        assert (described["way"]["kinds"], described["way"]["samples"]) == ('["text"]', '["a","b"]')
+
+
 def test_scoring_table_has_the_training_columns_and_reports_differences(spark, payments, wide, folder):
     wide_tables.build_scoring_table(payments([501, 502, 503]), wide[0], folder, export="parquet")
     new = spark.read.parquet(f"{folder}/wide_table_columns")
@@ -60,9 +108,10 @@ def test_jobs_refuse_before_writing_anything(table, payments, outcomes, folder):
 def test_labelled_table_and_scoring_sample(wide, outcomes, folder):
     label_from_outcomes(wide[0], outcomes, folder)
     labelled, sample = read_csv_folder(f"{folder}/labelled_table"), read_csv_folder(f"{folder}/scoring_sample")
-    assert list(labelled[0]) == ["id", "label", *wide[1].columns[1:]]
-    assert {int(row["id"]): int(row["label"]) for row in labelled} == {no: int(no % 4 == 0) for no in range(200)}
-    assert list(sample[0]) == wide[1].columns and [int(row["id"]) for row in sample] == list(range(100))
+    names = [row["feature_name"] for row in read_csv_folder(f"{wide[0]}/feature_dictionary")]
+    assert list(labelled[0]) == ["id", "label", *names[1:]]
+    assert [(int(row["id"]), int(row["label"])) for row in labelled] == [(no, int(no % 4 == 0)) for no in range(200)]
+    assert list(sample[0]) == names and [int(row["id"]) for row in sample] == list(range(100))
     assert {row["match_rate"] for row in read_csv_folder(f"{folder}/reports/labels")} == {str(51 / 200)}
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from scoreloom.operators.layout import WideLayout
 from scoreloom.operators.wide import WideTable
+from scoreloom.operators.workbook_sources import WorkbookIntake, WorkbookSources
 from scoreloom.queries import bank, evaluation, features, labelling, profiling, scoring, uploads
 
 
@@ -55,6 +56,13 @@ def test_workbooks_are_decoded_once_and_never_joined_to_their_headers(spark, sma
     assert plan.count("MapInArrow") == 1 and "Join" not in plan
 
 
+def test_workbook_rows_are_stored_once_and_not_shuffled_for_their_roles(spark, small_dir):
+    intake = WorkbookIntake(bank.uploads(spark, small_dir, bank.TRAIN), bank.settings(spark, small_dir))
+    rows = WorkbookSources(intake).rows
+    assert shuffles(final_plan(rows)) == 0
+    assert set(rows.inputFiles()) == {*intake.rows.inputFiles(), *intake.refused.inputFiles()}
+
+
 def test_scores_are_sorted_within_ranges_only(spark, small_dir):
     plan = final_plan(evaluation.roc_curve(spark, small_dir))
     sorts = [line for line in plan.splitlines() if " Sort [" in line and "score#" in line]

@@ -76,3 +76,17 @@ def test_types_are_inferred_per_file_and_overall(records):
         (2, 1, "金额", 1, "string", "string"), (2, 2, "Id", 1, "bigint", "double"), (2, 3, "flag", 1, "bigint", "string"),
         (2, 4, "spare", 0, "empty", "empty"),
     ])
+
+
+def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path):
+    lines = [f'{no},"some, ""quoted"" text {no}"' for no in range(300_000)]
+    for name, last in (("plain", "0,x"), ("broken", '0,"two\nlines"')):
+        (tmp_path / f"{name}.csv").write_text("\n".join(["no,memo", *lines, last]))
+        rows = read_csv(spark, str(tmp_path / f"{name}.csv"), "no int, memo string")
+        assert (rows.count(), rows.rdd.getNumPartitions() > 1) == (300_001, name == "plain")
+
+
+def test_a_long_upload_is_read_whole_or_refused_whole(spark):
+    body = "no\n" + "".join(f"{no}é\n" for no in range(25_000))
+    files = uploads(spark, [("handoff", "a.csv", body.encode()), ("handoff", "b.csv", body.encode() + b"\xff")])
+    assert dict(csv_uploads.read_csv_uploads(files).groupBy("file_id").count().collect()) == {1: 25_001, 2: 1}

@@ -226,15 +226,36 @@ def _measure_score(values) -> float:
     )
 
 
+def _best_columns(own) -> tuple[list[list[str]], dict[str, list]]:
+    """The selected dimensions and measures of a source's sheets, and every column's texts."""
+    names = {name for sheet in own for name in sheet.names} - {sheet.key for sheet in own}
+    values = {name: [sheet.text(row, name) for sheet in own for row in sheet.rows] for name in names}
+    kinds = {name: {c[name][0] for sheet in own for c in sheet.rows.values() if name in c} for name in names}
+    dimensions = {n: _dimension_score(values[n]) for n in names if own[0].is_forced(n) or "text" in kinds[n]}
+    measures = {n: _measure_score(values[n]) for n in names - dimensions.keys() if kinds[n] <= {"number"}}
+    return [sorted((n for n in s if s[n] > 0), key=lambda n: (-s[n], n))[:3] for s in (dimensions, measures)], values
+
+
+def column_summary_rows(sheets) -> list[tuple]:
+    result = []
+    for source, own in by_source(sheets).items():
+        (dimensions, measures), values = _best_columns(own)
+        for rank, name in enumerate(dimensions, 1):
+            counts = Counter(filter(None, values[name]))
+            top = sorted(counts, key=lambda text: (-counts[text], text))[:10]
+            result.append((source, name, "dimension", rank, counts.total(), *[None] * 7, top, [counts[text] for text in top]))
+        for rank, name in enumerate(measures, 1):
+            numbers = [float(text) for text in values[name] if text]
+            spread = min(numbers), *statistics.quantiles(numbers, method="inclusive"), max(numbers)
+            moments = statistics.fmean(numbers), statistics.stdev(numbers)
+            result.append((source, name, "measure", rank, len(numbers), *moments, *spread, [], []))
+    return result
+
+
 def cross_tab_rows(sheets) -> list[tuple]:
     result = []
     for source, own in by_source(sheets).items():
-        names = {name for sheet in own for name in sheet.names} - {sheet.key for sheet in own}
-        values = {name: [sheet.text(row, name) for sheet in own for row in sheet.rows] for name in names}
-        kinds = {name: {c[name][0] for sheet in own for c in sheet.rows.values() if name in c} for name in names}
-        dimensions = {n: _dimension_score(values[n]) for n in names if own[0].is_forced(n) or "text" in kinds[n]}
-        measures = {n: _measure_score(values[n]) for n in names - dimensions.keys() if kinds[n] <= {"number"}}
-        best = [sorted((n for n in s if s[n] > 0), key=lambda n: (-s[n], n))[:3] for s in (dimensions, measures)]
+        best, values = _best_columns(own)
         tables = [(*pair, measure) for pair in combinations(best[0], 2) for measure in best[1]]
         for table_no, fields in enumerate(tables, 1):
             totals = defaultdict(float)

@@ -59,4 +59,4 @@ def test_key_detection_matches_whole_words():
 
 
 def test_storable_names_differ_in_any_case():
-    assert names.storable_names(["a.b", "A b", "a_b__2", "网银\n"]) == ["a_b", "A_b__2", "a_b__2__2", "网银_"]
+    assert names.storable_names(["a.b", "A b", "a_b__2", "网银\n"]) == ["a_b__1", "A_b__2__1", "a_b__2__2", "网银_"]
