@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import socket
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -17,9 +18,12 @@ DEFAULTS = {
     # Recording the Python call site of every column costs a dozen gateway calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# A fit runs hundreds of short jobs, and each waits longer on loopback TCP than on a domain socket.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": str(hasattr(socket, "AF_UNIX")).lower()}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Results do not depend on these settings; any session will do."""
-    builder = SparkSession.builder.appName("scoreloom").config(map={**DEFAULTS, **(settings or {})})
+    local = LOCAL_DEFAULTS if (master or "").startswith("local[") else {}
+    builder = SparkSession.builder.appName("scoreloom").config(map={**DEFAULTS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
