@@ -31,9 +31,11 @@ class Lookup:
         self.is_small = paths.size(self.spark, path) <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
-        """``spread_by`` names columns that vary among the rows of a hot key."""
+        """``spread_by`` names columns that vary among the rows of a hot key; give none if no key is hot."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        if not spread_by:
+            return rows.join(self.table, self.keys, how)
         salt = f"_salt_{uuid.uuid4().hex}"
         spread = f"pmod(xxhash64({', '.join(map(quoted, spread_by))}), {4 * task_count(self.spark)})"
         salted = rows.withColumn(salt, F.expr(spread))
