@@ -66,6 +66,10 @@ class KeyedTable:
         rows = self._scan(live)
         return (self._one_per_key(rows) if len(live) > 1 else rows).drop("_version")
 
+    def written_by(self, name: str) -> DataFrame:
+        """The rows in the folder of that upsert, which include every key that it changed."""
+        return self._scan([version for version in self._versions if version.name == name]).drop("_version")
+
     def upsert(self, rows: DataFrame, name: str) -> bool:
         """Insert or update ``rows``, whose keys must differ. False if the name was applied before."""
         if not re.fullmatch(r"[\w.-]+", name):

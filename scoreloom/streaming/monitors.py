@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreloom.functions.dates import utc_date
 from scoreloom.functions.numbers import without_nan
@@ -41,7 +42,7 @@ class MissingValues(StreamJob):
 class FairnessMonitor(StreamJob):
     """Each model's fairness across the groups of ``attribute`` per UTC month of ``scored_at``.
 
-    The stream keeps confusion counts per group, and each batch recomputes the months from them.
+    The stream keeps confusion counts per group, and each batch recomputes the months that it touches.
     """
 
     schema = (
@@ -68,7 +69,9 @@ class FairnessMonitor(StreamJob):
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         super().write_batch(batch, batch_no)
         size = "sum(tp + fp + fn + tn)"
-        months = self.table.read().groupBy(*self.month).agg(
+        touched = self.table.written_by(f"batch-{batch_no}").select(F.struct(*self.month).alias("touched"))
+        counts = self.table.read().join(touched, F.struct(*self.month) == F.col("touched"), "semi")
+        months = counts.groupBy(*self.month).agg(
             *named(n_rows=size, mean_score=f"sum(score_sum) / {size}", n_groups="count(*)", **measure_aggregates())
         )
         self.report.upsert(months, f"batch-{batch_no}")
