@@ -7,6 +7,7 @@ recursion in log space. Unlike a table of words, this tells a new but plausible
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -25,7 +26,8 @@ from scoreloom.workspace import materialize
 
 # The token that ends every text. No word is empty.
 END = ""
-MAX_BROADCAST_WORD_BYTES = 32
+# A longer word is broadcast as a space and its digest.
+LONG_WORD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,7 @@ def score_with_baseline(
     """One row per input row: ``doc_id``, the results of ``score_texts``, ``n_known`` and ``word_score``.
 
     ``n_known`` counts the tokens seen in training, and ``word_score`` is the log10 probability under
-    add-one smoothed counts of whole tokens. The commonest ``broadcast_words`` short words, which would
+    add-one smoothed counts of whole tokens. The commonest ``broadcast_words`` words, which would
     be the hot keys of a join, are looked up in place. All others are joined to the full counts, so the
     number affects no result.
 
@@ -96,7 +98,7 @@ def score_with_baseline(
 
     def score(texts: pa.StringArray) -> list:
         words = Words.of(pc.ascii_lower(texts))
-        counts = common["n"].take(pc.index_in(words.distinct, common["token"])).fill_null(0).to_numpy()
+        counts = common["n"].take(pc.index_in(_shortened(words.distinct), common["token"])).fill_null(0).to_numpy()
         is_rare = (counts == 0)[words.index]
         return [
             *_scores(words, vocabulary),
@@ -163,7 +165,13 @@ def _expected_pieces(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
 
 def _commonest(model: LanguageModel, limit: int) -> pa.Table:
-    """At most ``limit`` short words. Only ``16 * limit`` words can have the share that lets them compete."""
+    """At most ``limit`` shortened words. Only ``16 * limit`` words can have the share that lets them compete."""
     frequent = model.counts.where(F.col("n") >= model.n_tokens / (16 * max(limit, 1)))
-    short = frequent.where(F.octet_length("token") <= MAX_BROADCAST_WORD_BYTES)
-    return short.orderBy(F.desc("n"), "token").limit(limit).toArrow().combine_chunks()
+    shortened = f"if(octet_length(token) > {LONG_WORD_BYTES}, concat(' ', sha2(token, 256)), token) AS token"
+    return frequent.selectExpr(shortened, "n").orderBy(F.desc("n"), "token").limit(limit).toArrow().combine_chunks()
+
+
+def _shortened(words: pa.StringArray) -> pa.StringArray:
+    is_long = pc.greater(pc.binary_length(words), LONG_WORD_BYTES)
+    digests = [f" {hashlib.sha256(word.as_buffer()).hexdigest()}" for word in words.filter(is_long)]
+    return pc.replace_with_mask(words, is_long, pa.array(digests)) if digests else words
