@@ -29,7 +29,8 @@ MIX = replace(TRAINING_MIX, corpus_share=0.8, max_epochs=1)
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove failing lines, and the documents that the rules reject; null and empty texts are among those."""
     kept = clean_documents(docs.select(*COLUMNS)).where("kept")
-    return kept.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("bigint")}).select(*COLUMNS)
+    cleaned = kept.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("bigint")})
+    return cleaned.select(*COLUMNS)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
