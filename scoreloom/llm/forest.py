@@ -91,7 +91,9 @@ def _histograms(bins: np.ndarray, node: np.ndarray, width: int, weights: np.ndar
     return np.stack(sums, axis=1)
 
 
-def _best_splits(gradients: np.ndarray, hessians: np.ndarray, settings: ForestSettings) -> tuple[np.ndarray, np.ndarray]:
+def _best_splits(
+    gradients: np.ndarray, hessians: np.ndarray, settings: ForestSettings
+) -> tuple[np.ndarray, np.ndarray]:
     """Each node's feature and last bin on the left. Where nothing gains, every bin is on the left."""
     left_g, left_h = gradients.cumsum(axis=2), hessians.cumsum(axis=2)
     all_g, all_h = left_g[..., -1:], left_h[..., -1:]

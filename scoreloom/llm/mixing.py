@@ -174,7 +174,7 @@ def _share_out(children: DataFrame) -> DataFrame:
         .withColumn("reached", F.round(F.sum("share").over(so_far)).cast("bigint"))
         .select(
             "node",
-            F.coalesce(F.col("target") * F.try_divide("weight", F.sum("weight").over(siblings)), F.lit(0.0)).alias("target"),
+            F.zeroifnull(F.col("target") * F.try_divide("weight", F.sum("weight").over(siblings))).alias("target"),
             F.least("supply", F.col("reached") - F.lag("reached", default=0).over(ordered)).alias("budget"),
         )
     )

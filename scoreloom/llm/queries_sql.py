@@ -52,7 +52,8 @@ WITH texts AS (
            [line FOR line IN string_split(t, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, unnest([{{'start': i, 'words': w[i:i + 4]}} FOR i IN range(1, len(w) - 3)], max_depth := 2) FROM texts
+    SELECT doc_id, unnest([{{'start': i, 'words': w[i:i + 4]}} FOR i IN range(1, len(w) - 3)], max_depth := 2)
+    FROM texts
 ), repeated AS (
     SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, words) > 1
 ), covered AS (

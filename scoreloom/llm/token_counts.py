@@ -158,7 +158,9 @@ class _Counter:
         runs = (pre_tokens[start:end] for start, end in pairwise(cuts))
         return [(sum(map(len, run)), sum(map(self.tokens_in, run))) for run in runs]
 
-    def edit(self, text: str, tree: SegmentTree, start: int, end: int, replacement: str) -> tuple[str, SegmentTree, int]:
+    def edit(
+        self, text: str, tree: SegmentTree, start: int, end: int, replacement: str
+    ) -> tuple[str, SegmentTree, int]:
         """The edited text, its tree, and how many characters had to be encoded."""
         start, end = (min(max(place, 0), len(text)) for place in (start, end))
         edited = text[:start] + replacement + text[end:]

@@ -18,7 +18,8 @@ def test_groups_match_a_plain_grouping(table, keep, pick, fan_in, run_length):
     expected = []
     for doc_id, text in rows:
         group = [other for other, other_text in rows if other_text == text]
-        expected.append((doc_id, pick(group), len(group), doc_id == pick(group), hashlib.sha256(text.encode()).hexdigest()))
+        digest = hashlib.sha256(text.encode()).hexdigest()
+        expected.append((doc_id, pick(group), len(group), doc_id == pick(group), digest))
     assert_same_rows(find_copies(table("doc_id bigint, text string", rows), keep, fan_in, run_length), expected)
 
 
@@ -39,7 +40,8 @@ def test_odd_rows_leave_exactly_one_of_each_text(table):
 def test_runs_stay_sorted_and_short_in_every_round(spark, monkeypatch):
     rounds, merge = [], exact_dedup._merge
     monkeypatch.setattr(exact_dedup, "_merge", lambda slices: rounds.append(merge(slices)) or rounds[-1])
-    find_copies(spark.range(9600).selectExpr("id AS doc_id", "string(least(id, 6400)) AS text"), fan_in=4, run_length=150)
+    a_third_alike = spark.range(9600).selectExpr("id AS doc_id", "string(least(id, 6400)) AS text")
+    find_copies(a_third_alike, fan_in=4, run_length=150)
     assert len(rounds) == 3
     for runs in rounds:
         longest, is_sorted = runs.agg(F.max(F.size("run")), F.min(F.col("run") == F.sort_array("run"))).first()

@@ -51,4 +51,5 @@ def test_documents_at_a_limit_stay_and_those_beyond_it_go(corpus):
 
 def test_windows_repeat_only_within_their_own_text(corpus):
     rows = in_order(clean_documents(corpus(["a b c d e", "a b c d e", "x x x x x x é😀", "x x x"]).coalesce(1)))
-    assert [(row.n_words, row.word_chars, row.n_repeat_words) for row in rows] == [(5, 5, 0), (5, 5, 0), (7, 8, 6), (3, 3, 0)]
+    counts = [(row.n_words, row.word_chars, row.n_repeat_words) for row in rows]
+    assert counts == [(5, 5, 0), (5, 5, 0), (7, 8, 6), (3, 3, 0)]
