@@ -112,7 +112,8 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
         table, key = wide_tables.read_wide_table(spark, args.table), "id"
         rows = table.to_columns()
     else:
-        rows = _table(spark, args, {name: column for column, name in features.display_names.items()} if features else {})
+        names = features.display_names if features else {}
+        rows = _table(spark, args, {name: column for column, name in names.items()})
         # Ids from elsewhere may repeat or be missing, so rows are split by a number of their own.
         table, key = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row")), "_row"
     features = features or FeatureList.from_dictionary(feature_dictionary(rows.drop("label")))

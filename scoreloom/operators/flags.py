@@ -15,9 +15,10 @@ from scoreloom.workspace import materialize
 
 def learn_flags(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(flag_no, flag_name, column_name, value)`` for every value, by column and then in code-point order."""
-    values = rows.selectExpr(f"posexplode({array(category_text(rows, name) for name in columns)}) AS (column_no, value)")
+    texts = array(category_text(rows, name) for name in columns)
+    values = rows.selectExpr(f"posexplode({texts}) AS (column_no, value)").distinct()
     leading_bytes = "bigint(conv(rpad(left(hex(value), 10), 10, '0'), 16, 10))"
-    distinct = materialize(values.distinct().selectExpr("*", f"shiftleft(bigint(column_no), 40) + {leading_bytes} AS lead"))
+    distinct = materialize(values.selectExpr("*", f"shiftleft(bigint(column_no), 40) + {leading_bytes} AS lead"))
     numbered = running_totals(distinct, [], quantile_range(distinct, "lead"), "column_no, value", rank="1")
     name = f"{literal(list(columns))}[column_no]"
     return numbered.selectExpr(
@@ -31,12 +32,14 @@ def one_hot(rows: DataFrame, flags: DataFrame, columns: Sequence[str], keep: Seq
     A value that ``flags`` lacks sets none. The long ``flags`` array is built only if it is selected.
     """
     numbers = range(len(columns))
-    found = rows.selectExpr(*map(quoted, keep), *(f"{category_text(rows, columns[no])} AS _value{no}" for no in numbers))
+    texts = (f"{category_text(rows, columns[no])} AS _value{no}" for no in numbers)
+    found = rows.selectExpr(*map(quoted, keep), *texts)
     for no, column in enumerate(columns):
         own = flags.where(f"column_name = {literal(column)}").select("value", "flag_no", "flag_name")
         found = Lookup(own.toDF(f"_value{no}", f"_no{no}", f"_name{no}"), [f"_value{no}"]).join(found, keep, "left")
+    every_flag = f"transform(array_repeat(0, {flags.count()}), (zero, no) -> int(array_contains(flag_nos, no)))"
     return found.selectExpr(
         *map(quoted, keep),
         f"array_compact({array(f'_no{no}' for no in numbers)}) AS flag_nos",
         f"array_compact({array(f'_name{no}' for no in numbers)}) AS active",
-    ).selectExpr("*", f"transform(array_repeat(0, {flags.count()}), (zero, no) -> int(array_contains(flag_nos, no))) AS flags")
+    ).selectExpr("*", f"{every_flag} AS flags")

@@ -76,7 +76,7 @@ class WideLayout:
         entries = [entry for shape in shapes for entry in _source_features(shape, vocabulary)]
         entries += [(name, None, None, None, None) for name in TOTALS if totals]
         if len(entries) > coverage.max_features:
-            raise TooLargeError(f"These sources would give {len(entries):,} features; keep fewer or raise max_features.")
+            raise TooLargeError(f"These sources give {len(entries):,} features; keep fewer or raise max_features.")
         names = make_unique(entry[0] for entry in entries)
         rows = enumerate(zip(names, storable_names(names), entries))
         return cls([Feature(no, name, column, *entry[1:]) for no, (name, column, entry) in rows], vocabulary, coverage)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,9 +79,8 @@ def summarise_workbooks(files: DataFrame, settings: Settings, folder: str, file_
 
 def _stack(files: DataFrame, settings: Settings, folder: str, file_name: str | None) -> WorkbookStacks:
     intake = WorkbookIntake(files.where(f"file_name = {literal(file_name)}") if file_name else files, settings)
-    return run_together(
-        intake.spark, lambda: WorkbookStacks(intake), lambda: write_csv(intake.refused, f"{folder}/reports/refused_files")
-    )[0]
+    report_refused = partial(write_csv, intake.refused, f"{folder}/reports/refused_files")
+    return run_together(intake.spark, partial(WorkbookStacks, intake), report_refused)[0]
 
 
 def _summarise(stacks: WorkbookStacks, counts: DataFrame, folder: str) -> DataFrame:

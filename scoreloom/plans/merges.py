@@ -96,10 +96,11 @@ def _ledger_entry(source: Source) -> tuple[str, str, str]:
 
 def _unknown_rows(source: Source, ledger: DataFrame) -> Source:
     known = ledger.where(f"_source = {literal(source.name)}").selectExpr("_position", "_content AS _known")
-    entered = source.rows.selectExpr(*map(quoted, dict.fromkeys([source.order, *source.columns])), *_ledger_entry(source))
+    used = map(quoted, dict.fromkeys([source.order, *source.columns]))
+    entered = source.rows.selectExpr(*used, *_ledger_entry(source))
     differing = materialize(entered.join(known, "_position", "left").where("NOT _known <=> _content"))
     if changed := differing.where("_known IS NOT NULL").select("_position").first():
-        raise InputError(f"Row {changed[0]} of {source.name!r} was merged with other values; send corrections as new rows.")
+        raise InputError(f"Row {changed[0]} of {source.name!r} was merged with other values; correct it by a new row.")
     return replace(source, rows=differing)
 
 

@@ -38,7 +38,8 @@ def label_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbooks_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """From source and label workbooks to a balanced, shuffled training file; returns each customer's place in it."""
     sources, labels = (bank.uploads(spark, data_dir, rows) for rows in (bank.TRAIN, "folder = 'label'"))
-    return training_set_from_workbooks(sources, labels, bank.settings(spark, data_dir), new_folder(spark, "training_set"))
+    settings, folder = bank.settings(spark, data_dir), new_folder(spark, "workbook_training_set")
+    return training_set_from_workbooks(sources, labels, settings, folder)
 
 
 def label_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def collect_small(rows: DataFrame, what: str, limit: int | None = None) -> list[
     limit = limit or int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_ROWS)))
     found = rows.limit(limit + 1).collect()
     if len(found) > limit:
-        raise TooLargeError(f"Expected at most {limit:,} rows of {what}, but there are more; see {SMALL_TABLE_SETTING}.")
+        raise TooLargeError(f"There are more than {limit:,} rows of {what}; see {SMALL_TABLE_SETTING}.")
     return found
 
 

@@ -52,7 +52,8 @@ def test_a_category_may_have_25000_values(spark):
     encoded = one_hot(rows.where("no = 24999"), learn_flags(rows, ["seg"]), ["seg"], ["no"]).first()
     assert (encoded.flags, encoded.active) == ([0] * 24_999 + [1], ["seg_24999"])
     examples = Examples.of(rows, ModelInputs.learn(rows, FeatureList([], ["seg"])), ["no"])
-    assert len(examples.inputs) == examples.rows.where("places = array(int(no)) AND values = array(1D)").count() == 25_000
+    own_flag_only = examples.rows.where("places = array(int(no)) AND values = array(1D)")
+    assert len(examples.inputs) == own_flag_only.count() == 25_000
 
 
 def test_an_explanation_worked_by_hand(model, table):

@@ -241,7 +241,8 @@ def test_csv_handoff_read(check, files):
 def test_csv_to_trained_model(spark, dirty_dir, files):
     records = {(file_id, no): record for file_id, _, _, own in csv_tables(files) for no, record in own.items()}
     rows = training.csv_to_trained_model(spark, dirty_dir).collect()
-    assert sorted(row[:2] for row in rows) == sorted(key for key, r in records.items() if parsed(int, r.get("Label")) in (0, 1))
+    labelled = [key for key, record in records.items() if parsed(int, record.get("Label")) in (0, 1)]
+    assert sorted(row[:2] for row in rows) == sorted(labelled)
     assert all(row.id == parsed(int, records[row[:2]].get("Id")) for row in rows)
     by_features = defaultdict(set)
     for row in rows:
