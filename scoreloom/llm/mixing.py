@@ -145,13 +145,17 @@ def _plan(rows: DataFrame, recipe: Recipe) -> DataFrame:
         .agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
         .withColumn("supply", F.when(F.least(*weights) > 0, F.col("n_tokens") * recipe.max_epochs).otherwise(0))
     )
-    by_share = F.round(F.sum("n_tokens") * recipe.corpus_share)
+    # The recipe bounds the number of domains, which is all that this window sees.
+    by_share = F.round(F.sum("n_tokens").over(Window.partitionBy("parent")) * recipe.corpus_share)
     total = (by_share if recipe.total_tokens is None else F.lit(recipe.total_tokens)).cast("bigint")
-    nodes = leaves.groupBy(_path(0).alias("node")).agg(total.cast("double").alias("target"), total.alias("budget"))
-    for depth, weight in enumerate(weights, 1):
-        children = leaves.groupBy(_path(depth - 1).alias("parent"), _path(depth).alias("node"), weight.alias("weight"))
-        supplied = children.agg(F.sum("supply").alias("supply"))
-        nodes = _share_out(supplied.join(nodes.withColumnRenamed("node", "parent"), "parent"))
+    domains, *lower_levels = (
+        leaves.groupBy(_path(depth).alias("parent"), _path(depth + 1).alias("node"), weight.alias("weight"))
+        .agg(F.sum("supply").alias("supply"), F.sum("n_tokens").alias("n_tokens"))
+        for depth, weight in enumerate(weights)
+    )
+    nodes = _share_out(domains.withColumns({"target": total.cast("double"), "budget": total}))
+    for children in lower_levels:
+        nodes = _share_out(children.join(nodes.withColumnRenamed("node", "parent"), "parent"))
     return leaves.withColumn("node", _path(len(LEVELS))).join(nodes, "node")
 
 
