@@ -70,8 +70,9 @@ def scan_licenses(
     Every exact occurrence is reported. An inexact one gives way to a closer match that covers it,
     and to a closer or earlier match of the same phrase that overlaps it.
 
-    A null or empty text has no words and no notices. Every row is scanned on its own, so repeated
-    rows repeat their result. Other columns pass through, and one named like a result is replaced.
+    A null or empty text has no words and no notices. Every row is scanned on its own, however long its
+    text, so repeated rows repeat their result and an empty table gives no rows. Other columns pass through,
+    and one named like a result is replaced.
     """
     phrases = {" ".join(_words(phrase)): label for phrase, label in notices.items()}
     if not phrases or "" in phrases or chars_per_edit < 2:

@@ -72,8 +72,8 @@ def score_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     """Add ``n_tokens``, the words and the end, and ``score``, the log10 probability of the whole text.
 
     Nothing is shuffled. A null or empty text has the probability of an end alone. Every row is scored on
-    its own, so repeated rows repeat their result. Other columns pass through, and one named like a result
-    is replaced.
+    its own, however long its text, so repeated rows repeat their result and an empty table gives no rows.
+    Other columns pass through, and one named like a result is replaced.
     """
 
     def score(texts: pa.StringArray) -> list[np.ndarray]:
@@ -92,7 +92,7 @@ def score_with_baseline(
     be the hot keys of a join, are looked up in place. All others are joined to the full counts, so the
     number affects no result.
 
-    Null and repeated ids each keep their own row. Other columns are ignored.
+    Null and repeated ids each keep their own row, and an empty table gives none. Other columns are ignored.
     """
     vocabulary, n_texts, common = model.vocabulary, model.n_texts, _commonest(model, broadcast_words)
 

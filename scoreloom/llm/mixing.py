@@ -78,9 +78,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe, columns: MixColumns = MixColumn
     """A row for each use of a document, with ``domain``, ``n_tokens``, ``epoch`` and ``shuffle_key`` added.
 
     A leaf gives the shortest start of its stream, in order of epoch and shuffle key, that reaches its
-    budget from ``plan_mixture``. Documents stay whole, so the last may overshoot. The choice depends
-    only on the rows and the seed. Only the key at which each stream stops is looked up, and the texts
-    are filtered where they lie.
+    budget from ``plan_mixture``. Documents of any length stay whole, so the last may overshoot. The choice
+    depends only on the rows and the seed. Only the key at which each stream stops is looked up, and the
+    texts are filtered where they lie.
 
     A null language or source is a branch of its own. A row without tokens, such as a null or empty text,
     is never used. Rows that agree in id and text, null ids included, all count and are taken or left

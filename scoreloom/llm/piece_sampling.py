@@ -47,7 +47,8 @@ def sample_encodings(
 
     The draws depend only on the seed, the row's ``key`` and its text, so a retried task repeats them, and
     so do repeated rows. A null key is a key like any other. A null or empty text has one sample, without
-    ids. Other columns pass through, and one named like a result is replaced.
+    ids, a text of any length is encoded whole, and an empty table gives no rows. Other columns pass
+    through, and one named like a result is replaced.
     """
     if n_samples < 1 or not 0 <= sharpness < math.inf:
         raise InputError("Draw at least one sample, with a finite sharpness that is not negative.")
@@ -65,7 +66,8 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") ->
     """Add ``decoded``, the text that each row's piece ids spell.
 
     Control ids spell nothing, and so does a null list. A null or unknown id, and bytes that are not UTF-8,
-    give U+FFFD. Other columns pass through, and one named ``decoded`` is replaced.
+    give U+FFFD. Every row is decoded on its own, and an empty table gives no rows. Other columns pass
+    through, and one named ``decoded`` is replaced.
     """
 
     def decode(lists: pa.ListArray) -> list[pa.BinaryArray]:

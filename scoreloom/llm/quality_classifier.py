@@ -113,8 +113,9 @@ def fit_quality_classifier(
 def score_quality(docs: DataFrame, forest: Forest, text: str = "text") -> DataFrame:
     """Add ``score``, the probability of label 1 for each whole text, and ``predicted``, 1 from a score of 0.5.
 
-    A null text scores as the empty one, whose statistics are all 0. Every row is scored on its own, so
-    repeated rows repeat their result. Other columns pass through, and one named like a result is replaced.
+    A null text scores as the empty one, whose statistics are all 0. Every row is scored on its own, however
+    long its text, so repeated rows repeat their result and an empty table gives no rows. Other columns pass
+    through, and one named like a result is replaced.
     """
 
     def score(texts: pa.StringArray) -> list[np.ndarray]:

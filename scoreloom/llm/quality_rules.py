@@ -126,9 +126,9 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules(), text:
     its ``SYMBOLS``, and its lines with a word that equal an earlier line.
 
     A document is rejected as ``too_short``, as ``repetitive`` or as having ``lost_too_much``, in that
-    order; one exactly at a limit is kept. A null text counts as empty and is too short. Every row is
-    judged on its own, so repeated rows repeat their result. Other columns pass through, and one named
-    like a result is replaced.
+    order; one exactly at a limit is kept. A null text counts as empty and is too short. Every row is judged
+    on its own, however long its text, so repeated rows repeat their result and an empty table gives no
+    rows. Other columns pass through, and one named like a result is replaced.
     """
     counted = add_computed(docs, SCHEMA, lambda: rules.clean_batch, whole_text(text))
     reason = (

@@ -84,8 +84,9 @@ def scan_secrets(
     points with the end excluded. Its ``novelty`` is the bytes per character that it adds when Zstandard
     is primed with common words and ``identifiers`` and has seen the text around it.
 
-    A null or empty text has no secrets. Every row is scanned on its own, so repeated rows repeat their
-    result. Other columns pass through, and one named ``secrets`` is replaced.
+    A null or empty text has no secrets. Every row is scanned on its own, however long its text, so repeated
+    rows repeat their result and an empty table gives no rows. Other columns pass through, and one named
+    ``secrets`` is replaced.
     """
     words = [*IDENTIFIER_WORDS, *KEYBOARD_RUNS]
     spellings = ["_".join(words).upper(), "".join(map(str.title, words)), "-".join(words), "_".join(words)]

@@ -54,8 +54,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> D
     """Add ``n_tokens`` of each whole text, and the ``token_tree`` to store beside it for ``apply_edits``.
 
     The names of special tokens are ordinary text. A null or empty text has no tokens. Every row is counted
-    on its own, so repeated rows repeat their result. Other columns pass through, and one named like a
-    result is replaced.
+    on its own, however long its text, so repeated rows repeat their result and an empty table gives no
+    rows. Other columns pass through, and one named like a result is replaced.
     """
     schema = f"n_tokens bigint, token_tree {TREE}"
     return add_computed(docs, schema, lambda: _Counter(tokenizer).count_batch, whole_text(text))
@@ -67,10 +67,11 @@ def apply_edits(counted: DataFrame, tokenizer: Tokenizer, edits: str = "edits",
     ``edits`` is an array of ``(start, end, replacement)`` in code points, the end excluded. They apply in
     order, each to the text as the one before left it, and the result can be edited again.
 
-    Places outside the text move to its nearer end. A null or earlier ``end`` inserts, a null ``replacement``
-    deletes, and a null array, edit or ``start`` does nothing. A null text counts as empty. A tree that is
-    null, or is of a text of another length, is built anew. Repeated rows repeat their result. Other columns
-    pass through, and one named like a result is replaced.
+    Places outside the text move to its nearer end. A null or earlier ``end`` inserts, a null
+    ``replacement`` deletes, and a null array, edit or ``start`` does nothing. A null text counts as empty.
+    A tree that is null, or is of a text of another length, is built anew. Repeated rows repeat their
+    result, and an empty table gives no rows. Other columns pass through, and one named like a result is
+    replaced.
     """
     changes = F.transform(column(edits), lambda edit: F.struct(
         edit["start"].cast("bigint").alias("start"),
