@@ -38,10 +38,10 @@ def find_copies(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Whole texts are compared unchanged, and of equal ones the row with the smallest or largest integer
-    id is kept. Equal digests are verified at every merge by the texts' lengths and a second, unrelated
-    hash. ``fan_in`` runs, a power of two, of about ``run_length`` entries meet in each merge; neither
-    affects the result. Texts are read once and never shuffled.
+    Texts of any length are compared whole and unchanged, and of equal ones the row with the smallest or
+    largest integer id is kept. Equal digests are verified at every merge by the texts' lengths and a
+    second, unrelated hash. ``fan_in`` runs, a power of two, of about ``run_length`` entries meet in each
+    merge; neither affects the result. Texts are read once and never shuffled.
 
     A null text equals the empty one. A null id is kept only if its group has no other. Repeated rows
     all count in ``group_size``, and exactly one row of each group is ``kept`` even when ids tie. An
@@ -66,7 +66,8 @@ def find_copies(
     for round_no in range(n_rounds):
         runs = _merge(_exchange(runs, round_no, digit_bits))
 
-    groups = runs.selectExpr("inline(run)").where("n_rows > 1").select("text", "keeper", "n_rows")
+    # Before a plain inline, Spark tests that the run is not empty, with a quadratic copy of the last merge.
+    groups = runs.selectExpr("inline_outer(run)").where("n_rows > 1").select("text", "keeper", "n_rows")
     return Lookup(groups, ["text"]).join(rows, ["row_no"], "left").selectExpr(
         "doc_id",
         "if(keeper IS NULL, doc_id, keeper.doc_id) AS keep_id",
@@ -108,13 +109,14 @@ def _exchange(runs: DataFrame, round_no: int, digit_bits: int) -> DataFrame:
 
 def _merge(slices: DataFrame) -> DataFrame:
     """Merge the sorted slices of each cell, and fold the entries of one text into the first, the smallest."""
+    starts_text = "at = 0 OR merged[at].text != merged[at - 1].text"
     return (
         slices.groupBy("cell")
         .agg(F.expr("sort_array(flatten(collect_list(run))) AS merged"))
         .selectExpr(
             "cell",
             "merged",
-            "filter(transform(merged, (entry, at) -> at), at -> at = 0 OR merged[at].text != merged[at - 1].text) AS heads",
+            f"filter(transform(merged, (entry, at) -> at), at -> {starts_text}) AS heads",
         )
         .selectExpr("cell", """
             transform(heads, (head, no) -> struct(
