@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.sql import literal, named, quoted, window
 from scoreloom.sources.tables import local_table
-from scoreloom.workspace import task_count
+from scoreloom.workspace import materialize, task_count
 
 MAX_RANGES = 8192
 SLICES = 4096
@@ -109,7 +110,8 @@ def order_statistics(
     """The exact value at each wanted rank of ``values(group_no, value)``, by ``(group_no, rank)``.
 
     Nothing is sorted. Each pass counts the values in equal slices of a span and keeps the slices
-    that hold a wanted rank, so only counts are shuffled and a trillion rows take about four scans.
+    that hold a wanted rank, so only counts are shuffled and a trillion rows take about four passes.
+    Only the first two scan ``values``; later ones read the stored values of the slices still wanted.
     ``log_scale`` suits amounts, whose long tails would otherwise leave most slices empty.
     """
     spark = values.sparkSession
@@ -121,15 +123,18 @@ def order_statistics(
     slice_no = f"if(n_values <= {direct_rows}, value, coalesce(floor({share} * {slices}), value))"
 
     found, spans = {}, [span for span in spans if span.ranks]
-    while True:
+    for pass_no in itertools.count():
         found |= {(span.group_no, rank): span.low for span in spans if span.low == span.high for rank in span.ranks}
         spans = [span for span in spans if span.low != span.high]
         if not spans:
             return found
         table = local_table(spark, [(no, *span) for no, span in enumerate(spans)], f"span_no int, {schema}")
+        inside = "value BETWEEN low AND high"
+        if pass_no == 1 and any(span.n_values > direct_rows for span in spans):
+            values = materialize(values.join(F.broadcast(table), "group_no").where(inside).select("group_no", "value"))
         hits = (
             values.join(F.broadcast(table), "group_no")
-            .where("value BETWEEN low AND high")
+            .where(inside)
             .groupBy("span_no", *named(slice_no=slice_no))
             .agg(*named(smallest="min(value)", largest="max(value)", n="count(*)"))
             .join(F.broadcast(table), "span_no")
