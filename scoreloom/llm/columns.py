@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from scoreloom.functions.sql import quoted
-from scoreloom.llm.arrays import slices
+from scoreloom.llm.arrays import SLICE_BYTES, slices
 
 # Takes one Arrow array per input and gives the values of each result column.
 BatchFunction = Callable[..., Sequence[Sequence]]
@@ -43,7 +43,13 @@ def unpack(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
-def add_computed(rows: DataFrame, schema: str, start_task: Callable[[], BatchFunction], *inputs: Column) -> DataFrame:
+def add_computed(
+    rows: DataFrame,
+    schema: str,
+    start_task: Callable[[], BatchFunction],
+    *inputs: Column,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
     """Add the columns of ``schema``, computed in Python from ``inputs`` without a shuffle.
 
     ``start_task`` is called once in each task. The function that it returns sees the inputs in
@@ -56,9 +62,10 @@ def add_computed(rows: DataFrame, schema: str, start_task: Callable[[], BatchFun
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start_task()
         for batch in batches:
-            for part in slices(batch.flatten()):
+            for part in slices(batch.flatten(), slice_bytes):
                 arrays = [_typed(values, field.type) for values, field in zip(function(*part), fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            pa.default_memory_pool().release_unused()
 
     # Otherwise the optimiser copies the call into each filter on its result, and it runs twice.
     return unpack(rows, compute.asNondeterministic()(F.struct(*(c.alias(f"c{no}") for no, c in enumerate(inputs)))))

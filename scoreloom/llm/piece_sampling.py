@@ -26,6 +26,8 @@ from scoreloom.llm.columns import add_computed, column, spare_name, unpack, whol
 from scoreloom.llm.pieces import Lattice, Vocabulary
 
 SAMPLE = "struct<sample_no: int, ids: array<int>, log_prob: double, log_inclusion: double, round_trip: boolean>"
+# A search takes about a hundred bytes of memory for each byte of text.
+SLICE_BYTES = 2**19
 
 
 def sample_encodings(
@@ -58,7 +60,8 @@ def sample_encodings(
 
     samples, sample = spare_name(), spare_name()
     row_seed = F.xxhash64(F.lit(seed).cast("bigint"), column(key))
-    drawn = add_computed(docs, f"{samples} array<{SAMPLE}>", lambda: encode, whole_text(text), row_seed)
+    schema = f"{samples} array<{SAMPLE}>"
+    drawn = add_computed(docs, schema, lambda: encode, whole_text(text), row_seed, slice_bytes=SLICE_BYTES)
     return unpack(drawn.withColumn(sample, F.explode_outer(samples)), F.col(sample)).drop(samples, sample)
 
 
