@@ -56,7 +56,7 @@ class Similarity:
             raise InputError("A shingle needs a word, and the similarity must be from 1 to 100 percent.")
 
     def holds(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        return 100 * overlap >= self.percent * (size + other_size - overlap)
+        return (100 + self.percent) * overlap >= self.percent * (size + other_size)
 
     def least_overlap(self, size: int) -> int:
         return -(-self.percent * size // 100)

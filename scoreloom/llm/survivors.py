@@ -28,6 +28,8 @@ def surviving_rows(docs: DataFrame, verdicts: DataFrame, doc_id: str, text: str)
         .select(key, kept)
     )
     keyed = docs.withColumn(key, F.struct(column(doc_id).alias("doc_id"), F.unhex(text_digest(text)).alias("digest")))
-    judged = Lookup(exceptions, [key]).join(keyed, [key], "left")
-    repeated = judged.where(F.col(kept)).dropDuplicates([key])
-    return judged.where(F.col(kept).isNull()).union(repeated).drop(key, kept)
+    listed = Lookup(exceptions, [key])
+    survivors, repeated = listed.join(keyed, [], "anti"), listed.table.where(F.col(kept))
+    if not repeated.isEmpty():
+        survivors = survivors.union(keyed.join(repeated, key, "semi").dropDuplicates([key]))
+    return survivors.drop(key)
