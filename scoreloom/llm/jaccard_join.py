@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.functions.sql import named
 from scoreloom.llm.columns import column, whole_text
 from scoreloom.llm.components import component_roots
 from scoreloom.llm.shingle_index import index_texts
@@ -23,6 +24,7 @@ from scoreloom.operators.joins import Lookup
 from scoreloom.workspace import materialize, task_count
 
 BLOCK_BYTES = 4 * 2**20
+HEAVY_GROUPS = 2**16
 TILE_SIZE = 256
 
 # Orders rows by id, with null ids last and ties settled.
@@ -35,8 +37,8 @@ def near_duplicate_groups(
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id``, ``component_size``, ``kept``
     and ``text_sha256``.
 
-    A component is all that links can reach from a document. It is named by its smallest id, and that row
-    is ``kept``. Whole texts are compared, and a similarity exactly at the limit links.
+    A component is all that links can reach from a document. It is named by its smallest id, and that row is
+    ``kept``. Texts of any length are compared whole, and a similarity exactly at the limit links.
 
     A null or wordless text is alone in its component. A null id names a component only if it has no other.
     Repeated rows all count, and exactly one row of a component is kept even when ids tie. An empty table
@@ -46,7 +48,7 @@ def near_duplicate_groups(
     texts = join.sets.join(component_roots(join.connecting_links()), "node", "left")
     by_text = Lookup(texts.selectExpr("digest", "size", "coalesce(root, node) AS root"), ["digest"])
     rows = materialize(by_text.join(join.rows, ["row_no"]))
-    components = rows.where("size > 0").groupBy("root").agg(F.expr(f"min({_PRECEDENCE}) AS first"), F.count("*").alias("n"))
+    components = rows.where("size > 0").groupBy("root").agg(*named(first=f"min({_PRECEDENCE})", n="count(*)"))
     return Lookup(components.where("n > 1"), ["root"]).join(rows, ["row_no"], "left").selectExpr(
         "doc_id",
         "size AS n_shingles",
@@ -76,9 +78,9 @@ def similar_pairs(
     join = _Join(docs, similarity, doc_id, text)
     links = join.verified(join.candidates(join.postings.withColumn("label", F.col("node"))))
     names = join.rows.groupBy("digest").agg(F.min("doc_id").alias("id")).join(join.sets, "digest").select("node", "id")
-    named = links.join(names.toDF("low", "low_id"), "low").join(names.toDF("high", "high_id"), "high")
+    pairs = links.join(names.toDF("low", "low_id"), "low").join(names.toDF("high", "high_id"), "high")
     ids = F.array_sort(F.array("low_id", "high_id"))
-    return named.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "overlap", "jaccard")
+    return pairs.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "overlap", "jaccard")
 
 
 class _Join:
@@ -94,13 +96,15 @@ class _Join:
         ))
         self.rows = sized.drop("n_bytes")
 
-        copies = sized.groupBy("digest", "n_bytes").count().where("count > 1")
-        copied = Lookup(copies.selectExpr("digest", "(count - 1) * n_bytes AS surplus"), ["digest"])
-        n_bytes = (sized.agg(F.sum("n_bytes")).first()[0] or 0) - (copied.table.agg(F.sum("surplus")).first()[0] or 0)
-        marked = copied.join(texts, ["doc_id"], "left")
-        single, repeated = (marked.where(test).select("digest", "text") for test in ("surplus IS NULL", "surplus > 0"))
-        distinct = single.union(repeated.dropDuplicates(["digest"]))
-        self.sets = materialize(index_texts(distinct, similarity, max(self.n_tasks, n_bytes // BLOCK_BYTES)))
+        # Other copies are folded when they meet in their block, which the heaviest groups would swamp.
+        copies = sized.groupBy("digest").agg((F.sum("n_bytes") - F.max("n_bytes")).alias("surplus"))
+        by_weight = copies.where(F.col("surplus") > BLOCK_BYTES // 64).orderBy(F.desc("surplus"))
+        heaviest = materialize(by_weight.limit(HEAVY_GROUPS))
+        light, heavy = (texts.drop("doc_id").join(F.broadcast(heaviest), "digest", how) for how in ("anti", "semi"))
+        n_bytes = sized.select("n_bytes").union(heaviest.select(-F.col("surplus"))).agg(F.sum("n_bytes")).first()[0]
+        n_blocks = max(self.n_tasks, (n_bytes or 0) // BLOCK_BYTES)
+        folded = light.union(materialize(heavy.dropDuplicates(["digest"])))
+        self.sets = materialize(index_texts(folded, similarity, n_blocks))
         self.postings = materialize(self._shared_postings())
 
     def _within_reach(self, other_size: str, other_reach: str) -> Column:
@@ -158,8 +162,7 @@ class _Join:
     def verified(self, candidates: DataFrame) -> DataFrame:
         """The distinct candidates that link. A set that many are compared with is copied to several tasks first."""
         sets = self.sets.where("shingles IS NOT NULL").select("node", "shingles")
-        pairs = candidates.distinct().withColumn("salt", F.pmod(F.xxhash64("high"), F.lit(self.n_tasks)))
-        pairs = materialize(pairs)
+        pairs = materialize(candidates.distinct()).withColumn("salt", F.pmod(F.xxhash64("high"), F.lit(self.n_tasks)))
         copies = pairs.select("low", "salt").distinct().join(sets.toDF("low", "low_set"), "low")
         overlap, sizes = F.col("overlap"), (F.size(name).cast("bigint") for name in ("low_set", "high_set"))
         return (

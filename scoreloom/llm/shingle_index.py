@@ -28,12 +28,13 @@ _SERIAL_BITS = 47
 
 
 def index_texts(texts: DataFrame, similarity: Similarity, n_blocks: int) -> DataFrame:
-    """A row of ``SCHEMA`` for each row of ``texts(digest, text)``, whose digests are distinct.
+    """A row of ``SCHEMA`` for each distinct digest of ``texts(digest, text)``.
 
     ``node`` is a unique number that ascends with the set's rarity. ``shingles`` is null where a text has no
     signature, since it then has no link.
     """
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks))).groupBy("block")
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks))).repartition("block")
+    blocks = dealt.dropDuplicates(["block", "digest"]).groupBy("block")
     packets = blocks.applyInArrow(
         lambda block: _count(block, similarity, n_blocks), "bucket bigint, block bigint, tags binary, counts binary"
     )
@@ -43,8 +44,15 @@ def index_texts(texts: DataFrame, similarity: Similarity, n_blocks: int) -> Data
     )
 
 
-def _count(block: pa.Table, similarity: Similarity, n_blocks: int) -> pa.Table:
+def _sets(block: pa.Table, similarity: Similarity) -> list[np.ndarray]:
     sets = similarity.sets(block["text"].combine_chunks())
+    # The worker outlives the job, and would keep the memory of the split words while it idles.
+    pa.default_memory_pool().release_unused()
+    return sets
+
+
+def _count(block: pa.Table, similarity: Similarity, n_blocks: int) -> pa.Table:
+    sets = _sets(block, similarity)
     distinct, counts = np.unique(np.concatenate(sets), return_counts=True)
     buckets, starts = np.unique((distinct >> 32) * np.uint64(n_blocks) >> 32, return_index=True)
     offsets = 4 * np.append(starts, len(distinct))
@@ -68,7 +76,7 @@ def _total(packets: pa.Table) -> pa.Table:
 def _sign(block: pa.Table, replies: pa.Table, similarity: Similarity, n_blocks: int) -> pa.Table:
     """In order of bucket, the replies line up with the distinct shingles that the block counted."""
     block = block.sort_by("digest")
-    sets = similarity.sets(block["text"].combine_chunks())
+    sets = _sets(block, similarity)
     sizes = np.array(list(map(len, sets)))
     _, levels = offsets_and_bytes(replies.sort_by("bucket")["levels"].combine_chunks())
     _, position = np.unique(np.concatenate(sets), return_inverse=True)
