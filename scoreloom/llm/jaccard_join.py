@@ -18,7 +18,7 @@ from scoreloom.functions.sql import named
 from scoreloom.llm.columns import column, whole_text
 from scoreloom.llm.components import component_roots
 from scoreloom.llm.shingle_index import index_texts
-from scoreloom.llm.shingles import Similarity
+from scoreloom.llm.shingles import PARITY_WORDS, Similarity
 from scoreloom.llm.survivors import surviving_rows, text_digest
 from scoreloom.operators.joins import Lookup
 from scoreloom.workspace import materialize, task_count
@@ -76,13 +76,29 @@ def similar_pairs(
     so use that function where groups will do.
     """
     join = _Join(docs, similarity, doc_id, text)
-    links = join.verified(join.candidates(join.postings.withColumn("label", F.col("node"))))
+    links = join.all_links()
     names = join.rows.groupBy("digest").agg(F.min("doc_id").alias("id")).join(join.sets, "digest").select("node", "id")
     pairs = links.join(names.toDF("low", "low_id"), "low").join(names.toDF("high", "high_id"), "high")
     ids = F.array_sort(F.array("low_id", "high_id"))
     return pairs.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "overlap", "jaccard")
 
 
+def link_counts(
+    docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """One row per input row: ``doc_id`` and ``n_links``, the other rows that it links with, copies included.
+
+    Odd rows count as in ``near_duplicate_groups``. It costs as much as ``similar_pairs``.
+    """
+    join = _Join(docs, similarity, doc_id, text)
+    texts = materialize(join.rows.groupBy("digest").count().join(join.sets.select("digest", "node", "size"), "digest"))
+    ends = join.all_links().selectExpr("stack(2, low, high, high, low) AS (node, other)")
+    linked = ends.join(texts.selectExpr("node AS other", "count AS n"), "other").groupBy("node").agg(*named(n="sum(n)"))
+    n_links = "if(size = 0, 0, count - 1 + coalesce(n, 0)) AS n_links"
+    totals = texts.join(linked, "node", "left").selectExpr("digest", n_links)
+    return Lookup(totals, ["digest"]).join(join.rows, ["row_no"]).select("doc_id", "n_links")
+
+
 class _Join:
     """The stored tables of a join: ``rows`` of the input, ``sets`` of the distinct texts, and their ``postings``."""
 
@@ -121,6 +137,9 @@ class _Join:
         joined = Lookup(shared, ["signature"]).join(postings, ["node"])
         return joined.where(self._within_reach("least_size", "reach")).drop("least_size")
 
+    def all_links(self) -> DataFrame:
+        return self.verified(self.candidates(self.postings.withColumn("label", F.col("node"))))
+
     def connecting_links(self) -> DataFrame:
         """Links that give the same components as all links would."""
         others = self.postings.where("node != pivot")
@@ -134,7 +153,8 @@ class _Join:
         """``(low, high)`` for sets that share a signature, differ in ``label`` and are within each other's reach.
 
         The sets with a signature's commonest label are only looked up, never looking, so they do not meet
-        one another. A common signature's sets are split into tiles, which different tasks search.
+        one another. A common signature's sets are split into tiles, which different tasks search. Near copies
+        that were edited in different places share most signatures; their parities rule them out in the join.
         """
         mixed = (
             postings.groupBy("signature", "label").count()
@@ -146,16 +166,20 @@ class _Join:
             )
             .where("n_labels > 1")
         )
-        contested = Lookup(mixed, ["signature"]).join(postings, ["node"])
+        parities = self.sets.where("parity IS NOT NULL").select("node", "parity")
+        contested = materialize(Lookup(mixed, ["signature"]).join(postings, ["node"]).join(parities, "node"))
+        differing = sum(F.expr(f"bit_count(parity[{no}] ^ other_parity[{no}])") for no in range(PARITY_WORDS))
+        sizes = F.col("size"), F.col("other_size")
         looking = contested.where("label != commonest").withColumn("tile", F.expr("explode(sequence(0L, n_tiles - 1))"))
         tiles = contested.selectExpr(
             "signature", "pmod(xxhash64(node), n_tiles) AS tile",
-            *(f"{name} AS other_{name}" for name in ("node", "label", "size", "reach")),
+            *(f"{name} AS other_{name}" for name in ("node", "label", "size", "reach", "parity")),
         )
         return (
             looking.join(tiles, ["signature", "tile"])
             .where("other_label = commonest OR label < other_label")
             .where(self._within_reach("other_size", "other_reach"))
+            .where(self.similarity.holds((sum(sizes) - differing) / 2, *sizes))
             .selectExpr("least(node, other_node) AS low", "greatest(node, other_node) AS high")
         )
 

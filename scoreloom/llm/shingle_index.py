@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.arrays import cut_bytes, offsets_and_bytes
-from scoreloom.llm.shingles import Similarity, frequency_level, rarity
+from scoreloom.llm.shingles import Similarity, frequency_level, parity, rarity
 
 SCHEMA = """
-    digest binary, node bigint, size bigint, shingles array<bigint>,
+    digest binary, node bigint, size bigint, shingles array<bigint>, parity array<bigint>,
     signatures array<struct<signature: bigint, reach: bigint>>
 """
 
@@ -30,8 +30,8 @@ _SERIAL_BITS = 47
 def index_texts(texts: DataFrame, similarity: Similarity, n_blocks: int) -> DataFrame:
     """A row of ``SCHEMA`` for each distinct digest of ``texts(digest, text)``.
 
-    ``node`` is a unique number that ascends with the set's rarity. ``shingles`` is null where a text has no
-    signature, since it then has no link.
+    ``node`` is a unique number that ascends with the set's rarity. ``shingles`` and ``parity`` are null where
+    a text has no signature, since it then has no link.
     """
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks))).repartition("block")
     blocks = dealt.dropDuplicates(["block", "digest"]).groupBy("block")
@@ -91,5 +91,6 @@ def _sign(block: pa.Table, replies: pa.Table, similarity: Similarity, n_blocks:
         "node": ranks << _SERIAL_BITS | serials,
         "size": sizes,
         "shingles": pa.array(shingles, pa.list_(pa.int64())),
+        "parity": pa.array([None if own is None else parity(own) for own in shingles], pa.list_(pa.int64())),
         "signatures": pa.array(signatures, pa.list_(pa.struct({"signature": pa.int64(), "reach": pa.int64()}))),
     })
