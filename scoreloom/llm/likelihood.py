@@ -133,7 +133,8 @@ def _word_lattice(words: pa.StringArray, vocabulary: Vocabulary) -> Lattice:
 
 def _scores(words: Words, vocabulary: Vocabulary) -> list[np.ndarray]:
     lattice = _word_lattice(words.distinct, vocabulary)
-    log_probs = words.total(lattice.forward()[lattice.last_nodes]) + vocabulary.log_probs[vocabulary.end_id]
+    by_word = lattice.forward()[lattice.remaining == 0]
+    log_probs = words.total(by_word) + vocabulary.log_probs[vocabulary.end_id]
     return [words.count() + 1, log_probs / math.log(10)]
 
 

@@ -28,6 +28,7 @@ from scoreloom.llm.pieces import Lattice, Vocabulary
 SAMPLE = "struct<sample_no: int, ids: array<int>, log_prob: double, log_inclusion: double, round_trip: boolean>"
 # A search takes about a hundred bytes of memory for each byte of text.
 SLICE_BYTES = 2**19
+_NEGLIGIBLE = 1e-100
 
 
 def sample_encodings(
@@ -90,16 +91,16 @@ def decode_batch(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.BinaryArray:
 
 
 def sample_batch(
-    texts: pa.StringArray, seeds: np.ndarray, vocabulary: Vocabulary, n_samples: int, sharpness: float, window: int = 32
+    texts: pa.StringArray, seeds: np.ndarray, vocabulary: Vocabulary, n_samples: int, sharpness: float
 ) -> pa.ListArray:
     """The samples of each text. All searches advance together, so one array operation serves them all."""
     paths = _Paths(texts, vocabulary, sharpness)
-    searches = [_Search(paths, start, end, seed, window) for (start, end), seed in zip(pairwise(paths.bounds), seeds)]
+    searches = [_Search(paths, *span, seed) for span, seed in zip(pairwise(paths.bounds.tolist()), seeds.tolist())]
     for _ in range(n_samples):
         unfinished = [search for search in searches if search.agenda]
         prefixes = [search.pop_prefix() for search in unfinished]
         for search, prefix, rest in zip(unfinished, prefixes, paths.complete(unfinished, prefixes)):
-            search.accept(prefix, rest, n_samples)
+            search.accept(prefix, rest)
 
     sizes = [len(search.found) for search in searches]
     owner = np.repeat(np.arange(len(texts)), sizes)
@@ -131,38 +132,40 @@ class _Paths:
         is_cut[self.bounds] = True
         cuts = np.flatnonzero(is_cut)
         units = cut_bytes(cuts, data).dictionary_encode()
-        lattice = Lattice(vocabulary, units.dictionary, sharpness)
+        lattice = Lattice(vocabulary, units.dictionary, sharpness, share_endings=True)
         self.unit_places, self.unit_nodes = cuts[:-1], lattice.first_nodes[units.indices.to_numpy()]
 
         to_end, order = lattice.backward(), np.argsort(lattice.sources, kind="stable")
         self.sources, self.targets, self.pieces = lattice.sources[order], lattice.targets[order], lattice.pieces[order]
-        self.degrees = np.bincount(self.sources, minlength=lattice.n_nodes).astype(np.int16)
-        self.first_edges = offsets_of(self.degrees)
+        self.lengths = (lattice.remaining[self.sources] - lattice.remaining[self.targets]).astype(np.int16)
+        degrees = np.bincount(self.sources, minlength=len(to_end))
+        self.first_edges, self.goes_on = offsets_of(degrees), degrees > 0
         # Where there is a choice no edge is certain, however the sums were rounded.
-        ceiling = np.where(self.degrees[self.sources] > 1, -np.finfo(float).tiny, 0)
+        ceiling = np.where(degrees > 1, -_NEGLIGIBLE, 0)[self.sources]
         self.log_probs = np.minimum(lattice.weights[order] + to_end[self.targets] - to_end[self.sources], ceiling)
         self.chances = np.exp(self.log_probs)
-        self.chances[self.first_edges[1:][self.degrees > 0] - 1] = np.inf
+        self.chances[self.first_edges[1:][self.goes_on] - 1] = np.inf
 
     def complete(self, searches: list[_Search], prefixes: list[np.ndarray]) -> list[np.ndarray]:
         """The edges of the best completion of each prefix, which is a plain draw from its completions."""
         nodes, places = self.unit_nodes.copy(), self.unit_places.copy()
         draws, spans = np.zeros(self.bounds[-1]), []
         for search, prefix in zip(searches, prefixes):
-            resume = search.start + (self.targets[prefix] - self.sources[prefix]).sum()
+            resume = search.start
             if len(prefix):
-                unit = np.searchsorted(self.unit_places, resume) - 1
+                resume += self.lengths[prefix].sum()
+                unit = self.unit_places.searchsorted(resume) - 1
                 nodes[unit], places[unit] = self.targets[prefix[-1]], resume
             search.random.random(out=draws[resume:search.end])
             spans.append((resume, search.end))
 
-        taken = np.full(self.bounds[-1], -1, np.int32)
-        while len(going := np.flatnonzero(self.degrees[nodes] > 0)):
+        taken, is_taken = np.empty(self.bounds[-1], np.intp), np.zeros(self.bounds[-1], bool)
+        while len(going := np.flatnonzero(self.goes_on[nodes])):
             nodes, places = nodes[going], places[going]
             edges = self._choose(nodes, draws[places])
-            taken[places], reached = edges, self.targets[edges]
-            nodes, places = reached, places + (reached - nodes)
-        places = np.flatnonzero(taken >= 0)
+            taken[places], is_taken[places] = edges, True
+            nodes, places = self.targets[edges], places + self.lengths[edges]
+        places = np.flatnonzero(is_taken)
         edges = taken[places]
         return [edges[start:end] for start, end in np.searchsorted(places, spans).tolist()]
 
@@ -170,63 +173,66 @@ class _Paths:
         edges = self.first_edges[nodes]
         draws -= self.chances[edges]
         undecided = np.flatnonzero(draws >= 0)
+        tried, left = edges[undecided], draws[undecided]
         while len(undecided):
-            edges[undecided] += 1
-            draws[undecided] -= self.chances[edges[undecided]]
-            undecided = undecided[draws[undecided] >= 0]
+            tried += 1
+            edges[undecided] = tried
+            left -= self.chances[tried]
+            still = np.flatnonzero(left >= 0)
+            undecided, tried, left = undecided[still], tried[still], left[still]
         return edges
 
 
 class _Search:
     """The A* search of one text.
 
-    An entry ``(-score, serial, path, step, edge)`` stands for the segmentations that follow ``path`` for
-    ``step`` edges and then take ``edge``. Only ``window`` steps of a path are opened at a time; those that
-    leave it later stay one entry, whose edge is -1, until that entry is the best.
+    An entry ``(-score, serial, path, steps)`` stands for the segmentations that follow ``path`` and turn off
+    it at one of the ``steps``, or, without steps, for all that begin with it. An entry is split only when it
+    is the best, so a long path does not fill the agenda with turns that never matter.
     """
 
-    def __init__(self, paths: _Paths, start: int, end: int, seed: int, window: int):
-        self.paths, self.start, self.end, self.window = paths, start, end, window
-        self.random, self.serial = np.random.default_rng(seed), count()
+    def __init__(self, paths: _Paths, start: int, end: int, seed: int):
+        self.paths, self.start, self.end = paths, start, end
+        self.random, self.serial = np.random.Generator(np.random.SFC64(seed)), count()
         self.score = self.random.gumbel()
-        self.agenda: list[tuple] = [(-self.score, next(self.serial), np.zeros(0, np.int32), 0, None)]
+        self.agenda: list[tuple] = [(-self.score, next(self.serial), np.zeros(0, np.intp), None)]
         self.found: list[tuple[np.ndarray, float]] = []
-        self.room = 1
 
     def best_left(self) -> float:
         return -self.agenda[0][0] if self.agenda else -math.inf
 
     def pop_prefix(self) -> np.ndarray:
-        while True:
-            self.score = self.best_left()
-            _, _, path, step, edge = heapq.heappop(self.agenda)
-            if edge != -1:
-                return path if edge is None else np.append(path[:step], edge)
-            self._open(path, step, holds_best=True)
-
-    def accept(self, prefix: np.ndarray, rest: np.ndarray, n_samples: int) -> None:
-        path = np.concatenate([prefix, rest], dtype=np.int32)
-        self.room = n_samples - len(self.found)
-        self.found.append((self.paths.pieces[path], self.paths.log_probs[path].sum()))
-        self._open(path, len(prefix), holds_best=False)
-
-    def _open(self, path: np.ndarray, first: int, holds_best: bool) -> None:
-        """Give each turn off the path a Gumbel score below the popped one. Only the best few can ever matter."""
-        paths, last = self.paths, min(first + self.window, len(path))
-        log_probs, nodes = paths.log_probs[path], paths.sources[path[first:last]]
-        so_far = np.concatenate([[0], log_probs[:last].cumsum()])
-        degrees = paths.degrees[nodes]
-        steps = np.arange(first, last).repeat(degrees)
-        edges = np.arange(len(steps)) + (paths.first_edges[nodes + 1] - degrees.cumsum()).repeat(degrees)
-        turns = edges != path[steps]
-        steps, edges = steps[turns], edges[turns]
-        masses = so_far[steps] + paths.log_probs[edges]
-        entries = [*zip(steps.tolist(), edges.tolist()), (last, -1)]
-        if (staying := log_probs[last:].sum()) < 0:
-            masses = np.append(masses, so_far[last] + math.log(-math.expm1(staying)))
-
-        scores = -np.logaddexp(-self.score, -masses - self.random.gumbel(size=len(masses)))
-        if holds_best:
-            scores[np.argmax(masses + self.random.gumbel(size=len(masses)))] = self.score
-        for no in scores.argsort()[-self.room:].tolist():
-            heapq.heappush(self.agenda, (-scores[no], next(self.serial), path, *entries[no]))
+        """Split the best entry. Its score stays with one part, drawn by probability, and the others score less."""
+        self.score = self.best_left()
+        _, _, path, steps = heapq.heappop(self.agenda)
+        if steps is None:
+            return path
+        paths, log_probs = self.paths, self.paths.log_probs[path[:steps.stop]]
+        costs = -log_probs[steps.start:].cumsum()
+        afforded = -math.log1p(self.random.random() * math.expm1(-costs[-1]))
+        step = steps.start + costs.searchsorted(min(afforded, math.nextafter(costs[-1], 0)), "right")
+        self._push_turns(path, log_probs, range(steps.start, step))
+        self._push_turns(path, log_probs, range(step + 1, steps.stop))
+
+        node, so_far = paths.sources[path[step]], log_probs[:step].sum()
+        others = [edge for edge in range(*paths.first_edges[node:node + 2]) if edge != path[step]]
+        best = max(others, key=lambda edge: paths.log_probs[edge] + self.random.gumbel())
+        for edge in others:
+            if edge != best:
+                self._push(so_far + paths.log_probs[edge], np.concatenate([path[:step], [edge]]), None)
+        return np.concatenate([path[:step], [best]])
+
+    def accept(self, prefix: np.ndarray, rest: np.ndarray) -> None:
+        path = np.concatenate([prefix, rest])
+        log_probs = self.paths.log_probs[path]
+        self.found.append((self.paths.pieces[path], log_probs.sum()))
+        self._push_turns(path, log_probs, range(len(prefix), len(path)))
+
+    def _push_turns(self, path: np.ndarray, log_probs: np.ndarray, steps: range) -> None:
+        if (staying := log_probs[steps.start:steps.stop].sum()) < 0:
+            self._push(log_probs[:steps.start].sum() + math.log(-math.expm1(staying)), path, steps)
+
+    def _push(self, log_prob: float, path: np.ndarray, steps: range | None) -> None:
+        """Add an entry with a Gumbel score, truncated to lie below that of the entry which it came from."""
+        score = -np.logaddexp(-self.score, -log_prob - self.random.gumbel())
+        heapq.heappush(self.agenda, (-score, next(self.serial), path, steps))

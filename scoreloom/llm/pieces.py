@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,8 @@ from scoreloom.llm.tokenizer_files import read_tokenizer_file
 
 # A byte that UTF-8 never has, and so no piece.
 _STOP = 0xFF
+# The length of the UTF-8 character that begins with each byte.
+_CHAR_BYTES = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), "right")
 # Flattens the head of Zipf's law, so that the first few ranks do not take most of the probability.
 _RANK_OFFSET = 10
 
@@ -83,49 +85,45 @@ class Vocabulary:
 class Lattice:
     """Every segmentation of many strings at once.
 
-    Nodes are byte positions: string ``s`` runs from ``first_nodes[s]`` to ``last_nodes[s]``. Edge ``e``
-    leads from ``sources[e]`` to ``targets[e]`` by the id ``pieces[e]``, whose log probability times
-    ``sharpness`` is its weight. A character that is no piece is spelt in byte pieces.
+    A node is a place between bytes, ``remaining`` bytes before its string's end, and string ``s`` starts at
+    ``first_nodes[s]``. Edge ``e`` leads from ``sources[e]`` to ``targets[e]`` by the id ``pieces[e]``, whose
+    log probability times ``sharpness`` is its weight. A character that is no piece is spelt in byte pieces.
+
+    With ``share_endings``, strings that end alike share those nodes. That makes the lattice much smaller,
+    but leaves it without a forward recursion.
     """
 
-    def __init__(self, vocabulary: Vocabulary, strings: pa.Array, sharpness: float = 1.0):
+    def __init__(self, vocabulary: Vocabulary, strings: pa.Array, sharpness: float = 1.0, share_endings: bool = False):
         stopped = pc.binary_join_element_wise(strings.cast(pa.binary()), b"", bytes([_STOP]))
         offsets, data = offsets_and_bytes(stopped)
-        self.first_nodes, self.last_nodes, self.sizes = offsets[:-1], offsets[1:] - 1, np.diff(offsets)
-
-        starts = np.flatnonzero(data & 0xC0 != 0x80).astype(np.int32)
-        char_starts, char_sizes = starts, np.diff(starts, append=len(data))
-        shortest = np.zeros(len(data), np.int32)
-        edges, nodes = [], np.zeros(len(starts), np.int64)
-        for length in count(1):
-            steps = vocabulary.steps.get_indexer(256 * nodes + data[starts + (length - 1)])
+        self.sizes = np.diff(offsets)
+        lay_out = _shared_nodes if share_endings else _separate_nodes
+        self.first_nodes, next_bytes, next_nodes, self.remaining = lay_out(offsets, data)
+
+        starts = ends = np.flatnonzero(next_bytes & 0xC0 != 0x80)
+        edges, spelt, is_known = [], np.zeros(len(starts), np.int64), next_bytes == _STOP
+        while len(starts):
+            steps = vocabulary.steps.get_indexer(256 * spelt + next_bytes[ends])
             going = np.flatnonzero(steps >= 0)
-            starts, steps = starts[going], steps[going]
-            pieces, nodes = vocabulary.step_pieces[steps], steps + 1
+            starts, ends, steps = starts[going], next_nodes[ends[going]], steps[going]
+            pieces, spelt = vocabulary.step_pieces[steps], steps + 1
             ending = np.flatnonzero(pieces >= 0)
-            edges.append((starts[ending], starts[ending] + length, pieces[ending]))
-            if not len(starts):
-                break
-        edges.reverse()
-        for sources, targets, _ in edges:
-            shortest[sources] = targets - sources
-        unknown = np.repeat(shortest[char_starts] != char_sizes, char_sizes) & (data != _STOP)
-        places = np.flatnonzero(unknown).astype(np.int32)
-        edges.append((places, places + 1, vocabulary.byte_ids[data[places]]))
-
-        self.n_nodes = len(data)
+            sources = starts[ending]
+            edges.insert(0, (sources, ends[ending], pieces[ending]))
+            is_known[sources[_CHAR_BYTES[next_bytes[sources]] == len(edges)]] = True
+        unknown = np.flatnonzero(~is_known)
+        edges.append((unknown, next_nodes[unknown], vocabulary.byte_ids[next_bytes[unknown]]))
+
         self.sources, self.targets, self.pieces = map(np.concatenate, zip(*edges))
         self.weights = sharpness * vocabulary.log_probs[self.pieces]
 
     def forward(self) -> np.ndarray:
         """For each node, the log of the summed weight of all paths from its string's start."""
-        depths = np.arange(self.n_nodes) - np.repeat(self.first_nodes, self.sizes)
-        return self._sweep(self.sources, self.targets, depths)
+        return self._sweep(self.sources, self.targets, np.repeat(self.sizes - 1, self.sizes) - self.remaining)
 
     def backward(self) -> np.ndarray:
         """For each node, the log of the summed weight of all paths to its string's end."""
-        depths = np.repeat(self.last_nodes, self.sizes) - np.arange(self.n_nodes)
-        return self._sweep(self.targets, self.sources, depths)
+        return self._sweep(self.targets, self.sources, self.remaining)
 
     def _sweep(self, near: np.ndarray, far: np.ndarray, depths: np.ndarray) -> np.ndarray:
         """One step of the recursion settles the nodes at the same depth of all strings."""
@@ -136,3 +134,23 @@ class Lattice:
         for start, end in pairwise(np.bincount(edge_depths).cumsum().tolist()):
             np.logaddexp.at(sums, far[start:end], sums[near[start:end]] + weights[start:end])
         return sums
+
+
+def _separate_nodes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each string's first node, and each node's next byte, next node and remaining bytes."""
+    nodes = np.arange(len(data))
+    return offsets[:-1], data, nodes + 1, np.repeat(offsets[1:] - 1, np.diff(offsets)) - nodes
+
+
+def _shared_nodes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same with one node for each distinct ending, found by reading all strings backwards."""
+    reached = np.zeros(len(offsets) - 1, np.int64)
+    strings, places = np.arange(len(reached)), offsets[1:].astype(np.intp) - 2
+    levels, n_nodes = [np.array([_STOP])], 1
+    while len(going := np.flatnonzero(places >= offsets[strings])):
+        strings, places = strings[going], places[going]
+        numbers, steps = pd.factorize(256 * reached[strings] + data[places])
+        levels.append(steps)
+        reached[strings], n_nodes, places = n_nodes + numbers, n_nodes + len(steps), places - 1
+    steps = np.concatenate(levels)
+    return reached, steps & 0xFF, steps >> 8, np.arange(len(levels)).repeat(list(map(len, levels)))
