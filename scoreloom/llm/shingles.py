@@ -23,7 +23,6 @@ from pyspark.sql import Column
 from scoreloom.errors import InputError
 from scoreloom.llm.words import Words
 
-PARITY_WORDS = 4
 _LEVELS_PER_DOUBLING = 4
 
 
@@ -37,12 +36,6 @@ def rarity(levels: np.ndarray) -> float:
     return float(np.exp2(levels / -_LEVELS_PER_DOUBLING).sum())
 
 
-def parity(shingles: np.ndarray) -> np.ndarray:
-    """Words in which each shingle flips one bit. Two sets differ in at least as many shingles as bits."""
-    n_bits = 64 * PARITY_WORDS
-    return np.packbits(np.bincount((shingles % n_bits).astype(np.intp), minlength=n_bits) & 1).view(np.int64)
-
-
 @dataclass(frozen=True)
 class Similarity:
     """Two texts link if the Jaccard similarity of their ``width``-word shingles is ``percent`` or more.
