@@ -111,14 +111,20 @@ class _Join:
         return self.similarity.holds(F.least("reach", other_reach), F.col("size"), F.col(other_size))
 
     def _shared_postings(self) -> DataFrame:
-        """The sets of each signature that has several, with the least rare of them as ``pivot``."""
+        """The sets of each signature that has several, with the least rare of them as ``pivot``.
+
+        Most signatures have two or three sets, so salting them all would copy a row for nearly every posting.
+        """
         postings = self.sets.selectExpr("node", "size", "inline(signatures)")
-        shared = (
+        shared = materialize(
             postings.groupBy("signature")
             .agg(F.count("*").alias("n_sets"), F.min("node").alias("pivot"), F.min("size").alias("least_size"))
             .where("n_sets > 1")
         )
-        joined = Lookup(shared, ["signature"]).join(postings, ["node"])
+        is_hot = F.col("n_sets") > TILE_SIZE
+        hot = Lookup(shared.where(is_hot), ["signature"])
+        ordinary = hot.join(postings, ["node"], "anti").join(shared.where(~is_hot), "signature")
+        joined = ordinary.unionByName(hot.join(postings, ["node"]))
         return joined.where(self._within_reach("least_size", "reach")).drop("least_size")
 
     def connecting_links(self) -> DataFrame:
