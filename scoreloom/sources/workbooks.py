@@ -81,6 +81,24 @@ def cell(name: str) -> str:
     return f"get(cells, int(array_position(cells.name, {name})) - 1)"
 
 
+def cells_in(names: str) -> str:
+    """SQL for a sheet row's ``(name, kind, text)`` in each column of an array of distinct ``names``.
+
+    A missing cell has a null kind and text. A blank for each name is sorted in among the cells, just before
+    the one that fills it, so a wide row is not searched once for every column.
+    """
+    entries = "array<struct<name: string, kind: string, text: string>>"
+    blanks = f"CAST(arrays_zip({names}, array(), array()) AS {entries})"
+    filled = f"CAST(arrays_zip(cells.name, cells.kind, cells.text) AS {entries})"
+    is_wanted = """if(
+        entry.kind IS NULL,
+        NOT get(sorted, at + 1).name <=> entry.name,
+        get(sorted, at - 1).name <=> entry.name AND get(sorted, at - 1).kind IS NULL
+    )"""
+    pick = f"sorted -> filter(sorted, (entry, at) -> {is_wanted})"
+    return f"transform(array(sort_array(concat({blanks}, {filled}))), {pick})[0]"
+
+
 def in_sheet(sheet_name: str | None) -> str:
     """SQL that picks the sheet of that name, or the first sheet."""
     return f"sheet_name = {literal(sheet_name)}" if sheet_name else "sheet_no = 1"

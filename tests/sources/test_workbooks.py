@@ -104,3 +104,16 @@ def test_settings_precedence():
     assert settings.column_for("label") == ("l.xlsx", "2024", "paid")
     with pytest.raises(ValueError, match="sensitive"):
         settings.column_for("sensitive")
+
+
+def test_listed_columns_give_a_cell_each_whether_or_not_it_is_filled(spark):
+    sheets = {"S": [["b", "a", "c"], [1, "x", 2], [None, "y"], [None, None, 3]], "empty": []}
+    rows = workbooks.read_workbooks(uploads(spark, [("train", "a.xlsx", workbook(sheets))]))
+    listed = workbooks.cells_in("array('c', 'b', 'absent')")
+    assert_same_rows(rows.where(workbooks.IS_DATA).selectExpr("row_no", f"inline({listed})"), [
+        (2, "b", "number", "1"), (2, "c", "number", "2"), (2, "absent", None, None),
+        (3, "b", None, None), (3, "c", None, None), (3, "absent", None, None),
+        (4, "b", None, None), (4, "c", "number", "3"), (4, "absent", None, None),
+    ])
+    headers = rows.where(workbooks.IS_HEADER).selectExpr("sheet_no", f"size({workbooks.cells_in('columns')})")
+    assert_same_rows(headers, [(1, 3), (2, 0)])
