@@ -8,7 +8,9 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,12 @@ from scoreloom.errors import InputError
 from scoreloom.sources import paths
 
 MAX_PARALLEL_ACTIONS = 8
+# Parquet options for rows of a megabyte or so, of which writers and readers would otherwise buffer hundreds.
+LARGE_ROWS = {"parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 8}
+
+# The folders made in the innermost ``scratch_scope``, and the folder of each materialized table.
+_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,23 +45,57 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A folder that is made here, on shared storage, and removed when the application ends."""
+    """A folder that is made here, on shared storage, and removed when its scope or the application ends."""
     path = new_folder(spark, "scratch")
     file_system, folder = paths.resolve(spark, path)
     file_system.mkdirs(folder)
     file_system.deleteOnExit(folder)
+    _scope.get([]).append(path)
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read from there.
+def _remove_scratch(spark: SparkSession, path: str) -> None:
+    file_system, folder = paths.resolve(spark, path)
+    file_system.delete(folder, True)
+    file_system.cancelDeleteOnExit(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made within the block when it ends. No result may still read them."""
+    token = _scope.set(made := [])
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for path in made:
+            _remove_scratch(spark, path)
+
+
+def materialize(rows: DataFrame, **options: object) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, with any Parquet ``options``, and read from there.
 
     Unlike a cache, the table outlives any executor, lets each reader prune columns and gives the
     planner true sizes.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return materialize_job(rows.sparkSession, lambda: rows, **options)
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame], **options: object) -> DataFrame:
+    """Materialize the result of ``job``, and then remove the scratch tables that it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        rows = job()
+        rows.write.options(**options).parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove a materialized table that has had its last reader. Any other table is left alone."""
+    if folder := _folders.pop(table, None):
+        _remove_scratch(table.sparkSession, folder)
 
 
 @contextmanager
@@ -83,5 +125,5 @@ def spread(scan: DataFrame, key: str, min_splits: int = 1) -> DataFrame:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

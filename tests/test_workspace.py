@@ -4,6 +4,7 @@ import pytest
 
 from scoreloom import workspace
 from scoreloom.errors import InputError
+from scoreloom.sources import paths
 
 
 def session(master, configured=None):
@@ -38,3 +39,24 @@ def test_run_together_keeps_order_and_passes_errors_on(spark):
     assert workspace.run_together(spark, spark.range(3).count, spark.range(7).count) == [3, 7]
     with pytest.raises(ZeroDivisionError):
         workspace.run_together(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_a_job_leaves_only_its_result_and_a_release_removes_that(spark):
+    files = []
+
+    def job():
+        steps = workspace.run_together(spark, *[lambda: workspace.materialize(spark.range(5))] * 2)
+        files.extend(name for step in steps for name in step.inputFiles())
+        return steps[0].union(steps[1])
+
+    result = workspace.materialize_job(spark, job)
+    assert files and not any(paths.exists(spark, name) for name in files)
+    assert result.count() == result.count() == 10
+    workspace.release(result)
+    assert not any(paths.exists(spark, name) for name in result.inputFiles())
+
+
+def test_a_table_from_elsewhere_is_never_released(spark, folder):
+    spark.range(3).write.parquet(folder)
+    workspace.release(spark.read.parquet(folder))
+    assert spark.read.parquet(folder).count() == 3
