@@ -1,8 +1,11 @@
 """Made-up prose, and slow but obvious versions of what the operators compute."""
 
+import hashlib
+import math
 import random
 import re
-from itertools import combinations
+from collections import Counter
+from itertools import batched, combinations, compress
 
 
 def in_order(result) -> list:
@@ -70,3 +73,78 @@ def smallest_reachable(n_nodes: int, links) -> list[int]:
         low, high = sorted((labels[one], labels[other]))
         labels = [low if label == high else label for label in labels] if low != high else labels
     return labels
+
+
+def sha256(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf_of(*fields) -> str:
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in fields))
+
+
+def merkle_tree(nodes: list[str], arity: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The top, and for each node the siblings before and after it at every level."""
+    places, proofs = list(range(len(nodes))), [[] for _ in nodes]
+    while len(nodes) > 1:
+        runs = list(batched(nodes, arity))
+        for proof, place in zip(proofs, places):
+            run, own = runs[place // arity], place % arity
+            proof.append(("".join(run[:own]), "".join(run[own + 1:])))
+        nodes, places = [sha256(*run) for run in runs], [place // arity for place in places]
+    return nodes[0], proofs
+
+
+def manifest_of(rows: list[tuple], arity: int) -> list[tuple]:
+    """``(id, source, position, leaf, subroot, root, proof)`` for rows that begin with their id and source."""
+    sources = sorted({row[1] for row in rows}, key=lambda name: (name is not None, (name or "").encode()))
+    members = [
+        sorted((row[0] is not None, row[0], leaf_of(*row)) for row in rows if row[1] == source) for source in sources
+    ]
+    trees = [merkle_tree([leaf for *_, leaf in own], arity) for own in members]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (doc_id, source, position, leaf, subroot, root, proofs[position] + upper)
+        for source, own, (subroot, proofs), upper in zip(sources, members, trees, upper_proofs)
+        for position, (_, doc_id, leaf) in enumerate(own)
+    ]
+
+
+def best_documents(docs: list[tuple], items: list[tuple], top_k: int, k1_tenths: int, b_percent: int) -> list[tuple]:
+    """``(item, rank, id, score)`` from scoring every document for every item."""
+
+    def terms(text):
+        return Counter(term.lower() for term in re.findall(rb"[0-9A-Za-z\x80-\xff]+", (text or "").encode()))
+
+    bags, sought = [(doc_id, terms(text)) for doc_id, text in docs if terms(text)], {}
+    for item_id, text in items:
+        sought.setdefault(item_id, set()).update(terms(text))
+    holders, n_terms = Counter(term for _, bag in bags for term in bag), sum(bag.total() for _, bag in bags)
+
+    def score(bag, wanted):
+        m = 100 - b_percent + b_percent * bag.total() * len(bags) // n_terms
+        return sum(
+            math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * holders[term] + 1)))
+            * (10**9 * bag[term] // (1000 * bag[term] + k1_tenths * m))
+            for term in wanted & bag.keys()
+        )
+
+    hits = []
+    for item_id, wanted in sought.items():
+        ranked = sorted((-score(bag, wanted), doc_id is None, doc_id) for doc_id, bag in bags)[:top_k]
+        hits += [(item_id, rank, doc_id, -minus) for rank, (minus, _, doc_id) in enumerate(ranked, 1) if minus]
+    return hits
+
+
+def without_repeats(texts: list, size: int) -> list[tuple[list[tuple[int, int]], bytes]]:
+    """Each text's removed runs and remaining bytes, from counting every window."""
+    encoded = [(text or "").encode() for text in texts]
+    counts = Counter(data[start:start + size] for data in encoded for start in range(len(data) - size + 1))
+    results = []
+    for data in encoded:
+        is_kept = bytearray(b"\1" * len(data))
+        for start in range(len(data) - size + 1):
+            if counts[data[start:start + size]] > 1:
+                is_kept[start:start + size] = bytes(size)
+        results.append(([run.span() for run in re.finditer(b"\0+", is_kept)], bytes(compress(data, is_kept))))
+    return results
