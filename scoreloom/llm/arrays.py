@@ -36,7 +36,13 @@ def offsets_and_bytes(strings: pa.BinaryArray | pa.StringArray) -> tuple[np.ndar
     return bounds - bounds[0], np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]]
 
 
-def cut_bytes(offsets: np.ndarray, data: np.ndarray) -> pa.BinaryArray:
+def cut_bytes(offsets: np.ndarray, data: np.ndarray | bytes) -> pa.BinaryArray:
     """The reverse of ``offsets_and_bytes``."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range after another."""
+    offsets = offsets_of(sizes)
+    return np.arange(offsets[-1]) + (starts - offsets[:-1]).repeat(sizes)
