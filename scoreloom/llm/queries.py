@@ -1,7 +1,7 @@
 """Ready-made queries over a corpus. Each takes a session and the folder of the tables.
 
 ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, and ``labels`` gives some
-of them a ``quality`` of 0 or 1.
+of them a ``quality`` of 0 or 1. ``benchmark`` has the ``item_id`` and ``text`` of evaluation items.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.sql import literal
 from scoreloom.llm.exact_dedup import find_copies
 from scoreloom.llm.jaccard_join import near_duplicate_groups
+from scoreloom.llm.lexical_search import search
 from scoreloom.llm.licenses import scan_licenses
 from scoreloom.llm.likelihood import fit_language_model, score_with_baseline
 from scoreloom.llm.mixing import Recipe, mix_sources
@@ -19,6 +20,7 @@ from scoreloom.llm.piece_sampling import sample_encodings
 from scoreloom.llm.pieces import Vocabulary
 from scoreloom.llm.quality_classifier import fit_quality_classifier, score_quality
 from scoreloom.llm.quality_rules import clean_documents
+from scoreloom.llm.repeats import remove_repeats
 from scoreloom.llm.secret_scan import KNOWN_FORMS, common_identifiers, scan_secrets
 from scoreloom.llm.shingles import Similarity
 
@@ -129,3 +131,15 @@ def training_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every use of a document in a mixture as large as the corpus, weighted as ``TRAINING_MIX`` says."""
     mixed = mix_sources(documents(spark, sf_dir), TRAINING_MIX)
     return mixed.select("doc_id", "epoch", "domain", "lang", "source", "n_tokens", "shuffle_key")
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fifty documents that resemble each evaluation item most, in which to look for leaks."""
+    return search(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 200 bytes that occur again, and a digest of the rest."""
+    return remove_repeats(documents(spark, sf_dir)).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
+    )

@@ -2,6 +2,7 @@
 
 _LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORD = r"'[^\x20\x09-\x0D]+'"
+_TERM = r"'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
 
 NAMED_LICENSES = rf"""
 WITH words AS (
@@ -89,3 +90,26 @@ SELECT doc_id, n_shingles, min(found) AS component_id, count(*) AS component_siz
 FROM reachable JOIN sizes USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+BENCHMARK_MATCHES = f"""
+WITH occurrences AS (
+    SELECT doc_id, unnest(regexp_extract_all({_LOWER}, {_TERM})) AS term FROM documents
+), sought AS (
+    SELECT DISTINCT item_id, unnest(regexp_extract_all({_LOWER}, {_TERM})) AS term FROM benchmark
+), postings AS (
+    SELECT doc_id, term, count(*) AS tf FROM occurrences GROUP BY ALL
+), totals AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, count(*) AS n_terms FROM occurrences
+), lengths AS (
+    SELECT doc_id, 50 + 50 * count(*) * n_docs // n_terms AS m
+    FROM occurrences, totals GROUP BY doc_id, n_docs, n_terms
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, totals GROUP BY term, n_docs
+), scores AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM sought JOIN postings USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
