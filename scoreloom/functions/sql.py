@@ -6,6 +6,7 @@ JVM in one call per column rather than dozens.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 # Quotes, backslashes and control characters, plus the dollar sign that starts a SQL variable.
 _NEEDS_ESCAPE = re.compile(r"['\\$\x00-\x1f]")
+_LONG_ARRAY = 64
 
 
 def quoted(name: str) -> str:
@@ -51,8 +53,13 @@ def large_array(expressions: Sequence[str]) -> str:
 
 
 def array_literal(values: Iterable[object], element_type: str) -> str:
-    """A constant array that keeps its type when it is empty."""
-    return f"CAST({literal(list(values))} AS array<{element_type}>)"
+    """A constant array that keeps its type when it is empty.
+
+    A long one is written as a single string, which the optimiser decodes, and not as an expression per element.
+    """
+    if len(values := list(values)) > _LONG_ARRAY:
+        return f"from_json({literal(json.dumps(values, ensure_ascii=False))}, 'array<{element_type}>')"
+    return f"CAST({literal(values)} AS array<{element_type}>)"
 
 
 def stacked(records: Sequence[Mapping[str, str]]) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from scoreloom.functions.numbers import DECIMAL, fits, parse_integer
+from scoreloom.functions.fields import form_of, narrowest
 from scoreloom.functions.sql import named
 from scoreloom.operators.joins import Lookup
 from scoreloom.sources.csv_uploads import FITS_HEADER
@@ -13,28 +13,13 @@ from scoreloom.workspace import materialize
 
 def infer_column_types(records: DataFrame) -> DataFrame:
     """The narrowest type that fits every field of a column, in each file and over all files."""
-    bigint, double, boolean, string = 1, 2, 4, 8
-    form = f"""CASE WHEN field IS NULL THEN 0
-                    WHEN {parse_integer('field')} IS NOT NULL THEN {bigint}
-                    WHEN {fits('field', DECIMAL)} THEN {double}
-                    WHEN {fits('field', '(?i:true|false)')} THEN {boolean}
-                    ELSE {string} END"""
-
-    def narrowest(forms: str) -> str:
-        return f"""CASE WHEN {forms} = 0 THEN 'empty'
-                        WHEN {forms} = {bigint} THEN 'bigint'
-                        WHEN {forms} <= {bigint | double} THEN 'double'
-                        WHEN {forms} = {boolean} THEN 'boolean'
-                        ELSE 'string' END"""
-
     fields = (
         records.where(f"error IS NULL AND {FITS_HEADER}")
         .selectExpr("file_id", "posexplode(arrays_zip(header, fields))")
         .selectExpr("file_id", "pos + 1 AS col_no", "col.header AS column_name", "nullif(col.fields, '') AS field")
     )
-    columns = materialize(
-        fields.groupBy("file_id", "col_no", "column_name").agg(*named(n_values="count(field)", forms=f"bit_or({form})"))
-    )
+    by_column = fields.groupBy("file_id", "col_no", "column_name")
+    columns = materialize(by_column.agg(*named(n_values="count(field)", forms=f"bit_or({form_of('field')})")))
     merged = columns.groupBy("column_name").agg(*named(all_forms="bit_or(forms)"))
     return Lookup(merged, ["column_name"]).join(columns, ["file_id"]).selectExpr(
         "file_id", "col_no", "column_name", "n_values",

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.sql import quoted
 from scoreloom.sources import paths
-from scoreloom.sources.tables import store_table
 from scoreloom.workspace import scratch_folder, task_count
 
 BROADCAST_BYTES = 4 * 2**20
+_UNPACKED = {"compression": "none", "parquet.enable.dictionary": False}
 
 
 class Lookup:
@@ -22,12 +22,15 @@ class Lookup:
     The table is stored and measured, and broadcast if it is small. Otherwise each key's rows are
     salted, and a lookup row is copied only to the salts that its key has: a hot key is spread over
     all tasks while an ordinary one is not copied at all.
+
+    Mark a table ``repetitive`` if it has long values that recur, which Parquet would make look small.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], repetitive: bool = False):
         self.spark, self.keys = table.sparkSession, list(keys)
         path = f"{scratch_folder(self.spark)}/lookup"
-        self.table = store_table(table, path)
+        table.write.options(**(_UNPACKED if repetitive else {})).parquet(path)
+        self.table = self.spark.read.schema(table.schema).parquet(path)
         self.is_small = paths.size(self.spark, path) <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:

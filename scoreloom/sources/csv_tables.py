@@ -1,13 +1,10 @@
-"""CSV tables on storage, in the dialect that spreadsheets use: doubled quotes, no backslash escapes."""
+"""The CSV tables that jobs write, in the dialect that spreadsheets use: doubled quotes, no backslash escapes."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from scoreloom.errors import InputError
 from scoreloom.functions.numbers import without_nan
 from scoreloom.functions.sql import quoted
 from scoreloom.sources.tables import write_mode
@@ -40,22 +37,3 @@ def export_csv(rows: DataFrame, path: str) -> None:
 def read_written_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote. A damaged record is an error, not a row of nulls."""
     return spark.read.csv(path, schema, lineSep="\n", multiLine=True, mode="FAILFAST", **DIALECT)
-
-
-def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, names: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Read a CSV table from elsewhere: UTF-8 if all of it is, else GBK. Types are inferred by default.
-
-    Large files are split among tasks unless a quoted field holds a line break. ``names`` renames columns
-    by their exact header, which tells apart headers that differ only in case.
-    """
-    open_quote = "(octet_length(value) - octet_length(replace(value, '\"'))) % 2 = 1"
-    lines = spark.read.text(path)
-    n_foreign, n_open = lines.selectExpr("count_if(NOT is_valid_utf8(value))", f"count_if({open_quote})").first()
-    if n_foreign and spark.conf.get("spark.sql.legacy.javaCharsets") != "true":
-        raise InputError(f"{path} is not UTF-8; set spark.sql.legacy.javaCharsets=true to read it as GBK.")
-    options = {**DIALECT, "encoding": "GBK" if n_foreign else "UTF-8", "multiLine": n_open > 0}
-    rows = spark.read.csv(path, schema, inferSchema=True, **options)
-    headers = spark.read.csv(path, **{**options, "header": False}).first() if names else None
-    return rows.toDF(*map(names.get, headers, rows.columns)) if headers else rows

@@ -6,16 +6,15 @@ the file's ``header`` beside its own ``fields``. An undecodable file is one row
 
 from __future__ import annotations
 
-import csv
 import io
 from collections.abc import Iterator, Mapping
 from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
-from scoreloom.errors import InputError
-from scoreloom.functions.numbers import fits, parse_decimal, parse_integer
+from scoreloom.functions.fields import typed
 from scoreloom.functions.sql import literal, quoted
+from scoreloom.sources.csv_chunks import parse_records
 from scoreloom.sources.uploads import FILE_COLUMNS, decode_files
 
 RECORD_SCHEMA = "encoding string, record_no bigint, header array<string>, fields array<string>"
@@ -40,8 +39,7 @@ def _find_encoding(data: bytes) -> tuple[str, str]:
 def _read_records(data: bytes) -> Iterator[tuple[str, int, list[str], list[str]]]:
     """Decodes as it goes. The only fault, a foreign encoding, shows before the first record."""
     encoding, codec = _find_encoding(data)
-    csv.field_size_limit(max(csv.field_size_limit(), len(data)))
-    records = filter(None, csv.reader(_open_text(data, codec)))
+    records = parse_records(data, codec)
     header = next(records, [])
     yield encoding, 0, header, []
     for record_no, fields in enumerate(records, 1):
@@ -65,18 +63,8 @@ def typed_records(records: DataFrame, columns: Mapping[str, tuple[str, str]]) ->
 
     Empty, absent and unparseable fields are null.
     """
-    typed = []
-    for output, (header, sql_type) in columns.items():
-        text = f"get(fields, int(array_position(header, {literal(header)})) - 1)"
-        if sql_type == "string":
-            value = f"nullif({text}, '')"
-        elif sql_type in ("int", "bigint"):
-            value = parse_integer(text, sql_type)
-        elif sql_type == "double":
-            value = parse_decimal(text)
-        elif sql_type == "boolean":
-            value = f"if({fits(text, '(?i:true|false)')}, try_cast({text} AS boolean), NULL)"
-        else:
-            raise InputError(f"A CSV column can be string, int, bigint, double or boolean, not {sql_type!r}.")
-        typed.append(f"{value} AS {quoted(output)}")
-    return records.where(f"record_no > 0 AND {FITS_HEADER}").selectExpr("file_id", "record_no", "encoding", *typed)
+    values = (
+        f"{typed(f'get(fields, int(array_position(header, {literal(header)})) - 1)', sql_type)} AS {quoted(output)}"
+        for output, (header, sql_type) in columns.items()
+    )
+    return records.where(f"record_no > 0 AND {FITS_HEADER}").selectExpr("file_id", "record_no", "encoding", *values)
