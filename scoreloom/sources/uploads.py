@@ -14,7 +14,8 @@ from scoreloom.functions.sql import literal
 from scoreloom.workspace import spread
 
 FILE_COLUMNS = ("file_id", "folder", "file_name")
-UPLOAD_SCHEMA = "file_id bigint, folder string, file_name string, modified_at timestamp, file_bytes binary"
+FILE_SCHEMA = "file_id bigint, folder string, file_name string"
+UPLOAD_SCHEMA = f"{FILE_SCHEMA}, modified_at timestamp, file_bytes binary"
 BATCH_ROWS = 10_000
 
 
@@ -34,16 +35,21 @@ def read_upload_folder(spark: SparkSession, path: str, folder: str) -> DataFrame
 
 
 def decode_files(
-    files: DataFrame, decode: Callable[[bytes], Iterable[tuple]], schema: str, fails_early: bool = False
+    files: DataFrame,
+    decode: Callable[[bytes], Iterable[tuple]],
+    schema: str,
+    fails_early: bool = False,
+    in_place: bool = False,
 ) -> DataFrame:
     """Turn each file into the records that ``decode`` yields, which have the columns of ``schema``.
 
     Every record is preceded by the file's identity and a null ``error``. If ``decode`` raises
     ValueError at any point, the file gives a single row instead, with the reason in ``error``. So a
     long file waits in compact batches until it has proved sound, unless ``fails_early`` promises that
-    ``decode`` raises before its first record or never.
+    ``decode`` raises before its first record or never. A small table of files is first shared out among
+    the cores, unless they are to be decoded ``in_place``.
     """
-    output = StructType.fromDDL(f"file_id bigint, folder string, file_name string, error string, {schema}")
+    output = StructType.fromDDL(f"{FILE_SCHEMA}, error string, {schema}")
     row_type = pa.struct(to_arrow_schema(output))
     no_record = (None,) * (len(output) - len(FILE_COLUMNS) - 1)
 
@@ -77,4 +83,4 @@ def decode_files(
             yield to_batch(waiting)
 
     files = files.selectExpr(*FILE_COLUMNS, "file_bytes")
-    return (files if files.isStreaming else spread(files, "file_id")).mapInArrow(decode_partition, output)
+    return (files if in_place else spread(files, "file_id")).mapInArrow(decode_partition, output)

@@ -4,30 +4,27 @@
 ``columns`` and its own non-missing ``cells``, so that most questions need no join with the header.
 ``text_columns`` have text or mixed kinds below the header, ``number_columns`` only numbers, only booleans
 or nothing, and ``ordinal`` counts a sheet's data rows from 0.
+``texts`` has the row's text in every column by position, and the header row has the ``names`` of those
+positions. Sheets that agree in all of this but their rows have the same ``layout``.
 Row 1 is the header and is there for every sheet. An unreadable file is one row with an ``error``.
 """
 
 from __future__ import annotations
 
-import marshal
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from itertools import batched, chain, count, groupby
-from operator import itemgetter
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from scoreloom.errors import InputError
 from scoreloom.functions.names import WORKBOOK_SUFFIX
 from scoreloom.functions.sql import literal, quoted
-from scoreloom.sources.uploads import BATCH_ROWS, FILE_COLUMNS, decode_files
-from scoreloom.sources.xlsx import read_rows
-
-SHEET_ROW_SCHEMA = (
-    "sheet_no int, sheet_name string, columns array<string>, row_no int, "
-    "cells array<struct<col_no: int, name: string, kind: string, text: string>>, "
-    "ordinal bigint, text_columns array<string>, number_columns array<string>"
-)
+from scoreloom.sources.sheet_rows import SHEET_ROW_SCHEMA, sheet_by_sheet, whole_workbook
+from scoreloom.sources.uploads import FILE_COLUMNS, decode_files
+from scoreloom.workspace import task_count
+
+# A larger workbook is decoded sheet by sheet, with a task for about each TASK_BYTES of such files.
+LARGE_BYTES = 2**19
+TASK_BYTES = 2**23
 IS_WORKBOOK = f"endswith(file_name, '{WORKBOOK_SUFFIX}')"
 IS_HEADER = "row_no = 1"
 IS_DATA = "row_no > 1"
@@ -44,24 +41,18 @@ _CELL_READERS = {
 }
 
 
-def _described_rows(data: bytes) -> Iterator[tuple]:
-    """A sheet's rows wait, packed, until its last row has shown what its columns hold."""
-    for _, rows in groupby(read_rows(data), itemgetter(0)):
-        kinds, parts = defaultdict(set), []
-        for part in batched(rows, BATCH_ROWS):
-            parts.append(marshal.dumps(part))
-            for name, kind in {(name, row_no > 1 and kind) for *_, row_no, cells in part for _, name, kind, _ in cells}:
-                kinds[name].update([kind] if kind else [])
-        texts = sorted(name for name, found in kinds.items() if "text" in found or len(found) > 1)
-        numbers = sorted(name for name, found in kinds.items() if found in (set(), {"number"}, {"boolean"}))
-        ordinals = count()
-        for row in chain.from_iterable(map(marshal.loads, parts)):
-            yield *row, next(ordinals) if row[-2] > 1 else None, texts, numbers
-
-
-def read_workbooks(files: DataFrame) -> DataFrame:
-    """Decode the workbooks among the uploaded ``files`` into sheet rows. Works on streams too."""
-    return decode_files(files.where(IS_WORKBOOK), _described_rows, SHEET_ROW_SCHEMA)
+def read_workbooks(files: DataFrame, in_place: bool = False) -> DataFrame:
+    """Decode the workbooks among the uploaded ``files`` into sheet rows.
+
+    With ``in_place``, no file is shuffled to balance the work; only the sheets of large ones move.
+    """
+    books, is_large = files.where(IS_WORKBOOK), f"length(file_bytes) > {LARGE_BYTES}"
+    rows = decode_files(books.where(f"NOT {is_large}"), whole_workbook, SHEET_ROW_SCHEMA, in_place=in_place)
+    large_bytes = books.where(is_large).selectExpr("sum(length(file_bytes))").first()[0]
+    if not large_bytes:
+        return rows
+    n_tasks = max(task_count(files.sparkSession), large_bytes // TASK_BYTES)
+    return rows.union(sheet_by_sheet(books.where(is_large), n_tasks))
 
 
 def unreadable_files(decoded: DataFrame) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import shutil
 import struct
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
-from zipfile import BadZipFile, ZipFile
+from xml.etree.ElementTree import Element, ParseError, XMLPullParser, fromstring
+from zipfile import ZIP_DEFLATED, BadZipFile, ZipFile
 
 from scoreloom.functions.names import column_name, make_unique
 
@@ -18,6 +20,9 @@ from scoreloom.functions.names import column_name, make_unique
 DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
 
 STREAM_ABOVE_BYTES = 2**20
+STREAM_BYTES = 2**16
+# The last column that the format allows, XFD.
+MAX_COLUMNS = 2**14
 
 # Quoted text, bracketed modifiers and escaped characters say nothing about a format's kind.
 _FORMAT_NOISE = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
@@ -29,19 +34,47 @@ _DAMAGE = (
 )
 
 
-def read_rows(data: bytes) -> Iterator[tuple]:
+def read_rows(data: bytes, only_sheet: int | None = None) -> Iterator[tuple]:
     """Yield ``(sheet_no, sheet_name, columns, row_no, cells)``; a cell is ``(col_no, name, kind, text)``.
 
     Every sheet yields its rows with a value and its row 1, even when that is empty.
     Raises ValueError, without quoting any content, if the workbook is damaged.
     """
-    part = "archive"
-    try:
+    with _guarded("archive"):
+        workbook = _Workbook(ZipFile(io.BytesIO(data)))
+        workbook.read_shared_parts()
+    for sheet_no, (sheet_name, path) in enumerate(workbook.sheets, 1):
+        if only_sheet in (None, sheet_no):
+            with _guarded(f"sheet {sheet_no}"):
+                for row in _name_cells(workbook.rows(path)):
+                    yield sheet_no, sheet_name, *row
+
+
+def split_sheets(data: bytes) -> Iterator[bytes]:
+    """For each sheet in order, an archive without the other sheets, from which ``read_rows`` can read that one.
+
+    The sheets are found in the zip directory and copied without being parsed.
+    """
+    with _guarded("archive"):
         workbook = _Workbook(ZipFile(io.BytesIO(data)))
-        for sheet_no, (sheet_name, path) in enumerate(workbook.sheets, 1):
-            part = f"sheet {sheet_no}"
-            for row in _name_cells(workbook.rows(path)):
-                yield sheet_no, sheet_name, *row
+        shared = _with_parts(b"", workbook.archive, workbook.shared_parts)
+    for sheet_no, (_, path) in enumerate(workbook.sheets, 1):
+        with _guarded(f"sheet {sheet_no}"):
+            yield _with_parts(shared, workbook.archive, [path])
+
+
+def _with_parts(data: bytes, archive: ZipFile, paths: list[str]) -> bytes:
+    with ZipFile(buffer := io.BytesIO(data), "a", ZIP_DEFLATED, compresslevel=1) as copy:
+        for path in paths:
+            with archive.open(path) as source, copy.open(path, "w", force_zip64=True) as target:
+                shutil.copyfileobj(source, target)
+    return buffer.getvalue()
+
+
+@contextmanager
+def _guarded(part: str) -> Iterator[None]:
+    try:
+        yield
     except _DAMAGE as error:
         raise ValueError(f"damaged {part} ({type(error).__name__})") from error
 
@@ -74,9 +107,12 @@ class _Workbook:
         if not self.sheets:
             raise ValueError("no sheets")
         self.from_1904 = any(item.get("date1904") in ("1", "true") for item in root)
-        self.date_styles = self._date_styles(parts["styles"]) if "styles" in parts else set()
-        shared = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
-        self.strings = [_string(item) for item in shared]
+        self._styles, self._strings = parts.get("styles"), parts.get("sharedStrings")
+        self.shared_parts = [_links_of(""), main, _links_of(main), *filter(None, [self._styles, self._strings])]
+
+    def read_shared_parts(self) -> None:
+        self.date_styles = self._date_styles(self._styles) if self._styles else set()
+        self.strings = list(map(_string, self._elements(self._strings, "si"))) if self._strings else []
 
     def rows(self, path: str) -> Iterator[tuple[int, list[tuple[int, str, str]]]]:
         row_no = 0
@@ -86,7 +122,7 @@ class _Workbook:
             for cell in row.findall(namespace + "c"):
                 address, previous = cell.get("r"), col_no
                 col_no = _column_number(address) if address else previous + 1
-                if not (previous < col_no < 2**31 and 0 < row_no < 2**31):
+                if not (previous < col_no <= MAX_COLUMNS and 0 < row_no < 2**31):
                     raise ValueError("impossible cell address")
                 kind, text = self._value(cell, cell.findtext(value_tag))
                 if text:
@@ -128,26 +164,41 @@ class _Workbook:
 
     def _links(self, part: str) -> dict[str, tuple[str, str]]:
         """A part's relationships: id -> (kind, path in the archive)."""
-        folder, name = posixpath.split(part)
+        folder = posixpath.dirname(part)
         return {
             link.attrib["Id"]: (
                 link.attrib["Type"].rpartition("/")[2],
                 posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
             )
-            for link in fromstring(self.archive.read(posixpath.join(folder, "_rels", name + ".rels")))
+            for link in fromstring(self.archive.read(_links_of(part)))
         }
 
     def _elements(self, path: str, tag: str) -> Iterator[Element]:
-        """A part's elements of one kind. A large part is streamed, and each element freed after use."""
+        """A part's elements of one kind. A large part is streamed, and its elements are dropped after use."""
         if self.archive.getinfo(path).file_size <= STREAM_ABOVE_BYTES:
             root = fromstring(self.archive.read(path))
             yield from root.iter(_namespace(root) + tag)
             return
+        parser, root, parent = XMLPullParser(["start"]), None, None
         with self.archive.open(path) as stream:
-            for _, element in iterparse(stream):
-                if element.tag.endswith("}" + tag):
-                    yield element
-                    element.clear()
+            while data := stream.read(STREAM_BYTES):
+                parser.feed(data)
+                for _, element in parser.read_events():
+                    root = element if root is None else root
+                if parent is None and root is not None:
+                    parent = root.find(f".//{_namespace(root)}{tag}/..")
+                if parent is not None:
+                    # The last child may still be unfinished.
+                    yield from (child for child in parent[:-1] if child.tag == _namespace(root) + tag)
+                    del parent[:-1]
+        parser.close()
+        root = next(parser.read_events())[1] if root is None else root
+        yield from root.iter(_namespace(root) + tag)
+
+
+def _links_of(part: str) -> str:
+    folder, name = posixpath.split(part)
+    return posixpath.join(folder, "_rels", name + ".rels")
 
 
 def _namespace(element: Element) -> str:

@@ -30,9 +30,13 @@ def _cell(address: str, value) -> str:
     return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
 
+def _letters(col: int) -> str:
+    return _letters(col // 26 - 1) + chr(65 + col % 26) if col >= 0 else ""
+
+
 def _sheet_data(rows) -> str:
     return "".join(
-        f'<row r="{no}">' + "".join(_cell(f"{chr(65 + col)}{no}", value) for col, value in enumerate(row)) + "</row>"
+        f'<row r="{no}">' + "".join(_cell(f"{_letters(col)}{no}", value) for col, value in enumerate(row)) + "</row>"
         for no, row in enumerate(rows, 1)
     )
 
