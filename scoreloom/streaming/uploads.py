@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.functions.sql import named
+from scoreloom.operators.joins import Lookup
 from scoreloom.sources import workbooks
+from scoreloom.sources.keyed_table import KeyedTable
 from scoreloom.sources.tables import write_table
+from scoreloom.sources.uploads import FILE_COLUMNS
 from scoreloom.sources.workbooks import IS_DATA, IS_HEADER, IS_WORKBOOK
 from scoreloom.streaming.base import StreamJob
-from scoreloom.workspace import cached, run_together
+from scoreloom.workspace import materialize, run_together, scratch_scope
 
 _TALLIES = {
     "n_files": f"count_if(error IS NOT NULL OR (sheet_no = 1 AND {IS_HEADER}))",
@@ -23,23 +26,38 @@ _TALLIES = {
 class WorkbookTally(StreamJob):
     """Appends each workbook's cells to ``cells``, or the file to ``quarantine``, and tallies each source.
 
-    A ``file_id`` counts once, however often and however late it arrives. A batch owns one partition of
-    ``cells`` and ``quarantine``, which a replay overwrites.
+    A ``file_id`` counts once, however often and however late it arrives; the ``ledger`` has those that were
+    taken in. A batch owns one partition of ``cells`` and ``quarantine``, which a replay overwrites.
     """
 
     schema = "folder string, file_name string, " + ", ".join(f"{name} bigint" for name in _TALLIES)
     key = ["folder", "file_name"]
     combine = dict.fromkeys(_TALLIES, "sum")
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.ledger = KeyedTable(spark, f"{folder}/ledger", "file_id bigint", ["file_id"])
+
     def updates(self, stream: DataFrame) -> DataFrame:
-        return workbooks.read_workbooks(stream.where(IS_WORKBOOK).dropDuplicates(["file_id"]))
+        return stream.where(IS_WORKBOOK).select(*FILE_COLUMNS, "file_bytes")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(batch) as rows:
-            write_table(workbooks.all_cells(rows), f"{self.folder}/cells/batch_no={batch_no}")
-            tallies = rows.groupBy(*self.key).agg(*named(**_TALLIES))
+        name = f"batch-{batch_no}"
+        with scratch_scope(self.spark):
+            files = self.new_files(batch, name)
+            rows = materialize(workbooks.read_workbooks(files, in_place=True))
             run_together(
                 self.spark,
+                lambda: write_table(workbooks.all_cells(rows), f"{self.folder}/cells/batch_no={batch_no}"),
                 lambda: write_table(workbooks.unreadable_files(rows), f"{self.folder}/quarantine/batch_no={batch_no}"),
-                lambda: self.table.upsert(tallies, f"batch-{batch_no}"),
+                lambda: self.table.upsert(rows.groupBy(*self.key).agg(*named(**_TALLIES)), name),
+                lambda: self.ledger.upsert(files.select("file_id"), name),
             )
+
+    def new_files(self, batch: DataFrame, name: str) -> DataFrame:
+        """One file for each id that no earlier batch had. Only ids are shuffled to find the others."""
+        arrived = materialize(batch.selectExpr("*", "monotonically_increasing_id() AS arrival"))
+        firsts = arrived.groupBy("file_id").agg(*named(arrival="min(arrival)"))
+        new = firsts.join(self.ledger.read(before=name), "file_id", "anti")
+        repeats = Lookup(arrived.select("arrival").join(new, "arrival", "anti"), ["arrival"])
+        return repeats.join(arrived, [], "anti")
