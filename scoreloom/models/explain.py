@@ -8,18 +8,19 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scoreloom.functions.numbers import ratio
-from scoreloom.functions.sql import array, array_literal, literal, named, quoted, window
-from scoreloom.models.batches import from_matrix, to_matrix
+from scoreloom.functions.sql import array_literal, literal, named, quoted, window
+from scoreloom.models.batches import from_matrix
+from scoreloom.models.examples import Examples, Table, rows_of
 from scoreloom.models.shapley import Explainer, LeafGame
-from scoreloom.models.trees import Leaf, TreeModel
+from scoreloom.models.trees import Leaf, Reached, TreeModel
 from scoreloom.operators.metrics import band
 from scoreloom.sources.tables import local_table
 
@@ -49,44 +50,36 @@ def _games(model: TreeModel, places: Sequence[int]) -> list[LeafGame]:
     return [_leaf_game(leaf, column_of) for leaf in model.leaves]
 
 
-def _packed(places: Sequence[int]) -> str:
-    return f"{array(f'_x{place}' for place in places)} AS inputs"
-
-
-def _with_contributions(model: TreeModel, rows: DataFrame, keep: Sequence[str], places: Sequence[int]) -> DataFrame:
+def _with_contributions(model: TreeModel, rows: Table, keep: Sequence[str], places: Sequence[int]) -> DataFrame:
     """The ``keep`` columns, and ``inputs`` and ``contributions`` over ``places``, which hold all used inputs."""
-    games, width = _games(model, places), len(places)
+    games = _games(model, places)
 
-    @F.arrow_udf("array<double>")
-    def shapley_values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def start_task() -> Callable[[np.ndarray], list[pa.Array]]:
         explainer = Explainer(games)
-        for batch in batches:
-            yield from_matrix(explainer.contributions(to_matrix(batch, width)))
+        return lambda inputs: [from_matrix(inputs), from_matrix(explainer.contributions(inputs))]
 
-    packed = model.inputs.columns(rows, keep, places).selectExpr(*map(quoted, keep), _packed(places))
-    return packed.withColumn("contributions", shapley_values("inputs"))
+    examples = Examples.of(rows, model.inputs.only(places), keep)
+    return examples.compute_dense("inputs array<double>, contributions array<double>", start_task)
 
 
-def _with_strongest(model: TreeModel, rows: DataFrame, keep: Sequence[str], count: int) -> DataFrame:
+def _with_strongest(model: TreeModel, rows: Table, keep: Sequence[str], count: int) -> DataFrame:
     """The ``keep`` columns, ``positions``, and the ``places`` and ``contributions`` of the strongest inputs.
 
     Ties go to the earlier input. Unused inputs all tie at 0, so only the first few can ever appear.
     """
     places = sorted({*model.used_places, *range(min(count, len(model.inputs)))})
-    games = _games(model, places)
+    games, trees = _games(model, places), model.flattened(places)
 
-    @F.arrow_udf("places array<int>, contributions array<double>")
-    def strongest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        explainer = Explainer(games)
-        for batch in batches:
-            values = explainer.contributions(to_matrix(batch, len(places)))
-            top = np.argsort(-np.abs(values), axis=1, kind="stable")[:, :count]
-            parts = np.array(places, np.int32)[top], np.take_along_axis(values, top, axis=1)
-            yield pa.StructArray.from_arrays([from_matrix(part) for part in parts], ["places", "contributions"])
+    def strongest(explainer: Explainer, inputs: np.ndarray) -> list[pa.Array]:
+        values = explainer.contributions(inputs)
+        top = np.argsort(-np.abs(values), axis=1, kind="stable")[:, :count]
+        parts = trees.reach(inputs), np.array(places, np.int32)[top], np.take_along_axis(values, top, axis=1)
+        return list(map(from_matrix, parts))
 
-    reached = model.with_positions(model.inputs.columns(rows, keep, places))
-    packed = reached.selectExpr(*map(quoted, keep), "positions", _packed(places))
-    return packed.withColumn("_top", strongest("inputs")).selectExpr(*map(quoted, keep), "positions", "_top.*")
+    return Examples.of(rows, model.inputs.only(places), keep).compute_dense(
+        "positions array<int>, places array<int>, contributions array<double>",
+        lambda: partial(strongest, Explainer(games)),
+    )
 
 
 def _name_of(model: TreeModel, place: str) -> str:
@@ -107,7 +100,7 @@ def _leading_rules(model: TreeModel, count: int, trees: int = 3, per_tree: int =
     return f"slice(array_distinct({on_paths}), 1, {count})"
 
 
-def feature_contributions(model: TreeModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+def feature_contributions(model: TreeModel, rows: Table, keep: Sequence[str]) -> DataFrame:
     """One row per row and input. A row's contributions and ``base_value`` add up to its log-odds."""
     explained = _with_contributions(model, rows, keep, range(len(model.inputs)))
     return explained.selectExpr("*", "posexplode_outer(contributions) AS (_place, contribution)").selectExpr(
@@ -118,7 +111,7 @@ def feature_contributions(model: TreeModel, rows: DataFrame, keep: Sequence[str]
     )
 
 
-def explain_scores(model: TreeModel, rows: DataFrame, keep: Sequence[str], count: int = 3) -> DataFrame:
+def explain_scores(model: TreeModel, rows: Table, keep: Sequence[str], count: int = 3) -> DataFrame:
     """The ``keep`` columns, ``score``, and ``top_features`` and ``top_rules`` as readable lists."""
     features = f"zip_with(places, contributions, (p, c) -> format_string('%s(%+.3f)', {_name_of(model, 'p')}, c))"
     return _with_strongest(model, rows, keep, count).selectExpr(
@@ -129,14 +122,14 @@ def explain_scores(model: TreeModel, rows: DataFrame, keep: Sequence[str], count
     )
 
 
-def top_rules(model: TreeModel, rows: DataFrame, keep: Sequence[str], count: int = 5) -> DataFrame:
+def top_rules(model: TreeModel, rows: Table, keep: Sequence[str], count: int = 5) -> DataFrame:
     """Each row's leading decision rules, numbered from 1."""
     rules = model.reach(rows, keep).selectExpr(*map(quoted, keep), f"posexplode({_leading_rules(model, count)})")
     return rules.selectExpr(*map(quoted, keep), "pos + 1 AS rule_no", "col AS rule")
 
 
 def feature_linked_rules(
-    model: TreeModel, rows: DataFrame, keep: Sequence[str], count: int = 5, features: int = 5, trees: int = 10
+    model: TreeModel, rows: Table, keep: Sequence[str], count: int = 5, features: int = 5, trees: int = 10
 ) -> DataFrame:
     """The first distinct rules on a row's paths that test one of its strongest features."""
     numbers, paths = {}, []
@@ -158,7 +151,7 @@ def feature_linked_rules(
     )
 
 
-def strongest_by_band(model: TreeModel, rows: DataFrame, count: int = 3) -> DataFrame:
+def strongest_by_band(model: TreeModel, rows: Table, count: int = 3) -> DataFrame:
     """Per value tier, how often each feature is among a row's strongest, and how it pushes there."""
     tier = band(f"round({model.probability()}, {PROBABILITY_DIGITS})")
     counts = (
@@ -173,7 +166,7 @@ def strongest_by_band(model: TreeModel, rows: DataFrame, count: int = 3) -> Data
     return counts.selectExpr("band", "feature_name", "n_rows", "n_first", row_share, "mean_contribution")
 
 
-def feature_importance(model: TreeModel, rows: DataFrame) -> DataFrame:
+def feature_importance(model: TreeModel, rows: Table) -> DataFrame:
     """Each input's total gain and split count, and the direction of its contributions over ``rows``."""
     gains = {entry.feature_no: [] for entry in model.inputs.inputs}
     for node in model.nodes:
@@ -182,18 +175,18 @@ def feature_importance(model: TreeModel, rows: DataFrame) -> DataFrame:
     totals = [(place, math.fsum(own), len(own)) for place, own in enumerate(gains.values())]
     ranked = enumerate(sorted(totals, key=lambda total: -total[1]), 1)
     splits = local_table(
-        rows.sparkSession,
+        rows_of(rows).sparkSession,
         [(place, model.inputs[place].feature_name, gain, n, rank) for rank, (place, gain, n) in ranked],
         "place int, feature_name string, gain_importance double, split_importance int, gain_rank int",
     )
 
-    places = model.used_places or [0]
+    places = model.used_places
     varies = "min(col.inputs) < max(col.inputs) AND min(col.contributions) < max(col.contributions)"
     spread = "stddev_pop(col.inputs) * stddev_pop(col.contributions)"
     effects = (
         _with_contributions(model, rows, [], places)
         .selectExpr("posexplode(arrays_zip(inputs, contributions))")
-        .groupBy(*named(place=f"{literal(places)}[pos]"))
+        .groupBy(*named(place=f"{array_literal(places, 'int')}[pos]"))
         .agg(*named(
             mean="avg(col.contributions)",
             correlation=f"if({varies}, try_divide(covar_pop(col.inputs, col.contributions), {spread}), NULL)",
@@ -217,19 +210,19 @@ def leaf_rules(spark: SparkSession, model: TreeModel) -> DataFrame:
     return local_table(spark, (rule for leaf in model.leaves for rule in _rule_rows(model, leaf)), RULE_SCHEMA)
 
 
-def leaf_counts(model: TreeModel, labelled: DataFrame) -> DataFrame:
+def leaf_counts(model: TreeModel, labelled: Table | Reached) -> DataFrame:
     """``(position, n_rows, positives)`` for the leaves that ``labelled`` rows reach."""
     reached = model.reach(labelled, ["label"]).selectExpr("label", "explode_outer(positions) AS position")
     return reached.groupBy("position").agg(*named(n_rows="count(*)", positives="count_if(label = 1)"))
 
 
-def rule_coverage(model: TreeModel, labelled: DataFrame) -> DataFrame:
+def rule_coverage(model: TreeModel, labelled: Table | Reached) -> DataFrame:
     """``leaf_rules`` with the rows that meet a leaf's conditions up to each step, and their positive rate.
 
     Only leaves are counted in the data; a step's rows are those of all the leaves below it.
     """
-    n_rows, positives = Counter(), Counter()
-    for reached in leaf_counts(model, labelled).collect():
+    by_leaf, n_rows, positives = leaf_counts(model, labelled), Counter(), Counter()
+    for reached in by_leaf.collect():
         node, path = model.leaves[reached.position]
         for step_no in range(1, len(path) + 1):
             n_rows[node.tree_no, path[:step_no]] += reached.n_rows
@@ -239,22 +232,23 @@ def rule_coverage(model: TreeModel, labelled: DataFrame) -> DataFrame:
         for leaf in model.leaves
         for step_no, rule in enumerate(_rule_rows(model, leaf), 1)
     ]
-    steps = local_table(labelled.sparkSession, rows, f"{RULE_SCHEMA}, n_rows bigint, positives bigint")
+    steps = local_table(by_leaf.sparkSession, rows, f"{RULE_SCHEMA}, n_rows bigint, positives bigint")
     return steps.selectExpr("* EXCEPT (positives)", f"{ratio('positives', 'n_rows', None)} AS positive_rate")
 
 
-def leaf_report(model: TreeModel, labelled: DataFrame, with_rules: int = 5) -> DataFrame:
+def leaf_report(model: TreeModel, labelled: Table | Reached, with_rules: int = 5) -> DataFrame:
     """The leaves ranked by regression weight, the rows each captures, and the rules of the strongest."""
     by_weight = sorted(enumerate(model.leaves), key=lambda item: -abs(item[1].node.coefficient))
+    by_leaf = leaf_counts(model, labelled)
     leaves = local_table(
-        labelled.sparkSession,
+        by_leaf.sparkSession,
         [
             (position, leaf.name, leaf.node.coefficient, rank, SEPARATOR.join(model.rules(leaf)))
             for rank, (position, leaf) in enumerate(by_weight, 1)
         ],
         "position int, leaf_feature string, coefficient double, weight_rank int, rules string",
     )
-    return leaves.join(leaf_counts(model, labelled), "position", "left").selectExpr(
+    return leaves.join(by_leaf, "position", "left").selectExpr(
         "leaf_feature",
         "coefficient",
         "weight_rank",

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreloom.errors import InputError, MissingModelError
 from scoreloom.functions.names import make_unique
 from scoreloom.functions.numbers import as_number, without_nan
-from scoreloom.functions.sql import array, large_array, literal, quoted
-from scoreloom.sources.tables import collect_small, read_small_table, require_columns, write_small_table
+from scoreloom.functions.sql import array, array_literal, large_array, literal, quoted
+from scoreloom.sources.tables import collect_small, local_table, read_small_table, require_columns, write_small_table
 
 MISSING = -1.0
 MISSING_CATEGORY = "-1"
@@ -66,6 +69,15 @@ def category_text(rows: DataFrame, column: str) -> str:
     return f"if({text} != '', {text}, '{MISSING_CATEGORY}')"
 
 
+def number_values(rows: DataFrame, columns: Iterable[str], unparseable: float | None = None) -> list[str]:
+    """SQL for each column as a number. Null, NaN and an absent column are -1, as is by default other text."""
+    types, missing = {column.name: column.dataType for column in rows.schema}, literal(MISSING)
+    return [
+        f"coalesce({as_number(quoted(name), types[name], unparseable)}, {missing})" if name in types else missing
+        for name in columns
+    ]
+
+
 @dataclass(frozen=True)
 class ModelInputs:
     """The inputs in order. An input's *place* is its index here, whatever its ``feature_no``."""
@@ -75,7 +87,7 @@ class ModelInputs:
     @classmethod
     def learn(cls, rows: DataFrame, features: FeatureList) -> ModelInputs:
         """The continuous columns, then one flag for every value that ``rows`` have in each category."""
-        require_columns(rows, [*features.continuous, *features.categories], "The training table")
+        require_columns(rows, features.categories, "The training table")
         entries = [(features.display_names.get(name, name), "continuous", name, "") for name in features.continuous]
         if features.categories:
             values = rows.selectExpr(f"posexplode({array(category_text(rows, name) for name in features.categories)})")
@@ -100,27 +112,39 @@ class ModelInputs:
     def __getitem__(self, place: int) -> ModelInput:
         return self.inputs[place]
 
-    def expressions(self, rows: DataFrame, unparseable: float | None = None) -> list[str]:
-        """SQL for each input of a row. Null, NaN and absent numbers are -1, as is by default other text."""
-        types = {column.name: column.dataType for column in rows.schema}
+    def only(self, places: Iterable[int]) -> ModelInputs:
+        """Some of the inputs, which then have new places."""
+        return ModelInputs([self.inputs[place] for place in places])
 
-        def expression(entry: ModelInput) -> str:
+    def numbers_and_flags(self, rows: DataFrame, keep: Sequence[str], unparseable: float | None = None) -> DataFrame:
+        """The ``keep`` columns, the continuous inputs as ``_numbers``, and the places of the set flags as ``_flags``.
+
+        Each category column is looked up in a table from its values to their places, which is no larger than
+        the model. Neither the plan nor a row's cost grows with the number of flags.
+        """
+        if not self.inputs:
+            raise InputError("A model needs at least one feature.")
+        columns = [entry.source_column for entry in self.inputs if not entry.is_flag]
+        numbers = large_array(number_values(rows, columns, unparseable)) if columns else array_literal([], "double")
+        flags = defaultdict(lambda: defaultdict(list))
+        for place, entry in enumerate(self.inputs):
             if entry.is_flag:
-                return f"double({category_text(rows, entry.source_column)} = {literal(entry.category_value)})"
-            if entry.source_column not in types:
-                return literal(MISSING)
-            number = as_number(quoted(entry.source_column), types[entry.source_column], unparseable)
-            return f"coalesce({number}, {literal(MISSING)})"
+                flags[entry.source_column][entry.category_value].append(place)
 
-        return [expression(entry) for entry in self.inputs]
+        values = (f"{category_text(rows, column)} AS _value{no}" for no, column in enumerate(flags))
+        found, none = rows.selectExpr(*map(quoted, keep), f"{numbers} AS _numbers", *values), array_literal([], "int")
+        for no, places in enumerate(flags.values()):
+            known = local_table(rows.sparkSession, places.items(), f"_value{no} string, _places{no} array<int>")
+            found = found.join(F.broadcast(known), f"_value{no}", "left")
+        set_flags = ", ".join([none, *(f"coalesce(_places{no}, {none})" for no in range(len(flags)))])
+        return found.selectExpr(*map(quoted, keep), "_numbers", f"concat({set_flags}) AS _flags")
 
     def vectors(self, rows: DataFrame, keep: Sequence[str], unparseable: float | None = None) -> DataFrame:
         """The ``keep`` columns and ``inputs``, an array with one number per input."""
-        if not self.inputs:
-            raise InputError("A model needs at least one feature.")
-        return rows.selectExpr(*map(quoted, keep), f"{large_array(self.expressions(rows, unparseable))} AS inputs")
-
-    def columns(self, rows: DataFrame, keep: Sequence[str], places: Iterable[int]) -> DataFrame:
-        """The ``keep`` columns and a column ``_x{place}`` per wanted input; other columns are not read."""
-        expressions = self.expressions(rows)
-        return rows.selectExpr(*map(quoted, keep), *(f"{expressions[place]} AS _x{place}" for place in places))
+        runs, place, n_numbers = [], 0, 0
+        for is_flag, size in ((key, len(list(run))) for key, run in groupby(entry.is_flag for entry in self.inputs)):
+            flags = f"transform(sequence({place}, {place + size - 1}), place -> double(array_contains(_flags, place)))"
+            runs.append(flags if is_flag else f"slice(_numbers, {n_numbers + 1}, {size})")
+            place, n_numbers = place + size, n_numbers + (0 if is_flag else size)
+        found = self.numbers_and_flags(rows, keep, unparseable)
+        return found.selectExpr(*map(quoted, keep), f"concat({', '.join(runs)}) AS inputs")

@@ -1,20 +1,24 @@
 """Boosted trees with a logistic regression on their leaves (He et al., ADKDD 2014), as a node table.
 
-The trees are turned into SQL expressions, so scoring is a projection in the JVM: no shuffle, no
-Python worker, and the same code for tables and streams.
+For a table of columns the trees are turned into SQL expressions, so scoring is a projection in the JVM:
+no shuffle, no Python worker, and the same code for tables and streams. The sparse vectors of a wide table
+go through the trees as they are stored, in Arrow batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.errors import MissingModelError
 from scoreloom.functions.numbers import sigmoid
 from scoreloom.functions.sql import array_literal, large_array, literal, quoted
-from scoreloom.models.inputs import ModelInputs
+from scoreloom.models.batches import from_matrix
+from scoreloom.models.examples import Examples, Table
+from scoreloom.models.inputs import ModelInputs, category_text, number_values
 from scoreloom.sources.tables import read_small_table, write_small_table
 from scoreloom.workspace import run_together
 
@@ -64,6 +68,36 @@ class Leaf(NamedTuple):
         return f"gbdt_leaf_{self.node.tree_no}_{self.node.leaf_no}"
 
 
+class Reached(NamedTuple):
+    """Rows that have their ``positions`` already. Whatever needs only leaves takes these in place of a table."""
+
+    rows: DataFrame
+
+    def where(self, condition: str) -> Reached:
+        return Reached(self.rows.where(condition))
+
+
+class FlatTrees(NamedTuple):
+    """The nodes as arrays; a split has the position -1. Runs inside tasks."""
+
+    roots: np.ndarray
+    positions: np.ndarray
+    columns: np.ndarray
+    thresholds: np.ndarray
+    lefts: np.ndarray
+    rights: np.ndarray
+
+    def reach(self, inputs: np.ndarray) -> np.ndarray:
+        """The position of each row's leaf in each tree. All rows descend all trees together."""
+        nodes = np.tile(self.roots, len(inputs))
+        going = np.arange(len(nodes))
+        while len(going := going[self.positions[nodes[going]] < 0]):
+            at = nodes[going]
+            goes_left = inputs[going // len(self.roots), self.columns[at]] <= self.thresholds[at]
+            nodes[going] = np.where(goes_left, self.lefts[at], self.rights[at])
+        return self.positions[nodes].astype(np.int32).reshape(len(inputs), len(self.roots))
+
+
 class TreeModel:
     """A leaf's *position* is its index in ``leaves``, which are ordered by tree and leaf number."""
 
@@ -80,7 +114,7 @@ class TreeModel:
             raise MissingModelError(f"The trees refer to a node or feature {unknown} that is not saved.") from None
         self.leaves = sorted(leaves, key=lambda leaf: (leaf.node.tree_no, leaf.node.leaf_no))
         self._positions = {leaf.node.node_id: position for position, leaf in enumerate(self.leaves)}
-        self.used_places = sorted({step.place for leaf in self.leaves for step in leaf.path})
+        self.used_places = sorted({step.place for leaf in self.leaves for step in leaf.path}) or [0]
         self.intercept = self.roots[0].intercept
 
     @classmethod
@@ -114,18 +148,34 @@ class TreeModel:
         """The conditions from the root to a leaf."""
         return [self.inputs[step.place].rule(step.threshold, step.goes_left) for step in leaf.path]
 
-    def with_positions(self, input_columns: DataFrame) -> DataFrame:
-        """Add ``positions``, the leaf reached in each tree, to the result of ``ModelInputs.columns``.
-
-        The one-element ``explode`` stops later filters from getting their own copies of the trees.
-        """
-        reached = input_columns.selectExpr("*", f"{large_array(list(map(self._decide, self.roots)))} AS _reached")
-        return reached.selectExpr("* EXCEPT (_reached)", "explode(array(_reached)) AS positions")
+    def reach(self, rows: Table | Reached, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and ``positions``, the leaf reached in each tree."""
+        if isinstance(rows, DataFrame):
+            rows = self._reach_in_sql(rows, keep)
+        elif not isinstance(rows, Reached):
+            rows = self.reach_sparse(rows, keep)
+        return rows.rows.selectExpr(*map(quoted, keep), "positions")
+
+    def reach_sparse(self, table: Table, keep: Sequence[str]) -> Reached:
+        """Find the leaves from each row's listed inputs. The plan is the same for trees of any size."""
+        trees = self.flattened(self.used_places)
+        examples = Examples.of(table, self.inputs.only(self.used_places), keep)
+        return Reached(
+            examples.compute_dense("positions array<int>", lambda: lambda inputs: [from_matrix(trees.reach(inputs))])
+        )
 
-    def reach(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns and ``positions``."""
-        reached = self.with_positions(self.inputs.columns(rows, keep, self.used_places))
-        return reached.selectExpr(*map(quoted, keep), "positions")
+    def flattened(self, places: Sequence[int]) -> FlatTrees:
+        """The trees for a matrix with a column for each of these inputs, which include all that are used."""
+        numbers = {node.node_id: no for no, node in enumerate(self.nodes)}
+        columns = {self.inputs[place].feature_no: column for column, place in enumerate(places)}
+        parts = zip(*(
+            (
+                self._positions.get(node.node_id, -1), columns.get(node.feature_no, 0), node.threshold,
+                numbers.get(node.left_id, 0), numbers.get(node.right_id, 0),
+            )
+            for node in self.nodes
+        ))
+        return FlatTrees(np.array([numbers[root.node_id] for root in self.roots]), *map(np.array, parts))
 
     def of_leaves(self, values: Iterable[object], sql_type: str) -> str:
         """SQL for the reached leaves' ``values``, given in position order."""
@@ -133,15 +183,15 @@ class TreeModel:
 
     def probability(self) -> str:
         """SQL for the regression's probability, from ``positions``."""
-        coefficients = literal([leaf.node.coefficient for leaf in self.leaves])
+        coefficients = array_literal((leaf.node.coefficient for leaf in self.leaves), "double")
         summed = f"aggregate(positions, 0D, (z, position) -> z + {coefficients}[position])"
         return sigmoid(f"{literal(self.intercept)} + {summed}")
 
-    def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def score(self, rows: Table | Reached, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``score``, the unrounded probability."""
         return self.reach(rows, keep).selectExpr(*map(quoted, keep), f"{self.probability()} AS score")
 
-    def encode_leaves(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def encode_leaves(self, rows: Table | Reached, keep: Sequence[str]) -> DataFrame:
         """The regression's sparse input: per tree the leaf's number, name and position."""
         return self.reach(rows, keep).selectExpr(
             *map(quoted, keep),
@@ -158,8 +208,29 @@ class TreeModel:
             step = Step(self._places[node.feature_no], node.threshold, goes_left, child.cover / node.cover)
             yield from self._walk(child, (*path, step))
 
-    def _decide(self, node: Node) -> str:
+    def _reach_in_sql(self, rows: DataFrame, keep: Sequence[str]) -> Reached:
+        """Each tested column is prepared once. A split on a flag compares the category itself.
+
+        The one-element ``explode`` stops later filters from getting their own copies of the trees.
+        """
+        used = self.inputs.only(self.used_places).inputs
+        numbers = iter(number_values(rows, (entry.source_column for entry in used if not entry.is_flag)))
+        values = [category_text(rows, entry.source_column) if entry.is_flag else next(numbers) for entry in used]
+        aliases = {value: f"_x{no}" for no, value in enumerate(values)}
+        tested = {entry.feature_no: aliases[value] for entry, value in zip(used, values)}
+        return Reached(
+            rows.selectExpr(*map(quoted, keep), *(f"{value} AS {alias}" for value, alias in aliases.items()))
+            .selectExpr("*", f"{large_array([self._decide(root, tested) for root in self.roots])} AS _reached")
+            .selectExpr(*map(quoted, keep), "explode(array(_reached)) AS positions")
+        )
+
+    def _decide(self, node: Node, tested: Mapping[int, str]) -> str:
         if node.is_leaf:
             return str(self._positions[node.node_id])
-        left, right = self._decide(self._by_id[node.left_id]), self._decide(self._by_id[node.right_id])
-        return f"if(_x{self._places[node.feature_no]} <= {literal(node.threshold)}, {left}, {right})"
+        left, right = (self._decide(self._by_id[child], tested) for child in (node.left_id, node.right_id))
+        entry, value = self.inputs[self._places[node.feature_no]], tested[node.feature_no]
+        if not entry.is_flag:
+            return f"if({value} <= {literal(node.threshold)}, {left}, {right})"
+        if 0 <= node.threshold < 1:
+            return f"if({value} != {literal(entry.category_value)}, {left}, {right})"
+        return left if node.threshold >= 1 else right

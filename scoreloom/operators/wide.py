@@ -150,6 +150,10 @@ class WideTable:
         widths, arrow_schema = list(layout.source_widths().values()), to_arrow_schema(schema)
         return cls(ordered.mapInArrow(lambda batches: pack_cells(batches, widths, arrow_schema), schema), layout)
 
+    def where(self, condition: str) -> WideTable:
+        """The rows that meet a condition on ``id`` or an added column."""
+        return WideTable(self.rows.where(condition), self.layout)
+
     def to_columns(self) -> DataFrame:
         """``id``, any added columns, and a column per feature, null where a source lacks the customer."""
         others = [quoted(name) for name in self.rows.columns if name not in ("sources", "features", *TOTALS)]

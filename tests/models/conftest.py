@@ -1,8 +1,14 @@
 import math
 import random
+from dataclasses import replace
 
 import pytest
 
+from scoreloom.operators.layout import WideLayout
+from scoreloom.operators.source_tables import Source, SourceTables
+from scoreloom.operators.wide import WideTable
+from scoreloom.workspace import materialize
+
 
 @pytest.fixture(scope="package")
 def customers(table):
@@ -13,3 +19,14 @@ def customers(table):
         label = int(chooser.random() < 1 / (1 + math.exp(-2 * (math.log(amount) - 8.5) - 2 * (segment == "a"))))
         rows.append((no, label, chooser.choice([amount] * 18 + [None, float("nan")]), 5.0, segment))
     return table("id bigint, label int, amount double, constant double, segment string", rows)
+
+
+@pytest.fixture(scope="package")
+def wide(spark):
+    """A labelled wide table of two sources, of which one knows only a third of the customers."""
+    columns = "id AS no", "id % 300 AS ci", "string(id % 7) AS way", "double(id % 300 % 11 - 3) AS amount"
+    parts = {"all": spark.range(900), "some": spark.range(900).where("id % 3 = 0")}
+    sources = SourceTables(Source.infer(name, rows.selectExpr(*columns), "no") for name, rows in parts.items())
+    built = WideTable.build(sources, WideLayout.learn(sources))
+    added = "int(id % 3 > 0 AND id % 11 > 4) AS label", "'train' AS split_name"
+    return replace(built, rows=materialize(built.rows.selectExpr("*", *added)))
