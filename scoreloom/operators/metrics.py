@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate, groupby
+from operator import itemgetter, mul
 
 from pyspark.sql import DataFrame
 
@@ -32,6 +34,10 @@ def log_loss(label: str, score: str) -> str:
     return f"-ln(if({label} = 1, {clipped}, 1 - {clipped}))"
 
 
+def _summed_loss() -> str:
+    return f"sum(positives * {log_loss('1', 'score')} + negatives * {log_loss('0', 'score')})"
+
+
 def band(score: str) -> str:
     """SQL for the customer value tier of a score."""
     return f"CASE WHEN {score} < {MEDIUM_FROM}D THEN 'low' WHEN {score} < {HIGH_FROM}D THEN 'medium' ELSE 'high' END"
@@ -49,13 +55,35 @@ def _thresholds(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def evaluate(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Exact log loss, AUC and KS. AUC and KS are null for a group that lacks a class."""
-    loss = f"sum(positives * {log_loss('1', 'score')} + negatives * {log_loss('0', 'score')})"
     summary = _thresholds(scored, groups).groupBy(*groups).agg(*named(
-        n_rows="sum(positives + negatives)", n_positives="sum(positives)", loss=loss, auc=_AUC, ks=_KS
+        n_rows="sum(positives + negatives)", n_positives="sum(positives)", loss=_summed_loss(), auc=_AUC, ks=_KS
     ))
     return summary.selectExpr(*groups, "n_rows", "n_positives AS positives", "loss / n_rows AS log_loss", "auc", "ks")
 
 
+def loss_and_auc(counts: DataFrame, group: str) -> dict[object, tuple[float, float | None]]:
+    """The exact mean log loss and AUC of a few groups, in one pass and one shuffle.
+
+    ``counts`` has ``positives`` and ``negatives`` with a ``score``, and a ``range_no`` that ascends with it. Each
+    range counts the pairs that it orders rightly, and only the totals of the ranges are collected.
+    """
+    ranges = [group, "range_no"]
+    by_score = counts.repartition(*ranges).groupBy(*ranges, "score").agg(
+        *named(positives="sum(positives)", negatives="sum(negatives)")
+    )
+    by_range = by_score.selectExpr("*", f"sum(negatives) {window(ranges, 'score')} AS below").groupBy(*ranges).agg(
+        *named(p="sum(positives)", n="sum(negatives)", pairs="sum(positives * (below - negatives / 2D))"),
+        *named(loss=_summed_loss()),
+    )
+    figures = {}
+    for value, own in groupby(sorted(by_range.collect()), itemgetter(0)):
+        _, _, positives, negatives, pairs, losses = zip(*own)
+        right = sum(pairs) + sum(map(mul, positives, accumulate(negatives, initial=0)))
+        n_pairs = sum(positives) * sum(negatives)
+        figures[value] = sum(losses) / sum(positives + negatives), right / n_pairs if n_pairs else None
+    return figures
+
+
 def roc_curve(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The origin and one point per distinct score, by falling threshold."""
     points = """inline(slice(array(
