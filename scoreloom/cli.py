@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.errors import InputError
+from scoreloom.models.examples import Table
 from scoreloom.models.inputs import FeatureList
 from scoreloom.models.network import Network
 from scoreloom.models.trees import TreeModel
@@ -19,7 +20,7 @@ from scoreloom.operators.workbook_sources import WorkbookIntake, WorkbookSources
 from scoreloom.plans import analysis, audit, intake, labelling, runs, scoring, training, wide_tables
 from scoreloom.session import build_session
 from scoreloom.sources import paths
-from scoreloom.sources.csv_tables import read_csv
+from scoreloom.sources.csv_scan import read_csv
 from scoreloom.sources.settings import SETTINGS_SCHEMA, Settings
 from scoreloom.sources.tables import union_all
 from scoreloom.sources.uploads import read_upload_folder
@@ -37,6 +38,7 @@ OPTIONS = {
     "features": {"help": "folder with a feature_list, as wide-table writes; by default every usable column"},
     "model": {"required": True, "help": "output folder of the train command"},
     "kind": {"choices": list(MODELS), "default": "trees", "help": "which model"},
+    "final": {"action": "store_true", "help": "fit trees of any depth on every row, without a regression"},
     "coverage": {"type": float, "default": Coverage.threshold, "help": "share of rows that kept values cover"},
     "max-values": {"type": int, "default": Coverage.max_values, "help": "most values kept per dimension"},
     "position-key": {"action": "store_true", "help": "key sheets that have no key by row position"},
@@ -66,16 +68,26 @@ def _is_wide(spark: SparkSession, args: argparse.Namespace) -> bool:
     return paths.exists(spark, f"{args.table}/wide_table")
 
 
-def _table(spark: SparkSession, args: argparse.Namespace, columns: Mapping[str, str]) -> DataFrame:
+def _is_csv(spark: SparkSession, args: argparse.Namespace) -> bool:
+    return args.table.endswith(".csv") or bool(paths.find(spark, args.table, "*.csv"))
+
+
+def _table(spark: SparkSession, args: argparse.Namespace, columns: Mapping[str, str]) -> Table:
     """``columns`` gives the column of each feature that a CSV file may head by its exact name."""
     if _is_wide(spark, args):
-        return wide_tables.read_wide_table(spark, args.table).to_columns()
-    is_csv = args.table.endswith(".csv") or paths.find(spark, args.table, "*.csv")
-    rows = read_csv(spark, args.table, names=columns) if is_csv else spark.read.parquet(args.table)
+        return wide_tables.read_wide_table(spark, args.table)
+    rows = read_csv(spark, args.table, names=columns) if _is_csv(spark, args) else spark.read.parquet(args.table)
     return rows.withColumnsRenamed({"Id": "id", "Label": "label"})
 
 
-def _model_and_table(spark: SparkSession, args: argparse.Namespace) -> tuple[TreeModel | Network, DataFrame]:
+def _keyed(table: Table) -> tuple[Table, str]:
+    """Ids from elsewhere may repeat or be missing, so such rows are split by a number of their own."""
+    if isinstance(table, DataFrame):
+        return materialize(table.selectExpr("*", "monotonically_increasing_id() AS _row")), "_row"
+    return table, "id"
+
+
+def _model_and_table(spark: SparkSession, args: argparse.Namespace) -> tuple[TreeModel | Network, Table]:
     model = MODELS[args.kind].load(spark, args.model)
     columns = {entry.feature_name: entry.source_column for entry in model.inputs.inputs if not entry.is_flag}
     return model, _table(spark, args, columns)
@@ -108,16 +120,24 @@ def label(spark: SparkSession, args: argparse.Namespace) -> None:
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, evaluate and save a model on a labelled table."""
     features = wide_tables.read_feature_list(spark, args.features) if args.features else None
-    if _is_wide(spark, args):
-        table, key = wide_tables.read_wide_table(spark, args.table), "id"
-        rows = table.to_columns()
+    if args.final and args.kind != "trees":
+        raise InputError("Only trees can be fitted without held-out rows.")
+    given = _table(spark, args, {name: column for column, name in features.display_names.items()} if features else {})
+    if not features:
+        rows = given if isinstance(given, DataFrame) else given.to_columns()
+        features = FeatureList.from_dictionary(feature_dictionary(rows.drop("label")))
+    table, key = _keyed(given)
+    (training.train_final_trees if args.final else TRAINERS[args.kind])(table, features, args.output, key)
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a saved model up to date on a labelled table: train a network further, or refit the trees' regression."""
+    model, table = _model_and_table(spark, args)
+    if isinstance(model, TreeModel):
+        training.refit_regression(model, table, args.output)
     else:
-        names = features.display_names if features else {}
-        rows = _table(spark, args, {name: column for column, name in names.items()})
-        # Ids from elsewhere may repeat or be missing, so rows are split by a number of their own.
-        table, key = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row")), "_row"
-    features = features or FeatureList.from_dictionary(feature_dictionary(rows.drop("label")))
-    TRAINERS[args.kind](table, features, args.output, key)
+        table, key = _keyed(table)
+        training.refresh_network(model, table, args.output, key)
 
 
 def scoring_table(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,8 +146,12 @@ def scoring_table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score a table with a saved model."""
-    scoring.score_table(*_model_and_table(spark, args), args.output, args.explain)
+    """Score a table, or a folder of CSV files of any make, with a saved model."""
+    if _is_csv(spark, args):
+        model = MODELS[args.kind].load(spark, args.model)
+        scoring.score_csv_folder(spark, args.table, model, args.output, args.explain)
+    else:
+        scoring.score_table(*_model_and_table(spark, args), args.output, args.explain)
 
 
 def fairness(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,7 +172,8 @@ COMMANDS = {
     analyse: ("workbooks", "settings", "file-name", "max-tables"),
     wide_table: ("workbooks", "settings", "coverage", "max-values", "position-key", "export"),
     label: ("wide", "workbooks", "settings", "negatives-per-positive", "csv"),
-    train: ("table", "features", "kind"),
+    train: ("table", "features", "kind", "final"),
+    refresh: ("model", "kind", "table"),
     scoring_table: ("workbooks", "settings", "wide", "position-key", "export"),
     score: ("model", "kind", "table", "explain"),
     fairness: ("model", "kind", "table", "workbooks", "settings"),

@@ -11,6 +11,7 @@ from scoreloom.queries import features_sql, labelling, labelling_sql, scoring_sq
 from scoreloom.queries.bank_sql import LISTED_LABELS
 from scoreloom.workspace import run_together
 from tests.support.duck import connect
+from tests.support.plain_boosting import replay_trees
 from tests.support.plain_metrics import auc, ridge_logistic
 
 
@@ -28,6 +29,7 @@ def usable(labels):
 def results(spark, dirty_dir):
     """Fitting a small table mostly waits on job scheduling, so these run side by side."""
     queries = [
+        training.grow_best_first_trees,
         training.prediction_run,
         training.modelling_run,
         training.workbooks_to_audited_predictions,
@@ -36,6 +38,7 @@ def results(spark, dirty_dir):
         training.train_boosted_trees,
         training.train_neural_network,
         training.network_training_history,
+        training.refresh_saved_network,
         training.refit_leaf_regression,
     ]
     tables = run_together(spark, *(partial(query, spark, dirty_dir) for query in queries))
@@ -97,6 +100,35 @@ def test_train_boosted_trees(results):
     assert assert_stops_by_patience(history, "holdout_loss", 5, 32).holdout_auc >= 0.62
 
 
+def test_grow_best_first_trees(results, dirty_dir):
+    rows = connect(dirty_dir).sql("FROM feature_rows WHERE folder = 'train' AND label IN (0, 1)").to_arrow_table()
+    columns = {
+        field.name: np.nan_to_num(rows[field.name].cast("double").to_numpy(), nan=-1)
+        for field in rows.schema if str(field.type) in ("double", "bool")
+    }
+    for name in ("segment", "district", "branch_no"):
+        texts = np.array([text or "-1" for text in rows[name].cast("string").to_pylist()])
+        columns |= {f"{name}_{text}": (texts == text) * 1.0 for text in set(texts)}
+
+    nodes = results[training.grow_best_first_trees]
+    sizes = Counter(node.tree_no for node in nodes)
+    assert sorted(sizes) == list(range(32)) and max(sizes.values()) == 127
+    assert {len(node.offered) for node in nodes if node.node_no == 0} == {(7 * len(columns) + 5) // 10}
+    steps = replay_trees(nodes, columns, rows["label"].to_numpy(), searched=slice(None, None, 4))
+    assert np.mean([sum(gains) / sum(possible) for gains, possible, _ in steps]) >= 0.9
+
+
+def test_refresh_saved_network(results, dirty_dir, usable):
+    rows = results[training.refresh_saved_network]
+    assert sorted((row.row_no, row.label) for row in rows) == sorted(usable.items())
+    held = np.array([(row.label, row.old_probability, row.probability) for row in rows if row.split_name != "train"])
+    old_loss, new_loss = -np.log(np.where(held[:, :1], held[:, 1:], 1 - held[:, 1:]).clip(1e-15)).mean(axis=0)
+    assert new_loss <= old_loss and len(held) == pytest.approx(len(rows) / 5, abs=1)
+    saved = connect(dirty_dir).sql(scoring_sql.NEURAL_SCORING.replace("'predict'", "'train'"))
+    expected = {row_no: probability for row_no, _, probability in saved.fetchall() if row_no in usable}
+    assert {row.row_no: row.old_probability for row in rows} == pytest.approx(expected)
+
+
 def test_train_neural_network(results, usable):
     rows = results[training.train_neural_network]
     assert sorted((row.row_no, row.label) for row in rows) == sorted(usable.items())
