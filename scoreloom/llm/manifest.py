@@ -160,8 +160,8 @@ def _grow(blocks: DataFrame, shape: TreeShape) -> list[DataFrame]:
 
 def _tops(tiers: Sequence[DataFrame]) -> DataFrame:
     """``(tree, top, tier)`` for every tree."""
-    numbered = union_all(blocks.withColumn("tier", F.lit(no)) for no, blocks in enumerate(tiers))
-    return numbered.where("n_blocks = 1").select("tree", "top", "tier")
+    lone_blocks = (blocks.where("n_blocks = 1") for blocks in tiers)
+    return union_all(own.selectExpr("tree", "top", f"{no} AS tier") for no, own in enumerate(lone_blocks))
 
 
 def _hand_down(tiers: Sequence[DataFrame], tops: DataFrame, shape: TreeShape) -> DataFrame:
