@@ -7,8 +7,10 @@ has, so it adds few bytes when compressed together with them. A generated key ad
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,11 +26,10 @@ KNOWN_FORMS = {
     "access": (r"(AKIA[A-Z0-9]{14,})", 18),
     "hex": (r"([0-9a-f]{16,})", 16),
 }
-# What makes the rest of a line sensitive: words for credentials, the user part of a URL, and prefixes of issued tokens.
-SENSITIVE_CONTEXT = (
-    r"(?i:passw|passphrase|pwd|secret|token|key|credential|auth|bearer|signature|private)"
-    r"|://[A-Za-z0-9_.-]+:|gh[pousr]_|xox[abprs]-|sk_live_"
-)
+# What makes the rest of a line sensitive: words for credentials, alone or as part of an identifier,
+SENSITIVE_WORDS = r"pwd|secret|token|(?:api)?key|credential|o?auth|authentication|bearer|signature|private"
+# and, wherever they stand, unmistakable words, the user part of a URL, and prefixes of issued tokens.
+SENSITIVE_MARKS = r"(?i:passw(?:or)?d|passphrase|authori[sz]ation)|://[A-Za-z0-9_.-]+:|gh[pousr]_|xox[abprs]-|sk_live_"
 # Words of which identifiers and placeholders are commonly made.
 IDENTIFIER_WORDS = """
     access account admin application authentication authorization bearer bucket buffer cache certificate change
@@ -46,28 +47,44 @@ KEYBOARD_RUNS = ("abcdefghijklmnopqrstuvwxyz", "0123456789abcdef", "1234567890",
 SCHEMA = "secrets array<struct<kind: string, start: bigint, end: bigint, novelty: double>>"
 
 _COMPOUND_NAME = r"\b[A-Za-z][a-z]{1,15}+(?:_[a-z]{2,15}+|[A-Z][a-z]{2,15}+){1,6}+\b"
-_STRING = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
-_PLAIN_WORDS = re.compile(r"(?:[/_-]*+(?:[A-Z]?[a-z]{2,}+|[A-Z]++(?![a-z])))++[/_=-]*+")
+_TOKEN = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+_VISIBLE = re.compile(r"[!-~]+")
+# What surrounds a value in a run of visible characters: a URL, or a name, quotes and closing punctuation.
+_VALUE = re.compile(
+    r"""[^/]*://[\w.-]+:(.+)@[^@]*|(?:["'-]*[A-Za-z][\w.-]*["']?[:=])?(?:["'`](.+)["'`][,;.)}]*|(.+?)[,;.]?)"""
+)
+_KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----(?:\s+[\w-]+: .*)*\s*([\sA-Za-z0-9+/=\\]*[^\s-])")
+# A word starts after another character than a letter or at a capital, and ends likewise.
+_WORD_START, _WORD_END = r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))", r"(?![a-z])(?:(?<=[a-z])|(?![A-Z]))"
+# Compressed with every context. A short one alone would be stored raw, and any string would add its full length.
+_ORDINARY_TEXT = (
+    b"When the harbour office opened on Monday morning, several people were already waiting outside with questions "
+    b"about their applications. An older clerk listened patiently, compared each form against the printed "
+    b"instructions, and explained which details remained incomplete. Later that afternoon, international shipments "
+    b"arrived earlier than scheduled, so everyone helped to sort containers, record measurements and prepare "
+    b"invoices. Nobody complained, although it rained steadily until sunset and the narrow streets became slippery."
+)
 
 
 @dataclass(frozen=True)
 class NoveltySettings:
-    """A string is a candidate if it has ``min_length`` characters, is more than plain words, and starts
-    within ``reach`` characters after a sensitive word on the same line. It is reported if it adds
-    ``min_novelty`` compressed bytes per character to the ``context_chars`` on either side of it.
+    """A string is a candidate if it has ``min_length`` characters and starts within ``reach`` characters after
+    a sensitive word on the same line, or is the body of a private key. The compressor alone judges it: it is
+    reported if it adds ``min_novelty`` bytes per character to the ``context_chars`` on either side of it.
     """
 
     min_length: int = 16
     reach: int = 40
     context_chars: int = 512
-    min_novelty: float = 0.7
+    min_novelty: float = 0.65
     compression_level: int = 15
 
 
 def common_identifiers(docs: DataFrame, limit: int = 2000, text: str = "text") -> list[str]:
     """The ``limit`` snake-case and camel-case names that most documents have, for the dictionary.
 
-    Only names of letters count, so a key does not become familiar by having leaked often.
+    Only names of letters count, so a key does not become familiar by having leaked often. Whole texts are
+    read, a repeated row counts each time, ties go to the earlier name, and null texts or no rows give no names.
     """
     names = F.array_distinct(F.regexp_extract_all(whole_text(text), F.lit(_COMPOUND_NAME), 0))
     counts = docs.select(F.explode(names).alias("name")).groupBy("name").count()
@@ -98,12 +115,12 @@ class _Scanner:
     def __init__(self, dictionary: bytes, settings: NoveltySettings):
         self.settings = settings
         self.forms = {kind: (re.compile(form, re.ASCII), least) for kind, (form, least) in KNOWN_FORMS.items()}
-        self.sensitive = re.compile(SENSITIVE_CONTEXT, re.ASCII)
+        self.sensitive = re.compile(f"{_WORD_START}(?i:(?:{SENSITIVE_WORDS})s?){_WORD_END}|{SENSITIVE_MARKS}", re.ASCII)
         primer = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(settings.compression_level, primer, write_content_size=False)
 
     def scan_batch(self, texts: pa.StringArray) -> list[list]:
-        any_sign = "|".join([SENSITIVE_CONTEXT, *(form for form, _ in KNOWN_FORMS.values())])
+        any_sign = "|".join([f"(?i:{SENSITIVE_WORDS})", SENSITIVE_MARKS, *(form for form, _ in KNOWN_FORMS.values())])
         suspect = pc.match_substring_regex(texts, any_sign).to_pylist()
         return [[self.scan(text.as_py()) if wanted else [] for text, wanted in zip(texts, suspect)]]
 
@@ -118,28 +135,35 @@ class _Scanner:
         for _, start, end, _ in found:
             reported[start:end] = b"\1" * (end - start)
         for start, end in self.candidates(text):
-            if 0 in reported[start:end] and (novelty := self.novelty(text, start, end)) >= self.settings.min_novelty:
+            is_open = end - start >= self.settings.min_length and 0 in reported[start:end]
+            if is_open and (novelty := self.novelty(text, start, end)) >= self.settings.min_novelty:
                 found.append(("novel", start, end, novelty))
+                reported[start:end] = b"\1" * (end - start)
         return sorted(found, key=lambda secret: secret[1])
 
     def candidates(self, text: str) -> Iterator[tuple[int, int]]:
-        signs = self.sensitive.finditer(text)
-        latest, upcoming = None, next(signs, None)
-        for string in _STRING.finditer(text) if upcoming else ():
-            start, end = string.span()
-            if end - start < self.settings.min_length:
+        """Each value in a sensitive context, and after it the tokens inside it, in case it is not reported whole."""
+        for block in _KEY_BLOCK.finditer(text):
+            yield from [block.span(1), *map(re.Match.span, _TOKEN.finditer(text, *block.span(1)))]
+
+        signs = [sign.span() for sign in self.sensitive.finditer(text)]
+        for run in _VISIBLE.finditer(text) if signs else ():
+            if len(run[0]) < self.settings.min_length:
                 continue
-            while upcoming and upcoming.start() <= start:
-                latest, upcoming = upcoming.end(), next(signs, None)
-            in_reach = latest is not None and start - latest <= self.settings.reach and "\n" not in text[latest:start]
-            if in_reach and not _PLAIN_WORDS.fullmatch(string[0]):
-                yield start, end
+            value = _VALUE.fullmatch(text, *run.span())
+            for start, end in [value.span(value.lastindex), *map(re.Match.span, _TOKEN.finditer(text, *run.span()))]:
+                n_before = bisect_right(signs, start, key=itemgetter(0))
+                latest = signs[n_before - 1][1]
+                if n_before and start - latest <= self.settings.reach and "\n" not in text[latest:start]:
+                    yield start, end
 
     def novelty(self, text: str, start: int, end: int) -> float:
         """The context is taken without the string, so that a secret does not hide behind its own repeats."""
         string, margin = text[start:end], self.settings.context_chars
         after, before = text[end:end + margin + len(string)], text[max(start - margin - len(string), 0):start]
-        # Padding keeps a short context from being stored raw, in which case every string would add its full length.
-        context = (after.replace(string, "")[:margin] + before.replace(string, "")[-margin:]).rjust(margin).encode()
+        context = _ORDINARY_TEXT + (after.replace(string, "")[:margin] + before.replace(string, "")[-margin:]).encode()
+        if string.isupper():
+            # Capitals are rare in the context, which alone would make the name of a constant look random.
+            context, string = context.lower(), string.lower()
         added = len(self.compressor.compress(context + string.encode())) - len(self.compressor.compress(context))
         return max(added, 0) / len(string)
