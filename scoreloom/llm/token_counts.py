@@ -19,6 +19,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import regex
 import tiktoken
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from scoreloom.llm.tokenizer_files import read_tokenizer_file
 # How the published byte-level vocabularies cut a text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-TREE = "struct<chars: array<int>, tokens: array<int>>"
+TREE = "struct<chars: array<int>, tokens: array<int>, seal: binary>"
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ def apply_edits(counted: DataFrame, tokenizer: Tokenizer, edits: str = "edits",
 
     Places outside the text move to its nearer end. A null or earlier ``end`` inserts, a null
     ``replacement`` deletes, and a null array, edit or ``start`` does nothing. A null text counts as empty.
-    A tree that is null, or is of a text of another length, is built anew. Repeated rows repeat their
+    A tree that is null, or is of another text or tokenizer, is built anew. Repeated rows repeat their
     result, and an empty table gives no rows. Other columns pass through, and one named like a result is
     replaced.
     """
@@ -130,23 +131,28 @@ class _Counter:
         self.tokens_in = lru_cache(2**17)(lambda pre_token: len(merges.encode_ordinary(pre_token)))
         self.pattern = regex.compile(tokenizer.pattern)
         self.lookahead, self.leaf_size = tokenizer.lookahead, tokenizer.leaf_size
+        self.seed = xxhash.xxh3_64_intdigest(tokenizer.rank_file + tokenizer.pattern.encode())
+
+    def seal(self, text: str) -> bytes:
+        """Ties a stored tree to its text and to this tokenizer."""
+        return xxhash.xxh3_64_digest(text.encode(), self.seed)
 
     def count_batch(self, texts: pa.StringArray) -> list[list]:
-        trees = list(map(self.build, texts.to_pylist()))
-        return [[tree.tokens[1] for tree in trees], trees]
+        trees = [(*self.build(text), self.seal(text)) for text in texts.to_pylist()]
+        return [[tokens[1] for _, tokens, _ in trees], trees]
 
     def edit_batch(self, texts: pa.StringArray, trees: pa.StructArray, edits: pa.ListArray) -> list[tuple]:
-        chars, tokens = (sums.to_numpy(zero_copy_only=False) for sums in trees.flatten())
+        stored = (part.to_numpy(zero_copy_only=False) for part in trees.flatten())
         results = []
-        for text, char_sums, token_sums, changes in zip(texts.to_pylist(), chars, tokens, edits.to_pylist()):
-            if char_sums is not None and char_sums[1] == len(text):
+        for text, char_sums, token_sums, seal, changes in zip(texts.to_pylist(), *stored, edits.to_pylist()):
+            if seal == self.seal(text):
                 tree, reencoded = SegmentTree(char_sums.tolist(), token_sums.tolist()), 0
             else:
                 tree, reencoded = self.build(text), len(text)
             for change in changes or ():
                 text, tree, n_chars = self.edit(text, tree, **change)
                 reencoded += n_chars
-            results.append((text, tree.tokens[1], tree, reencoded))
+            results.append((text, tree.tokens[1], (*tree, self.seal(text)), reencoded))
         return list(zip(*results))
 
     def build(self, text: str) -> SegmentTree:
