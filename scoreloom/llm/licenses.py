@@ -68,7 +68,8 @@ def scan_licenses(
     within one edit per ``chars_per_edit`` characters of a phrase. It has its ``start`` and ``end``
     in code points of the original text, the number of its first word, and its fewest ``edits``.
     Every exact occurrence is reported. An inexact one gives way to a closer match that covers it,
-    and to a closer or earlier match of the same phrase that overlaps it.
+    and to a closer or earlier match of the same phrase that overlaps it. Where a phrase is a name of up
+    to three letters and one more word, the name must be exact: 'the IT license' is no MIT licence.
 
     A null or empty text has no words and no notices. Every row is scanned on its own, however long its
     text, so repeated rows repeat their result and an empty table gives no rows. Other columns pass through,
@@ -90,6 +91,10 @@ class _Match(NamedTuple):
     end: int
     phrase: str
 
+    def garbles_short_name(self, plain: str) -> bool:
+        name, *others = self.phrase.split(" ")
+        return len(name) <= 3 and len(others) == 1 and not plain.startswith(f"{name} ", self.start)
+
     def gives_way_to(self, other: _Match) -> bool:
         if other.phrase == self.phrase:
             return self.edits > 0 and other < self and other.start < self.end and self.start < other.end
@@ -118,7 +123,8 @@ class _Scanner:
     def scan(self, text: str) -> tuple[int, list[tuple]]:
         words = _words(text)
         plain = f" {' '.join(words)} "
-        matches = sorted(self.verified(plain), key=lambda match: match[1:])
+        named = (match for match in self.verified(plain) if not match.garbles_short_name(plain))
+        matches = sorted(named, key=lambda match: match[1:])
         if not matches:
             return len(words), []
 
