@@ -68,7 +68,7 @@ def plan_mixture(docs: DataFrame, recipe: Recipe, columns: MixColumns = MixColum
     ``target`` is the tokens that the weights alone would ask of it, and ``budget`` what it gives. What a
     node cannot supply goes to its siblings in proportion to their weights, and only what all of them
     cannot supply goes to its parent's siblings. Budgets are whole numbers that add up to the total, or
-    to all that the epochs allow.
+    to all that the epochs allow. Odd rows count as in ``mix_sources``, and an empty table gives no rows.
     """
     plan = _plan(docs.select(_facts(recipe, columns).alias("facts")).select("facts.*"), recipe)
     return plan.select("leaf.*", "n_docs", "n_tokens", "target", "budget")

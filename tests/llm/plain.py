@@ -5,7 +5,9 @@ import math
 import random
 import re
 from collections import Counter
-from itertools import batched, combinations, compress
+from itertools import batched, combinations, compress, pairwise
+
+from scoreloom.llm.quality_rules import BOILERPLATE, MENU_LINES
 
 
 def in_order(result) -> list:
@@ -25,6 +27,36 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
 
 
+def is_junk_line(line: str, is_repeat: bool) -> bool:
+    """The default rules for navigation, boilerplate and punctuation, as their description states them."""
+    words, n_separators = re.findall(r"\S+", line, re.ASCII), len(re.findall(r"[|»›]| [>·•] ", line))
+    noise = len("".join(re.findall(r"[#*$%&|<>]|!!|\?\?", line)))
+    return any([
+        line.lower().strip(" .…<>«»") in MENU_LINES,
+        n_separators >= 2 and (len(words) - n_separators) / (n_separators + 1) <= 4,
+        len(words) <= 30 and re.search("|".join(BOILERPLATE), line.lower()),
+        len(words) >= 5 and (is_repeat or sum(one == other for one, other in pairwise(words)) / len(words) > 0.4),
+        len(words) < 10 and not re.search(r"[.!?…。！？؟।]([^0-9a-z]|$)|[:;,]$", line),
+        noise > 2 and noise > len(line) / 10,
+    ])
+
+
+def share_out(budget: float, leaves: dict[tuple, int], weights: list[dict], depth: int = 0) -> dict[tuple, float]:
+    """Each leaf's part of a budget, given its supply. Siblings that run dry leave, and the rest share again."""
+    if depth == len(weights):
+        return dict.fromkeys(leaves, budget)
+    branches, shares = {}, {}
+    for path, supply in leaves.items():
+        branches.setdefault(path[depth], {})[path] = supply
+    while open_weights := {name: weights[depth].get(name, 1) for name in branches if name not in shares}:
+        rate = (budget - sum(shares.values())) / sum(open_weights.values())
+        asked = {name: rate * weight for name, weight in open_weights.items()}
+        dry = {name: sum(branches[name].values()) for name in asked if sum(branches[name].values()) < asked[name]}
+        shares |= dry or asked
+    parts = (share_out(shares[name], branch, weights, depth + 1) for name, branch in branches.items())
+    return {path: share for part in parts for path, share in part.items()}
+
+
 def edit_distance(left: str, right: str) -> int:
     row = list(range(len(right) + 1))
     for no, one in enumerate(left, 1):

@@ -72,3 +72,19 @@ def test_without_labels_every_text_scores_a_half(corpus, table):
     docs = corpus(["Some text."])
     row = score_quality(docs, fit_quality_classifier(docs, table(LABELS, []))).first()
     assert (row.score, row.predicted) == (0.5, 1)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_a_split_is_the_best_of_all_features_and_thresholds(seed):
+    random = np.random.default_rng(seed)
+    values = random.integers(0, 60, (300, 4)).astype(float)
+    labels = (values @ random.normal(size=4) % 90 < 45).astype(float)
+    share = (labels.sum() + 1) / 302
+
+    def worth(side):
+        return (share - labels[side]).sum() ** 2 / (side.sum() * share * (1 - share) + 1)
+
+    sides = [feature <= limit for feature in values.T for limit in np.unique(feature)[:-1]]
+    forest = fit_forest(values, labels, ForestSettings(n_trees=1, depth=1))
+    chosen = values[:, forest.features[0, 0]] <= forest.thresholds[0, 0]
+    assert worth(chosen) + worth(~chosen) == pytest.approx(max(worth(side) + worth(~side) for side in sides))
