@@ -7,10 +7,9 @@ has, so it adds few bytes when compressed together with them. A generated key ad
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -49,10 +48,9 @@ SCHEMA = "secrets array<struct<kind: string, start: bigint, end: bigint, novelty
 _COMPOUND_NAME = r"\b[A-Za-z][a-z]{1,15}+(?:_[a-z]{2,15}+|[A-Z][a-z]{2,15}+){1,6}+\b"
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 _VISIBLE = re.compile(r"[!-~]+")
-# What surrounds a value in a run of visible characters: a URL, or a name, quotes and closing punctuation.
-_VALUE = re.compile(
-    r"""[^/]*://[\w.-]+:(.+)@[^@]*|(?:["'-]*[A-Za-z][\w.-]*["']?[:=])?(?:["'`](.+)["'`][,;.)}]*|(.+?)[,;.]?)"""
-)
+# A value stands in quotes, or before closing punctuation. After a sensitive word it may be assigned, or be in a URL.
+_VALUE = re.compile(r"""(["'`])(.+?)\1(?=[,;.)}\]]|$)|(.+?)[,;.]?$""")
+_ASSIGNED = re.compile(rf"""(?<=:)([^/]+)@|[\w.-]{{0,40}}["']?[:=](?:{_VALUE.pattern})""")
 _KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----(?:\s+[\w-]+: .*)*\s*([\sA-Za-z0-9+/=\\]*[^\s-])")
 # A word starts after another character than a letter or at a capital, and ends likewise.
 _WORD_START, _WORD_END = r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))", r"(?![a-z])(?:(?<=[a-z])|(?![A-Z]))"
@@ -63,6 +61,7 @@ _ORDINARY_TEXT = (
     b"instructions, and explained which details remained incomplete. Later that afternoon, international shipments "
     b"arrived earlier than scheduled, so everyone helped to sort containers, record measurements and prepare "
     b"invoices. Nobody complained, although it rained steadily until sunset and the narrow streets became slippery."
+    b"\nif row.is_open(): self.total = sum(map(len, box.item_list)); view.setTitle(page.getText(0)); log.info(out_dir)"
 )
 
 
@@ -148,14 +147,16 @@ class _Scanner:
 
         signs = [sign.span() for sign in self.sensitive.finditer(text)]
         for run in _VISIBLE.finditer(text) if signs else ():
-            if len(run[0]) < self.settings.min_length:
-                continue
-            value = _VALUE.fullmatch(text, *run.span())
-            for start, end in [value.span(value.lastindex), *map(re.Match.span, _TOKEN.finditer(text, *run.span()))]:
-                n_before = bisect_right(signs, start, key=itemgetter(0))
-                latest = signs[n_before - 1][1]
-                if n_before and start - latest <= self.settings.reach and "\n" not in text[latest:start]:
-                    yield start, end
+            if len(run[0]) >= self.settings.min_length:
+                own = signs[bisect_left(signs, (run.start(),)):bisect_left(signs, (run.end(),))]
+                # A value ends at the latest where the next sensitive word of its run begins.
+                ends = [*(start for start, _ in own[1:]), run.end()]
+                assigned = [value for (_, start), end in zip(own, ends) if (value := _ASSIGNED.match(text, start, end))]
+                values = [value.span(value.lastindex) for value in assigned or [_VALUE.match(text, *run.span())]]
+                for start, end in [*values, *map(re.Match.span, _TOKEN.finditer(text, *run.span()))]:
+                    latest = signs[(n_before := bisect_left(signs, (start + 1,))) - 1][1]
+                    if n_before and start - latest <= self.settings.reach and "\n" not in text[latest:start]:
+                        yield start, end
 
     def novelty(self, text: str, start: int, end: int) -> float:
         """The context is taken without the string, so that a secret does not hide behind its own repeats."""
