@@ -49,7 +49,7 @@ _COMPOUND_NAME = r"\b[A-Za-z][a-z]{1,15}+(?:_[a-z]{2,15}+|[A-Z][a-z]{2,15}+){1,6
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 _VISIBLE = re.compile(r"[!-~]+")
 # A value stands in quotes, or before closing punctuation. After a sensitive word it may be assigned, or be in a URL.
-_VALUE = re.compile(r"""(["'`])(.+?)\1(?=[,;.)}\]]|$)|(.+?)[,;.]?$""")
+_VALUE = re.compile(r"""(?P<quote>["'`])(.+?)(?P=quote)(?=[,;.)}\]]|$)|(.+?)[,;.]?$""")
 _ASSIGNED = re.compile(rf"""(?<=:)([^/]+)@|[\w.-]{{0,40}}["']?[:=](?:{_VALUE.pattern})""")
 _KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY[A-Z ]*-----(?:\s+[\w-]+: .*)*\s*([\sA-Za-z0-9+/=\\]*[^\s-])")
 # A word starts after another character than a letter or at a capital, and ends likewise.
