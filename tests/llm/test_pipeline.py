@@ -6,6 +6,8 @@ from scoreloom.workspace import materialize
 from tests.llm.plain import prose
 from tests.support.compare import assert_same_rows
 
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, table, folder, vocabulary):
     texts = {no: prose(no, 100) for no in range(40)} | {
@@ -15,7 +17,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, table, folder,
         43: prose(1, 102),
     }
     rows = [(no, text, "en", "src15" if no < 8 else "src0", len(text)) for no, text in texts.items()]
-    docs = table("doc_id bigint, text string, lang string, source string, n_chars bigint", rows)
+    docs = table(DOCUMENTS, rows)
     docs.write.parquet(f"{folder}/documents.parquet")
 
     ids = [set(texts)]
@@ -29,3 +31,10 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, table, folder,
 
     encoded = decode_pieces(corpus_pipeline.run(spark, folder), vocabulary)
     assert_same_rows(encoded.select("doc_id", "decoded"), docs.select("doc_id", "text").collect() * 3)
+
+
+def test_a_very_long_text_passes_every_stage_whole(spark, table, folder, vocabulary):
+    text = prose(0, 200_000)
+    table(DOCUMENTS, [(1, text, "en", "a", 0)] * 2).write.parquet(f"{folder}/documents.parquet")
+    encoded = decode_pieces(corpus_pipeline.run(spark, folder), vocabulary)
+    assert [row.decoded == text for row in encoded.select("decoded").collect()] == [True] * 3
