@@ -1,6 +1,7 @@
 """From raw documents to encoded training data: clean, deduplicate, mix and tokenize.
 
-Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``documents``.
+Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``documents``. Each
+handles a text whole, however long, drops extra columns whatever their names, and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -27,29 +28,46 @@ MIX = replace(TRAINING_MIX, corpus_share=0.8, max_epochs=1)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove failing lines, and the documents that the rules reject; null and empty texts are among those."""
+    """Remove failing lines, and the documents that the rules reject.
+
+    Null and empty texts are among those. A long text is cleaned to its end, and repeated rows share their fate.
+    """
     kept = clean_documents(docs.select(*COLUMNS)).where("kept")
     cleaned = kept.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("bigint")})
     return cleaned.select(*COLUMNS)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, the one with the largest id; null counts as empty, and a repeated row stays once."""
+    """Keep one row of each text, the one with the largest id.
+
+    Null counts as empty, long texts are compared whole, and a repeated row stays once.
+    """
     return drop_copies(docs.select(*COLUMNS), keep="largest")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of five-word shingles; texts without words all stay."""
+    """Keep the smallest id of each group linked by 80% of five-word shingles.
+
+    Texts without words all stay, long texts are compared whole, and a repeated row stays at most once.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS), Similarity(width=5, percent=80))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take the documents that ``MIX`` selects; a null language or source weighs 1, and texts without words go."""
+    """Take the documents that ``MIX`` selects.
+
+    A null language or source weighs 1, and texts without words go. A long text is taken whole or not at all,
+    and repeated rows are taken or left together.
+    """
     return mix_sources(docs.select(*COLUMNS), MIX).select(*COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give a row of piece ids for each sampled segmentation; a null or empty text has one, without ids."""
+    """Give a row of piece ids for each sampled segmentation.
+
+    A null or empty text has one, without ids, and repeated rows get the same. A long text is encoded whole, by a
+    task that needs about 55 bytes of memory for each of its bytes.
+    """
     return sample_encodings(docs.select(*COLUMNS), Vocabulary.load()).drop("text", "n_chars")
 
 
