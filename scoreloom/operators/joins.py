@@ -1,4 +1,4 @@
-"""A join for rows whose keys may be hot."""
+"""Joins for rows whose keys may be hot."""
 
 from __future__ import annotations
 
@@ -13,6 +13,9 @@ from scoreloom.sources import paths
 from scoreloom.workspace import scratch_folder, task_count
 
 BROADCAST_BYTES = 4 * 2**20
+ROWS_PER_SALT = 2**18
+# How many of a salt's rows the search for hot keys expects to see.
+_SEEN_PER_SALT = 64
 _UNPACKED = {"compression": "none", "parquet.enable.dictionary": False}
 
 
@@ -44,3 +47,20 @@ class Lookup:
         salted = rows.withColumn(salt, F.expr(spread))
         copies = salted.select(*self.keys, salt).distinct().join(self.table, self.keys)
         return salted.join(copies, [*self.keys, salt], how).drop(salt)
+
+
+def join_salting_hot_keys(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The inner join of ``rows`` with a large ``table`` that has few rows per key, in one shuffle of each.
+
+    Where most keys are rare, this is cheaper than a ``Lookup``. A sample of ``rows`` shows which keys are hot,
+    and those get a salt for every ``ROWS_PER_SALT`` rows. The sample decides only where rows meet.
+    """
+    n_salts, salt = (f"_{name}_{uuid.uuid4().hex}" for name in ("n_salts", "salt"))
+    share = min(1.0, _SEEN_PER_SALT / ROWS_PER_SALT)
+    seen = rows.select(quoted(key)).sample(share, seed=0).groupBy(quoted(key))
+    hot = Lookup(seen.agg(F.ceil(F.count("*") / share / ROWS_PER_SALT).alias(n_salts)).where(f"{n_salts} > 1"), [key])
+    own_salt = F.expr(f"pmod(xxhash64({quoted(spread_by)}), coalesce({n_salts}, 1))")
+    each_salt = F.expr(f"explode(sequence(0L, coalesce({n_salts}, 1) - 1))")
+    salted = hot.join(rows, [spread_by], "left").withColumn(salt, own_salt).drop(n_salts)
+    copies = hot.join(table, [], "left").withColumn(salt, each_salt).drop(n_salts)
+    return salted.join(copies, [key, salt]).drop(salt)

@@ -24,3 +24,21 @@ def test_a_hot_key_is_joined_whole_and_spread_out(spark, monkeypatch, limit):
     assert_same_rows(joined, expected)
     sizes = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert max(row["count"] for row in sizes) < 1200
+
+
+@pytest.mark.parametrize("limit", [0, joins.BROADCAST_BYTES])
+def test_only_hot_keys_are_salted_and_no_row_is_lost(spark, monkeypatch, limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+
+    keys = {no: (no, None, 8, 8)[no % 4] for no in range(8000)}
+    rows = session.createDataFrame(keys.items(), "no bigint, key bigint")
+    found = session.range(0, 8000, 8).selectExpr("id AS key", "-id AS found")
+    joined = joins.join_salting_hot_keys(rows, found, "key", "no")
+
+    assert_same_rows(joined, [(key, no, -key) for no, key in keys.items() if key is not None and key % 8 == 0])
+    sizes = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(row["count"] for row in sizes) < 1600
