@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.functions.numbers import ratio
 from scoreloom.functions.sql import named
 
+# The measures of each source in pages of one length, padded with None.
+MeasurePages = Mapping[str, Sequence[Sequence[str | None]]]
+
 
 @dataclass(frozen=True)
 class SourceShape:
@@ -45,14 +48,12 @@ class WideSources(CountableSources, Protocol):
     def shapes(self) -> list[SourceShape]:
         """The sources in the order of their features."""
 
-    def observations(
-        self, dimensions: Sequence[tuple[str, str | None]], measures: Mapping[str, Sequence[str | None]]
-    ) -> DataFrame:
-        """``(id, dimension_no, is_present, value, position, m0, m1, ...)`` per keyed row and dimension.
+    def observations(self, dimensions: Sequence[tuple[str, str | None]], measures: MeasurePages) -> DataFrame:
+        """``(id, dimension_no, is_present, value, position, page_no, m0, ...)`` per keyed row, dimension and page.
 
         ``dimension_no`` points into ``dimensions``, pairs of source and name where None stands for
         the whole row. ``is_present`` is false where the row's sheet lacks the dimension, and
-        ``position`` orders a source's rows. ``measures`` names each source's ``m`` columns.
+        ``position`` orders a source's rows. ``measures`` names the ``m`` columns of each page.
         """
 
     def census(self) -> Census:

@@ -17,7 +17,7 @@ from scoreloom.functions.names import column_name, detect_key, sensitive_classes
 from scoreloom.functions.numbers import as_number, without_nan
 from scoreloom.functions.sql import array, array_literal, literal, named, quoted, stacked
 from scoreloom.operators.ordering import quantile_range, running_totals
-from scoreloom.operators.source_sets import Census, SourceShape, column_totals, measure_aggregates
+from scoreloom.operators.source_sets import Census, MeasurePages, SourceShape, column_totals, measure_aggregates
 from scoreloom.sources.tables import collect_small, require_columns, union_all
 from scoreloom.workspace import materialize
 
@@ -217,9 +217,7 @@ class SourceTables:
         )
         return statistics.withColumnRenamed("column_name", "measure")
 
-    def observations(
-        self, dimensions: Sequence[tuple[str, str | None]], measures: Mapping[str, Sequence[str | None]]
-    ) -> DataFrame:
+    def observations(self, dimensions: Sequence[tuple[str, str | None]], measures: MeasurePages) -> DataFrame:
         tables = []
         for source in filter(lambda source: source.name in measures, self.sources):
             records = [
@@ -231,10 +229,14 @@ class SourceTables:
                 for no, (owner, name) in enumerate(dimensions)
                 if owner == source.name
             ]
-            numbers = [source.number(m) if m in source.measures else "double(NULL)" for m in measures[source.name]]
+            pages = [
+                {"page_no": str(page_no)}
+                | {f"m{no}": source.number(m) if m in source.measures else "double(NULL)" for no, m in enumerate(page)}
+                for page_no, page in enumerate(measures[source.name])
+            ]
             shared = {"id": self.id_of(source), "position": quoted(source.order)}
-            shared |= {f"m{no}": number for no, number in enumerate(numbers)}
-            tables.append(source.keyed_rows().selectExpr(stacked([record | shared for record in records])))
+            combined = [record | shared | page for record in records for page in pages]
+            tables.append(source.keyed_rows().selectExpr(stacked(combined)))
         if not tables:
             raise InputError(f"None of the sources {self.names} gives features; known are {list(measures)}.")
         return union_all(tables)

@@ -4,7 +4,7 @@ A raw row touches one bucket per dimension, and most features of a customer are
 work stays sparse throughout:
 
 1. ``customer_cells`` sums per customer and bucket. Map-side combining absorbs a hot customer.
-2. A shuffle by customer, who now has at most one row per bucket, finds each dimension's first bucket.
+2. A shuffle by customer, who now has at most one row per bucket and page, finds each dimension's first bucket.
 3. In that same stage, ``WideTable.from_cells`` packs each customer's cells into a sparse vector.
 
 All sources share the two shuffles, and no join between sources is needed.
@@ -12,7 +12,9 @@ All sources share the two shuffles, and no join between sources is needed.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import batched, product
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -30,6 +32,8 @@ from scoreloom.operators.vocabulary import OTHER
 from scoreloom.sources.tables import local_table
 
 NO_FEATURE = -1
+# The most sums in one cell. A wider source takes more cells, and the plan stays the same size.
+PAGE_SIZE = 8
 
 
 class _Slots:
@@ -37,6 +41,7 @@ class _Slots:
 
     With D dimensions, slot d is 'other' of dimension d, slot D + d takes rows whose sheet lacks that
     dimension, and the remaining kept values follow. A source without dimensions has one, named None.
+    A source's measures are cut into pages, and each further page has the same run of slots again.
     """
 
     def __init__(self, layout: WideLayout):
@@ -48,34 +53,51 @@ class _Slots:
         measures = {source: [] for source in self.sources}
         for source, measure in dict.fromkeys((f.source, f.measure) for f in features if f.measure is not None):
             measures[source].append(measure)
-        self.amounts = [f"m{no}" for no in range(max(map(len, measures.values()), default=0))]
-        self.measures = {source: own + [None] * (len(self.amounts) - len(own)) for source, own in measures.items()}
+        size = min(PAGE_SIZE, max(map(len, measures.values()), default=0))
+        self.amounts = [f"m{no}" for no in range(size)]
+        self.pages = {
+            source: [[*page, *[None] * (size - len(page))] for page in list(batched(own, PAGE_SIZE)) or [()]]
+            for source, own in measures.items()
+        }
 
         numbers = range(len(self.dimensions))
         kept = [(no, v) for no in numbers for v in layout.vocabulary.values(*self.dimensions[no]) if v != OTHER]
         self.kept = [(no, value, slot) for slot, (no, value) in enumerate(kept, 2 * len(numbers))]
         self._buckets = [(no, value) for value in (OTHER, UNKNOWN) for no in numbers] + kept
 
+    def on_page(self, slot: str) -> str:
+        """SQL for the slot that a first page's ``slot`` has on a row's ``page_no``."""
+        return f"{slot} + page_no * {len(self._buckets)}"
+
+    def _by_bucket(self, numbers: Iterable[int]) -> str:
+        return f"{array_literal(numbers, 'int')}[slot % {len(self._buckets)}]"
+
     def dimension_no(self) -> str:
         """SQL for the dimension of a ``slot``."""
-        return f"{array_literal((no for no, _ in self._buckets), 'int')}[slot]"
+        return self._by_bucket(no for no, _ in self._buckets)
 
     def source_no(self) -> str:
         """SQL for the source of a ``slot``."""
         numbers = {source: no for no, source in enumerate(self.sources)}
-        return f"{array_literal((numbers[self.dimensions[no][0]] for no, _ in self._buckets), 'int')}[slot]"
+        return self._by_bucket(numbers[self.dimensions[no][0]] for no, _ in self._buckets)
 
-    def feature_no(self, amount_no: int | None = None) -> str:
-        """SQL for the feature that takes a ``slot``'s sum of that amount or, by default, its flag."""
+    def flag_no(self) -> str:
+        """SQL for the feature that flags a ``slot``'s bucket."""
+        return self._by_bucket(self._feature_no(no, value, None) for no, value in self._buckets)
+
+    def sum_no(self, amount_no: int) -> str:
+        """SQL for the feature that takes a ``slot``'s sum of that amount."""
         found = []
-        for no, value in self._buckets:
-            source, dimension = self.dimensions[no]
-            measure = None if amount_no is None else self.measures[source][amount_no]
-            key = (source, dimension, None if dimension is None else value, measure)
-            is_padding = amount_no is not None and measure is None
-            found.append(NO_FEATURE if is_padding else self._feature_nos.get(key, NO_FEATURE))
+        for page_no, (no, value) in product(range(max(map(len, self.pages.values()))), self._buckets):
+            pages = self.pages[self.dimensions[no][0]]
+            measure = pages[page_no][amount_no] if page_no < len(pages) else None
+            found.append(NO_FEATURE if measure is None else self._feature_no(no, value, measure))
         return f"{array_literal(found, 'int')}[slot]"
 
+    def _feature_no(self, dimension_no: int, value: str, measure: str | None) -> int:
+        source, dimension = self.dimensions[dimension_no]
+        return self._feature_nos.get((source, dimension, None if dimension is None else value, measure), NO_FEATURE)
+
 
 def cell_aggregates(layout: WideLayout) -> dict[str, str]:
     """The columns of a cell beside ``id`` and ``slot``, each with the function that merges two of them."""
@@ -89,9 +111,9 @@ def customer_cells(sources: WideSources, layout: WideLayout) -> DataFrame:
     slot = f"if(is_present, coalesce(slot, dimension_no), {len(slots.dimensions)} + dimension_no)"
     merged = {name: f"{function}(if(is_present, {name}, NULL))" for name, function in cell_aggregates(layout).items()}
     return (
-        sources.observations(slots.dimensions, slots.measures)
+        sources.observations(slots.dimensions, slots.pages)
         .join(F.broadcast(kept), ["dimension_no", "value"], "left")
-        .groupBy("id", *named(slot=slot))
+        .groupBy("id", *named(slot=slots.on_page(slot)))
         .agg(*named(**merged))
     )
 
@@ -100,9 +122,9 @@ def _place(cells: DataFrame, slots: _Slots) -> tuple[DataFrame, list[dict[str, s
     """The cells grouped by customer, and SQL for each ``feature_no`` and ``value`` that a cell gives."""
     previous = "lag(dimension_no) OVER (PARTITION BY id ORDER BY dimension_no, position NULLS LAST, slot)"
     placed = cells.selectExpr("*", f"{slots.dimension_no()} AS dimension_no")
-    entries = [{"feature_no": f"if(is_first, {slots.feature_no()}, {NO_FEATURE})", "value": "1D"}]
+    entries = [{"feature_no": f"if(is_first, {slots.flag_no()}, {NO_FEATURE})", "value": "1D"}]
     for amount_no, amount in enumerate(slots.amounts):
-        entries.append({"feature_no": slots.feature_no(amount_no), "value": f"coalesce({amount}, 0D)"})
+        entries.append({"feature_no": slots.sum_no(amount_no), "value": f"coalesce({amount}, 0D)"})
     return placed.selectExpr("*", f"NOT {previous} <=> dimension_no AS is_first"), entries
 
 

@@ -4,7 +4,7 @@ from datetime import date
 import pytest
 
 from scoreloom.errors import InputError, SensitiveColumnError
-from scoreloom.operators import customers, features, vocabulary
+from scoreloom.operators import customers, features, vocabulary, wide
 from scoreloom.operators.layout import WideLayout, feature_compatibility
 from scoreloom.operators.source_tables import Source, SourceTables
 from scoreloom.operators.vocabulary import Coverage, Vocabulary
@@ -125,6 +125,27 @@ def test_keys_of_different_types_meet_as_text(source, table):
     assert_same_rows(totals, [("1", 15.0, 2.0, 2), ("A7", None, 0.0, 1)])
 
 
+def test_measures_on_several_pages_match_a_plain_loop_beside_a_narrow_source(source, table):
+    names = [f"x{no}" for no in range(2 * wide.PAGE_SIZE + 3)]
+    rows = [
+        (row, row % 3, "ab"[row % 2], *(float(row * no % 7) if (row + no) % 5 else None for no in range(len(names))))
+        for row in range(12)
+    ]
+    schema = f"row bigint, cusno bigint, kind string, {' double, '.join(names)} double"
+    narrow = SourceTables([source(PAYMENTS)])
+    sources = SourceTables([Source.infer("big", table(schema, rows), "row"), source(PAYMENTS)])
+
+    expected = long_form(narrow, WideLayout.learn(narrow)) | {(row[1], f"big_kind_{row[2]}"): 1 for row in rows[:3]}
+    for _, customer, kind, *amounts in rows:
+        for name, amount in zip(names, amounts):
+            if amount:
+                key = customer, f"big_{name}_kind_{kind}"
+                expected[key] = expected.get(key, 0) + amount
+    layout = WideLayout.learn(sources)
+    assert long_form(sources, layout) == expected
+    assert len(wide.cell_aggregates(layout)) == 1 + wide.PAGE_SIZE
+
+
 def test_roles_are_inferred_from_names_and_types(table):
     rows = table("No int, City string, ` Payer_CusNo ` bigint, Branch int, Paid boolean, Day date", [])
     found = Source.infer("s", rows, "No", categories=["BRANCH"])
