@@ -6,12 +6,17 @@ top down (Maddison, Tarlow and Minka, 2014; Kool, van Hoof and Welling, 2019). A
 is a prefix, and its priority is the best perturbed score of its completions. The lattice's backward
 sums make that heuristic exact, so the entry that is popped leads straight to the next best
 segmentation, and the turns not taken on the way become new entries.
+
+A long text is searched window by window. The best ``k`` segmentations begin with the best ``k`` prefixes
+at any place that no piece can span, so only those are carried into the next window, and the draw stays exact.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count, pairwise
 
 import numpy as np
@@ -28,6 +33,7 @@ from scoreloom.llm.pieces import Lattice, Vocabulary
 SAMPLE = "struct<sample_no: int, ids: array<int>, log_prob: double, log_inclusion: double, round_trip: boolean>"
 # A search takes about a hundred bytes of memory for each byte of text.
 SLICE_BYTES = 2**19
+WINDOW_BYTES = 2**18
 _NEGLIGIBLE = 1e-100
 
 
@@ -50,7 +56,8 @@ def sample_encodings(
 
     The draws depend only on the seed, the row's ``key`` and its text, so a retried task repeats them, and
     so do repeated rows. A null key is a key like any other. A null or empty text has one sample, without
-    ids, a text of any length is encoded whole, and an empty table gives no rows. Other columns pass
+    ids, and an empty table gives no rows. A long text is encoded whole; beside the text and its ids, a task
+    holds the lattice of one window, or of one unbroken run of letters if that is longer. Other columns pass
     through, and one named like a result is replaced.
     """
     if n_samples < 1 or not 0 <= sharpness < math.inf:
@@ -83,52 +90,112 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") ->
 
 def decode_batch(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.BinaryArray:
     """The bytes of each list of ids, without the space that encoding puts before a text."""
+    joined = _spell(lists, vocabulary)
+    return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, b""), joined)
+
+
+def _spell(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.BinaryArray:
     ids = lists.flatten().fill_null(-1).to_numpy()
     spelt = vocabulary.spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.spellings))))
     offsets, data = offsets_and_bytes(spelt.fill_null("\N{REPLACEMENT CHARACTER}".encode()))
-    joined = cut_bytes(offsets[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())], data)
-    return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, b""), joined)
+    return cut_bytes(offsets[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())], data)
 
 
 def sample_batch(
     texts: pa.StringArray, seeds: np.ndarray, vocabulary: Vocabulary, n_samples: int, sharpness: float
 ) -> pa.ListArray:
     """The samples of each text. All searches advance together, so one array operation serves them all."""
-    paths = _Paths(texts, vocabulary, sharpness)
-    searches = [_Search(paths, *span, seed) for span, seed in zip(pairwise(paths.bounds.tolist()), seeds.tolist())]
+    searches = [_Search(seed) for seed in seeds.tolist()]
+    marked = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
+    for owners, windows in _windows(marked, vocabulary):
+        _advance([searches[no] for no in owners], windows, vocabulary, n_samples, sharpness)
+
+    samples, owner = _found(searches)
+    log_probs = np.array([sample.log_prob for sample in samples])
+    # A segmentation is drawn when its perturbed score beats that of the best one left out.
+    margins = log_probs - np.array([search.best_left() for search in searches])[owner]
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(owner)), pa.record_batch({
+        "sample_no": np.arange(len(owner)) - owner.searchsorted(owner),
+        "ids": _id_lists([sample.parts for sample in samples]),
+        "log_prob": log_probs,
+        "log_inclusion": np.where(margins < -40, margins, np.log(-np.expm1(-np.exp(margins.clip(-40, 40))))),
+        "round_trip": [sample.round_trip for sample in samples],
+    }).to_struct_array())
+
+
+def _windows(texts: pa.StringArray, vocabulary: Vocabulary) -> Iterator[tuple[list[int], pa.BinaryArray]]:
+    """The first window of every text, then the second of those that have one, and so on, with the texts' numbers."""
+    bounds, data = offsets_and_bytes(texts)
+    owners, starts = np.arange(len(texts)), bounds[:-1]
+    while len(owners):
+        ends = bounds[owners + 1]
+        for no in np.flatnonzero(ends - starts > WINDOW_BYTES):
+            for place in range(starts[no] + WINDOW_BYTES, ends[no], WINDOW_BYTES):
+                is_cut = _is_cut(data[place - 1:min(place + WINDOW_BYTES, ends[no])], vocabulary)
+                if is_cut.any():
+                    ends[no] = place + is_cut.argmax()
+                    break
+        yield owners.tolist(), cut_bytes(np.column_stack([starts, ends]).ravel(), data)[::2]
+        goes_on = ends < bounds[owners + 1]
+        owners, starts = owners[goes_on], ends[goes_on]
+
+
+def _is_cut(data: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """For each two neighbouring bytes, whether every segmentation parts them."""
+    return ~vocabulary.joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
+
+
+def _advance(
+    searches: list[_Search], windows: pa.BinaryArray, vocabulary: Vocabulary, n_samples: int, sharpness: float
+) -> None:
+    """Take each search through its window, and see that the new ids spell it."""
+    paths = _Paths(windows, vocabulary, sharpness)
+    for search, span in zip(searches, pairwise(paths.bounds.tolist())):
+        search.enter(paths, *span)
     for _ in range(n_samples):
         unfinished = [search for search in searches if search.agenda]
         prefixes = [search.pop_prefix() for search in unfinished]
         for search, prefix, rest in zip(unfinished, prefixes, paths.complete(unfinished, prefixes)):
             search.accept(prefix, rest)
 
-    sizes = [len(search.found) for search in searches]
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    pieces, log_probs = zip(*(sample for search in searches for sample in search.found))
-    ids = pa.ListArray.from_arrays(offsets_of(list(map(len, pieces))), np.concatenate(pieces))
-    # A segmentation is drawn when its perturbed score beats that of the best one left out.
-    margins = np.array(log_probs) - np.array([search.best_left() for search in searches])[owner]
-    return pa.ListArray.from_arrays(offsets_of(sizes), pa.record_batch({
-        "sample_no": np.arange(len(owner)) - offsets_of(sizes)[owner],
-        "ids": ids,
-        "log_prob": np.array(log_probs),
-        "log_inclusion": np.where(margins < -40, margins, np.log(-np.expm1(-np.exp(margins.clip(-40, 40))))),
-        "round_trip": pc.equal(decode_batch(ids, vocabulary), texts.cast(pa.binary()).take(owner)),
-    }).to_struct_array())
+    samples, owner = _found(searches)
+    spelt = _spell(_id_lists([sample.parts[-1:] for sample in samples]), vocabulary)
+    for sample, is_same in zip(samples, pc.equal(spelt, windows.take(owner)).to_pylist()):
+        sample.round_trip &= is_same
+
+
+def _found(searches: list[_Search]) -> tuple[list[_Sample], np.ndarray]:
+    """All samples, and the number of the search that found each."""
+    owner = np.repeat(np.arange(len(searches)), [len(search.found) for search in searches])
+    return [sample for search in searches for sample in search.found], owner
+
+
+def _id_lists(lists: list[tuple[np.ndarray, ...]]) -> pa.ListArray:
+    offsets = offsets_of([sum(map(len, parts)) for parts in lists])
+    return pa.ListArray.from_arrays(offsets, np.concatenate([part for parts in lists for part in parts]))
+
+
+@dataclass(slots=True)
+class _Sample:
+    """A segmentation of the windows so far, with its ids in each and the best perturbed score of its completions."""
+
+    score: float
+    log_prob: float = 0.0
+    parts: tuple[np.ndarray, ...] = ()
+    round_trip: bool = True
 
 
 class _Paths:
-    """The lattices of a batch of texts, with each edge's probability given its source.
+    """The lattices of a batch of windows, with each edge's probability given its source.
 
-    A text falls into units wherever no piece can span two neighbouring bytes, and its lattice is the chain
+    A window falls into units wherever no piece can span two neighbouring bytes, and its lattice is the chain
     of its units' lattices. Each distinct unit is built once.
     """
 
-    def __init__(self, texts: pa.StringArray, vocabulary: Vocabulary, sharpness: float):
-        marked = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
-        self.bounds, data = offsets_and_bytes(marked)
+    def __init__(self, windows: pa.BinaryArray, vocabulary: Vocabulary, sharpness: float):
+        self.bounds, data = offsets_and_bytes(windows)
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~vocabulary.joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[1:-1] = _is_cut(data, vocabulary)
         is_cut[self.bounds] = True
         cuts = np.flatnonzero(is_cut)
         units = cut_bytes(cuts, data).dictionary_encode()
@@ -186,25 +253,31 @@ class _Paths:
 class _Search:
     """The A* search of one text.
 
-    An entry ``(-score, serial, path, steps)`` stands for the segmentations that follow ``path`` and turn off
-    it at one of the ``steps``, or, without steps, for all that begin with it. An entry is split only when it
-    is the best, so a long path does not fill the agenda with turns that never matter.
+    An entry ``(-score, serial, stem, path, steps)`` stands for the segmentations that go on from the sample
+    ``stem`` of the earlier windows, follow ``path`` and turn off it at one of the ``steps``, or, without steps,
+    for all that begin so. An entry is split only when it is the best, so a long path does not fill the agenda
+    with turns that never matter.
     """
 
-    def __init__(self, paths: _Paths, start: int, end: int, seed: int):
-        self.paths, self.start, self.end = paths, start, end
+    def __init__(self, seed: int):
         self.random, self.serial = np.random.Generator(np.random.SFC64(seed)), count()
-        self.score = self.random.gumbel()
-        self.agenda: list[tuple] = [(-self.score, next(self.serial), np.zeros(0, np.intp), None)]
-        self.found: list[tuple[np.ndarray, float]] = []
+        self.found = [_Sample(self.random.gumbel())]
+        self.agenda: list[tuple] = []
+        self.best_dropped = -math.inf
+
+    def enter(self, paths: _Paths, start: int, end: int) -> None:
+        """Start on the next window from the samples found so far, and drop all other entries."""
+        self.paths, self.start, self.end, self.best_dropped = paths, start, end, self.best_left()
+        self.agenda = sorted((-stem.score, next(self.serial), stem, np.zeros(0, np.intp), None) for stem in self.found)
+        self.found = []
 
     def best_left(self) -> float:
-        return -self.agenda[0][0] if self.agenda else -math.inf
+        return max(self.best_dropped, -self.agenda[0][0]) if self.agenda else self.best_dropped
 
     def pop_prefix(self) -> np.ndarray:
         """Split the best entry. Its score stays with one part, drawn by probability, and the others score less."""
-        self.score = self.best_left()
-        _, _, path, steps = heapq.heappop(self.agenda)
+        cost, _, self.stem, path, steps = heapq.heappop(self.agenda)
+        self.score = -cost
         if steps is None:
             return path
         paths, log_probs = self.paths, self.paths.log_probs[path[:steps.stop]]
@@ -225,7 +298,8 @@ class _Search:
     def accept(self, prefix: np.ndarray, rest: np.ndarray) -> None:
         path = np.concatenate([prefix, rest])
         log_probs = self.paths.log_probs[path]
-        self.found.append((self.paths.pieces[path], log_probs.sum()))
+        parts = *self.stem.parts, self.paths.pieces[path]
+        self.found.append(_Sample(self.score, self.stem.log_prob + log_probs.sum(), parts, self.stem.round_trip))
         self._push_turns(path, log_probs, range(len(prefix), len(path)))
 
     def _push_turns(self, path: np.ndarray, log_probs: np.ndarray, steps: range) -> None:
@@ -234,5 +308,5 @@ class _Search:
 
     def _push(self, log_prob: float, path: np.ndarray, steps: range | None) -> None:
         """Add an entry with a Gumbel score, truncated to lie below that of the entry which it came from."""
-        score = -np.logaddexp(-self.score, -log_prob - self.random.gumbel())
-        heapq.heappush(self.agenda, (-score, next(self.serial), path, steps))
+        score = -np.logaddexp(-self.score, -self.stem.log_prob - log_prob - self.random.gumbel())
+        heapq.heappush(self.agenda, (-score, next(self.serial), self.stem, path, steps))
