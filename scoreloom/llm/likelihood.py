@@ -22,12 +22,14 @@ from scoreloom.llm.arrays import SLICE_BYTES, offsets_of, slices
 from scoreloom.llm.columns import add_computed, column, whole_text
 from scoreloom.llm.pieces import Lattice, Vocabulary
 from scoreloom.llm.words import Words
+from scoreloom.operators.joins import join_salting_hot_keys
 from scoreloom.workspace import materialize
 
 # The token that ends every text. No word is empty.
 END = ""
 # A longer word is broadcast as a space and its digest.
 LONG_WORD_BYTES = 64
+_TALLY = "struct<token: string, times: int>"
 
 
 @dataclass(frozen=True)
@@ -89,8 +91,8 @@ def score_with_baseline(
 
     ``n_known`` counts the tokens seen in training, and ``word_score`` is the log10 probability under
     add-one smoothed counts of whole tokens. The commonest ``broadcast_words`` words, which would
-    be the hot keys of a join, are looked up in place. All others are joined to the full counts, so the
-    number affects no result.
+    be the hot keys of a join, are looked up in place. All others are counted per text and joined to the full
+    counts, salted where they are common only in ``docs``, so the number affects no result.
 
     Null and repeated ids each keep their own row, and an empty table gives none. Other columns are ignored.
     """
@@ -104,18 +106,17 @@ def score_with_baseline(
             *_scores(words, vocabulary),
             words.count(~is_rare) + (n_texts > 0),
             words.total(np.log10(counts + 1)) + math.log10(n_texts + 1),
-            pa.ListArray.from_arrays(offsets_of(words.count(is_rare)), words.distinct.take(words.index[is_rare])),
+            _tallies(words, is_rare),
         ]
 
-    schema = "n_tokens bigint, score double, n_common bigint, common_sum double, rare array<string>"
+    schema = f"n_tokens bigint, score double, n_common bigint, common_sum double, rare array<{_TALLY}>"
     texts = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"))
     scored = add_computed(texts, schema, lambda: score, whole_text("text")).drop("text")
     scored = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()))
     rare = (
-        scored.select("row_no", F.explode("rare").alias("token"))
-        .join(model.counts, "token")
+        join_salting_hot_keys(scored.select("row_no", F.inline("rare")), model.counts, "token", "row_no")
         .groupBy("row_no")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_sum"))
+        .agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_sum"))
     )
     normaliser = math.log10(model.n_tokens + model.n_distinct + 1)
     return scored.join(rare, "row_no", "left").select(
@@ -127,6 +128,13 @@ def score_with_baseline(
     )
 
 
+def _tallies(words: Words, chosen: np.ndarray) -> pa.ListArray:
+    """Each text's distinct words among the chosen occurrences, and how many times it has each."""
+    keys, times = np.unique(words.owner[chosen].astype(np.int64) << 32 | words.index[chosen], return_counts=True)
+    tallies = pa.record_batch({"token": words.distinct.take(keys & 0xFFFFFFFF), "times": times}).to_struct_array()
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(keys >> 32, minlength=words.n_texts)), tallies)
+
+
 def _word_lattice(words: pa.StringArray, vocabulary: Vocabulary) -> Lattice:
     return Lattice(vocabulary, pc.binary_join_element_wise("", words, " "))
 
