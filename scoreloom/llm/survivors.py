@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.columns import column, spare_name
 from scoreloom.operators.joins import Lookup
+from scoreloom.workspace import materialize
+
+# The filter of listed ids passes about 1 in 200 others while it has a word for four ids, and more once it is full.
+IDS_PER_WORD = 4
+MAX_FILTER_WORDS = 2**22
 
 
 def text_digest(text: str) -> Column:
@@ -17,7 +24,8 @@ def text_digest(text: str) -> Column:
 def surviving_rows(docs: DataFrame, verdicts: DataFrame, doc_id: str, text: str) -> DataFrame:
     """The rows of ``docs`` that ``verdicts(doc_id, text_sha256, kept)``, which has a row for each, keeps.
 
-    Only the verdicts that remove something are joined, so a corpus with few copies is not shuffled.
+    Only the verdicts that remove something are joined. If they are too many to broadcast, rows that a filter of
+    their ids rules out bypass the join, so that their texts are neither hashed nor shuffled.
     Of rows that agree in both id and text, one stays at most.
     """
     key, kept = spare_name(), spare_name()
@@ -27,9 +35,38 @@ def surviving_rows(docs: DataFrame, verdicts: DataFrame, doc_id: str, text: str)
         .where(~F.col(kept) | (F.col("n_rows") > 1))
         .select(key, kept)
     )
-    keyed = docs.withColumn(key, F.struct(column(doc_id).alias("doc_id"), F.unhex(text_digest(text)).alias("digest")))
     listed = Lookup(exceptions, [key])
-    survivors, repeated = listed.join(keyed, [], "anti"), listed.table.where(F.col(kept))
+    cleared, suspects = docs.limit(0), docs
+    if not listed.is_small:
+        cleared, suspects = split_by_ids(docs, doc_id, listed.table.select(F.col(key)["doc_id"].alias("id")))
+
+    identity = F.struct(column(doc_id).alias("doc_id"), F.unhex(text_digest(text)).alias("digest"))
+    keyed, repeated = suspects.withColumn(key, identity), listed.table.where(F.col(kept))
+    # The optimiser would move an anti or a semi join ahead of the filter.
+    survivors = listed.join(keyed, [], "left").where(F.col(kept).isNull())
     if not repeated.isEmpty():
-        survivors = survivors.union(keyed.join(repeated, key, "semi").dropDuplicates([key]))
-    return survivors.drop(key)
+        survivors = survivors.union(keyed.join(repeated, key).dropDuplicates([key]))
+    return survivors.drop(key, kept).union(cleared)
+
+
+def split_by_ids(rows: DataFrame, name: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose column ``name`` is certainly not in ``ids(id)``, and all others. Null is an id like any other.
+
+    The test is a Bloom filter in which an id sets four bits of one word. It is broadcast as a table of at most
+    ``MAX_FILTER_WORDS`` rows, so ``rows`` are not shuffled.
+    """
+    word_no, word = spare_name(), spare_name()
+    n_words = min(MAX_FILTER_WORDS, 1 + ids.count() // IDS_PER_WORD)
+
+    def place(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(n_words))
+
+    def bits(value: Column) -> Column:
+        shifts = (F.xxhash64(value, F.lit(no)).bitwiseAND(63).cast("int") for no in range(4))
+        singles = (F.call_function("shiftleft", F.expr("1L"), shift) for shift in shifts)
+        return reduce(lambda mask, single: mask.bitwiseOR(single), singles)
+
+    words = materialize(ids.groupBy(place(F.col("id")).alias(word_no)).agg(F.bit_or(bits(F.col("id"))).alias(word)))
+    probed = rows.join(F.broadcast(words), place(column(name)) == F.col(word_no), "left")
+    missing = F.bitwise_not(F.zeroifnull(word)).bitwiseAND(bits(column(name)))
+    return probed.where(missing != 0).drop(word_no, word), probed.where(missing == 0).drop(word_no, word)
