@@ -7,6 +7,7 @@ handles a text whole, however long, drops extra columns whatever their names, an
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from scoreloom.llm.pieces import Vocabulary
 from scoreloom.llm.quality_rules import clean_documents
 from scoreloom.llm.queries import TRAINING_MIX, documents
 from scoreloom.llm.shingles import Similarity
-from scoreloom.workspace import materialize
+from scoreloom.workspace import materialize_job, release
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -65,8 +66,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give a row of piece ids for each sampled segmentation.
 
-    A null or empty text has one, without ids, and repeated rows get the same. A long text is encoded whole, by a
-    task that needs about 55 bytes of memory for each of its bytes.
+    A null or empty text has one, without ids, and repeated rows get the same. A long text is encoded whole,
+    window by window.
     """
     return sample_encodings(docs.select(*COLUMNS), Vocabulary.load()).drop("text", "n_chars")
 
@@ -83,9 +84,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back.
 
-    Extra columns are dropped, whatever their names, and an empty table stays empty through every stage.
+    A stage's working tables and its predecessor's result are removed once it is written, so at most two copies
+    of the corpus are held. Extra columns are dropped, whatever their names, and an empty table stays empty.
     """
     docs = documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_job(spark, partial(stage, spark, docs, sf_dir))
+        release(earlier)
     return docs
