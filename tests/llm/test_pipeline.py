@@ -1,8 +1,10 @@
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from scoreloom.llm.piece_sampling import decode_pieces
-from scoreloom.workspace import materialize
+from scoreloom.workspace import materialize, shared_root
 from tests.llm.plain import prose
 from tests.support.compare import assert_same_rows
 
@@ -38,3 +40,24 @@ def test_a_very_long_text_passes_every_stage_whole(spark, table, folder, vocabul
     table(DOCUMENTS, [(1, text, "en", "a", 0)] * 2).write.parquet(f"{folder}/documents.parquet")
     encoded = decode_pieces(corpus_pipeline.run(spark, folder), vocabulary)
     assert [row.decoded == text for row in encoded.select("decoded").collect()] == [True] * 3
+
+
+def test_only_two_stage_tables_are_held_and_the_result_can_be_read_twice(spark, table, folder, monkeypatch):
+    table(DOCUMENTS, [(no, prose(no % 9, 80), "en", "a", 0) for no in range(12)]).write.parquet(
+        f"{folder}/documents.parquet"
+    )
+    root, held = Path(shared_root(spark).removeprefix("file:"), "scoreloom"), []
+    before = set(root.glob("*"))
+
+    def watched(stage):
+        def start(*arguments):
+            held.append(len(set(root.glob("*")) - before))
+            return stage(*arguments)
+
+        return start
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
+    encoded = corpus_pipeline.run(spark, folder)
+    assert held == [1, 2, 2, 2, 2] and len(set(root.glob("*")) - before) == 1
+    assert encoded.count() == len(encoded.collect()) > 0
+    assert spark.read.parquet(f"{folder}/documents.parquet").count() == 12
