@@ -6,7 +6,7 @@ and a candidate pair is verified on its full sets. No signature, however common,
 Groups need only enough links to connect them. The texts of each signature are first tried against the
 least rare one, which for near copies is their original. Texts that link to the same one are known to be
 connected and are never paired, so a huge family of near copies costs a comparison or so per member.
-Every other candidate pair is then verified.
+Every other candidate pair is then verified, unless sketches of the two sets prove that they differ too much.
 """
 
 from __future__ import annotations
@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 from scoreloom.functions.sql import named
 from scoreloom.llm.columns import column, whole_text
 from scoreloom.llm.components import component_roots
+from scoreloom.llm.pair_grid import compare_pairs
 from scoreloom.llm.shingle_index import index_texts
-from scoreloom.llm.shingles import PARITY_WORDS, Similarity
+from scoreloom.llm.shingles import PARITY_WORDS, SHINGLES_PER_WORD, Similarity, least_difference, overlap
 from scoreloom.llm.survivors import surviving_rows, text_digest
 from scoreloom.operators.joins import Lookup
-from scoreloom.workspace import materialize, task_count
+from scoreloom.workspace import materialize, materialize_job, task_count
 
 BLOCK_BYTES = 4 * 2**20
 HEAVY_GROUPS = 2**16
 TILE_SIZE = 256
 
+_PAIR = "low", "high", "low_size", "high_size"
 # Orders rows by id, with null ids last and ties settled.
 _PRECEDENCE = "struct(doc_id IS NULL AS unnamed, doc_id, row_no)"
 
@@ -44,10 +46,7 @@ def near_duplicate_groups(
     Repeated rows all count, and exactly one row of a component is kept even when ids tie. An empty table
     gives no rows. Other columns are ignored.
     """
-    join = _Join(docs, similarity, doc_id, text)
-    texts = join.sets.join(component_roots(join.connecting_links()), "node", "left")
-    by_text = Lookup(texts.selectExpr("digest", "size", "coalesce(root, node) AS root"), ["digest"])
-    rows = materialize(by_text.join(join.rows, ["row_no"]))
+    rows = materialize_job(docs.sparkSession, lambda: _Join(docs, similarity, doc_id, text).rooted_rows())
     components = rows.where("size > 0").groupBy("root").agg(*named(first=f"min({_PRECEDENCE})", n="count(*)"))
     return Lookup(components.where("n > 1"), ["root"]).join(rows, ["row_no"], "left").selectExpr(
         "doc_id",
@@ -121,7 +120,7 @@ class _Join:
         n_blocks = max(self.n_tasks, (n_bytes or 0) // BLOCK_BYTES)
         folded = light.union(materialize(heavy.dropDuplicates(["digest"])))
         self.sets = materialize(index_texts(folded, similarity, n_blocks))
-        self.postings = materialize(self._shared_postings())
+        self.postings = materialize_job(docs.sparkSession, self._shared_postings)
 
     def _within_reach(self, other_size: str, other_reach: str) -> Column:
         return self.similarity.holds(F.least("reach", other_reach), F.col("size"), F.col(other_size))
@@ -134,7 +133,7 @@ class _Join:
         postings = self.sets.selectExpr("node", "size", "inline(signatures)")
         shared = materialize(
             postings.groupBy("signature")
-            .agg(F.count("*").alias("n_sets"), F.min("node").alias("pivot"), F.min("size").alias("least_size"))
+            .agg(*named(n_sets="count(*)", pivot="min(node)", pivot_size="min_by(size, node)", least_size="min(size)"))
             .where("n_sets > 1")
         )
         is_hot = F.col("n_sets") > TILE_SIZE
@@ -143,20 +142,27 @@ class _Join:
         joined = ordinary.unionByName(hot.join(postings, ["node"]))
         return joined.where(self._within_reach("least_size", "reach")).drop("least_size")
 
+    def rooted_rows(self) -> DataFrame:
+        """``rows`` with the ``size`` of their set and the ``root`` of their component."""
+        texts = self.sets.join(component_roots(self.connecting_links()), "node", "left")
+        by_text = Lookup(texts.selectExpr("digest", "size", "coalesce(root, node) AS root"), ["digest"])
+        return by_text.join(self.rows, ["row_no"])
+
     def all_links(self) -> DataFrame:
-        return self.verified(self.candidates(self.postings.withColumn("label", F.col("node"))))
+        return self.verified(self.screened(self.candidates(self.postings.withColumn("label", F.col("node")))))
 
     def connecting_links(self) -> DataFrame:
         """Links that give the same components as all links would."""
-        others = self.postings.where("node != pivot")
-        to_pivots = materialize(self.verified(others.selectExpr("pivot AS low", "node AS high")))
+        others, sizes = self.postings.where("node != pivot"), (F.col("size"), F.col("pivot_size"))
+        alike = others.where(self.similarity.holds(F.least(*sizes), *sizes))
+        to_pivots = self.verified(alike.select("pivot", "node", "pivot_size", "size").toDF(*_PAIR))
         labels = to_pivots.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("label"))
         labelled = others.where("n_sets > 2").join(labels, "node", "left")
         remaining = self.candidates(materialize(labelled.withColumn("label", F.coalesce("label", "node"))))
-        return to_pivots.union(materialize(self.verified(remaining))).select("low", "high")
+        return to_pivots.union(self.verified(self.screened(remaining))).select("low", "high")
 
     def candidates(self, postings: DataFrame) -> DataFrame:
-        """``(low, high)`` for sets that share a signature, differ in ``label`` and are within each other's reach.
+        """The pairs of sets that share a signature, differ in ``label`` and are within each other's reach.
 
         The sets with a signature's commonest label are only looked up, never looking, so they do not meet
         one another. A common signature's sets are split into tiles, which different tasks search. Near copies
@@ -186,20 +192,29 @@ class _Join:
             .where("other_label = commonest OR label < other_label")
             .where(self._within_reach("other_size", "other_reach"))
             .where(self.similarity.holds((sum(sizes) - differing) / 2, *sizes))
-            .selectExpr("least(node, other_node) AS low", "greatest(node, other_node) AS high")
+            .selectExpr(
+                "least(node, other_node) AS low",
+                "greatest(node, other_node) AS high",
+                "if(node < other_node, size, other_size) AS low_size",
+                "if(node < other_node, other_size, size) AS high_size",
+            )
         )
 
+    def screened(self, candidates: DataFrame) -> DataFrame:
+        """The distinct candidates that their sketches cannot rule out. Long texts saturate the short parities."""
+        sizes = F.col("low_size"), F.col("high_size")
+        pairs = candidates.withColumn("weight", F.ceil(2 * sum(sizes) / SHINGLES_PER_WORD) + 2 * PARITY_WORDS)
+        differing = compare_pairs(pairs, self._arrays("sketch"), least_difference)
+        return differing.where(self.similarity.holds((sum(sizes) - F.col("measure")) / 2, *sizes)).select(*_PAIR)
+
     def verified(self, candidates: DataFrame) -> DataFrame:
-        """The distinct candidates that link. A set that many are compared with is copied to several tasks first."""
-        sets = self.sets.where("shingles IS NOT NULL").select("node", "shingles")
-        pairs = materialize(candidates.distinct()).withColumn("salt", F.pmod(F.xxhash64("high"), F.lit(self.n_tasks)))
-        copies = pairs.select("low", "salt").distinct().join(sets.toDF("low", "low_set"), "low")
-        overlap, sizes = F.col("overlap"), (F.size(name).cast("bigint") for name in ("low_set", "high_set"))
-        return (
-            pairs.join(copies, ["low", "salt"])
-            .join(sets.toDF("high", "high_set"), "high")
-            .select("low", "high", F.size(F.array_intersect("low_set", "high_set")).cast("bigint"), *sizes)
-            .toDF("low", "high", "overlap", "low_size", "high_size")
-            .where(self.similarity.holds(overlap, F.col("low_size"), F.col("high_size")))
-            .selectExpr("low", "high", "overlap", "overlap / (low_size + high_size - overlap) AS jaccard")
-        )
+        """The distinct candidates that link, stored with their ``overlap`` and ``jaccard``."""
+        sizes = F.col("low_size"), F.col("high_size")
+        return materialize_job(candidates.sparkSession, lambda: (
+            compare_pairs(candidates.withColumn("weight", sum(sizes)), self._arrays("shingles"), overlap)
+            .where(self.similarity.holds(F.col("measure"), *sizes))
+            .selectExpr("low", "high", "measure AS overlap", "measure / (low_size + high_size - measure) AS jaccard")
+        ))
+
+    def _arrays(self, name: str) -> DataFrame:
+        return self.sets.selectExpr("node", f"{name} AS items").where("items IS NOT NULL")

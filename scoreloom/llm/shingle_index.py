@@ -1,9 +1,6 @@
 """Gives every distinct text its shingle set and signatures, ordered by frequencies in the whole corpus.
 
-A row for each shingle would be several times the size of the corpus. Instead, texts are dealt into
-blocks and shingles into as many buckets. Each block sends each bucket one packet with the counts of its
-distinct shingles, and gets back a byte for each: its frequency level. However common a shingle is, it
-reaches its bucket once per block.
+Texts are dealt into blocks, which count their shingles, learn the totals through ``frequencies`` and sign.
 """
 
 from __future__ import annotations
@@ -11,16 +8,15 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.arrays import cut_bytes, offsets_and_bytes
-from scoreloom.llm.shingles import Similarity, frequency_level, parity, rarity
+from scoreloom.llm.frequencies import PACKETS, Exchange, replied_levels
+from scoreloom.llm.shingles import PARITY_WORDS, Similarity, folded, rarity, sketch
 
 SCHEMA = """
-    digest binary, node bigint, size bigint, shingles array<bigint>, parity array<bigint>,
+    digest binary, node bigint, size bigint, shingles array<bigint>, sketch array<bigint>, parity array<bigint>,
     signatures array<struct<signature: bigint, reach: bigint>>
 """
 
@@ -30,16 +26,14 @@ _SERIAL_BITS = 47
 def index_texts(texts: DataFrame, similarity: Similarity, n_blocks: int) -> DataFrame:
     """A row of ``SCHEMA`` for each distinct digest of ``texts(digest, text)``.
 
-    ``node`` is a unique number that ascends with the set's rarity. ``shingles`` and ``parity`` are null where
-    a text has no signature, since it then has no link.
+    ``node`` is a unique number that ascends with the set's rarity. ``parity`` is the ``sketch`` folded to a fixed
+    length. They and ``shingles`` are null where a text has no signature, since it then has no link.
     """
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks))).repartition("block")
+    exchange = Exchange.between(n_blocks)
+    dealt = exchange.partitioned(texts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks))), "block")
     blocks = dealt.dropDuplicates(["block", "digest"]).groupBy("block")
-    packets = blocks.applyInArrow(
-        lambda block: _count(block, similarity, n_blocks), "bucket bigint, block bigint, tags binary, counts binary"
-    )
-    replies = packets.groupBy("bucket").applyInArrow(_total, "block bigint, bucket bigint, levels binary")
-    return blocks.cogroup(replies.groupBy("block")).applyInArrow(
+    packets = blocks.applyInArrow(lambda block: _count(block, similarity, exchange), PACKETS)
+    return blocks.cogroup(exchange.replies(packets)).applyInArrow(
         lambda block, own_replies: _sign(block, own_replies, similarity, n_blocks), SCHEMA
     )
 
@@ -51,46 +45,30 @@ def _sets(block: pa.Table, similarity: Similarity) -> list[np.ndarray]:
     return sets
 
 
-def _count(block: pa.Table, similarity: Similarity, n_blocks: int) -> pa.Table:
-    sets = _sets(block, similarity)
-    distinct, counts = np.unique(np.concatenate(sets), return_counts=True)
-    buckets, starts = np.unique((distinct >> 32) * np.uint64(n_blocks) >> 32, return_index=True)
-    offsets = 4 * np.append(starts, len(distinct))
-    return pa.table({
-        "bucket": buckets.astype(np.int64),
-        "block": pa.repeat(block["block"][0], len(buckets)),
-        "tags": cut_bytes(offsets, distinct.astype(np.uint32)),
-        "counts": cut_bytes(offsets, counts.astype(np.uint32)),
-    })
-
-
-def _total(packets: pa.Table) -> pa.Table:
-    """Sum a bucket's counts. Shingles that share a 32-bit tag seem more frequent, which loses no link."""
-    offsets, tags = offsets_and_bytes(packets["tags"].combine_chunks())
-    _, counts = offsets_and_bytes(packets["counts"].combine_chunks())
-    shingle, _ = pd.factorize(tags.view(np.uint32))
-    levels = frequency_level(np.bincount(shingle, counts.view(np.uint32)))[shingle]
-    return pa.table({"block": packets["block"], "bucket": packets["bucket"], "levels": cut_bytes(offsets // 4, levels)})
+def _count(block: pa.Table, similarity: Similarity, exchange: Exchange) -> pa.Table:
+    distinct, counts = np.unique(np.concatenate(_sets(block, similarity)), return_counts=True)
+    return exchange.packets(block["block"][0].as_py(), distinct, counts)
 
 
 def _sign(block: pa.Table, replies: pa.Table, similarity: Similarity, n_blocks: int) -> pa.Table:
-    """In order of bucket, the replies line up with the distinct shingles that the block counted."""
     block = block.sort_by("digest")
     sets = _sets(block, similarity)
     sizes = np.array(list(map(len, sets)))
-    _, levels = offsets_and_bytes(replies.sort_by("bucket")["levels"].combine_chunks())
     _, position = np.unique(np.concatenate(sets), return_inverse=True)
-    own_levels = np.split(levels[position], sizes.cumsum()[:-1])
+    own_levels = np.split(replied_levels(replies)[position], sizes.cumsum()[:-1])
 
     signatures = [list(similarity.signatures(*pair).items()) for pair in zip(sets, own_levels)]
     ranks = np.array([round(1024 * math.log2(1 + rarity(own))) for own in own_levels])
     serials = np.arange(len(sets)) * n_blocks + block["block"][0].as_py()
     shingles = [own.view(np.int64) if signed else None for own, signed in zip(sets, signatures)]
+    sketches = [None if own is None else sketch(own) for own in shingles]
+    parities = [None if own is None else folded(own, PARITY_WORDS) for own in sketches]
     return pa.table({
         "digest": block["digest"],
         "node": ranks << _SERIAL_BITS | serials,
         "size": sizes,
         "shingles": pa.array(shingles, pa.list_(pa.int64())),
-        "parity": pa.array([None if own is None else parity(own) for own in shingles], pa.list_(pa.int64())),
+        "sketch": pa.array(sketches, pa.list_(pa.int64())),
+        "parity": pa.array(parities, pa.list_(pa.int64())),
         "signatures": pa.array(signatures, pa.list_(pa.struct({"signature": pa.int64(), "reach": pa.int64()}))),
     })

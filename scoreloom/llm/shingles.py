@@ -24,6 +24,7 @@ from scoreloom.errors import InputError
 from scoreloom.llm.words import Words
 
 PARITY_WORDS = 4
+SHINGLES_PER_WORD = 32
 _LEVELS_PER_DOUBLING = 4
 
 
@@ -37,12 +38,30 @@ def rarity(levels: np.ndarray) -> float:
     return float(np.exp2(levels / -_LEVELS_PER_DOUBLING).sum())
 
 
-def parity(shingles: np.ndarray) -> np.ndarray:
-    """Words in which each shingle flips one bit. Two sets differ in at least as many shingles as bits."""
-    n_bits = 64 * PARITY_WORDS
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """A power of two of words, in which each shingle flips one bit. It grows with the set, so it never saturates."""
+    n_bits = 64 * max(PARITY_WORDS, 1 << (len(shingles) // SHINGLES_PER_WORD).bit_length())
     return np.packbits(np.bincount((shingles % n_bits).astype(np.intp), minlength=n_bits) & 1).view(np.int64)
 
 
+def folded(words: np.ndarray, n_words: int) -> np.ndarray:
+    """The sketch of the same set in a smaller power of two of words."""
+    return words if len(words) == n_words else np.bitwise_xor.reduce(words.reshape(-1, n_words))
+
+
+def least_difference(words: np.ndarray, other: np.ndarray) -> int:
+    """The bits in which two sketches differ. Their sets differ in at least as many shingles."""
+    n_words = min(len(words), len(other))
+    return int.from_bytes((folded(words, n_words) ^ folded(other, n_words)).tobytes()).bit_count()
+
+
+def overlap(shingles: np.ndarray, other: np.ndarray) -> int:
+    """How many shingles two sets share. A stable sort only has to merge their ascending runs."""
+    merged = np.concatenate([shingles, other]).view(np.uint64)
+    merged.sort(kind="stable")
+    return np.count_nonzero(merged[1:] == merged[:-1])
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Two texts link if the Jaccard similarity of their ``width``-word shingles is ``percent`` or more.
