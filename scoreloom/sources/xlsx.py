@@ -15,6 +15,7 @@ from xml.etree.ElementTree import Element, ParseError, XMLPullParser, fromstring
 from zipfile import ZIP_DEFLATED, BadZipFile, ZipFile
 
 from scoreloom.functions.names import column_name, make_unique
+from scoreloom.sources.shared_strings import SharedStrings
 
 # Built-in number formats that show a date or time, East Asian ones included (ECMA-376, 18.8.30).
 DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
@@ -112,7 +113,7 @@ class _Workbook:
 
     def read_shared_parts(self) -> None:
         self.date_styles = self._date_styles(self._styles) if self._styles else set()
-        self.strings = list(map(_string, self._elements(self._strings, "si"))) if self._strings else []
+        self.strings = SharedStrings(map(_string, self._elements(self._strings, "si")) if self._strings else [])
 
     def rows(self, path: str) -> Iterator[tuple[int, list[tuple[int, str, str]]]]:
         row_no = 0

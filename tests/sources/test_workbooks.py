@@ -1,10 +1,11 @@
+import random
 import tracemalloc
 from datetime import date
 
 import pytest
 
 from scoreloom.queries import bank
-from scoreloom.sources import sheet_rows, workbooks
+from scoreloom.sources import shared_strings, sheet_rows, workbooks
 from scoreloom.sources.settings import Settings
 from scoreloom.sources.sheet_rows import stream_sheet
 from scoreloom.sources.uploads import BATCH_ROWS, read_upload_folder
@@ -110,6 +111,45 @@ def test_memory_stays_level_as_a_sheet_grows(monkeypatch):
     assert peaks[1] < 1.2 * peaks[0]
 
 
+def remarks(positions, n_strings: int) -> bytes:
+    """A workbook with a row for each position in its shared strings."""
+    rows = "".join(f'<row><c t="s"><v>{position}</v></c></row>' for position in positions)
+    return workbook({"S": rows}, "".join(f"<si><t>备注 🧾 {no}</t></si>" for no in range(n_strings)))
+
+
+@pytest.fixture
+def few_open_strings(monkeypatch):
+    monkeypatch.setattr("scoreloom.sources.xlsx.STREAM_ABOVE_BYTES", 0)
+    monkeypatch.setattr(shared_strings, "PLAIN_STRINGS", 100)
+    monkeypatch.setattr(shared_strings, "OPEN_PAGES", 2)
+
+
+def test_paged_strings_are_found_in_any_order(spark, few_open_strings):
+    positions = random.Random(0).sample(range(1000), 1000) * 2
+    cells = workbooks.all_cells(workbooks.read_workbooks(uploads(spark, [("t", "a.xlsx", remarks(positions, 1000))])))
+    expected = [(row_no, f"备注 🧾 {position}") for row_no, position in enumerate(positions, 1)]
+    assert_same_rows(cells.select("row_no", "cell_text"), expected)
+
+
+@pytest.mark.parametrize("position, n_strings", [(-1, 5), (5, 5), (100, 100), (228, 228), (300, 300), (10**30, 300)])
+def test_a_string_outside_the_table_is_damage(few_open_strings, position, n_strings):
+    # Made up for the test: a cell that refers to a string which is not there.
+    with pytest.raises(ValueError, match="damaged sheet 1"):
+        list(read_rows(remarks([position], n_strings)))
+
+
+def test_shared_strings_take_about_the_memory_of_their_file(few_open_strings):
+    peaks, sizes = [], []
+    for n_rows in (6000, 36_000):
+        data = remarks(range(n_rows), n_rows)
+        tracemalloc.start()
+        assert sum(map(len, stream_sheet(data, 1))) == n_rows + 1
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        sizes.append(len(data))
+        tracemalloc.stop()
+    assert peaks[1] - peaks[0] < 2 * (sizes[1] - sizes[0])
+
+
 def test_stacking_matches_names_and_refuses_other_kinds(spark):
     sheets = {
         "one": [[" Count ", "Day"], [12, date(2024, 1, 2)], ["007", 45000], [1.5, "soon"], [1.2e17, None]],
