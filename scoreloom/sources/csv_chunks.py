@@ -33,6 +33,9 @@ _QUOTED_OR_QUOTE = rb'(?<![^,\r\n])"%b|(?<=[^,\r\n])"' % _REST_OF_QUOTED
 _CLOSING = re.compile(_REST_OF_QUOTED)
 _UNTIL_OPEN = re.compile(rb'(?:[^"]++|%b)*+' % _QUOTED_OR_QUOTE)
 _RECORD = re.compile(rb'(?:[^"\r\n]++|%b)*+[\r\n]' % _QUOTED_OR_QUOTE)
+# So many records are stepped over at once, with the blank lines before them.
+_STRIDE = 32
+_RECORDS = re.compile(rb'(?:[\r\n]*+(?:[^"\r\n]++|%b)++[\r\n]){%d}' % (_QUOTED_OR_QUOTE, _STRIDE))
 
 
 def cut_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -53,6 +56,17 @@ def cut_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[
         }])
 
 
+def cut_records(data: bytes | memoryview, part_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """Cut a whole file between records, without parsing them: each part, after the number of records before it."""
+    start = end = n_before = n_passed = 0
+    while records := _RECORDS.match(data, end):
+        end, n_passed = records.end(), n_passed + _STRIDE
+        if end - start >= part_bytes:
+            yield n_before, bytes(data[start:end])
+            start, n_before = end, n_passed
+    yield n_before, bytes(data[start:])
+
+
 def parse_records(data: bytes, encoding: str) -> Iterator[list[str]]:
     """The fields of whole records. A blank line is no record."""
     csv.field_size_limit(max(csv.field_size_limit(), len(data)))

@@ -2,53 +2,108 @@
 
 ``read_csv_uploads`` gives *records*: ``record_no`` 0 is a file's header, and every record carries
 the file's ``header`` beside its own ``fields``. An undecodable file is one row with an ``error``.
+A large file is cut between records, and its parts are parsed by different tasks.
 """
 
 from __future__ import annotations
 
+import codecs
 import io
 from collections.abc import Iterator, Mapping
 from contextlib import suppress
+from functools import partial
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from scoreloom.functions.fields import typed
 from scoreloom.functions.sql import literal, quoted
-from scoreloom.sources.csv_chunks import parse_records
-from scoreloom.sources.uploads import FILE_COLUMNS, decode_files
+from scoreloom.sources.csv_chunks import ENCODINGS, cut_records, parse_records
+from scoreloom.sources.uploads import (
+    BATCH_ROWS,
+    FILE_COLUMNS,
+    FILE_SCHEMA,
+    decode_by_size,
+    decode_files,
+    each_row,
+    to_batch,
+)
 
 RECORD_SCHEMA = "encoding string, record_no bigint, header array<string>, fields array<string>"
-# Reported name and Python codec, in the order they are tried.
-ENCODINGS = (("utf-8", "utf-8-sig"), ("gbk", "gbk"))
 FITS_HEADER = "size(fields) <= size(header)"
+# A larger file is parsed in parts of about this size.
+PART_BYTES = 2**20
 
+_PART_SCHEMA = "encoding string, header array<string>, n_before bigint, data binary"
 
-def _open_text(data: bytes, codec: str) -> io.TextIOWrapper:
-    return io.TextIOWrapper(io.BytesIO(data), codec, newline="")
 
-
-def _find_encoding(data: bytes) -> tuple[str, str]:
-    for encoding, codec in ENCODINGS:
-        with suppress(UnicodeDecodeError), _open_text(data, codec) as text:
+def _find_encoding(data: bytes) -> str:
+    for encoding in ENCODINGS:
+        with suppress(UnicodeDecodeError), io.TextIOWrapper(io.BytesIO(data), encoding, newline="") as text:
             while text.read(2**20):
                 pass
-            return encoding, codec
+            return encoding
     raise ValueError("neither UTF-8 nor GBK")
 
 
-def _read_records(data: bytes) -> Iterator[tuple[str, int, list[str], list[str]]]:
-    """Decodes as it goes. The only fault, a foreign encoding, shows before the first record."""
-    encoding, codec = _find_encoding(data)
-    records = parse_records(data, codec)
-    header = next(records, [])
-    yield encoding, 0, header, []
-    for record_no, fields in enumerate(records, 1):
-        yield encoding, record_no, header, fields
+def _parts(data: bytes) -> Iterator[tuple[str, list[str], int, bytes]]:
+    """A file as rows of ``_PART_SCHEMA``. The only fault, a foreign encoding, shows before the first."""
+    encoding, header = _find_encoding(data), []
+    has_mark = encoding == "utf-8" and data.startswith(codecs.BOM_UTF8)
+    for n_before, part in cut_records(memoryview(data)[len(codecs.BOM_UTF8) if has_mark else 0:], PART_BYTES):
+        header = header or next(parse_records(part, encoding), [])
+        yield encoding, header, n_before, part
+
+
+def _records(encoding: str, header: list[str], n_before: int, data: bytes) -> Iterator[tuple]:
+    """A part as rows of ``RECORD_SCHEMA``. Even an empty file has its header record."""
+    if not n_before:
+        yield encoding, 0, header, []
+    for record_no, fields in enumerate(parse_records(data, encoding), n_before):
+        if record_no:
+            yield encoding, record_no, header, fields
+
+
+def _whole_file(data: bytes) -> Iterator[tuple]:
+    return (record for part in _parts(data) for record in _records(*part))
+
+
+def _part_by_part(files: DataFrame, n_tasks: int) -> DataFrame:
+    """What ``decode_files`` would give with ``_whole_file``, but with a file's parts dealt to the tasks in turn.
+
+    A part carries its file's encoding and header and the number of its first record, so no join follows.
+    """
+    part_schema = StructType.fromDDL(f"{FILE_SCHEMA}, error string, part_no int, {_PART_SCHEMA}")
+    schema = StructType.fromDDL(f"{FILE_SCHEMA}, error string, {RECORD_SCHEMA}")
+    part_type, row_type = (pa.struct(to_arrow_schema(own)) for own in (part_schema, schema))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *identity, data in each_row(batches):
+            try:
+                for part_no, part in enumerate(_parts(data)):
+                    yield to_batch([(*identity, None, part_no, *part)], part_type)
+            except ValueError as error:
+                yield to_batch([(*identity, str(error), 0, None, None, None, None)], part_type)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *identity, error, _, encoding, header, n_before, data in each_row(batches):
+            records = [(None, None, None, None)] if error else _records(encoding, header, n_before, data)
+            for some in batched(records, BATCH_ROWS):
+                yield to_batch([(*identity, error, *record) for record in some], row_type)
+
+    parts = files.select(*FILE_COLUMNS, "file_bytes").mapInArrow(split, part_schema)
+    dealt = parts.repartitionById(n_tasks, F.expr(f"int(pmod(xxhash64(file_id), {n_tasks})) + part_no"))
+    return dealt.mapInArrow(parse, schema)
 
 
 def read_csv_uploads(files: DataFrame) -> DataFrame:
     """Split the CSV files among the uploaded ``files`` into records."""
-    return decode_files(files.where("endswith(file_name, '.csv')"), _read_records, RECORD_SCHEMA, fails_early=True)
+    whole = partial(decode_files, decode=_whole_file, schema=RECORD_SCHEMA, fails_early=True)
+    return decode_by_size(files.where("endswith(file_name, '.csv')"), PART_BYTES, whole, _part_by_part)
 
 
 def refused_records(records: DataFrame) -> DataFrame:

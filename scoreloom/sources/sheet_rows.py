@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from scoreloom.functions.sql import window
 from scoreloom.operators.joins import Lookup
 from scoreloom.sources.tables import union_all
-from scoreloom.sources.uploads import FILE_COLUMNS, FILE_SCHEMA
+from scoreloom.sources.uploads import FILE_COLUMNS, FILE_SCHEMA, each_row, to_batch
 from scoreloom.sources.xlsx import read_rows, split_sheets
 from scoreloom.workspace import materialize
 
@@ -101,18 +101,18 @@ def sheet_by_sheet(files: DataFrame, n_tasks: int) -> DataFrame:
     part_type, row_type = (pa.struct(to_arrow_schema(own)) for own in (part_schema, schema))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *identity, data in _values(batches):
+        for *identity, data in each_row(batches):
             sheet_no = 0
             try:
                 for sheet_no, archive in enumerate(split_sheets(data), 1):
-                    yield _batch([(*identity, sheet_no, None, archive)], part_type)
+                    yield to_batch([(*identity, sheet_no, None, archive)], part_type)
             except ValueError as error:
-                yield _batch([(*identity, sheet_no + 1, str(error), None)], part_type)
+                yield to_batch([(*identity, sheet_no + 1, str(error), None)], part_type)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *identity, sheet_no, error, archive in _values(batches):
+        for *identity, sheet_no, error, archive in each_row(batches):
             for rows in [[_verdict(sheet_no, error)]] if error else stream_sheet(archive, sheet_no):
-                yield _batch([(*identity, *row) for row in rows], row_type)
+                yield to_batch([(*identity, *row) for row in rows], row_type)
 
     parts = files.select(*FILE_COLUMNS, "file_bytes").mapInArrow(split, part_schema)
     dealt = parts.repartitionById(n_tasks, F.expr(f"int(pmod(xxhash64(file_id), {n_tasks})) + sheet_no"))
@@ -126,12 +126,3 @@ def sheet_by_sheet(files: DataFrame, n_tasks: int) -> DataFrame:
     )
     faults = verdicts.where("sheet_no = first_fault").select(*FILE_COLUMNS, "error")
     return union_all([rows.withColumn("names", F.expr("if(row_no = 1, names, NULL)")), faults]).select(schema.names)
-
-
-def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """One row at a time, since a row may be a large file."""
-    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
-
-
-def _batch(rows: list[tuple], row_type: pa.StructType) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, row_type))

@@ -11,12 +11,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scoreloom.functions.sql import literal
-from scoreloom.workspace import spread
+from scoreloom.workspace import spread, task_count
 
 FILE_COLUMNS = ("file_id", "folder", "file_name")
 FILE_SCHEMA = "file_id bigint, folder string, file_name string"
 UPLOAD_SCHEMA = f"{FILE_SCHEMA}, modified_at timestamp, file_bytes binary"
 BATCH_ROWS = 10_000
+# The parts of large files get a task for about so many bytes.
+TASK_BYTES = 2**23
 
 
 def read_upload_folder(spark: SparkSession, path: str, folder: str) -> DataFrame:
@@ -34,6 +36,21 @@ def read_upload_folder(spark: SparkSession, path: str, folder: str) -> DataFrame
     )
 
 
+def decode_by_size(
+    files: DataFrame,
+    large_bytes: int,
+    whole: Callable[[DataFrame], DataFrame],
+    in_parts: Callable[[DataFrame, int], DataFrame],
+) -> DataFrame:
+    """Decode files of up to ``large_bytes`` ``whole``, and any others ``in_parts`` over a fitting number of tasks."""
+    is_large = f"length(file_bytes) > {large_bytes}"
+    rows, large = whole(files.where(f"NOT {is_large}")), files.where(is_large)
+    n_bytes = large.selectExpr("sum(length(file_bytes))").first()[0]
+    if not n_bytes:
+        return rows
+    return rows.union(in_parts(large, max(task_count(files.sparkSession), n_bytes // TASK_BYTES)))
+
+
 def decode_files(
     files: DataFrame,
     decode: Callable[[bytes], Iterable[tuple]],
@@ -53,16 +70,13 @@ def decode_files(
     row_type = pa.struct(to_arrow_schema(output))
     no_record = (None,) * (len(output) - len(FILE_COLUMNS) - 1)
 
-    def to_batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-
     def decode_file(identity: tuple, data: bytes) -> Generator[pa.RecordBatch, None, list[tuple]]:
         """Yields the full batches and returns the remaining rows."""
         batches = []
         try:
             rows = ((*identity, None, *record) for record in decode(data))
             while len(chunk := list(islice(rows, BATCH_ROWS))) == BATCH_ROWS:
-                batches.append(to_batch(chunk))
+                batches.append(to_batch(chunk, row_type))
                 if fails_early:
                     yield batches.pop()
         except ValueError as error:
@@ -77,10 +91,19 @@ def decode_files(
             for identity, data in zip(identities, batch["file_bytes"]):
                 waiting += yield from decode_file(identity, data.as_py())
                 if len(waiting) >= BATCH_ROWS:
-                    yield to_batch(waiting)
+                    yield to_batch(waiting, row_type)
                     waiting = []
         if waiting:
-            yield to_batch(waiting)
+            yield to_batch(waiting, row_type)
 
     files = files.selectExpr(*FILE_COLUMNS, "file_bytes")
     return (files if in_place else spread(files, "file_id")).mapInArrow(decode_partition, output)
+
+
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """One row at a time, since a row may be a large file."""
+    return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
+
+
+def to_batch(rows: list[tuple], row_type: pa.StructType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, row_type))

@@ -12,6 +12,7 @@ Row 1 is the header and is there for every sheet. An unreadable file is one row
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -19,12 +20,10 @@ from scoreloom.errors import InputError
 from scoreloom.functions.names import WORKBOOK_SUFFIX
 from scoreloom.functions.sql import literal, quoted
 from scoreloom.sources.sheet_rows import SHEET_ROW_SCHEMA, sheet_by_sheet, whole_workbook
-from scoreloom.sources.uploads import FILE_COLUMNS, decode_files
-from scoreloom.workspace import task_count
+from scoreloom.sources.uploads import FILE_COLUMNS, decode_by_size, decode_files
 
-# A larger workbook is decoded sheet by sheet, with a task for about each TASK_BYTES of such files.
+# A larger workbook is decoded sheet by sheet.
 LARGE_BYTES = 2**19
-TASK_BYTES = 2**23
 IS_WORKBOOK = f"endswith(file_name, '{WORKBOOK_SUFFIX}')"
 IS_HEADER = "row_no = 1"
 IS_DATA = "row_no > 1"
@@ -46,13 +45,8 @@ def read_workbooks(files: DataFrame, in_place: bool = False) -> DataFrame:
 
     With ``in_place``, no file is shuffled to balance the work; only the sheets of large ones move.
     """
-    books, is_large = files.where(IS_WORKBOOK), f"length(file_bytes) > {LARGE_BYTES}"
-    rows = decode_files(books.where(f"NOT {is_large}"), whole_workbook, SHEET_ROW_SCHEMA, in_place=in_place)
-    large_bytes = books.where(is_large).selectExpr("sum(length(file_bytes))").first()[0]
-    if not large_bytes:
-        return rows
-    n_tasks = max(task_count(files.sparkSession), large_bytes // TASK_BYTES)
-    return rows.union(sheet_by_sheet(books.where(is_large), n_tasks))
+    whole = partial(decode_files, decode=whole_workbook, schema=SHEET_ROW_SCHEMA, in_place=in_place)
+    return decode_by_size(files.where(IS_WORKBOOK), LARGE_BYTES, whole, sheet_by_sheet)
 
 
 def unreadable_files(decoded: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+import csv
+import io
 import random
 from datetime import date
 
@@ -5,6 +7,7 @@ import pytest
 
 from scoreloom.operators.csv_types import infer_column_types
 from scoreloom.sources import csv_uploads
+from scoreloom.sources.csv_chunks import cut_records, parse_records
 from scoreloom.sources.csv_scan import read_csv
 from scoreloom.sources.csv_tables import export_csv, read_written_csv
 from tests.support.compare import assert_same_rows
@@ -77,3 +80,43 @@ def test_a_long_upload_is_read_whole_or_refused_whole(spark):
     body = "no\n" + "".join(f"{no}é\n" for no in range(25_000))
     files = uploads(spark, [("handoff", "a.csv", body.encode()), ("handoff", "b.csv", body.encode() + b"\xff")])
     assert dict(csv_uploads.read_csv_uploads(files).groupBy("file_id").count().collect()) == {1: 25_001, 2: 1}
+
+
+def awkward_text(seed: int) -> str:
+    # Made up for the test: stray, doubled and unclosed quotes, blank lines and every kind of line end.
+    pieces = [",", '"', '""', "\n", "\r", "\r\n", "\n\n", " ", "货", "x", "\\"]
+    return "".join(random.Random(seed).choices(pieces, k=3000))
+
+
+def plain_records(text: str) -> list[list[str]]:
+    return [record for record in csv.reader(io.StringIO(text, newline="")) if record]
+
+
+def test_parts_hold_whole_records_and_know_their_numbers():
+    for seed in range(300):
+        text = awkward_text(seed)
+        parts = list(cut_records(text.encode(), seed))
+        numbered = [pair for n_before, part in parts for pair in enumerate(parse_records(part, "utf-8"), n_before)]
+        assert len(parts) > 1 and numbered == list(enumerate(plain_records(text)))
+
+
+def test_large_uploads_are_shared_among_tasks_and_read_exactly(spark, monkeypatch):
+    monkeypatch.setattr(csv_uploads, "PART_BYTES", 100)
+    sound = [
+        ('"I\nd",渠道\n' + "\ufeffkept,1\n" * 400, "utf-8-sig", "utf-8"),
+        (awkward_text(1), "gbk", "gbk"),
+        (awkward_text(2) + '\n"never closed\n' + "x\n" * 99, "utf-8", "utf-8"),
+        ("\n" * 500, "utf-8", "utf-8"),
+        ("small\n1", "utf-8", "utf-8"),
+    ]
+    # Made up for the test: the last file ends in a byte that neither encoding has.
+    files = [*(text.encode(codec) for text, codec, _ in sound), b"no\n" * 500 + b"\xff"]
+    expected = [(len(files), "neither UTF-8 nor GBK", None, None, None, None)]
+    for file_id, (text, _, encoding) in enumerate(sound, 1):
+        header, *rest = plain_records(text) or [[]]
+        expected += [(file_id, None, encoding, no, header, fields) for no, fields in enumerate([[], *rest])]
+
+    found = csv_uploads.read_csv_uploads(uploads(spark, [("handoff", "a.csv", data) for data in files]))
+    assert_same_rows(found.drop("folder", "file_name"), expected)
+    tasks = {task for file_id, task in found.selectExpr("file_id", "spark_partition_id()").collect() if file_id == 1}
+    assert len(tasks) >= 8
