@@ -29,6 +29,8 @@ from scoreloom.workspace import materialize
 END = ""
 # A longer word is broadcast as a space and its digest.
 LONG_WORD_BYTES = 64
+# The recursion takes a step per byte, so the parts of a longer word, such as unspaced Chinese, go side by side.
+PART_BYTES = 128
 _TALLY = "struct<token: string, times: int>"
 
 
@@ -135,13 +137,15 @@ def _tallies(words: Words, chosen: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(np.bincount(keys >> 32, minlength=words.n_texts)), tallies)
 
 
-def _word_lattice(words: pa.StringArray, vocabulary: Vocabulary) -> Lattice:
-    return Lattice(vocabulary, pc.binary_join_element_wise("", words, " "))
+def _word_lattice(words: pa.StringArray, vocabulary: Vocabulary) -> tuple[Lattice, np.ndarray]:
+    """The lattice of the words' parts, and the word that each part is from."""
+    parts, word_nos = vocabulary.split_long(pc.binary_join_element_wise("", words, " "), PART_BYTES)
+    return Lattice(vocabulary, parts), word_nos
 
 
 def _scores(words: Words, vocabulary: Vocabulary) -> list[np.ndarray]:
-    lattice = _word_lattice(words.distinct, vocabulary)
-    by_word = lattice.forward()[lattice.remaining == 0]
+    lattice, word_nos = _word_lattice(words.distinct, vocabulary)
+    by_word = np.bincount(word_nos, lattice.forward()[lattice.remaining == 0])
     log_probs = words.total(by_word) + vocabulary.log_probs[vocabulary.end_id]
     return [words.count() + 1, log_probs / math.log(10)]
 
@@ -162,9 +166,9 @@ def _expected_pieces(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         uses = np.zeros(n_pieces)
         for batch in batches:
             for words, times in slices(batch.columns):
-                lattice = _word_lattice(words, vocabulary)
+                lattice, word_nos = _word_lattice(words, vocabulary)
                 before, after = lattice.forward(), lattice.backward()
-                before += np.repeat(np.log(times.to_numpy()) - after[lattice.first_nodes], lattice.sizes)
+                before += np.repeat(np.log(times.to_numpy())[word_nos] - after[lattice.first_nodes], lattice.sizes)
                 through = np.exp(before[lattice.sources] + lattice.weights + after[lattice.targets])
                 uses += np.bincount(lattice.pieces, through, n_pieces)
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses > 0]})

@@ -131,7 +131,7 @@ def _windows(texts: pa.StringArray, vocabulary: Vocabulary) -> Iterator[tuple[li
         ends = bounds[owners + 1]
         for no in np.flatnonzero(ends - starts > WINDOW_BYTES):
             for place in range(starts[no] + WINDOW_BYTES, ends[no], WINDOW_BYTES):
-                is_cut = _is_cut(data[place - 1:min(place + WINDOW_BYTES, ends[no])], vocabulary)
+                is_cut = vocabulary.is_cut(data[place - 1:min(place + WINDOW_BYTES, ends[no])])
                 if is_cut.any():
                     ends[no] = place + is_cut.argmax()
                     break
@@ -140,11 +140,6 @@ def _windows(texts: pa.StringArray, vocabulary: Vocabulary) -> Iterator[tuple[li
         owners, starts = owners[goes_on], ends[goes_on]
 
 
-def _is_cut(data: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """For each two neighbouring bytes, whether every segmentation parts them."""
-    return ~vocabulary.joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
-
-
 def _advance(
     searches: list[_Search], windows: pa.BinaryArray, vocabulary: Vocabulary, n_samples: int, sharpness: float
 ) -> None:
@@ -195,7 +190,7 @@ class _Paths:
     def __init__(self, windows: pa.BinaryArray, vocabulary: Vocabulary, sharpness: float):
         self.bounds, data = offsets_and_bytes(windows)
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = _is_cut(data, vocabulary)
+        is_cut[1:-1] = vocabulary.is_cut(data)
         is_cut[self.bounds] = True
         cuts = np.flatnonzero(is_cut)
         units = cut_bytes(cuts, data).dictionary_encode()

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from scoreloom.llm.arrays import offsets_and_bytes
+from scoreloom.llm.arrays import cut_bytes, offsets_and_bytes
 from scoreloom.llm.tokenizer_files import read_tokenizer_file
 
 # A byte that UTF-8 never has, and so no piece.
@@ -81,6 +81,24 @@ class Vocabulary:
             joinable=joinable.ravel(),
         )
 
+    def is_cut(self, data: np.ndarray) -> np.ndarray:
+        """For each two neighbouring bytes, whether every segmentation parts them."""
+        return ~self.joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
+
+    def split_long(self, strings: pa.Array, part_bytes: int) -> tuple[pa.Array, np.ndarray]:
+        """The parts of some strings, none of them empty, and the string that each is from.
+
+        A string is split at the first cut after every ``part_bytes``. No piece spans a cut, so the string's
+        segmentations are all combinations of its parts' own, and its summed weight is the product of theirs.
+        """
+        offsets, data = offsets_and_bytes(strings)
+        bounds = [offsets]
+        for no in np.flatnonzero(np.diff(offsets) > part_bytes):
+            cuts = 1 + np.flatnonzero(self.is_cut(data[offsets[no]:offsets[no + 1]]))
+            bounds.append(offsets[no] + cuts[np.diff(cuts // part_bytes, prepend=0) > 0])
+        bounds = np.sort(np.concatenate(bounds))
+        return cut_bytes(bounds, data), offsets.searchsorted(bounds[:-1], "right") - 1
+
 
 class Lattice:
     """Every segmentation of many strings at once.
