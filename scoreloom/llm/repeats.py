@@ -124,8 +124,9 @@ def _pieces(block: pa.RecordBatch, windows: Windows) -> Iterator[pa.RecordBatch]
             sent = np.fromiter(start_of.values(), np.int64)
             yield rows(np.frombuffer(b"".join(start_of), np.int64)[::2], list(start_of), True, sent, sent + size)
             twice = np.fromiter(compress(part, (counts[digest] > 1 for digest in digests)), np.int64)
-            starts, ends = _united(twice, twice + size)
-            yield rows(starts, [None] * len(starts), True, starts, ends)
+            # Only consecutive windows are joined: two that merely touch may lie in neighbouring texts.
+            firsts, stops = _united(twice, twice + 1)
+            yield rows(firsts, [None] * len(firsts), True, firsts, stops + size - 1)
 
 
 def _compare(group: pa.Table, windows: Windows) -> pa.Table:

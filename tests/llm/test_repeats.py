@@ -79,6 +79,12 @@ def test_removed_bytes_are_those_of_counting_every_window(corpus, monkeypatch, w
     assert outcome(remove_repeats(corpus(texts), windows, n_batches=5)) == without_repeats(texts, windows.min_bytes)
 
 
+def test_hot_repeats_of_neighbouring_texts_stay_apart(corpus, monkeypatch):
+    monkeypatch.setattr(repeats, "HOT_BYTES", 100)
+    texts = ["ab" * 150, "xyz" * 120, "", "cd" * 130 + prose(1, 20), prose(2, 20) + "ef" * 140, "gh" * 110]
+    assert outcome(remove_repeats(corpus(texts).coalesce(1), n_batches=1)) == without_repeats(texts, 200)
+
+
 def test_a_very_long_text_is_searched_to_its_end(corpus):
     body, passage = random.Random(0).randbytes(3_000_000).hex(), prose(1, 40)
     rows = in_order(remove_repeats(corpus([f"{passage}<{body}>{passage}", "x" * 5_000_000]), n_batches=1))
