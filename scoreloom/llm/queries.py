@@ -114,15 +114,20 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each document holds credentials, with counts and a digest of those that have a known form."""
-    docs = documents(spark, sf_dir)
+    """Where each document holds credentials, with counts and a digest of those that have a known form.
+
+    A span is a form's whole match, so that of an assignment runs from its keyword to the end of its value.
+    """
+    docs, kinds = documents(spark, sf_dir), literal([*KNOWN_FORMS, "novel"])
+    match = f"struct(s.match_start AS start, array_position({kinds}, s.kind) AS kind_no, s.end AS end, s.kind AS kind)"
+    matches = F.expr(f"array_sort(transform(secrets, s -> {match}))")
     spans = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
-    known = "filter(secrets, s -> s.kind != 'novel')"
-    return scan_secrets(docs, common_identifiers(docs)).selectExpr(
+    known = "filter(matches, s -> s.kind != 'novel')"
+    return scan_secrets(docs, common_identifiers(docs)).withColumn("matches", matches).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KNOWN_FORMS),
         f"sha2({spans.format(known)}, 256) AS base_sha256",
-        f"{spans.format('secrets')} AS spans",
+        f"{spans.format('matches')} AS spans",
         "array_max(secrets.novelty) AS max_novelty",
     )
 

@@ -43,7 +43,7 @@ IDENTIFIER_WORDS = """
 # Runs of characters that people type as stand-ins.
 KEYBOARD_RUNS = ("abcdefghijklmnopqrstuvwxyz", "0123456789abcdef", "1234567890", "qwertyuiop")
 
-SCHEMA = "secrets array<struct<kind: string, start: bigint, end: bigint, novelty: double>>"
+SCHEMA = "secrets array<struct<kind: string, start: bigint, end: bigint, novelty: double, match_start: bigint>>"
 
 _COMPOUND_NAME = r"\b[A-Za-z][a-z]{1,15}+(?:_[a-z]{2,15}+|[A-Z][a-z]{2,15}+){1,6}+\b"
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
@@ -98,7 +98,8 @@ def scan_secrets(
     The kinds are those of ``KNOWN_FORMS``, each found leftmost and without overlap, and ``novel`` for
     any other incompressible string in a sensitive context. A span covers the secret alone, in code
     points with the end excluded. Its ``novelty`` is the bytes per character that it adds when Zstandard
-    is primed with common words and ``identifiers`` and has seen the text around it.
+    is primed with common words and ``identifiers`` and has seen the text around it. ``match_start`` is where
+    the whole form begins: for an assignment at its keyword, and otherwise at ``start``.
 
     A null or empty text has no secrets. Every row is scanned on its own, however long its text, so repeated
     rows repeat their result and an empty table gives no rows. Other columns pass through, and one named
@@ -125,18 +126,18 @@ class _Scanner:
 
     def scan(self, text: str) -> list[tuple]:
         found = [
-            (kind, *match.span(1), self.novelty(text, *match.span(1)))
+            (kind, *match.span(1), self.novelty(text, *match.span(1)), match.start())
             for kind, (form, least) in self.forms.items()
             for match in form.finditer(text)
             if len(match[1]) >= least
         ]
         reported = bytearray(len(text))
-        for _, start, end, _ in found:
+        for _, start, end, *_ in found:
             reported[start:end] = b"\1" * (end - start)
         for start, end in self.candidates(text):
             is_open = end - start >= self.settings.min_length and 0 in reported[start:end]
             if is_open and (novelty := self.novelty(text, start, end)) >= self.settings.min_novelty:
-                found.append(("novel", start, end, novelty))
+                found.append(("novel", start, end, novelty, start))
                 reported[start:end] = b"\1" * (end - start)
         return sorted(found, key=lambda secret: secret[1])
 
