@@ -1,7 +1,9 @@
 import os
+import pickle
 from pathlib import Path
 
 import pytest
+from pyspark import RDD
 
 from scoreloom.session import build_session
 from scoreloom.sources.tables import local_table
@@ -50,3 +52,21 @@ def table(spark):
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def collected(spark, monkeypatch) -> list[int]:
+    """The bytes of each result that is collected during the test."""
+    sizes = []
+
+    def measuring(collect):
+        def measured(rows):
+            found = collect(rows)
+            sizes.append(len(pickle.dumps(found)))
+            return found
+
+        return measured
+
+    for kind in (RDD, type(spark.range(0))):
+        monkeypatch.setattr(kind, "collect", measuring(kind.collect))
+    return sizes
